@@ -33,4 +33,9 @@ MEASURES = {
 
 def measures(*names: str, **renamed: str) -> list[Column]:
     """Return measures for ``agg``: ``names`` as they are, then each ``new_name=measure``."""
-    return named(**{name: MEASURES[name] for name in names}, **{new: MEASURES[old] for new, old in renamed.items()})
+    return named(**measure_sql(*names), **{new: MEASURES[old] for new, old in renamed.items()})
+
+
+def measure_sql(*names: str) -> dict[str, str]:
+    """Return the SQL of measures by name."""
+    return {name: MEASURES[name] for name in names}
