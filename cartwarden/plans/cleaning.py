@@ -5,12 +5,13 @@ is never trimmed, and the empty string is a value like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.functions.orders import city_tier, net_amount
 from cartwarden.functions.times import parse_time, week_start
 from cartwarden.operators.dedup import drop_copies, first_per_key
-from cartwarden.sources.schemas import MONEY, ROW_NO
+from cartwarden.sources.schemas import MONEY, PAYMENTS
 from cartwarden.sources.shop import Shop
 
 # What stands in for a missing coupon code and a missing payment method.
@@ -67,19 +68,13 @@ def tidy_sessions(raw_sessions: DataFrame) -> DataFrame:
 
 def uniform_payments(attempts: DataFrame) -> DataFrame:
     """Lower-case method and status and name the missing method, row by row. Works on streams too."""
-    return attempts.selectExpr(
-        ROW_NO,
-        "payment_id",
-        "order_id",
-        "payment_ts",
-        f"coalesce(lower(payment_method), '{UNKNOWN_METHOD}') AS payment_method",
-        "lower(payment_status) AS payment_status",
-    )
+    method = F.expr(f"coalesce(lower(payment_method), '{UNKNOWN_METHOD}')")
+    return attempts.withColumns({"payment_method": method, "payment_status": F.lower("payment_status")})
 
 
 def tidy_payments(raw_payments: DataFrame) -> DataFrame:
     """Return one row per payment attempt; an attempt sent again keeps its first place in the sequence."""
-    return uniform_payments(drop_copies(raw_payments))
+    return uniform_payments(drop_copies(raw_payments)).selectExpr(*PAYMENTS.columns)
 
 
 def tidy_shipments(raw_shipments: DataFrame) -> DataFrame:

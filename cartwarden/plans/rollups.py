@@ -1,17 +1,20 @@
 """Reducing lines, attempts, parcels, refunds and sessions to one row per key, so no join multiplies orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.functions.expressions import flag, named
+from cartwarden.functions.expressions import named
 from cartwarden.operators.dedup import drop_copies, first_per_key
 from cartwarden.operators.joins import lookup
 from cartwarden.plans.cleaning import IS_FAILED, tidy_payments, tidy_sessions
 from cartwarden.sources.schemas import MONEY
 from cartwarden.sources.shop import Shop
 
+RTO_FLAG = "max(IF(lower(shipment_status) = 'rto', 1, 0))"
+REFUND_TOTAL = f"try_cast(coalesce(sum(refund_amount), 0) AS {MONEY})"
 
-def _per_order(rows: DataFrame, **aggregates) -> DataFrame:
+
+def _per_order(rows: DataFrame, **aggregates: Column | str) -> DataFrame:
     return rows.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**aggregates))
 
 
@@ -47,13 +50,12 @@ def payment_summary(attempts: DataFrame) -> DataFrame:
 
 def parcel_summary(raw_shipments: DataFrame) -> DataFrame:
     """Return the shipped orders, flagged as returned to origin (RTO) if any of their parcels came back."""
-    came_back = flag("lower(shipment_status) = 'rto'")
-    return _per_order(raw_shipments, shipped_flag="1", rto_flag=f"max({came_back})")
+    return _per_order(raw_shipments, shipped_flag="1", rto_flag=RTO_FLAG)
 
 
 def refund_summary(refunds: DataFrame) -> DataFrame:
     """Return the orders with a refund request of any status, and the amount; ``refunds`` holds no copies."""
-    return _per_order(refunds, refund_flag="1", refund_amount=f"CAST(coalesce(sum(refund_amount), 0) AS {MONEY})")
+    return _per_order(refunds, refund_flag="1", refund_amount=REFUND_TOTAL)
 
 
 def device_summary(sessions: DataFrame) -> DataFrame:

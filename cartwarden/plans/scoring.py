@@ -4,7 +4,7 @@ Two models ship. The first orders the investigation queue and feeds the weekly u
 scores the saved fact and so every report.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from math import ceil
 
@@ -84,9 +84,9 @@ class RiskModel:
     labels: Mapping[str, str]
     bands: RankBands | QuantileBands
 
-    def score(self) -> Column:
-        """Return the sum of the weights of the signals that fired."""
-        return F.expr(" + ".join(f"{signal} * {weight}" for signal, weight in self.weights.items()))
+    def score(self, signals: Iterable[str] | None = None) -> Column:
+        """Return the sum of the weights of the signals that fired, optionally of ``signals`` only."""
+        return F.expr(" + ".join(f"{signal} * {self.weights[signal]}" for signal in signals or self.weights))
 
     def explanation(self, limit: int = 3) -> Column:
         """Return the first ``limit`` labels that fired, comma-separated; the empty string if none did."""

@@ -1,5 +1,7 @@
 """The few path operations that jobs need, on any file system that Spark can write to."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,12 +31,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that is removed when the application ends, failing if the name is taken."""
-    folder = f"{parent.rstrip('/')}/{name}"
-    system, located = _locate(spark, folder)
-    if system.exists(located):
-        raise FileExistsError(folder)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return folder
+class TemporaryFolder:
+    """A folder under a fresh name, which is removed on request and at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)

@@ -46,6 +46,10 @@ class VersionedFolder:
         """Tell whether a write with this label was committed."""
         return any(version.label == label for version in self.versions())
 
+    def written(self, label: str) -> DataFrame:
+        """Return the Parquet rows that the committed write with this label put down."""
+        return self.spark.read.parquet(*(version.folder for version in self.versions() if version.label == label))
+
     def current(self) -> list[Version]:
         """Return the writes that make up the present state: the last full one and all after it."""
         versions = self.versions()
@@ -83,8 +87,9 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
-    """Return the folder that holds the files of the table last published at ``path``."""
-    return VersionedFolder(spark, path).current()[-1].folder
+    """Return the folder of the table last published at ``path``, or ``path`` itself if it holds plain files."""
+    versions = VersionedFolder(spark, path).versions()
+    return versions[-1].folder if versions else path
 
 
 class AppendTable(VersionedFolder):

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwarden.sources import filesystem
+from cartwarden.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,23 +27,42 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    return filesystem.create_temporary_folder(spark, shared_folder, f"cartwarden-{uuid.uuid4().hex}")
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared, "cartwarden")
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends. Save or collect results before that."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), "cartwarden")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table and return that table.
+def materialize(rows: DataFrame, purpose: str = "table", spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table and return that table, read by ``spark`` if given.
 
     Unlike a cache, the result survives lost executors, cuts the lineage, lets later steps read only
     their own columns, and gives the optimizer a true size to choose joins by.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
