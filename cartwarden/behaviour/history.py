@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions import moments
 from cartwarden.functions.expressions import MONEY_TOTAL, named
-from cartwarden.operators.joins import lookup
+from cartwarden.operators.joins import lookup, union_all
 from cartwarden.operators.timelines import distinct_so_far, totals_before, trailing_totals
 from cartwarden.plans.cleaning import tidy_orders, tidy_sessions
 from cartwarden.plans.fact import fact_from_parquet, order_fact
@@ -80,6 +80,21 @@ def spend_against_history(orders: DataFrame, min_history: int = 5, usual_zscore:
     )
 
 
+def refund_track_record(orders: DataFrame, raw_refunds: DataFrame) -> DataFrame:
+    """Return, for each order of a known account, its strictly earlier orders and those with a refund request by then.
+
+    A request counts from its own time, but never from before its order; one without a time never counts.
+    """
+    placed = orders.select("order_id", "user_id", "order_ts").dropna()
+    requests = raw_refunds.dropna(subset=["refund_ts"]).groupBy("order_id").agg(*named(refund_ts="min(refund_ts)"))
+    refunded = placed.join(requests, "order_id").selectExpr("user_id", "greatest(order_ts, refund_ts) AS order_ts")
+    counts = {"earlier_orders": "int(order_id IS NOT NULL)", "earlier_refunds": "int(order_id IS NULL)"}
+    history = totals_before(union_all([placed, refunded]), "user_id", "order_ts", counts)
+    return lookup(placed, history, ["user_id", "order_ts"]).selectExpr(
+        "order_id", *counts, "try_divide(earlier_refunds, earlier_orders) AS earlier_refund_rate"
+    )
+
+
 def order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent orders of each order's account and device, which expose rapid repeat ordering."""
     columns = ("order_id", "user_id", "device_id", "order_ts", "net_amount")
@@ -96,3 +111,9 @@ def point_in_time_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures from each account's own normal spending."""
     return spend_against_history(tidy_orders(Shop.from_parquet(spark, data_dir).orders))
+
+
+def account_refund_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refund record that each order's account had at checkout, which exposes serial refunders."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return refund_track_record(tidy_orders(shop.orders), shop.refunds)

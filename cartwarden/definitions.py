@@ -26,6 +26,11 @@ def _uses(name: str) -> dict[str, list[str]]:
     return graph
 
 
+def has_sql_definition(name: str) -> bool:
+    """Tell whether SQL can state ``name``; it cannot for samples, sketches and most learned models."""
+    return name in _statements()
+
+
 def sql_definition(name: str) -> str:
     """Return one self-contained statement that computes ``name`` from views of the raw tables."""
     steps = TopologicalSorter(_uses(name)).static_order()

@@ -2,25 +2,28 @@
 
 A forest of shallow trees proposes rules: every path from a root is one. The best are then picked one by one, each
 judged only on the orders that the earlier picks leave, and reported on accounts that took no part in the search.
-A rule is a Spark SQL condition on the fact, so it can be added to the patterns as it stands.
+A rule is a Spark SQL condition on the fact and the account's refund record, so it serves as a pattern as it stands.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from math import floor, sqrt
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.behaviour.history import refund_track_record
 from cartwarden.functions.expressions import named
 from cartwarden.operators.summaries import by_segment, subset_totals
-from cartwarden.plans.fact import fact_from_parquet
+from cartwarden.plans.cleaning import tidy_orders
+from cartwarden.plans.fact import order_fact
 from cartwarden.plans.measures import measure_sql, measures
 from cartwarden.reports.evaluation import outcomes_by_signal_set
 from cartwarden.reports.patterns import PATTERN_SIGNALS, PATTERNS
 from cartwarden.sources.scratch import materialize, scratch_path
+from cartwarden.sources.shop import Shop
 
 # The numbers that a rule may test, with the decimals that its threshold keeps, and the labels that it may test.
 NUMBERS = {
@@ -34,6 +37,9 @@ NUMBERS = {
     "device_reuse_count": 0,
     "pincode_reuse_count": 0,
     "coupon_variety": 0,
+    "earlier_orders": 0,
+    "earlier_refunds": 0,
+    "earlier_refund_rate": 2,
 }
 LABELS = ("payment_method", "top_category", "channel", "shipping_city_tier", "coupon_type")
 
@@ -97,7 +103,8 @@ def _propose(training: DataFrame, max_conditions: int, min_orders: float) -> lis
     common = by_segment(training, LABELS).groupBy("dimension", "segment").count().where(F.col("count") >= min_orders)
     features = [*map(Feature, NUMBERS), *sorted(Feature(row.dimension, row.segment) for row in common.collect())]
     inputs = array_to_vector(F.expr(f"array({', '.join(feature.number() for feature in features)})"))
-    forest = RandomForestClassifier(
+    # Regression trees split a 0/1 label as Gini would, but keep the branches in which losses are a minority.
+    forest = RandomForestRegressor(
         labelCol="loss_flag",
         numTrees=_TREES,
         maxDepth=max_conditions,
@@ -110,7 +117,8 @@ def _propose(training: DataFrame, max_conditions: int, min_orders: float) -> lis
     # The saved model is the only public view of the nodes from Python.
     path = scratch_path(training.sparkSession, "forest")
     forest.save(path)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in training.sparkSession.read.parquet(f"{path}/data").collect()}
+    saved_nodes = training.sparkSession.read.parquet(f"{path}/data")
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved_nodes.collect()}
     rates = {rule: rate for tree in range(_TREES) for rule, rate in _paths(nodes, features, tree, 0, {})}
     return sorted(rates, key=lambda rule: (-rates[rule], rule))[:_SHORTLIST]
 
@@ -125,7 +133,7 @@ def _paths(
     """Yield the rule and assured loss rate of a node and all below it. A tighter bound replaces a looser one."""
     node = nodes[tree, node_id]
     if conditions:
-        yield " AND ".join(sorted(conditions.values())), _assured_rate(node.impurityStats[1], sum(node.impurityStats))
+        yield " AND ".join(sorted(conditions.values())), _assured_rate(node.prediction * node.rawCount, node.rawCount)
     if node.leftChild >= 0:
         feature, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
         for child, above in ((node.leftChild, False), (node.rightChild, True)):
@@ -177,5 +185,8 @@ def _report(missed: DataFrame, rules: Sequence[str]) -> DataFrame:
 
 def loss_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, readable rules that pick out loss orders which the hand-made patterns miss."""
-    columns = ("order_id", "user_id", *NUMBERS, *LABELS, *PATTERN_SIGNALS, "loss_flag", "loss_amount")
-    return discover_rules(fact_from_parquet(spark, data_dir, *columns))
+    shop = Shop.from_parquet(spark, data_dir)
+    record = refund_track_record(tidy_orders(shop.orders), shop.refunds)
+    features = [column for column in (*NUMBERS, *LABELS) if column not in record.columns]
+    fact = order_fact(shop, ["order_id", "user_id", *features, *PATTERN_SIGNALS, "loss_flag", "loss_amount"])
+    return discover_rules(fact.join(record, "order_id", "left"))

@@ -61,7 +61,7 @@ def mahalanobis_scores(orders: DataFrame, measures: Sequence[str] = ANOMALY_MEAS
     return points.select("order_id", *named(anomaly_score=" + ".join(squares) or "0D"))
 
 
-def cluster_accounts(profiles: DataFrame, clusters: int = 5, restarts: int = 4) -> DataFrame:
+def cluster_accounts(profiles: DataFrame, clusters: int = 5, restarts: int = 2) -> DataFrame:
     """Group the accounts that have orders by k-means on their standardised abuse rates.
 
     Rates are ratios of small counts, so many accounts share a point, and k-means runs on the distinct points

@@ -14,11 +14,10 @@ from cartwarden.operators.quantiles import quantile_table
 from cartwarden.operators.summaries import subset_totals
 from cartwarden.plans.fact import fact_from_parquet
 from cartwarden.plans.measures import measure_sql, measures
-from cartwarden.plans.scoring import BANDS, FIRST_MODEL, SECOND_MODEL, RiskModel
+from cartwarden.plans.scoring import BANDS, MODELS, SECOND_MODEL, RiskModel
 from cartwarden.plans.signals import SIGNALS
 from cartwarden.reports.impact import review_cost
 
-MODELS = {"first": FIRST_MODEL, "second": SECOND_MODEL}
 THRESHOLD_MEASURES = ("total_qty", "net_amount", "risk_score")
 SCORE_CUTOFFS = range(0, sum(SECOND_MODEL.weights.values()) + 1, 5)
 

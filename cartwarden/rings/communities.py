@@ -1,110 +1,114 @@
 """Splitting clusters that popular devices and pincodes glue together into cases of a workable size.
 
-Each device and pincode is a *clue* that ties every two of its accounts together, and the more accounts it has
-the weaker the tie. An account joins a community only if its average tie to the members exceeds a set
-resolution, as in the constant Potts model of Traag, Van Dooren and Nesterov (2011). A stock browser
-fingerprint therefore holds nobody together, while a ring that shares several handsets stays whole.
+Each device and pincode is a *clue*. A clue with k accounts ties every two of them by 1 / (k - 1). Starting from
+single accounts, two groups merge only if the mean tie between them exceeds a set resolution, as in the constant
+Potts model of Traag, Van Dooren and Nesterov (2011). A stock browser fingerprint therefore holds nobody
+together, while a ring that passes a few handsets around and orders to one address stays whole.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import money_total, named
+from cartwarden.operators.dedup import first_per_key, top_per_key
 from cartwarden.operators.joins import lookup, union_all
 from cartwarden.plans.cleaning import tidy_orders, tidy_sessions
 from cartwarden.plans.measures import measures
 from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
-PINCODE_STRENGTH = 0.5
-"""What a shared pincode counts for beside a shared device. It can strengthen a device's tie but makes none itself."""
+RESOLUTION = 1 / 80
+"""The mean tie that a merge must exceed. At this value a device alone holds up to 80 accounts together."""
 
 _CLUE = ["is_device", "clue"]
 
 
 def shared_clues(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Store the shared devices and pincodes of the accounts that share a device, each with the strength of its ``tie``."""
+    """Return each account's devices and pincodes that others use too, with the ``tie`` that each makes."""
     devices = sessions.selectExpr("user_id", "true AS is_device", "device_id AS clue")
     pincodes = orders.selectExpr("user_id", "false AS is_device", "shipping_pincode AS clue")
     clues = materialize(devices.union(pincodes).dropna().distinct(), "clues")
-    tie = f"IF(is_device, 1, {PINCODE_STRENGTH}D) / pow(count - 1, 1.5) AS tie"
-    shared = lookup(clues, clues.groupBy(*_CLUE).count().where("count > 1").selectExpr(*_CLUE, tie), _CLUE, "inner")
-    sharers = shared.where("is_device").select("user_id").distinct()
-    return materialize(lookup(shared, sharers, "user_id", "left_semi"), "shared-clues")
+    # Decimal ties add up the same in any order, so near-equal merges are decided alike on every run.
+    ties = clues.groupBy(*_CLUE).agg(*named(tie="CAST(try_divide(1, count(*) - 1) AS decimal(13,12))")).dropna()
+    return lookup(clues, ties, _CLUE, "inner")
 
 
-def propagate_labels(clues: DataFrame, resolution: float = 0.005, max_steps: int = 6) -> DataFrame:
-    """Return a community ``label`` for each account of :func:`shared_clues`.
+def merge_groups(clues: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
+    """Return the clues of the accounts that could join a community, each with the ``label`` of its own.
 
-    On each step a clue offers only its commonest label, so the work is linear in the clues and no pairs are formed.
+    Neighbours share pincodes by chance, so a merge also needs a common device that is rare enough to beat the
+    resolution by itself. Merging goes on until no merge is left.
     """
-    labels = clues.selectExpr("user_id", "user_id AS label").distinct()
-    for _ in range(max_steps):
-        labels = materialize(_next_labels(clues, labels.select("user_id", "label"), resolution), "labels")
-        if labels.where("has_moved").isEmpty():
-            break
-    return labels.select("user_id", "label")
-
-
-def _next_labels(clues: DataFrame, labels: DataFrame, resolution: float) -> DataFrame:
-    labelled = lookup(clues, labels, "user_id")
+    clues = clues.selectExpr("*", f"is_device AND tie > {resolution} AS can_link")
+    linkable = clues.where("can_link").select("user_id").distinct()
+    singles = lookup(clues, linkable, "user_id", "left_semi").selectExpr("*", "user_id AS label", "1L AS members")
+    labelled = materialize(singles, "labelled-clues")
+    while not (wishes := materialize(_best_merges(labelled, resolution), "merges")).isEmpty():
+        labelled = materialize(_merged(labelled, wishes, ceil(1 / resolution)), "labelled-clues")
+    return labelled.drop("can_link", "members")
+
+
+def _best_merges(labelled: DataFrame, resolution: float) -> DataFrame:
+    """Return the ``host`` that each group gains most by joining. A clue offers only its largest group, not pairs."""
+    holdings = labelled.groupBy(*_CLUE, "tie", "can_link", "label", "members").agg(*named(holders="count(*)"))
+    hosts = first_per_key(holdings, _CLUE, [F.desc("members"), F.xxhash64("label"), "label"]).selectExpr(
+        *_CLUE, "label AS host", "members AS host_members", "holders AS host_holders"
+    )
+    gain = f"sum(tie * (holders * host_holders)) - {resolution}D * members * host_members"
     offers = (
-        lookup(labelled.groupBy(*_CLUE, "label").agg(*named(holders="count(*)")), labels.groupBy("label").count(), "label")
-        .groupBy(*_CLUE)
-        .agg(*named(offer="max(struct(holders, count AS members, label AS offered))"))
-        .select(*_CLUE, "offer.*")
+        lookup(holdings, hosts, _CLUE)
+        .where("label <> host")
+        .groupBy("label", "members", "host", "host_members")
+        .agg(*named(gain=gain, is_linked="bool_or(can_link)"))
     )
-    # The account itself is not counted among the holders and members of the label it already has.
-    # Summing decimals makes the choice between near-equal offers independent of row order.
-    itself = "int(offered = label)"
-    gain = f"sum(CAST(tie * (holders - {itself}) AS decimal(18,9))) - {resolution} * (members - {itself})"
-    best = "max(struct(gain, members, offered)) FILTER (WHERE gain > 0 AND by_device).offered"
-    return (
-        lookup(labelled, offers, _CLUE)
-        .groupBy("user_id", "label", "offered", "members")
-        .agg(*named(gain=gain, by_device=f"bool_or(is_device AND holders > {itself})"))
-        .groupBy("user_id", "label")
-        .agg(*named(chosen=f"coalesce({best}, user_id)"))
-        .selectExpr("user_id", "chosen AS label", "chosen <> label AS has_moved")
+    return first_per_key(offers.where("is_linked AND gain > 0"), ["label"], [F.desc("gain"), "host"])
+
+
+def _merged(labelled: DataFrame, wishes: DataFrame, at_once: int) -> DataFrame:
+    """Move groups into hosts that stay put. Those beyond the best ``at_once`` are judged again on the grown host."""
+    to_settled_host = lookup(wishes, wishes.selectExpr("label AS host"), "host", "left_anti")
+    moves = top_per_key(to_settled_host, ["host"], [F.desc("gain"), "label"], at_once, "place")
+    grown = (
+        moves.groupBy("host", "host_members")
+        .agg(*named(guests="collect_list(label)", new_members="host_members + sum(members)"))
+        .selectExpr("explode(array_append(guests, host)) AS label", "host", "new_members")
     )
+    updates = {"label": F.coalesce("host", "label"), "members": F.coalesce("new_members", "members")}
+    return lookup(labelled, grown, "label").withColumns(updates).drop("host", "new_members")
 
 
-def describe_communities(labels: DataFrame, clues: DataFrame, orders: DataFrame) -> DataFrame:
-    """Return one row per account in a community that shares a device, with the figures to triage that case by.
+def describe_communities(labelled: DataFrame, orders: DataFrame) -> DataFrame:
+    """Return one row per account in a community of two or more, with the figures to triage that case by.
 
     ``cohesion`` is the mean tie between two members: 1 for two accounts alone on one device.
     """
+    labels = labelled.select("user_id", "label").distinct()
+    spending = orders.groupBy("user_id").agg(*measures("orders", "coupon_orders", "net_amount"))
     evidence = (
-        lookup(clues, labels, "user_id")
-        .groupBy("label", *_CLUE, "tie")
+        labelled.groupBy("label", *_CLUE, "tie")
         .count()
         .where("count > 1")
-        .selectExpr("label", "is_device", "tie * count * (count - 1) AS ties")
+        .selectExpr("label", "is_device", "tie * (count * (count - 1)) AS ties")
     )
-    members = labels.join(orders.groupBy("user_id").agg(*measures("orders", "coupon_orders", "net_amount")), "user_id", "left")
-    cases = (
-        union_all([members, evidence])
-        .groupBy("label")
-        .agg(
-            *named(
-                community_id="min(user_id)",
-                community_users="count(user_id)",
-                shared_devices="count_if(is_device)",
-                shared_pincodes="count_if(NOT is_device)",
-                cohesion="try_divide(sum(ties), count(user_id) * (count(user_id) - 1))",
-                community_orders="coalesce(sum(orders), 0)",
-                community_coupon_orders="coalesce(sum(coupon_orders), 0)",
-                community_net_amount=money_total("net_amount"),
-            )
-        )
-        .where("shared_devices > 0")
+    figures = named(
+        community_id="min(user_id)",
+        community_users="count(user_id)",
+        shared_devices="count_if(is_device)",
+        shared_pincodes="count_if(NOT is_device)",
+        cohesion="try_divide(double(sum(ties)), count(user_id) * (count(user_id) - 1))",
+        community_orders="coalesce(sum(orders), 0)",
+        community_coupon_orders="coalesce(sum(coupon_orders), 0)",
+        community_net_amount=money_total("net_amount"),
     )
-    return lookup(labels, cases, "label", "inner").drop("label")
+    cases = union_all([labels.join(spending, "user_id", "left"), evidence]).groupBy("label").agg(*figures)
+    return lookup(labels, cases.where("community_users > 1"), "label", "inner").drop("label")
 
 
-def find_communities(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def find_communities(sessions: DataFrame, orders: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """Return :func:`describe_communities` for clean sessions and orders."""
-    clues = shared_clues(sessions, orders)
-    return describe_communities(propagate_labels(clues), clues, orders)
+    return describe_communities(merge_groups(shared_clues(sessions, orders), resolution), orders)
 
 
 def ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
