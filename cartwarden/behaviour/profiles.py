@@ -20,7 +20,8 @@ ABUSE_RATES = {
 def order_profiles(shop: Shop) -> DataFrame:
     """Return every known account with its orders, losses and :data:`ABUSE_RATES`; the rates are null without orders."""
     columns = ("user_id", "coupon_id", "payment_fail_count_before_success", "rto_flag", "refund_flag", "loss_amount")
-    per_user = order_fact(shop, columns).groupBy("user_id").agg(*measures("orders", "loss_amount"), *named(**ABUSE_RATES))
+    totals = [*measures("orders", "loss_amount"), *named(**ABUSE_RATES)]
+    per_user = order_fact(shop, columns).groupBy("user_id").agg(*totals)
     accounts = shop.users.select("user_id").distinct()
     return accounts.join(per_user, "user_id", "left").fillna(0, ["orders", "loss_amount"])
 

@@ -14,7 +14,10 @@ SELECT
 FROM orders_joined
 JOIN order_features USING (order_id)
 LEFT JOIN (
-    SELECT order_id, list(DISTINCT category) AS categories FROM categorized_lines WHERE category IS NOT NULL GROUP BY ALL
+    SELECT order_id, list(DISTINCT category) AS categories
+    FROM categorized_lines
+    WHERE category IS NOT NULL
+    GROUP BY order_id
 ) USING (order_id)
 WHERE coupon_id <> 'NO_COUPON'
     AND (unknown_coupon OR outside_dates OR below_min_cart OR not_new_user OR over_max_discount OR wrong_category)

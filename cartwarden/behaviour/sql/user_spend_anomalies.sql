@@ -12,5 +12,7 @@ SELECT
     abs(zscore) > 2 AS is_anomaly
 FROM clean_orders
 WHERE user_id IS NOT NULL AND order_ts IS NOT NULL AND net_amount IS NOT NULL
-WINDOW past AS (PARTITION BY user_id ORDER BY order_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)
+WINDOW past AS (
+    PARTITION BY user_id ORDER BY order_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING
+)
 QUALIFY prior_orders >= 5

@@ -1,6 +1,6 @@
 """Trials of the five controls: assigning accounts to arms, measuring the arms and judging the result."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from statistics import NormalDist
@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.functions.expressions import MONEY_TOTAL, money_total, named
+from cartwarden.functions.expressions import money_total, named
 from cartwarden.operators.dedup import first_per_key
 from cartwarden.operators.joins import lookup, union_all
-from cartwarden.plans.cleaning import HAS_COUPON, IS_COD
+from cartwarden.plans.cleaning import HAS_COUPON, IS_COD, IS_SUCCESS, tidy_payments
 from cartwarden.plans.fact import order_fact
 from cartwarden.plans.measures import measure_sql
 from cartwarden.reports.traffic import sessions_with_orders
@@ -52,6 +52,7 @@ TRIALS = {
     "device_verification": Trial(Rate("device_cluster_loss"), Decimal("0.25"), _CONVERSION),
 }
 
+_MEMBER = ("experiment", "arm", "user_id")
 _SESSION_TOTALS = {"sessions": "count(*)", "converted_sessions": "count(orders)"}
 _ORDER_TOTALS = {
     **measure_sql("orders", "gross_revenue", "loss_amount"),
@@ -96,33 +97,56 @@ def trial_members(enrolments: DataFrame) -> DataFrame:
     return first.where(F.col("arm").isin(*ARMS)).select("experiment", "arm", "user_id", "start_date", "end_date")
 
 
-def member_totals(members: DataFrame, daily_totals: DataFrame) -> DataFrame:
-    """Add up ``daily_totals``, which are per ``user_id`` and ``day``, over each member's trial; idle members get 0."""
-    in_trial = lookup(daily_totals, members, "user_id", "inner").where("day BETWEEN start_date AND end_date")
-    sums = {
-        name: money_total(name) if kind == MONEY_TOTAL else f"coalesce(sum({name}), 0)"
-        for name, kind in daily_totals.drop("user_id", "day").dtypes
-    }
-    return union_all([members, in_trial]).groupBy("experiment", "arm", "user_id").agg(*named(members="1L", **sums))
-
-
-def per_user_and_day(rows: DataFrame, time: str, totals: Mapping[str, str]) -> DataFrame:
-    """Reduce ``rows`` to ``totals`` per account and day, so that a very active account stays small."""
-    return rows.groupBy("user_id", *named(day=f"date({time})")).agg(*named(**totals))
+def during_trial(members: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """Return the ``rows`` of each member whose ``time`` falls within the dates of their trial, once per trial."""
+    dated = rows.withColumn("day", F.expr(f"date({time})"))
+    return lookup(dated, members, "user_id", "inner").where("day BETWEEN start_date AND end_date")
 
 
 def member_activity(shop: Shop) -> DataFrame:
-    """Return each member's sessions, orders and targeted losses within the dates of their trial."""
-    visits = per_user_and_day(sessions_with_orders(shop), "session_ts", _SESSION_TOTALS)
-    purchases = per_user_and_day(order_fact(shop, _ORDER_INPUTS), "order_ts", _ORDER_TOTALS)
-    return member_totals(trial_members(shop.experiment_arms), union_all([visits, purchases]))
+    """Return each member's sessions, orders and targeted losses during their trial; an idle member has zeros."""
+    members = trial_members(shop.experiment_arms)
+    visits = during_trial(members, sessions_with_orders(shop), "session_ts")
+    purchases = during_trial(members, order_fact(shop, _ORDER_INPUTS), "order_ts")
+    parts = (
+        members.select(*_MEMBER, *named(members="1L")),
+        visits.groupBy(*_MEMBER).agg(*named(**_SESSION_TOTALS)),
+        purchases.groupBy(*_MEMBER).agg(*named(**_ORDER_TOTALS)),
+    )
+    return _added_up(union_all(parts), _MEMBER)
 
 
 def arm_totals(per_member: DataFrame) -> DataFrame:
-    """Add up :func:`member_totals` per experiment and arm."""
-    columns = per_member.drop("experiment", "arm", "user_id").dtypes
-    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in columns}
-    return per_member.groupBy("experiment", "arm").agg(*named(**sums))
+    """Add up :func:`member_activity` per experiment and arm."""
+    return _added_up(per_member.drop("user_id"), ["experiment", "arm"])
+
+
+def _added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = {name: f"CAST(coalesce(sum({name}), 0) AS {kind})" for name, kind in rows.dtypes if name not in keys}
+    return rows.groupBy(*keys).agg(*named(**sums))
+
+
+def side_effects(members: DataFrame, orders: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Return what else a control might harm, for each arm with an order during its trial.
+
+    An order is cancelled if it had payment attempts, none successful, and did not ship. The payment success rate
+    leaves out orders with repeated failures, which the payment block is meant to stop.
+    """
+    payments = attempts.groupBy("order_id").agg(*named(is_paid=f"bool_or({IS_SUCCESS})"))
+    return (
+        during_trial(members, orders.join(payments, "order_id", "left"), "order_ts")
+        .groupBy("experiment", "arm")
+        .agg(
+            *named(
+                orders="count(*)",
+                cancellation_rate="count_if(NOT is_paid AND shipped_flag = 0) / count(*)",
+                payment_success_rate="avg(int(is_paid)) FILTER (WHERE payment_failure_flag = 0)",
+                coupon_revenue=money_total("net_amount", where=HAS_COUPON),
+                new_user_order_rate="avg(new_user_flag)",
+                device_false_positive_rate="avg(device_reuse_flag) FILTER (WHERE loss_flag = 0)",
+            )
+        )
+    )
 
 
 def judge_trials(arms: DataFrame, trials: Mapping[str, Trial] = TRIALS) -> DataFrame:
@@ -217,3 +241,11 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trial's change in metric and guardrail can be told from chance, at 95% confidence."""
     return ratio_intervals(member_activity(Shop.from_parquet(spark, data_dir)))
+
+
+def experiment_side_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations, payment success, coupon revenue, new-user orders and false positives in each trial arm."""
+    shop = Shop.from_parquet(spark, data_dir)
+    order = ("order_id", "user_id", "order_ts", "coupon_id", "net_amount", "shipped_flag", "loss_flag")
+    orders = order_fact(shop, [*order, "payment_failure_flag", "new_user_flag", "device_reuse_flag"])
+    return side_effects(trial_members(shop.experiment_arms), orders, tidy_payments(shop.payments))

@@ -4,27 +4,45 @@
 ``no_loss_orders`` are the good orders that it would have troubled.
 """
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwarden.behaviour.card_testing import BLOCK_AFTER_FAILURES, run_openings, with_failure_runs
 from cartwarden.functions.expressions import flag, money_total, named
+from cartwarden.operators.dedup import first_per_key
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.operators.summaries import by_segment, subset_totals
-from cartwarden.plans.cleaning import HAS_COUPON, IS_COD, IS_FAILED, tidy_payments, tidy_sessions
+from cartwarden.plans.cleaning import HAS_COUPON, IS_COD, IS_FAILED, IS_SUCCESS, tidy_payments
+from cartwarden.plans.enrichment import device_accounts
 from cartwarden.plans.fact import fact_from_parquet, order_fact
 from cartwarden.plans.measures import measures
-from cartwarden.plans.rollups import device_summary
 from cartwarden.plans.scoring import IS_HIGH_RISK
 from cartwarden.plans.signals import DEFAULT_THRESHOLDS
+from cartwarden.reports.segments import DEEP_DIVE_DIMENSIONS, compare_segments
+from cartwarden.session import run_concurrently
+from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
-# Rupees above which a COD order needs a one-time password, and uses of a coupon per device or pincode.
+# Rupees above which a COD order needs a one-time password, uses of a coupon per device or pincode,
+# and payment failures in a row that bring up a CAPTCHA.
 COD_OTP_ABOVE = 2000
 COUPON_CAP = 2
+CAPTCHA_AFTER_FAILURES = 2
+
+CONTROLS = {
+    "hold_high_risk": IS_HIGH_RISK,
+    "cod_otp": f"cod_flag = 1 AND net_amount > {COD_OTP_ABOVE}",
+    "coupon_cap": "is_over_cap",
+    "payment_block": "is_blocked",
+    "device_verification": "device_reuse_flag = 1",
+}
 
 _OUTCOME_INPUTS = ("net_amount", "loss_flag", "loss_amount")
 _REDEMPTION_INPUTS = ("order_id", "order_ts", "coupon_id", "device_id", "shipping_pincode", "discount_amount")
+_CONTROL_INPUTS = (*_REDEMPTION_INPUTS, *_OUTCOME_INPUTS, "risk_band", "cod_flag", "device_reuse_flag")
 
 
 def control_effect(touched: str = "true") -> dict[str, str]:
@@ -106,7 +124,7 @@ def blocked_attempts(attempts: DataFrame, failures: int = BLOCK_AFTER_FAILURES)
         lookup(runs, blocks, "order_id", "inner")
         .where("row_no > block_row_no")
         .groupBy("order_id", "block_row_no")
-        .agg(*named(attempts_blocked="count(*)", success_blocked="bool_or(payment_status <=> 'success')"))
+        .agg(*named(attempts_blocked="count(*)", success_blocked=f"bool_or({IS_SUCCESS})"))
     )
 
 
@@ -114,9 +132,11 @@ def replay_device_verification(
     devices: DataFrame, fact: DataFrame, usual_accounts: int = DEFAULT_THRESHOLDS.usual_device_accounts
 ) -> DataFrame:
     """Return the effect of extra verification on each device with more than ``usual_accounts``, even an idle one."""
-    effect = fact.groupBy("device_id").agg(*named(**control_effect()), *measures(users_affected="users"))
+    is_crowded = f"device_reuse_count > {usual_accounts}"
+    totals = [*named(**control_effect()), *measures(users_affected="users")]
+    effect = fact.where(is_crowded).groupBy("device_id").agg(*totals)
     return (
-        devices.where(f"device_reuse_count > {usual_accounts}")
+        devices.where(is_crowded)
         .select("device_id", "device_reuse_count")
         .join(effect, "device_id", "left")
         .fillna(0)
@@ -124,25 +144,51 @@ def replay_device_verification(
     )
 
 
-def compare_controls(fact: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Return the effect of each control and of ``any``, with the orders that only one control touches."""
-    over_cap = redemptions_over_cap(fact).selectExpr("order_id", "true AS is_over_cap")
-    blocked = blocked_attempts(attempts).selectExpr("order_id", "true AS is_blocked")
-    controls = {
-        "hold_high_risk": IS_HIGH_RISK,
-        "cod_otp": f"cod_flag = 1 AND net_amount > {COD_OTP_ABOVE}",
-        "coupon_cap": "is_over_cap",
-        "payment_block": "is_blocked",
-        "device_verification": "device_reuse_flag = 1",
-    }
-    marked = (
-        fact.join(over_cap, "order_id", "left")
-        .join(blocked, "order_id", "left")
-        .select("*", *named(touches=" + ".join(map(flag, controls.values()))))
+def with_controls(fact: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add a column named after each of :data:`CONTROLS`, 1 if that control touches the order and else 0."""
+    over_cap, blocked = run_concurrently(
+        fact.sparkSession, call, [lambda: redemptions_over_cap(fact), lambda: blocked_attempts(attempts)]
+    )
+    return (
+        fact.join(over_cap.selectExpr("order_id", "true AS is_over_cap"), "order_id", "left")
+        .join(blocked.selectExpr("order_id", "true AS is_blocked"), "order_id", "left")
+        .select(*fact.columns, *named(**{name: flag(condition) for name, condition in CONTROLS.items()}))
+    )
+
+
+def compare_controls(touched: DataFrame) -> DataFrame:
+    """Return the effect of each control of :func:`with_controls` and of ``any``, with the orders only one touches."""
+    touches = " + ".join(CONTROLS)
+    subsets = {**{name: f"{name} = 1" for name in CONTROLS}, "any": f"{touches} > 0"}
+    totals = {**control_effect(), "sole_orders": f"count_if({touches} = 1)"}
+    return subset_totals(touched, "control", subsets, **totals).select("control", *totals)
+
+
+def advise_controls(touched: DataFrame, top: int = 3) -> DataFrame:
+    """Name a control for each of the ``top`` segments by refund loss and by mean risk, from :func:`with_controls`.
+
+    The advice is the control that covers most loss per order it touches in the segment; none if none touches any.
+    """
+    touched = materialize(touched, "touched-orders")
+    worst = compare_segments(touched).where(f"least(loss_rank, risk_rank) <= {top}")
+    segment = ["dimension", "segment"]
+    effects = (
+        by_segment(touched, DEEP_DIVE_DIMENSIONS)
+        .unpivot([*segment, *_OUTCOME_INPUTS], list(CONTROLS), "control", "is_touched")
+        .where("is_touched = 1")
+        .groupBy(*segment, "control")
+        .agg(*named(**control_effect()))
     )
-    return subset_totals(
-        marked, "control", {**controls, "any": "touches > 0"}, **control_effect(), sole_orders="count_if(touches = 1)"
-    ).select("control", *control_effect(), "sole_orders")
+    best = first_per_key(effects, segment, [F.expr("double(loss_covered) / orders_affected").desc(), "control"])
+    return worst.join(best, segment, "left")
+
+
+def replay_light_checks(fact: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Return the effect of a CAPTCHA after two failures in a row, and of a one-time password on high discounts."""
+    challenged = blocked_attempts(attempts, CAPTCHA_AFTER_FAILURES).selectExpr("order_id", "true AS is_challenged")
+    checks = {"payment_captcha": "is_challenged", "discount_otp": "high_discount_flag = 1"}
+    effects = subset_totals(fact.join(challenged, "order_id", "left"), "control", checks, **control_effect())
+    return effects.select("control", *control_effect())
 
 
 def control_hold_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +217,25 @@ def control_payment_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_device_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss covered and false positives on each device that more than three accounts have used."""
     shop = Shop.from_parquet(spark, data_dir)
-    fact = order_fact(shop, ["device_id", "user_id", *_OUTCOME_INPUTS])
-    return replay_device_verification(device_summary(tidy_sessions(shop.sessions)), fact)
+    fact = order_fact(shop, ["device_id", "device_reuse_count", "user_id", *_OUTCOME_INPUTS])
+    return replay_device_verification(device_accounts(shop), fact)
 
 
 def control_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five controls, alone and together."""
     shop = Shop.from_parquet(spark, data_dir)
-    fact = order_fact(shop, [*_REDEMPTION_INPUTS, *_OUTCOME_INPUTS, "risk_band", "cod_flag", "device_reuse_flag"])
-    return compare_controls(fact, tidy_payments(shop.payments))
+    return compare_controls(with_controls(order_fact(shop, _CONTROL_INPUTS), tidy_payments(shop.payments)))
+
+
+def segment_control_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three segments with most refund loss and the three with highest risk, each with the control that suits it."""
+    shop = Shop.from_parquet(spark, data_dir)
+    fact = order_fact(shop, [*_CONTROL_INPUTS, *DEEP_DIVE_DIMENSIONS, "refund_flag", "risk_score"])
+    return advise_controls(with_controls(fact, tidy_payments(shop.payments)))
+
+
+def control_light_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss covered and good orders troubled by a payment CAPTCHA and by a one-time password on high discounts."""
+    shop = Shop.from_parquet(spark, data_dir)
+    fact = order_fact(shop, ["order_id", "high_discount_flag", *_OUTCOME_INPUTS])
+    return replay_light_checks(fact, tidy_payments(shop.payments))

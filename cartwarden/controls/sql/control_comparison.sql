@@ -1,5 +1,5 @@
 -- The five controls, alone and together.
--- uses: control_coupon_cap, control_payment_block, fact_orders_enriched
+-- uses: control_touches
 SELECT
     control,
     count(*) FILTER (touched = 1) AS orders_affected,
@@ -8,18 +8,10 @@ SELECT
     count(*) FILTER (touched = 1 AND loss_flag = 0) AS no_loss_orders,
     count(*) FILTER (touched = 1 AND touches = 1) AS sole_orders
 FROM (
-    SELECT *, hold_high_risk + cod_otp + coupon_cap + payment_block + device_verification AS touches, sign(touches) AS "any"
-    FROM (
-        SELECT
-            net_amount,
-            loss_amount,
-            loss_flag,
-            if(risk_band = 'High', 1, 0) AS hold_high_risk,
-            if(cod_flag = 1 AND net_amount > 2000, 1, 0) AS cod_otp,
-            if(order_id IN (SELECT order_id FROM control_coupon_cap), 1, 0) AS coupon_cap,
-            if(order_id IN (SELECT order_id FROM control_payment_block), 1, 0) AS payment_block,
-            device_reuse_flag AS device_verification
-        FROM fact_orders_enriched
-    )
+    SELECT
+        *,
+        hold_high_risk + cod_otp + coupon_cap + payment_block + device_verification AS touches,
+        sign(touches) AS "any"
+    FROM control_touches
 ) UNPIVOT (touched FOR control IN (hold_high_risk, cod_otp, coupon_cap, payment_block, device_verification, "any"))
 GROUP BY control

@@ -81,7 +81,7 @@ def control_totals(saved: Mapping[str, DataFrame]) -> DataFrame:
 
 def _log_sources(shop: Shop) -> None:
     findings = (table_shapes(shop.frames()), column_profile(shop.orders).select("column_name", "null_count"))
-    shapes, nulls = run_concurrently(shop.orders.sparkSession, DataFrame.collect, findings)
+    shapes, nulls = run_concurrently(shop.spark, DataFrame.collect, findings)
     for name, rows, columns in shapes:
         _log.info("Loaded %s: %d rows, %d columns", name, rows, columns)
     _log.info("Nulls in the raw orders: %s", dict(nulls))
@@ -97,7 +97,9 @@ def load_fact(spark: SparkSession, path: str, *, text_ids: bool = False) -> Data
     return read_csv(spark, published_folder(spark, path), FACT, text_ids=text_ids)
 
 
-def rescore_fact(spark: SparkSession, path: str, model: RiskModel = SECOND_MODEL, *, text_ids: bool = False) -> DataFrame:
+def rescore_fact(
+    spark: SparkSession, path: str, model: RiskModel = SECOND_MODEL, *, text_ids: bool = False
+) -> DataFrame:
     """Replace the score, band, action and ``top_3_drivers`` of the fact saved at ``path``, from its own signals."""
     rescored = model.apply(load_fact(spark, path, text_ids=text_ids)).withColumn("top_3_drivers", model.explanation())
     return publish_csv(with_wording(rescored, ["recommended_action"]).drop("risk_rank"), path)
@@ -135,4 +137,5 @@ def rescore_saved_fact(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Save the fact with first-model scores, move it to the second model, and return the columns that changed."""
     path = _destination(spark, output_dir, FACT.name)
     publish_fact(Shop.from_parquet(spark, data_dir), path, FIRST_MODEL)
-    return rescore_fact(spark, path).select("order_id", "risk_score", "risk_band", "recommended_action", "top_3_drivers")
+    rescored = rescore_fact(spark, path)
+    return rescored.select("order_id", "risk_score", "risk_band", "recommended_action", "top_3_drivers")

@@ -38,7 +38,8 @@ def ingest_exports(lines: DataFrame, output_dir: str) -> DataFrame:
         accepted, rejected = _sort_lines(lines)
         tables = {"orders": accepted.select(ROW_NO, "file_name", *EXPORT_COLUMNS), "quarantine": rejected}
         saved = run_concurrently(spark, lambda name: publish_parquet(tables[name], f"{output_dir}/{name}"), tables)
-    return union_all(saved).selectExpr(ROW_NO, "file_name", f"coalesce(reason, '{ACCEPTED}') AS status", *EXPORT_COLUMNS)
+    status = f"coalesce(reason, '{ACCEPTED}') AS status"
+    return union_all(saved).selectExpr(ROW_NO, "file_name", status, *EXPORT_COLUMNS)
 
 
 class OrderStore:

@@ -33,7 +33,8 @@ SELECT
     CASE
         WHEN header IS NULL
             OR NOT list_has_any(header, ['gross_amount', 'order_amount'])
-            OR NOT list_has_all(header, ['order_id', 'user_id', 'session_id', 'order_ts', 'coupon_id', 'shipping_pincode'])
+            OR NOT list_has_all(header, ['order_id', 'user_id', 'session_id'])
+            OR NOT list_has_all(header, ['order_ts', 'coupon_id', 'shipping_pincode'])
             THEN 'missing_column'
         WHEN fields IS NULL OR len(fields) <> len(header) THEN 'malformed'
         WHEN id_text IS NULL

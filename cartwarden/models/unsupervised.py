@@ -53,11 +53,11 @@ def mahalanobis_scores(orders: DataFrame, measures: Sequence[str] = ANOMALY_MEAS
     correlation[tuple(zip(*pairs, strict=True))] = covariances
     variances, directions = np.linalg.eigh(correlation, UPLO="U")
 
-    squares = [
-        f"pow({' + '.join(f'{weight!r}D * {score}' for weight, score in zip(axis, scores, strict=True))}, 2) / {variance!r}D"
-        for variance, axis in zip(variances.tolist(), directions.T.tolist(), strict=True)
-        if variance > _FLAT_VARIANCE
-    ]
+    def along(axis: list[float]) -> str:
+        return " + ".join(f"{weight!r}D * {score}" for weight, score in zip(axis, scores, strict=True))
+
+    axes = zip(variances.tolist(), directions.T.tolist(), strict=True)
+    squares = [f"pow({along(axis)}, 2) / {variance!r}D" for variance, axis in axes if variance > _FLAT_VARIANCE]
     return points.select("order_id", *named(anomaly_score=" + ".join(squares) or "0D"))
 
 
@@ -79,7 +79,8 @@ def cluster_accounts(profiles: DataFrame, clusters: int = 5, restarts: int = 2)
     means = assigned.groupBy("cluster").agg(*named(**{f"mean_{rate}": f"avg({rate})" for rate in rates}))
     distance = f"sqrt({' + '.join(f'pow({rate} - mean_{rate}, 2)' for rate in rates)})"
     # There is one mean per cluster, so the broadcast has at most ``clusters`` rows.
-    return assigned.join(F.broadcast(means), "cluster").select("user_id", "orders", "cluster", *named(distance=distance))
+    with_means = assigned.join(F.broadcast(means), "cluster")
+    return with_means.select("user_id", "orders", "cluster", *named(distance=distance))
 
 
 def _best_kmeans(weighted: DataFrame, clusters: int, restarts: int) -> KMeansModel:

@@ -9,7 +9,9 @@ from cartwarden.functions.expressions import ColumnOrName
 from cartwarden.sources.schemas import ROW_NO, quoted
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
     """Keep the first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies the limit inside every input partition first, for counts up to

@@ -147,4 +147,5 @@ def _members_with_same_items(item_pairs: DataFrame) -> DataFrame:
     in_every_tile = sized.selectExpr(*items, "member", "explode(sequence(0, tiles - 1)) AS tile")
     # A fixed partition count keeps adaptive execution from merging tiles, which are small going in but not coming out.
     partitions = int(item_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return in_every_tile.repartition(partitions, *items, "tile").join(in_own_tile, [*items, "tile"]).where("member < other")
+    tile = [*items, "tile"]
+    return in_every_tile.repartition(partitions, *tile).join(in_own_tile, tile).where("member < other")

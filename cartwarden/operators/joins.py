@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -12,14 +13,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     Spark broadcasts ``table`` if it is small. Otherwise adaptive execution splits an oversized partition
     of ``rows`` over many tasks, but only if both sides come straight from a shuffle and nothing later
     counts on the join's partitioning. A table grouped by the join key breaks the first condition and a
-    later grouping breaks the second. Joining on throwaway copies of the keys meets both, at the price
-    of shuffling ``table`` once more.
+    later grouping breaks the second. Joining on expressions over throwaway copies of the keys meets both,
+    at the price of shuffling ``table`` once more.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    names = [f"_on_{key}" for key in keys]
-    copies = [f"IF({key} IS NULL, NULL, {key}) AS {name}" for key, name in zip(keys, names, strict=True)]
-    values = table.selectExpr(*copies, f"* EXCEPT ({', '.join(keys)})")
-    return rows.selectExpr("*", *copies).join(values, names, how).drop(*names)
+    left = rows.selectExpr("*", *(f"{key} AS _left_{key}" for key in keys))
+    right = table.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    condition = " AND ".join(f"{_opaque(f'_left_{key}')} = {_opaque(f'_right_{key}')}" for key in keys)
+    copies = [f"_{side}_{key}" for side in ("left", "right") for key in keys]
+    return left.join(right, F.expr(condition), how).drop(*copies)
+
+
+def _opaque(column: str) -> str:
+    """Return SQL for the value of ``column`` that Spark does not match with a partitioning by it."""
+    return f"IF({column} IS NULL, NULL, {column})"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -39,9 +39,9 @@ def _text_length(name: str, kind: str) -> str:
     return f"coalesce(sum(length({quoted(name)})), 0)" if kind == "string" else "CAST(NULL AS bigint)"
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Count the rows with each non-null value of ``column``, commonest first."""
-    return rows.where(F.isnotnull(column)).groupBy(column).count().orderBy(F.desc("count"), column)
+def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
+    """Count the rows with each combination of non-null values of ``columns``, commonest first."""
+    return rows.dropna(subset=list(columns)).groupBy(*columns).count().orderBy(F.desc("count"), *columns)
 
 
 def grain_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

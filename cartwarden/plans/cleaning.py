@@ -20,7 +20,8 @@ UNKNOWN_METHOD = "unknown"
 
 HAS_COUPON = f"coupon_id <> '{NO_COUPON}'"
 IS_COD = "payment_method = 'cod'"
-IS_FAILED = "payment_status = 'failed'"
+IS_FAILED = "payment_status <=> 'failed'"
+IS_SUCCESS = "payment_status <=> 'success'"
 
 ORDER_COLUMNS = {
     "order_id": "bigint",

@@ -1,14 +1,16 @@
 """Joining basket, payment, outcome, session, account and coupon data to orders."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
 from cartwarden.operators.joins import lookup
 from cartwarden.plans import rollups
 from cartwarden.plans.cleaning import tidy_payments
+from cartwarden.session import run_concurrently
 from cartwarden.sources.schemas import COUPON_TERMS
 from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
@@ -51,11 +53,14 @@ def side_tables(shop: Shop, columns: Collection[str], *, all_sessions: bool = Fa
         ("user_id", ("user_created_ts", "home_pincode"), lambda: first_per_key(shop.users, ["user_id"])),
         ("coupon_id", (*COUPON_TERMS, "known_coupon"), lambda: _coupons(shop)),
     )
-    return [
-        SideTable(key, build().selectExpr(key, *wanted))
-        for key, supplied, build in suppliers
-        if (wanted := [column for column in supplied if column in columns])
-    ]
+    wanted = [(key, [name for name in supplied if name in columns], build) for key, supplied, build in suppliers]
+
+    def prepare(supplier: tuple[str, list[str], Callable[[], DataFrame]]) -> SideTable:
+        key, names, build = supplier
+        return SideTable(key, build().selectExpr(key, *names))
+
+    # Opening a source lists its files and reads a footer, so the sources are opened side by side.
+    return run_concurrently(shop.spark, prepare, [supplier for supplier in wanted if supplier[1]])
 
 
 def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
@@ -66,19 +71,27 @@ def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
     return orders.fillna(0, counts) if counts else orders
 
 
+def device_accounts(shop: Shop) -> DataFrame:
+    """Return the accounts per device, in a plan that shares its shuffles with a fact that has the reuse count."""
+    return rollups.device_summary(_first_sessions(shop, ["device_reuse_count"]))
+
+
+def _first_sessions(shop: Shop, columns: Collection[str]) -> DataFrame:
+    carried = {"device_id": True, "user_id": "device_reuse_count" in columns, "channel": "channel" in columns}
+    return first_values(shop.sessions, "session_id", [column for column, needed in carried.items() if needed])
+
+
 def _sessions(shop: Shop, columns: Collection[str], all_sessions: bool) -> DataFrame:
     """Return device, channel and device reuse per session, from one shuffle of the session log."""
-    with_reuse, with_channel = "device_reuse_count" in columns, "channel" in columns
-    carried = {"device_id": True, "user_id": with_reuse, "channel": with_channel}
-    sessions = first_values(shop.sessions, "session_id", [column for column, needed in carried.items() if needed])
-
-    kept = sessions
+    kept = sessions = _first_sessions(shop, columns)
     if not all_sessions:
-        # Most sessions end without an order. Dropping them here keeps them out of the later shuffles.
-        kept = sessions.join(shop.orders.select("session_id").distinct(), "session_id", "left_semi")
-    if with_channel:
-        kept = kept.selectExpr("* EXCEPT (channel)", "lower(channel) AS channel")
-    return lookup(kept, rollups.device_summary(sessions), "device_id") if with_reuse else kept
+        # Most sessions end without an order. Dropping them here keeps them out of the later shuffles. A semi join
+        # may drop them even before the grouping, which helps unless the reuse count needs that grouping in full.
+        how = "inner" if "device_reuse_count" in columns else "left_semi"
+        kept = sessions.join(shop.orders.select("session_id").distinct(), "session_id", how)
+    if "channel" in columns:
+        kept = kept.withColumn("channel", F.lower("channel"))
+    return lookup(kept, rollups.device_summary(sessions), "device_id") if "device_reuse_count" in columns else kept
 
 
 def _coupons(shop: Shop) -> DataFrame:

@@ -105,9 +105,9 @@ def derive_columns(
         inputs = _inputs(model)
         used = {*columns, *(column for name in needed - set(fact.columns) for column in inputs.get(name, ()))}
         fact = materialize(fact.selectExpr(*(column for column in fact.columns if column in used)), "orders")
+    fact = with_signals(fact, needed - {"value_anomaly_flag"}, thresholds)
     if VALUE_ZSCORE in needed:
-        fact = features.with_value_zscore(fact)
-    fact = with_signals(fact, needed, thresholds)
+        fact = with_signals(features.with_value_zscore(fact), ["value_anomaly_flag"], thresholds)
     if "risk_band" in needed:
         fact = model.apply(fact)
     elif "risk_score" in needed:

@@ -90,8 +90,8 @@ class RiskModel:
 
     def explanation(self, limit: int = 3) -> Column:
         """Return the first ``limit`` labels that fired, comma-separated; the empty string if none did."""
-        fired = F.array(*(F.when(F.expr(f"{signal} = 1"), label) for signal, label in self.labels.items()))
-        return F.array_join(F.slice(F.array_compact(fired), 1, limit), ", ")
+        fired = F.concat_ws("\n", *(F.when(F.expr(f"{signal} = 1"), label) for signal, label in self.labels.items()))
+        return F.replace(F.substring_index(fired, "\n", limit), F.lit("\n"), F.lit(", "))
 
     def apply(self, signals: DataFrame) -> DataFrame:
         """Set ``risk_score`` and ``risk_band``. Banding reads ``signals`` more than once."""

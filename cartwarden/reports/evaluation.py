@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import money_total, named
+from cartwarden.operators.profiling import value_counts
 from cartwarden.operators.quantiles import quantile_table
-from cartwarden.operators.summaries import subset_totals
+from cartwarden.operators.summaries import by_segment, subset_totals
 from cartwarden.plans.fact import fact_from_parquet
 from cartwarden.plans.measures import measure_sql, measures
 from cartwarden.plans.scoring import BANDS, MODELS, SECOND_MODEL, RiskModel
@@ -142,6 +143,13 @@ def scoring_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_quantiles(fact_from_parquet(spark, data_dir, *THRESHOLD_MEASURES))
 
 
+def signal_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders fall in each band and have each signal on or off: a first check of a scoring run."""
+    columns = ("risk_band", *SIGNALS)
+    values = by_segment(fact_from_parquet(spark, data_dir, *columns), columns)
+    return value_counts(values, "dimension", "segment").toDF("column_name", "value", "orders")
+
+
 def model_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between bands when the second model replaces the first."""
     return band_migration(fact_from_parquet(spark, data_dir, *_MODEL_INPUTS, "net_amount", "loss_flag"))

@@ -7,8 +7,9 @@ pattern that it matches.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwarden.functions.expressions import named
+from cartwarden.functions.expressions import money_total, named
 from cartwarden.functions.orders import METRO_TIER, OTHER_TIER
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.summaries import subset_totals, with_grand_totals
@@ -40,7 +41,8 @@ _MAIN_SEGMENT = f"""
 
 def summarize_patterns(fact: DataFrame, patterns: Mapping[str, str] = PATTERNS) -> DataFrame:
     """Return the investigation table: volume, loss proxy and main city tier of each pattern, even an empty one."""
-    return subset_totals(fact, "pattern", patterns, **_SIZE).selectExpr("pattern", "orders", "loss_proxy", _MAIN_SEGMENT)
+    sizes = subset_totals(fact, "pattern", patterns, **_SIZE)
+    return sizes.selectExpr("pattern", "orders", "loss_proxy", _MAIN_SEGMENT)
 
 
 def patterns_by_tier(fact: DataFrame, patterns: Mapping[str, str] = PATTERNS) -> DataFrame:
@@ -61,6 +63,27 @@ def patterns_by_tier(fact: DataFrame, patterns: Mapping[str, str] = PATTERNS) ->
     )
 
 
+def patterns_by_week(fact: DataFrame, patterns: Mapping[str, str] = PATTERNS) -> DataFrame:
+    """Return each pattern's weekly volume, risk and loss rate beside those of all that week's orders."""
+    is_match = F.map_from_arrays(F.lit(list(patterns)), F.array(*map(F.expr, patterns.values())))
+    return (
+        fact.where("week_start IS NOT NULL")
+        .select("*", F.explode(is_match).alias("pattern", "is_match"))
+        .groupBy("week_start", "pattern")
+        .agg(
+            *named(
+                orders="count_if(is_match)",
+                order_share="count_if(is_match) / count(*)",
+                loss_proxy=money_total("net_amount", where="is_match"),
+                avg_risk_score="avg(risk_score) FILTER (WHERE is_match)",
+                week_risk_score="avg(risk_score)",
+                loss_rate="avg(loss_flag) FILTER (WHERE is_match)",
+                week_loss_rate="avg(loss_flag)",
+            )
+        )
+    )
+
+
 def return_hotspots(fact: DataFrame, min_orders: int = 5, min_lift: float = 2) -> DataFrame:
     """Return the pincodes whose shipped COD orders come back at least ``min_lift`` times as often as usual."""
     shipped = fact.where(f"{IS_COD} AND shipped_flag = 1")
@@ -68,7 +91,8 @@ def return_hotspots(fact: DataFrame, min_orders: int = 5, min_lift: float = 2) -
     regions = with_grand_totals(materialize(regions, "regions"), all_orders="sum(orders)", all_rto="sum(rto_orders)")
     # Multiplied out in decimals, so that a lift of exactly the minimum is not lost to rounding.
     lifted = f"CAST(rto_orders AS decimal(19)) * all_orders >= {min_lift} * CAST(all_rto AS decimal(19)) * orders"
-    return regions.where(f"shipping_pincode IS NOT NULL AND orders >= {min_orders} AND all_rto > 0 AND {lifted}").select(
+    hotspots = regions.where(f"shipping_pincode IS NOT NULL AND orders >= {min_orders} AND all_rto > 0 AND {lifted}")
+    return hotspots.select(
         "shipping_pincode",
         *named(
             cod_shipped_orders="orders",
@@ -109,6 +133,12 @@ def pattern_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns_by_tier(fact_from_parquet(spark, data_dir, *PATTERN_SIGNALS, *_SIZE_INPUTS))
 
 
+def pattern_weekly_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pattern grows in some weeks, and whether its orders score and lose more than the others."""
+    columns = ("week_start", "net_amount", "risk_score", "loss_flag")
+    return patterns_by_week(fact_from_parquet(spark, data_dir, *PATTERN_SIGNALS, *columns))
+
+
 def rto_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pincodes with five or more shipped COD orders and at least twice the usual return rate."""
     return return_hotspots(fact_from_parquet(spark, data_dir, *_RETURN_INPUTS))

@@ -1,10 +1,10 @@
-"""Payment failure rates by method and by checkout session."""
+"""Payment failure rates by method, by checkout session and by order."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions.expressions import named
 from cartwarden.operators.joins import lookup
-from cartwarden.plans.cleaning import IS_FAILED, tidy_orders, tidy_payments
+from cartwarden.plans.cleaning import IS_FAILED, IS_SUCCESS, tidy_orders, tidy_payments
 from cartwarden.plans.fact import order_fact
 from cartwarden.sources.shop import Shop
 
@@ -53,6 +53,26 @@ def failures_by_session(attempts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def failures_by_order(attempts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Return each known order's failure rate and risk, and the failures that really came before its first success."""
+    attempts = attempts.where("order_id IS NOT NULL")
+    first_success = attempts.groupBy("order_id").agg(*named(paid_at=f"min(row_no) FILTER (WHERE {IS_SUCCESS})"))
+    return (
+        lookup(attempts, first_success, "order_id")
+        .groupBy("order_id")
+        .agg(
+            *named(
+                attempts="count(*)",
+                failed_attempts=f"count_if({IS_FAILED})",
+                failure_rate=f"count_if({IS_FAILED}) / count(*)",
+                is_paid=f"bool_or({IS_SUCCESS})",
+                failures_before_success=f"IF(bool_or({IS_SUCCESS}), count_if({IS_FAILED} AND row_no < paid_at), NULL)",
+            )
+        )
+        .join(scores.select("order_id", "risk_score"), "order_id")
+    )
+
+
 def payment_failure_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment methods fail most and are tried on the riskiest orders."""
     shop = Shop.from_parquet(spark, data_dir)
@@ -63,3 +83,9 @@ def payment_failure_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment failure rate of each checkout session, a sign of card testing."""
     shop = Shop.from_parquet(spark, data_dir)
     return failures_by_session(tidy_payments(shop.payments), tidy_orders(shop.orders))
+
+
+def payment_failure_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment failure rate of each order, and whether it was ever paid."""
+    shop = Shop.from_parquet(spark, data_dir)
+    return failures_by_order(tidy_payments(shop.payments), order_fact(shop, ["order_id", "risk_score"]))

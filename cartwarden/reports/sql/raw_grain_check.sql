@@ -6,7 +6,11 @@ SELECT
     count(row_key) AS key_count,
     count(row_key) FILTER (versions > 1) AS conflicting_keys
 FROM (
-    SELECT table_name, row_key, count(*) AS copies, count(DISTINCT json_merge_patch(content, '{"row_no": 0}')) AS versions
+    SELECT
+        table_name,
+        row_key,
+        count(*) AS copies,
+        count(DISTINCT json_merge_patch(content, '{"row_no": 0}')) AS versions
     FROM (
         SELECT 'shop_users' AS table_name, user_id::VARCHAR AS row_key, to_json(t) AS content FROM shop_users AS t
         UNION ALL SELECT 'shop_sessions', session_id::VARCHAR, to_json(t) FROM shop_sessions AS t

@@ -19,12 +19,15 @@ def device_links(sessions: DataFrame) -> DataFrame:
     return materialize(sessions.where("user_id IS NOT NULL").select("user_id", "device_id").distinct(), "links")
 
 
-def with_degrees(links: DataFrame) -> DataFrame:
-    """Return the links that have a device, with the account's ``all_devices`` and the device's ``all_users``."""
+def shared_links(links: DataFrame) -> DataFrame:
+    """Store the links to shared devices, with the device's ``all_users`` and the account's ``all_devices``.
+
+    Most devices have one account, so this is a small part of the graph.
+    """
     links = links.where("device_id IS NOT NULL")
+    per_device = links.groupBy("device_id").agg(*named(all_users="count(*)")).where("all_users >= 2")
     per_user = links.groupBy("user_id").agg(*named(all_devices="count(*)"))
-    per_device = links.groupBy("device_id").agg(*named(all_users="count(*)"))
-    return lookup(lookup(links, per_user, "user_id"), per_device, "device_id")
+    return materialize(lookup(lookup(links, per_device, "device_id", "inner"), per_user, "user_id"), "shared-links")
 
 
 def with_cluster(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
@@ -66,25 +69,25 @@ def order_rings(orders: DataFrame) -> DataFrame:
 
 def dense_core(links: DataFrame) -> DataFrame:
     """Return the accounts in the largest part of the graph where every account and device has two links or more."""
-    candidates = materialize(
-        with_degrees(links)
-        .where("all_devices >= 2 AND all_users >= 2")
-        .selectExpr("user_id", "all_devices", "concat('u', user_id) AS a", "concat('d', device_id) AS b"),
-        "candidates",
+    shared = shared_links(links)
+    well_linked = shared.groupBy("user_id").count().where("count >= 2")
+    edges = lookup(shared, well_linked, "user_id", "left_semi").selectExpr(
+        "user_id", "all_devices", "concat('u', user_id) AS a", "concat('d', device_id) AS b"
     )
-    core = materialize(two_core(candidates), "core")
-    in_core = lookup(lookup(candidates, core.toDF("a"), "a", "left_semi"), core.toDF("b"), "b", "left_semi")
+    edges = materialize(edges, "edges")
+    core = materialize(two_core(edges), "core")
+    in_core = lookup(lookup(edges, core.toDF("a"), "a", "left_semi"), core.toDF("b"), "b", "left_semi")
     return in_core.groupBy("user_id").agg(*named(core_devices="count(*)", all_devices="max(all_devices)"))
 
 
 def account_pairs(links: DataFrame) -> DataFrame:
     """Return the pairs of accounts with two or more devices in common, and the share of their devices that is."""
-    ranked = with_degrees(links).selectExpr(
+    ranked = shared_links(links).selectExpr(
         "user_id AS member", "device_id AS item", "all_devices AS member_degree", "all_users AS item_degree"
     )
-    ranked = materialize(ranked.where("item_degree >= 2"), "shared-links")
-    degrees = ranked.select("member", "member_degree").distinct()
-    pairs = lookup(lookup(pairs_sharing_two(ranked), degrees.toDF("a", "a_devices"), "a"), degrees.toDF("b", "b_devices"), "b")
+    pairs, degrees = pairs_sharing_two(ranked), ranked.select("member", "member_degree").distinct()
+    for side in ("a", "b"):
+        pairs = lookup(pairs, degrees.toDF(side, f"{side}_devices"), side)
     return pairs.selectExpr(
         "a AS user_a", "b AS user_b", "shared AS shared_devices", "shared / (a_devices + b_devices - shared) AS overlap"
     )

@@ -6,43 +6,46 @@ from cartwarden.functions.expressions import named
 from cartwarden.operators.joins import lookup
 from cartwarden.plans.cleaning import tidy_sessions
 from cartwarden.plans.fact import order_fact
-from cartwarden.rings.links import device_links, with_degrees
+from cartwarden.rings.links import device_links, shared_links
 from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
+_STEPS_PER_WRITE = 2
+
 
 def propagate_risk(links: DataFrame, orders: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
     """Return the loss rate of every account that has a device, before and after ``steps`` of spreading.
 
     In a step every device takes the mean risk of its accounts. Then every account takes ``own_weight`` of its own
     loss rate and the rest from the mean of its devices. A device with one account only echoes that account, so
-    the steps run over the shared devices alone, which are few.
+    an account that shares none keeps its own rate and takes no part in the steps.
     """
-    links = with_degrees(links)
     loss_rates = orders.groupBy("user_id").agg(*named(own_loss_rate="avg(loss_flag)"))
-    accounts = materialize(
-        links.groupBy("user_id")
-        .agg(*named(devices="count(*)", private_devices="count_if(all_users = 1)"))
-        .join(loss_rates, "user_id", "left")
-        .fillna(0, ["own_loss_rate"]),
-        "accounts",
-    )
-    shared = materialize(links.where("all_users > 1").select("user_id", "device_id"), "shared-links")
-    sharers = accounts.where("private_devices < devices")
-
-    blend = f"{own_weight}D * own_loss_rate + {1 - own_weight}D * (private_devices * risk + shared_risk) / devices"
-    risk = sharers.selectExpr("user_id", "own_loss_rate AS risk")
-    for _ in range(steps):
-        on_devices = lookup(shared, risk, "user_id").groupBy("device_id").agg(*named(device_risk="avg(risk)"))
-        received = lookup(shared, on_devices, "device_id").groupBy("user_id").agg(*named(shared_risk="sum(device_risk)"))
-        blended = sharers.join(risk, "user_id").join(received, "user_id").select("user_id", *named(risk=blend))
-        risk = materialize(blended, "risk")
+    accounts = links.where("device_id IS NOT NULL").select("user_id").distinct().join(loss_rates, "user_id", "left")
+    accounts = materialize(accounts.fillna(0, ["own_loss_rate"]), "accounts")
+    edges = materialize(lookup(_weighted_edges(shared_links(links)), accounts, "user_id"), "edges")
+
+    blend = f"sum(weight * ({own_weight}D * own_loss_rate + {1 - own_weight}D * device_risk)) / sum(weight)"
+    risk = accounts.selectExpr("user_id", "own_loss_rate AS risk")
+    for step in range(1, steps + 1):
+        on_devices = lookup(edges, risk, "user_id").groupBy("device").agg(*named(device_risk="avg(risk)"))
+        risk = lookup(edges, on_devices, "device").groupBy("user_id").agg(*named(risk=blend))
+        if step % _STEPS_PER_WRITE == 0 and step < steps:
+            risk = materialize(risk, "risk")
 
     return accounts.join(risk, "user_id", "left").selectExpr(
         "user_id", "own_loss_rate", "coalesce(risk, own_loss_rate) AS propagated_risk"
     )
 
 
+def _weighted_edges(shared: DataFrame) -> DataFrame:
+    """Return an edge per shared device, and one more for all of an account's own devices together."""
+    private = shared.groupBy("user_id").agg(*named(weight="max(all_devices) - count(*)")).where("weight > 0")
+    return shared.selectExpr("user_id", "concat('d', device_id) AS device", "1L AS weight").union(
+        private.selectExpr("user_id", "concat('u', user_id) AS device", "weight")
+    )
+
+
 def loss_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's loss rate after ten steps of spreading over shared devices."""
     shop = Shop.from_parquet(spark, data_dir)

@@ -5,7 +5,9 @@ WITH RECURSIVE peeled AS (
     UNION ALL
     SELECT step + 1, user_id, device_id, still_stays, bool_and(still_stays) OVER ()
     FROM (
-        SELECT *, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY device_id)) >= 2 AS still_stays
+        SELECT
+            *,
+            least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY device_id)) >= 2 AS still_stays
         FROM peeled
         WHERE stays AND NOT settled
     )

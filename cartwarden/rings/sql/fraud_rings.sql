@@ -1,11 +1,18 @@
 -- Rings of accounts, by passing the smallest id along shared pairs of device and pincode.
 -- uses: orders_joined
-WITH RECURSIVE places AS (SELECT DISTINCT user_id, device_id, shipping_pincode FROM orders_joined WHERE user_id IS NOT NULL),
+WITH RECURSIVE places AS (
+    SELECT DISTINCT user_id, device_id, shipping_pincode FROM orders_joined WHERE user_id IS NOT NULL
+),
 labels (user_id, ring_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM places
     UNION ALL
     SELECT known.user_id, min(offered)
-    FROM (SELECT device_id, shipping_pincode, min(ring_id) AS offered FROM labels JOIN places USING (user_id) GROUP BY ALL)
+    FROM (
+        SELECT device_id, shipping_pincode, min(ring_id) AS offered
+        FROM labels
+        JOIN places USING (user_id)
+        GROUP BY ALL
+    )
     JOIN places USING (device_id, shipping_pincode)
     JOIN recurring.labels AS known USING (user_id)
     WHERE offered < known.ring_id

@@ -35,6 +35,11 @@ class Table:
     optional: tuple[str, ...] = ()
     stand_ins: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def ddl(self) -> str:
+        """The schema in the form that Spark's readers take."""
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
     def type_of(self, column: str, text_ids: bool = False) -> str:
         """Return the type to read a source column with; undeclared columns are text."""
         if text_ids and column in ID_COLUMNS:

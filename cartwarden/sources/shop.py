@@ -30,20 +30,21 @@ class Shop:
     export_lines = _table_property(schemas.EXPORT_LINES)
     experiment_arms = _table_property(schemas.EXPERIMENT_ARMS)
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         """Take a function from a table's name to its rows, such as ``spark.table``."""
+        self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Shop:
         """Open a folder that holds ``shop_orders.parquet`` and its like, as files or folders."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Shop:
         """Use DataFrames that are already at hand, by table name."""
-        return cls(frames.__getitem__)
+        return cls(next(iter(frames.values())).sparkSession, frames.__getitem__)
 
     @classmethod
     def from_raw_folder(
@@ -84,7 +85,7 @@ class Shop:
             write = files.write_json_arrays if table is schemas.PRODUCTS else files.write_csv
             write(self.table(table), _raw_path(folder, table))
 
-        run_concurrently(self.orders.sparkSession, export, SHOP_TABLES)
+        run_concurrently(self.spark, export, SHOP_TABLES)
 
 
 def _raw_path(folder: str, table: Table) -> str:

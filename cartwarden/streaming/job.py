@@ -81,7 +81,7 @@ class StreamJob(ABC):
         return cls(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"), shop).replay()
 
     def _stream(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in table.columns.items()))
+        reader = self.spark.readStream.schema(table.ddl)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(f"{self.inbox}/{table.name}")

@@ -93,7 +93,10 @@ class OutcomeTracker(StreamJob):
         parcels = self._stream(SHIPMENTS).selectExpr("order_id", "shipment_status", "1 AS is_parcel")
         refunds = self._stream(REFUNDS).dropDuplicates().selectExpr("order_id", "refund_amount", "0 AS is_parcel")
         so_far = named(
-            shipped_flag="max(is_parcel)", rto_flag=RTO_FLAG, refund_flag="1 - min(is_parcel)", refund_amount=REFUND_TOTAL
+            shipped_flag="max(is_parcel)",
+            rto_flag=RTO_FLAG,
+            refund_flag="1 - min(is_parcel)",
+            refund_amount=REFUND_TOTAL,
         )
         changes = union_all([parcels, refunds]).where("order_id IS NOT NULL").groupBy("order_id").agg(*so_far)
         return self._each_batch(changes, self._outcomes, self._apply)

@@ -142,7 +142,8 @@ def _account_states(sequence: DataFrame, runs: DataFrame) -> DataFrame:
                 last_opening="max(opening)",
             )
         )
-        .selectExpr("user_id", "last_row_no", "alerts", "IF(last_break > last_opening[0], NULL, last_opening) AS open_run")
+        .withColumn("open_run", F.expr("IF(last_break > last_opening[0], NULL, last_opening)"))
+        .drop("last_break", "last_opening")
     )
 
 
