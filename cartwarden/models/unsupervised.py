@@ -70,11 +70,12 @@ def cluster_accounts(profiles: DataFrame, clusters: int = 5, restarts: int = 2)
     rates = list(ABUSE_RATES)
     buyers = materialize(profiles.where("orders > 0").select("user_id", "orders", *rates), "buyers")
     points = buyers.select("user_id", "orders", *named(**standard_scores(buyers, rates)))
-    if points.isEmpty():
-        return points.selectExpr("user_id", "orders", "0 AS cluster", "0D AS distance")
-
     features = array_to_vector(F.array(*rates)).alias("features")
     weighted = materialize(points.groupBy(*rates).count(), "points").select(features, "count")
+    clusters = min(clusters, weighted.count())
+    if clusters < 2:
+        return points.selectExpr("user_id", "orders", "0 AS cluster", "0D AS distance")
+
     assigned = _best_kmeans(weighted, clusters, restarts).transform(points.select("*", features))
     means = assigned.groupBy("cluster").agg(*named(**{f"mean_{rate}": f"avg({rate})" for rate in rates}))
     distance = f"sqrt({' + '.join(f'pow({rate} - mean_{rate}, 2)' for rate in rates)})"
@@ -88,7 +89,7 @@ def _best_kmeans(weighted: DataFrame, clusters: int, restarts: int) -> KMeansMod
 
     def fit(seed: int) -> KMeansModel:
         start = "random" if seed % 2 else "k-means||"
-        settings = {"weightCol": "count", "predictionCol": "cluster", "maxIter": 100}
+        settings = {"weightCol": "count", "predictionCol": "cluster", "initSteps": clusters, "maxIter": 100}
         return KMeans(k=clusters, seed=seed, initMode=start, **settings).fit(weighted)
 
     fits = run_concurrently(weighted.sparkSession, fit, range(restarts))

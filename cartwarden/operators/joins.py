@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
 def _opaque(column: str) -> str:
     """Return SQL for the value of ``column`` that Spark does not match with a partitioning by it."""
-    return f"IF({column} IS NULL, NULL, {column})"
+    return f"greatest({column}, {column})"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

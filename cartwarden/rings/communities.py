@@ -46,7 +46,7 @@ def merge_groups(clues: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     singles = lookup(clues, linkable, "user_id", "left_semi").selectExpr("*", "user_id AS label", "1L AS members")
     labelled = materialize(singles, "labelled-clues")
     while not (wishes := materialize(_best_merges(labelled, resolution), "merges")).isEmpty():
-        labelled = materialize(_merged(labelled, wishes, ceil(1 / resolution)), "labelled-clues")
+        labelled = materialize(_merged(labelled, wishes, resolution), "labelled-clues")
     return labelled.drop("can_link", "members")
 
 
@@ -66,10 +66,19 @@ def _best_merges(labelled: DataFrame, resolution: float) -> DataFrame:
     return first_per_key(offers.where("is_linked AND gain > 0"), ["label"], [F.desc("gain"), "host"])
 
 
-def _merged(labelled: DataFrame, wishes: DataFrame, at_once: int) -> DataFrame:
-    """Move groups into hosts that stay put. Those beyond the best ``at_once`` are judged again on the grown host."""
+def _merged(labelled: DataFrame, wishes: DataFrame, resolution: float) -> DataFrame:
+    """Move groups into hosts that stay put, best first. A group that has to wait is judged again on the grown host.
+
+    Each wish was weighed alone. So beyond the size that one device can hold together, a guest gets in only if it
+    still gains with the earlier guests counted as strangers.
+    """
+    easy_size = ceil(1 / resolution)
     to_settled_host = lookup(wishes, wishes.selectExpr("label AS host"), "host", "left_anti")
-    moves = top_per_key(to_settled_host, ["host"], [F.desc("gain"), "label"], at_once, "place")
+    moves = (
+        top_per_key(to_settled_host, ["host"], [F.desc("gain"), "label"], easy_size, "place")
+        .selectExpr("*", "sum(members) OVER (PARTITION BY host ORDER BY place) AS arrived")
+        .where(f"host_members + arrived <= {easy_size} OR gain > {resolution}D * members * (arrived - members)")
+    )
     grown = (
         moves.groupBy("host", "host_members")
         .agg(*named(guests="collect_list(label)", new_members="host_members + sum(members)"))

@@ -44,7 +44,7 @@ def heavy_sources(raw_sessions: DataFrame, share: Decimal = Decimal("0.005")) ->
     found = ", ".join(f"'{column}', CAST({column}_freqItems AS array<string>)" for column in columns)
     candidates = (
         raw_sessions.freqItems(columns, float(share) / 2)
-        .selectExpr(f"stack({len(columns)}, {found}) AS (dimension, segments)")
+        .selectExpr(f"explode(map({found})) AS (dimension, segments)")
         .selectExpr("dimension", "explode(segments) AS segment")
     )
     return (

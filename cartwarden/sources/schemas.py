@@ -62,16 +62,19 @@ class Table:
 
         Undeclared columns stay, since they can be all that tells two rows apart.
         """
-        found = dict(rows.dtypes)
-        if found == self.columns:
+        if rows.dtypes == list(self.columns.items()):
             return rows
+        found = dict(rows.dtypes)
         self.require(found)
-        declared = []
-        for column in self.columns:
-            source = next((name for name in (column, self.stand_ins.get(column)) if name in found), "NULL")
-            wanted_type = self.type_of(column, text_ids=found.get(column) == "string")
-            declared.append(f"CAST({source} AS {wanted_type}) AS {column}")
-        return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in self.columns))
+        sources = {
+            column: next((name for name in (column, self.stand_ins.get(column)) if name in found), "NULL")
+            for column in self.columns
+        }
+        declared = (
+            f"CAST({source} AS {self.type_of(column, text_ids=found.get(column) == 'string')}) AS {column}"
+            for column, source in sources.items()
+        )
+        return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in sources.values()))
 
 
 def quoted(name: str) -> str:

@@ -87,16 +87,18 @@ class StreamJob(ABC):
         return reader.parquet(f"{self.inbox}/{table.name}")
 
     def _each_batch(
-        self, changes: DataFrame, last_written: VersionedFolder, apply: Callable[[DataFrame, str], None]
+        self, changes: DataFrame, saved_to: VersionedFolder, apply: Callable[[DataFrame, str], None]
     ) -> DataStreamWriter:
-        """Call ``apply(rows, label)`` on each batch's new or changed rows, until ``last_written`` has that label."""
+        """Call ``apply(rows, label)`` on each batch's new or changed rows, which it first saves to ``saved_to``.
+
+        A batch that Spark repeats after a stop has the same label, so the writes that were committed are skipped.
+        """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             label = f"batch_{batch_id}"
-            if last_written.has_applied(label):
-                # The tables are ahead of the checkpoint. Spark's own state advances only if the batch is computed.
+            if saved_to.has_applied(label):
+                # Nothing else will compute the batch, and Spark's own state advances only if it is computed.
                 batch.write.format("noop").mode("append").save()
-                return
             with scratch_scope(self.spark):
                 apply(batch, label)
 

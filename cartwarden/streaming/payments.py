@@ -77,7 +77,7 @@ class BlockAlerts(StreamJob):
         def apply(batch: DataFrame, label: str) -> None:
             self._apply(lookup(materialize(batch, "attempts", self.spark), owners, "order_id", "inner"), label)
 
-        return self._each_batch(attempts, self._accounts, apply)
+        return self._each_batch(attempts, self._alerts, apply)
 
     def _apply(self, attempts: DataFrame, label: str) -> None:
         known = self._accounts.read() if self._accounts.versions() else self._no_accounts()

@@ -44,7 +44,7 @@ class DeviceAlerts(StreamJob):
             .groupBy("device_id", "user_id")
             .agg(*named(first_seen="min(seen)", last_seen="max(seen)"))
         )
-        return self._each_batch(changes, self._alerts, self._apply)
+        return self._each_batch(changes, self._sightings, self._apply)
 
     def _apply(self, changes: DataFrame, label: str) -> None:
         self._sightings.upsert(changes, label)
@@ -88,7 +88,7 @@ class ConversionMonitor(StreamJob):
         visits = self._stream(SESSIONS).select("session_id", parse_time("session_ts").alias("time"))
         orders = self._stream(ORDERS).select("session_id", parse_time("order_ts").alias("time"), "order_id")
         events = union_all([visits, orders]).dropna(subset=["session_id", "time"]).selectExpr("*", "date(time) AS day")
-        return self._each_batch(events, self._days, self._apply)
+        return self._each_batch(events, self._events, self._apply)
 
     def _apply(self, events: DataFrame, label: str) -> None:
         self._events.append(events, label)
