@@ -1,40 +1,92 @@
-"""Order-risk jobs: build the curated tables, rescore the saved fact, or report on it."""
+"""Order-risk jobs: curate raw sources, rescore and report on the saved fact, run any query, or run a stream."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from cartwarden.catalog import find_queries
 from cartwarden.jobs.curated import build_curated_tables, rescore_fact
 from cartwarden.jobs.report import build_report
 from cartwarden.operators.profiling import value_counts
 from cartwarden.plans.scoring import MODELS
 from cartwarden.session import build_session
+from cartwarden.sources.outputs import publish_parquet
+from cartwarden.sources.shop import Shop
+from cartwarden.streaming.orders import CheckoutScoring, OrderIngest, OutcomeTracker
+from cartwarden.streaming.payments import BlockAlerts, FailureWindows
+from cartwarden.streaming.sessions import ConversionMonitor, DeviceAlerts
 
-_ROWS_SHOWN = 100
+STREAMS = {
+    "order-ingest": OrderIngest,
+    "checkout-scoring": CheckoutScoring,
+    "outcomes": OutcomeTracker,
+    "failure-windows": FailureWindows,
+    "block-alerts": BlockAlerts,
+    "device-alerts": DeviceAlerts,
+    "conversion": ConversionMonitor,
+}
 
+_ROWS_SHOWN = 50
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def _curate(options: argparse.Namespace) -> None:
+    """Turn nine raw sources into the three curated tables."""
+    reading = {"text_ids": options.text_ids, "line_breaks": options.line_breaks}
+    _show(build_curated_tables(build_session(), options.raw_dir, options.output_dir, **reading))
+
+
+def _rescore(options: argparse.Namespace) -> None:
+    """Replace the scores of a saved fact."""
+    rescored = rescore_fact(build_session(), options.fact, MODELS[options.model], text_ids=options.text_ids)
+    _show(value_counts(rescored, "risk_band"))
 
-def _curate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return build_curated_tables(
-        spark, options.raw_dir, options.output_dir, text_ids=options.text_ids, line_breaks=options.line_breaks
-    )
 
+def _report(options: argparse.Namespace) -> None:
+    """Save the trend, pattern, segment and impact tables of a saved fact."""
+    headlines = build_report(build_session(), options.fact, options.output_dir, text_ids=options.text_ids)
+    _show(headlines.orderBy("section", "item"))
 
-def _rescore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rescored = rescore_fact(spark, options.fact, MODELS[options.model], text_ids=options.text_ids)
-    return value_counts(rescored, "risk_band")
 
+def _list(_: argparse.Namespace) -> None:
+    """Name and describe the queries."""
+    for name, query in find_queries().items():
+        print(f"{name}: {query.__doc__}")
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return build_report(spark, options.fact, options.output_dir, text_ids=options.text_ids).orderBy("section", "item")
+
+def _query(options: argparse.Namespace) -> None:
+    """Run one query over raw Parquet tables."""
+    result = find_queries()[options.name](build_session(), options.data_dir)
+    _show(publish_parquet(result, options.save) if options.save else result)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in an inbox."""
+    spark = build_session()
+    shop = Shop.from_parquet(spark, options.data_dir)
+    job = STREAMS[options.name](spark, options.inbox, options.output_dir, shop, options.max_files)
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        job.catch_up()
+        _show(job.result())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    curate = commands.add_parser("curate", help="turn nine raw sources into the three curated tables")
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    curate = command("curate", _curate)
     curate.add_argument("raw_dir", help="folder with users.csv, orders.csv, the other CSV sources and products.json")
     curate.add_argument("output_dir", help="folder for the curated tables")
     curate.add_argument(
@@ -43,26 +95,38 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="promise that no value holds a line break, which lets Spark split large CSV files",
     )
-    curate.set_defaults(job=_curate)
 
-    rescore = commands.add_parser("rescore", help="replace the scores of a saved fact")
+    rescore = command("rescore", _rescore)
     rescore.add_argument("fact", help="the saved fact_orders_enriched table")
     rescore.add_argument("--model", choices=MODELS, default="second")
-    rescore.set_defaults(job=_rescore)
 
-    report = commands.add_parser("report", help="save the trend, pattern, segment and impact tables of a saved fact")
+    report = command("report", _report)
     report.add_argument("fact", help="the saved fact_orders_enriched table, or CSV files with its columns")
     report.add_argument("output_dir", help="folder for the report tables")
-    report.set_defaults(job=_report)
 
-    for command in (curate, rescore, report):
-        command.add_argument("--text-ids", action="store_true", help="read identifiers as text instead of numbers")
+    for reads_csv in (curate, rescore, report):
+        reads_csv.add_argument("--text-ids", action="store_true", help="read identifiers as text instead of numbers")
+
+    command("list", _list)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=find_queries(), metavar="name", help="one of those that `list` prints")
+    query.add_argument("data_dir", help="folder with shop_orders.parquet and the other raw tables")
+    query.add_argument("--save", metavar="PATH", help="save the whole result as a Parquet table")
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("inbox", help="folder with a subfolder per streamed table, such as shop_orders")
+    stream.add_argument("output_dir", help="folder for the job's tables and checkpoint")
+    stream.add_argument("data_dir", help="folder with the raw Parquet tables that the job does not stream")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up and stop")
+    stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its summary."""
+    """Run one command."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartwarden").setLevel(logging.INFO)
-    options.job(build_session(), options).show(_ROWS_SHOWN, truncate=False)
+    options.run(options)

@@ -1,10 +1,14 @@
 """Shop-local times. They carry no zone, and no result depends on the session's zone."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import ColumnOrName, as_column
 
+Period = Literal["week", "month", "year"]
+
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -15,9 +19,14 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
+def period_start(time: ColumnOrName, period: Period) -> Column:
+    """Return the first day of the week, month or year of a time."""
+    return F.trunc(as_column(time).cast("date"), period)
+
+
 def week_start(time: ColumnOrName) -> Column:
     """Return the Monday on or before a time."""
-    return F.trunc(as_column(time).cast("date"), "week")
+    return period_start(time, "week")
 
 
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:

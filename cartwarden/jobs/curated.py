@@ -122,7 +122,7 @@ def fact_orders_enriched(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def investigation_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save and return every order with its first-model risk, reasons, action and evidence, riskiest first."""
+    """Save every order, riskiest first, with its first-model risk, reasons, action and evidence; return the rows."""
     queue = ranked_queue(fact_from_parquet(spark, data_dir, *QUEUE_COLUMNS, model=FIRST_MODEL))
     return publish_csv(queue, _destination(spark, output_dir, QUEUE_NAME))
 

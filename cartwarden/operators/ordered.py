@@ -54,31 +54,39 @@ def earlier_totals(
         maxima: New column to the SQL expression whose maximum is taken; null for a group's first row.
     """
     sums, maxima = sums or {}, maxima or {}
-    function = {**dict.fromkeys(sums, "try_sum"), **dict.fromkeys(maxima, "max")}
-    aggregates = {name: f"{function[name]}({term})" for name, term in {**sums, **maxima}.items()}
-    group = ", ".join(keys)
+    terms = {**sums, **maxima}
+    functions = {**dict.fromkeys(sums, "try_sum"), **dict.fromkeys(maxima, "max")}
 
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     blocks = materialize(ranged, "blocks")
+    in_block = f"OVER (PARTITION BY _block, {', '.join(keys)} ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
+    own = {name: f"{functions[name]}({term}) {in_block}" for name, term in terms.items()}
+    totals = blocks.select("*", *named(**{**own, **{name: f"coalesce({own[name]}, 0)" for name in sums}}))
+    if len(blocks.inputFiles()) == 1:
+        return totals
+
+    return totals.join(F.broadcast(_carried(blocks, keys, terms, functions)), [*keys, "_block"], "left").selectExpr(
+        *rows.columns,
+        *(f"try_add({name}, coalesce(_carried_{name}, 0)) AS {name}" for name in sums),
+        *(f"greatest({name}, _carried_{name}) AS {name}" for name in maxima),
+    )
+
+
+def _carried(
+    blocks: DataFrame, keys: Sequence[str], terms: Mapping[str, str], functions: Mapping[str, str]
+) -> DataFrame:
+    """Return what earlier blocks contribute to each key that spans several.
 
-    # Only the first key of a block can have begun in an earlier one, so the two tables that are
-    # broadcast here hold at most two rows per block.
+    Only the first key of a block can have begun in an earlier one. So those keys and the result, which are both
+    broadcast, come to at most two rows per block however large the table is.
+    """
+    group = ", ".join(keys)
     spanning = blocks.groupBy("_block").agg(*named(first_key=f"min(struct({group}))")).select("first_key.*")
     earlier_blocks = f"OVER (PARTITION BY {group} ORDER BY _block {_EARLIER_ROWS})"
-    carried = (
+    carried = {f"_carried_{name}": f"{function}({name}) {earlier_blocks}" for name, function in functions.items()}
+    return (
         blocks.join(F.broadcast(spanning), list(keys), "left_semi")
         .groupBy(*keys, "_block")
-        .agg(*named(**aggregates))
-        .selectExpr(*keys, "_block", *(f"{function[n]}({n}) {earlier_blocks} AS _carried_{n}" for n in aggregates))
-    )
-
-    in_block = f"OVER (PARTITION BY _block, {group} ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
-    return (
-        blocks.selectExpr("*", *(f"{aggregate} {in_block} AS _own_{name}" for name, aggregate in aggregates.items()))
-        .join(F.broadcast(carried), [*keys, "_block"], "left")
-        .selectExpr(
-            *rows.columns,
-            *(f"try_add(coalesce(_own_{name}, 0), coalesce(_carried_{name}, 0)) AS {name}" for name in sums),
-            *(f"greatest(_own_{name}, _carried_{name}) AS {name}" for name in maxima),
-        )
+        .agg(*named(**{name: f"{functions[name]}({term})" for name, term in terms.items()}))
+        .select(*keys, "_block", *named(**carried))
     )

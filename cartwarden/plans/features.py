@@ -14,6 +14,7 @@ from cartwarden.functions.expressions import named
 from cartwarden.functions.orders import discount_fraction
 from cartwarden.functions.times import elapsed_days
 from cartwarden.operators.joins import lookup
+from cartwarden.sources.scratch import materialize
 
 VALUE_ZSCORE = "order_value_zscore_by_category"
 
@@ -78,4 +79,5 @@ def category_statistics(orders: DataFrame) -> DataFrame:
 def with_value_zscore(orders: DataFrame) -> DataFrame:
     """Add the :func:`category_statistics` of ``orders`` and each order's z-score against them."""
     zscore = moments.zscore("net_amount", "category_mean", "category_stddev")
-    return lookup(orders, category_statistics(orders), "top_category").withColumn(VALUE_ZSCORE, F.expr(zscore))
+    statistics = materialize(category_statistics(orders), "categories")
+    return lookup(orders, statistics, "top_category").withColumn(VALUE_ZSCORE, F.expr(zscore))

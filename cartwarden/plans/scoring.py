@@ -163,9 +163,11 @@ def evidence() -> Column:
 
     The discount is rounded half to even and has one or two decimals. A missing count reads ``nan``.
     """
-    two_decimals = "CAST(CAST(rint(coupon_discount_pct * 100) / 100 AS decimal(38,2)) AS string)"
+    rounded = "rint(coupon_discount_pct * 100) / 100"
+    # From ten million up, a double would print with an exponent.
     discount = f"""
-        CASE coupon_discount_pct WHEN double('inf') THEN 'inf' WHEN double('-inf') THEN '-inf'
-        ELSE regexp_replace({two_decimals}, '0$', '') END"""
+        CASE WHEN abs({rounded}) < 1e7 THEN string({rounded})
+             WHEN abs({rounded}) = double('inf') THEN IF(coupon_discount_pct > 0, 'inf', '-inf')
+             ELSE regexp_replace(string(CAST({rounded} AS decimal(38,2))), '0$', '') END"""
     counts = (f"'; {caption}=', coalesce(string({column}), 'nan')" for caption, column in _EVIDENCE_COUNTS.items())
     return F.expr(f"concat('discount_pct=', {discount}, {', '.join(counts)})")

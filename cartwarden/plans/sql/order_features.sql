@@ -3,7 +3,7 @@
 SELECT
     order_id,
     CASE
-        WHEN gross_amount IS NULL OR discount_amount = 0 THEN 0
+        WHEN gross_amount IS NULL OR (gross_amount = 0 AND discount_amount = 0) THEN 0
         WHEN gross_amount = 0 THEN sign(discount_amount) * CAST('inf' AS DOUBLE)
         ELSE CAST(discount_amount AS DOUBLE) / CAST(gross_amount AS DOUBLE)
     END AS coupon_discount_pct,

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartwarden.functions.expressions import MONEY_TOTAL, named
+from cartwarden.functions.times import period_start
 from cartwarden.plans.fact import fact_from_parquet
 from cartwarden.plans.measures import measures
 
@@ -48,7 +49,7 @@ def impact_by_month(
     """Return the loss prevented in each calendar month, before and after the cost of review."""
     return (
         fact.where("order_ts IS NOT NULL")
-        .groupBy(*named(month_start="trunc(date(order_ts), 'month')"))
+        .groupBy(period_start("order_ts", "month").alias("month_start"))
         .agg(*_exposure())
         .selectExpr(
             "month_start",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions.expressions import named
+from cartwarden.functions.times import Period, period_start
 from cartwarden.operators.summaries import by_segment, subset_totals
 from cartwarden.plans.cleaning import IS_COD
 from cartwarden.plans.fact import fact_from_parquet
@@ -39,12 +40,12 @@ def kpis_by_period(fact: DataFrame) -> DataFrame:
     )
 
 
-def weekly_return_rates(fact: DataFrame) -> DataFrame:
-    """Return the share of shipped orders that came back, for all orders and for COD, by order week."""
+def return_rates(fact: DataFrame, period: Period = "week") -> DataFrame:
+    """Return the share of shipped orders that came back, for all orders and for COD, by the period of the order."""
     cod_returns = f"count_if({IS_COD} AND rto_flag = 1)"
     return (
-        fact.where("shipped_flag = 1 AND week_start IS NOT NULL")
-        .groupBy("week_start")
+        fact.where("shipped_flag = 1 AND order_ts IS NOT NULL")
+        .groupBy(period_start("order_ts", period).alias(f"{period}_start"))
         .agg(
             *measures(shipped_orders="orders"),
             *measures("rto_orders", "rto_rate"),
@@ -101,8 +102,8 @@ def order_kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cod_rto_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly return rate of cash-on-delivery orders against that of all orders."""
-    columns = ("week_start", "payment_method", "shipped_flag", "rto_flag")
-    return weekly_return_rates(fact_from_parquet(spark, data_dir, *columns))
+    columns = ("order_ts", "payment_method", "shipped_flag", "rto_flag")
+    return return_rates(fact_from_parquet(spark, data_dir, *columns))
 
 
 def new_user_loss_share(spark: SparkSession, data_dir: str) -> DataFrame:

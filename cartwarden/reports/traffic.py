@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions.expressions import MONEY_TOTAL, money_total, named
-from cartwarden.functions.times import week_start
+from cartwarden.functions.times import Period, period_start
 from cartwarden.plans.cleaning import tidy_orders, tidy_sessions
 from cartwarden.plans.measures import measures
 from cartwarden.sources.scratch import materialize
@@ -16,8 +16,8 @@ def sessions_with_orders(shop: Shop) -> DataFrame:
     return tidy_sessions(shop.sessions).join(per_session, "session_id", "left")
 
 
-def weekly_conversion(sessions: DataFrame) -> DataFrame:
-    """Return conversion and revenue by the week of the session, with the change from the week just before."""
+def conversion_trend(sessions: DataFrame, period: Period = "week") -> DataFrame:
+    """Return conversion and revenue by the period of the session, with the change from the period just before."""
     totals = named(
         sessions="count(*)",
         converted_sessions="count(orders)",
@@ -25,12 +25,13 @@ def weekly_conversion(sessions: DataFrame) -> DataFrame:
         orders="coalesce(sum(orders), 0)",
         gross_revenue=money_total("gross_revenue"),
     )
-    weekly = materialize(sessions.groupBy(week_start("session_ts").alias("week_start")).agg(*totals), "weeks")
-    week_before = weekly.selectExpr("date_add(week_start, 7) AS week_start", "gross_revenue AS earlier_revenue")
+    start = f"{period}_start"
+    periods = materialize(sessions.groupBy(period_start("session_ts", period).alias(start)).agg(*totals), "periods")
+    before = periods.selectExpr(f"date({start} + INTERVAL 1 {period}) AS {start}", "gross_revenue AS earlier_revenue")
     return (
-        weekly.where("week_start IS NOT NULL")
-        .join(week_before, "week_start", "left")
-        .selectExpr(*weekly.columns, f"CAST(gross_revenue - earlier_revenue AS {MONEY_TOTAL}) AS revenue_change")
+        periods.dropna(subset=[start])
+        .join(before, start, "left")
+        .selectExpr(*periods.columns, f"CAST(gross_revenue - earlier_revenue AS {MONEY_TOTAL}) AS revenue_change")
     )
 
 
@@ -47,7 +48,7 @@ def device_sharing_histogram(sessions: DataFrame) -> DataFrame:
 
 def conversion_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly conversion and gross revenue."""
-    return weekly_conversion(sessions_with_orders(Shop.from_parquet(spark, data_dir)))
+    return conversion_trend(sessions_with_orders(Shop.from_parquet(spark, data_dir)))
 
 
 def device_reuse_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Starting a Spark session, and keeping it busy with independent actions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; sizing is left to ``spark-submit``."""
@@ -29,6 +33,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block, one thread at a time."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at the same time, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:

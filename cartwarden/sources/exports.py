@@ -33,7 +33,8 @@ def _fields(line: str) -> Column:
 
 
 def _unquoted(field: str) -> str:
-    return rf"""nullif(replace(regexp_replace({field}, r'\A"|"\z', ''), '""', '"'), '')"""
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(IF(startswith({field}, '"'), {inside}, {field}), '')"""
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:

@@ -58,6 +58,10 @@ class VersionedFolder:
         start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
         return versions[start:]
 
+    def superseded(self) -> list[str]:
+        """Return the committed folders that readers no longer need, for housekeeping to expire."""
+        return [version.folder for version in self.versions()[: -len(self.current())]]
+
     def commit(self, write: Callable[[str], None], *, is_full: bool, label: str | None = None) -> str:
         """Let ``write`` fill a new folder, make that folder visible, and return it."""
         number = 1 + max((int(name["number"]) for name in self._version_names(self.path)), default=0)

@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartwarden.session import run_concurrently
+from cartwarden.session import is_local, run_concurrently, temporary_settings
 from cartwarden.sources.batches import arrival_batches
 from cartwarden.sources.outputs import VersionedFolder
 from cartwarden.sources.schemas import ROW_NO, Table
@@ -105,11 +105,11 @@ class StreamJob(ABC):
         return changes.writeStream.outputMode("update").foreachBatch(handle)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                self.spark.conf.set(key, value)
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if is_local(self.spark):
+            # Each state partition is a store that commits on every batch, so on one machine more than cores only cost.
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            settings["spark.sql.shuffle.partitions"] = str(min(partitions, self.spark.sparkContext.defaultParallelism))
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output_dir}/_checkpoint")
-        finally:
-            for key in defaults:
-                self.spark.conf.unset(key)

@@ -147,6 +147,19 @@ def test_the_command_line_takes_hand_made_sources_through_to_the_report(spark, t
     assert "high_risk" in capsys.readouterr().out
 
 
+def test_the_command_line_lists_and_runs_queries_and_streams(spark, awkward_dir, tmp_path, capsys):
+    main(["list"])
+    assert "clean_orders: One typed row per order" in capsys.readouterr().out
+
+    main(["query", "clean_orders", awkward_dir, "--save", str(tmp_path / "saved")])
+    saved = spark.read.parquet(published_folder(spark, str(tmp_path / "saved")))
+    assert_matches_sql(saved, "clean_orders", awkward_dir)
+
+    Shop.from_parquet(spark, awkward_dir).orders.write.parquet(str(tmp_path / "inbox" / "shop_orders"))
+    main(["stream", "checkout-scoring", str(tmp_path / "inbox"), str(tmp_path / "out"), awkward_dir])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out" / "scores")), "stream_checkout_scoring", awkward_dir)
+
+
 def test_rejected_export_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):
     fates = by_key(exports.order_export_ingest(spark, awkward_dir, str(tmp_path)), "row_no", "status")
     lines = by_key(Shop.from_parquet(spark, awkward_dir).export_lines, "row_no", "file_name", "line_text")

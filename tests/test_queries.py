@@ -1,29 +1,14 @@
 """Every query against its SQL definition, on a usual shop and on an awkward one, and on no data at all."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import cartwarden
+from cartwarden.catalog import find_queries
 from cartwarden.definitions import has_sql_definition
 from tests.support.compare import assert_same_rows, run_sql, spark_types
 
-
-def _find_queries():
-    """Return the library's public functions that can be called with just a session and a data folder."""
-    found = {}
-    for module in pkgutil.walk_packages(cartwarden.__path__, "cartwarden."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            arguments = inspect.getfullargspec(function)
-            if arguments.args[:2] == ["spark", "data_dir"] and not arguments.varargs and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
-QUERIES = _find_queries()
+QUERIES = find_queries()
 
 # The reports that list their rows whether or not any order is behind them.
 ROWS_WITHOUT_DATA = {

@@ -12,6 +12,7 @@ from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL
 from cartwarden.plans.signals import SIGNAL_FEATURES, SIGNALS, Thresholds, with_signals
 from cartwarden.reports.impact import estimate_impact
 from cartwarden.reports.patterns import return_hotspots
+from cartwarden.reports.traffic import conversion_trend
 from cartwarden.sources.shop import Shop
 from tests.support.compare import by_key
 from tests.support.shops import write_shop
@@ -149,6 +150,14 @@ def test_impact_scenarios(spark):
     assert estimate_impact(fact).first() == (570, 1500, 300, 600, 900, 2, 40)
 
 
+def test_monthly_conversion_compares_only_adjacent_months(spark):
+    rows = [(datetime(2024, 1, 31), 1, 100), (datetime(2024, 2, 1), 2, 130), (datetime(2024, 2, 9), None, None)]
+    sessions = spark.createDataFrame([*rows, (datetime(2024, 4, 1), 1, 5)], "time timestamp_ntz, a long, b long")
+    trend = conversion_trend(sessions.toDF("session_ts", "orders", "gross_revenue"), "month")
+    found = by_key(trend, "month_start", "conversion_rate", "revenue_change")
+    assert {start.month: figures for start, figures in found.items()} == {1: (1, None), 2: (0.5, 30), 4: (1, None)}
+
+
 def test_a_lift_of_exactly_two_makes_a_hotspot(spark):
     returns = {"twice": (6, 10), "below": (5, 10), "too few": (4, 4), None: (0, 26)}
     rows = [(name, "cod", 1, int(n < back)) for name, (back, shipped) in returns.items() for n in range(shipped)]

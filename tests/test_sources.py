@@ -96,7 +96,7 @@ def test_a_write_that_stops_leaves_the_earlier_table(spark, tmp_path):
         VersionedFolder(spark, path).commit(write_and_stop, is_full=True)
     assert published_folder(spark, path) == before
     assert publish_csv(spark.range(3), path).count() == 3
-    assert published_folder(spark, path) != before
+    assert VersionedFolder(spark, path).superseded() == [before]
 
 
 def test_a_labelled_batch_is_appended_once(spark, tmp_path):
