@@ -110,7 +110,7 @@ def _destination(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def curated_tables_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the tables as a raw folder and run :func:`build_curated_tables` on it."""
+    """Export the tables as a raw folder, build the three curated tables from it, and return their control totals."""
     raw_dir = scratch_path(spark, "raw")
     Shop.from_parquet(spark, data_dir).write_raw_folder(raw_dir)
     return build_curated_tables(spark, raw_dir, output_dir or scratch_path(spark, "curated"))

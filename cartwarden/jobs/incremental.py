@@ -84,7 +84,7 @@ class ScoredOrders:
 def fact_incremental_refresh(
     spark: SparkSession, data_dir: str, output_path: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Feed all orders to :class:`ScoredOrders` in ``loads``; a rerun resumes at the first that is not applied."""
+    """Keep stored scores current while all orders arrive in ``loads``; a rerun resumes at the first one not applied."""
     shop = Shop.from_parquet(spark, data_dir)
     table = ScoredOrders(spark, output_path or scratch_path(spark, "scored-orders"), shop)
     for label, load in arrival_batches(shop.orders, ROW_NO, loads).items():

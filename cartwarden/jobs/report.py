@@ -63,7 +63,7 @@ def build_report(spark: SparkSession, fact_path: str, output_dir: str, *, text_i
 
 
 def analysis_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the fact from raw Parquet tables and run :func:`build_report` on it, by default into scratch space."""
+    """Save the fact, save the trend, pattern, segment and impact tables from it, and return the headline counts."""
     fact_path = scratch_path(spark, "fact")
     publish_fact(Shop.from_parquet(spark, data_dir), fact_path)
     return build_report(spark, fact_path, output_dir or scratch_path(spark, "report"))

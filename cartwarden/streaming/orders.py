@@ -109,15 +109,15 @@ class OutcomeTracker(StreamJob):
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all orders through :class:`OrderIngest`."""
+    """One clean row per order across resends and restarts: all orders replayed through :class:`OrderIngest`."""
     return OrderIngest.replay_parquet(spark, data_dir)
 
 
 def stream_checkout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all orders through :class:`CheckoutScoring`."""
+    """Each order row's score on the four signals known at checkout, replayed through :class:`CheckoutScoring`."""
     return CheckoutScoring.replay_parquet(spark, data_dir)
 
 
 def stream_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all shipments and refunds through :class:`OutcomeTracker`."""
+    """Each order's outcome and loss, from all shipments and refunds replayed through :class:`OutcomeTracker`."""
     return OutcomeTracker.replay_parquet(spark, data_dir)

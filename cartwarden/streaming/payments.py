@@ -148,10 +148,10 @@ def _account_states(sequence: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def stream_payment_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all payment attempts through :class:`FailureWindows`."""
+    """Failure rates per method over sliding hours, from all attempts replayed through :class:`FailureWindows`."""
     return FailureWindows.replay_parquet(spark, data_dir)
 
 
 def stream_payment_block_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all payment attempts through :class:`BlockAlerts`."""
+    """An alert per run of three failures on an account, from all attempts replayed through :class:`BlockAlerts`."""
     return BlockAlerts.replay_parquet(spark, data_dir)

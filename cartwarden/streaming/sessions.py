@@ -154,10 +154,10 @@ def daily_conversion(events: DataFrame) -> DataFrame:
 
 
 def stream_device_reuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all sessions through :class:`DeviceAlerts`."""
+    """The devices with more than three accounts, from all sessions replayed through :class:`DeviceAlerts`."""
     return DeviceAlerts.replay_parquet(spark, data_dir)
 
 
 def stream_conversion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all sessions and orders through :class:`ConversionMonitor`."""
+    """Daily conversion within an hour, from all sessions and orders replayed through :class:`ConversionMonitor`."""
     return ConversionMonitor.replay_parquet(spark, data_dir)
