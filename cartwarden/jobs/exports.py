@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions.expressions import named
 from cartwarden.operators.dedup import latest_per_key
-from cartwarden.operators.joins import lookup, union_all
+from cartwarden.operators.joins import matching, union_all
 from cartwarden.operators.profiling import require_unique
 from cartwarden.plans.cleaning import tidy_orders, typed_orders
 from cartwarden.session import run_concurrently
@@ -63,11 +63,12 @@ class OrderStore:
             return
         with scratch_scope(self._table.spark):
             accepted, _ = _sort_lines(lines)
-            stored = self._table.read().select("order_id", *named(stored_origin="origin", to_beat=_PRECEDENCE))
+            stored = self._table.read_matching(accepted.select("order_id"))
+            rivals = stored.select("order_id", *named(stored_origin="origin", to_beat=_PRECEDENCE))
             origin = "IF(stored_origin IN ('kept', 'updated'), 'updated', 'inserted')"
             winners = (
                 latest_per_key(accepted, ["order_id"], "order_ts")
-                .join(stored, "order_id", "left")
+                .join(rivals, "order_id", "left")
                 .where(f"to_beat IS NULL OR {_PRECEDENCE} > to_beat")
             )
             self._table.upsert(winners.select(*_STORED_COLUMNS, *named(origin=origin), ROW_NO), label)
@@ -91,5 +92,5 @@ def order_export_upsert(
     store.initialize(tidy_orders(shop.orders))
     files = shop.export_lines.groupBy("file_name").agg(*named(arrival=f"min({ROW_NO})"))
     for label, batch in arrival_batches(files, "arrival", batches).items():
-        store.merge(lookup(shop.export_lines, batch, "file_name", "left_semi"), label)
+        store.merge(matching(shop.export_lines, batch.select("file_name")), label)
     return require_unique(store.read(), "order_id")

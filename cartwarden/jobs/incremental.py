@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.operators.joins import matching
 from cartwarden.operators.profiling import require_unique
 from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.enrichment import SideTable, enrich, side_tables
@@ -69,8 +70,10 @@ class ScoredOrders:
     def _new_orders(self, raw_orders: DataFrame) -> DataFrame:
         arrivals = tidy_orders(raw_orders)
         if self._history.versions():
-            arrivals = arrivals.join(self._history.read(), "order_id", "left_anti")
-        joined, needed = enrich(arrivals, self._side_tables), required_columns(SCORED_COLUMNS)
+            known = matching(self._history.read(), raw_orders.select("order_id"))
+            arrivals = arrivals.join(known, "order_id", "left_anti")
+        joined = enrich(arrivals, [table.only_for(raw_orders) for table in self._side_tables])
+        needed = required_columns(SCORED_COLUMNS)
         return joined.select(*(column for column in joined.columns if column in needed))
 
     def _changes(self, scores: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return left.join(right, F.expr(condition), how).drop(*copies)
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the ``rows`` that agree with some row of ``wanted`` on all of its columns."""
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def _opaque(column: str) -> str:
     """Return SQL for the value of ``column`` that Spark does not match with a partitioning by it."""
     return f"greatest({column}, {column})"

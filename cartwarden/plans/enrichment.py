@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
-from cartwarden.operators.joins import lookup
+from cartwarden.operators.joins import lookup, matching
 from cartwarden.plans import rollups
 from cartwarden.plans.cleaning import tidy_payments
 from cartwarden.session import run_concurrently
@@ -28,6 +28,13 @@ class SideTable(NamedTuple):
         """Compute the table once, for a job that joins it to many batches of orders."""
         return SideTable(self.key, materialize(self.rows, "side-table"))
 
+    def only_for(self, orders: DataFrame) -> "SideTable":
+        """Keep the rows that a batch of orders refers to.
+
+        A left join cannot broadcast its left side. This filter can, and so spares a large table the shuffle.
+        """
+        return SideTable(self.key, matching(self.rows, orders.select(self.key)))
+
 
 def side_tables(shop: Shop, columns: Collection[str], *, all_sessions: bool = False) -> list[SideTable]:
     """Return the tables that supply any of ``columns``. Sources that supply none are not opened.

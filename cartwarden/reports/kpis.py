@@ -1,9 +1,13 @@
 """The dashboard's order KPIs. Rates are unrounded fractions, and null if nothing is there to divide by."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.functions.times import Period, period_start
+from cartwarden.operators.joins import union_all
 from cartwarden.operators.summaries import by_segment, subset_totals
 from cartwarden.plans.cleaning import IS_COD
 from cartwarden.plans.fact import fact_from_parquet
@@ -84,15 +88,32 @@ def dashboard_extract(fact: DataFrame) -> DataFrame:
     ``missing``. Distinct users do not add up across cells, which is why the dashboard gets every mix.
     """
     values = {name: f"coalesce({value}, 'missing')" for name, value in EXTRACT_DIMENSIONS.items()}
-    totals = ("orders", "users", "net_amount", "loss_amount", "refunds", "rto_orders", "avg_risk_score")
+    cells = fact.withColumns({name: F.expr(value) for name, value in values.items()})
+    additive = ("orders", "net_amount", "loss_amount", "refunds", "rto_orders")
+    finest = cells.groupBy(*values).agg(*measures(*additive), *named(score_total="sum(risk_score)"))
+
+    # With all of a user's cells in one partition, the mixes are counted without shuffling their 16 copies.
+    # A user has at most one row per cell here, however many orders they have.
+    user_cells = cells.where("user_id IS NOT NULL").select("user_id", *values).distinct().repartition("user_id")
+    users = _in_every_mix(user_cells, list(values)).distinct().groupBy("rolled_up", *values).count()
+
+    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in finest.dtypes if name in additive}
     return (
-        fact.select(*named(**values), "user_id", "net_amount", "loss_amount", "refund_flag", "rto_flag", "risk_score")
-        .cube(*values)
-        .agg(*named(rolled_up="int(grouping_id())"), *measures(*totals))
-        .selectExpr("rolled_up", *(f"coalesce({name}, 'all') AS {name}" for name in values), *totals)
+        union_all([_in_every_mix(finest, list(values)), users])
+        .groupBy("rolled_up", *values)
+        .agg(*named(**sums, users="coalesce(sum(count), 0)", avg_risk_score="sum(score_total) / sum(orders)"))
+        .select("rolled_up", *values, "orders", "users", *additive[1:], "avg_risk_score")
     )
 
 
+def _in_every_mix(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Repeat each row per subset of ``dimensions``. Unlike ``cube``, this keeps the rows' partitioning."""
+    repeated = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS rolled_up")
+    bits = enumerate(reversed(dimensions))
+    shown = {name: F.expr(f"IF(getbit(rolled_up, {bit}) = 1, 'all', {name})") for bit, name in bits}
+    return repeated.withColumns(shown)
+
+
 def order_kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund, coupon, discount, suspicion, late-night and order value KPIs by week, by month and overall."""
     timing = ("order_ts", "week_start", "late_night_order_flag")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import money_total, named
 from cartwarden.operators.dedup import first_per_key, top_per_key
-from cartwarden.operators.joins import lookup, union_all
+from cartwarden.operators.joins import lookup, matching, union_all
 from cartwarden.plans.cleaning import tidy_orders, tidy_sessions
 from cartwarden.plans.measures import measures
 from cartwarden.sources.scratch import materialize
@@ -42,8 +42,8 @@ def merge_groups(clues: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     resolution by itself. Merging goes on until no merge is left.
     """
     clues = clues.selectExpr("*", f"is_device AND tie > {resolution} AS can_link")
-    linkable = clues.where("can_link").select("user_id").distinct()
-    singles = lookup(clues, linkable, "user_id", "left_semi").selectExpr("*", "user_id AS label", "1L AS members")
+    linkable = matching(clues, clues.where("can_link").select("user_id"))
+    singles = linkable.selectExpr("*", "user_id AS label", "1L AS members")
     labelled = materialize(singles, "labelled-clues")
     while not (wishes := materialize(_best_merges(labelled, resolution), "merges")).isEmpty():
         labelled = materialize(_merged(labelled, wishes, resolution), "labelled-clues")

@@ -7,13 +7,13 @@ renamed or deleted, which also holds on object stores. Each path takes one write
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.operators.dedup import first_per_key
+from cartwarden.operators.joins import matching, union_all
 from cartwarden.sources import files, filesystem
 from cartwarden.sources.schemas import Table
 
@@ -134,16 +134,26 @@ class KeyedTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """Return the latest row of every key."""
+        base, *parts = self._layers()
+        return self._overlay(base, self._latest(parts)) if parts else base
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Return the latest rows whose keys are in ``wanted``, which has some or all of the key columns.
+
+        If ``wanted`` is small, as a batch's keys are, the table is only scanned and not shuffled.
+        """
+        return self._latest(self._layers(), wanted)
+
+    def _layers(self) -> list[DataFrame]:
         full, *parts = self.current()
         base = self.spark.read.parquet(full.folder)
-        if not parts:
-            return base
-        changes = (
-            self.spark.read.schema(base.schema).parquet(part.folder).withColumn("_age", F.lit(age))
-            for age, part in enumerate(reversed(parts))
-        )
-        latest = first_per_key(reduce(DataFrame.union, changes), self.keys, ["_age"]).drop("_age")
-        return self._overlay(base, latest)
+        return [base, *(self.spark.read.schema(base.schema).parquet(part.folder) for part in parts)]
+
+    def _latest(self, layers: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        rows = union_all(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(reversed(layers)))
+        if wanted is not None:
+            rows = matching(rows, wanted)
+        return (first_per_key(rows, self.keys, ["_age"]) if len(layers) > 1 else rows).drop("_age")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.keys, "left_anti").unionByName(changes).select(*base.columns)

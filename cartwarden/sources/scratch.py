@@ -13,6 +13,9 @@ from cartwarden.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+ROWS_PER_GROUP = 131_072
+"""Readers split a Parquet file only between row groups, so small ones keep a large file from slowing later steps."""
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
@@ -65,5 +68,5 @@ def materialize(rows: DataFrame, purpose: str = "table", spark: SparkSession | N
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

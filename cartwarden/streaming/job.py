@@ -59,8 +59,8 @@ class StreamJob(ABC):
         self._start(self._writer().trigger(availableNow=True)).awaitTermination()
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
-        """Put raw rows in the inbox."""
-        rows.write.mode("append").parquet(f"{self.inbox}/{table.name}")
+        """Put raw rows in the inbox, as files of even size."""
+        rows.hint("rebalance").write.mode("append").parquet(f"{self.inbox}/{table.name}")
 
     def replay(self, batches: int = 3) -> DataFrame:
         """Stream the shop's whole history through a new job, restarting it for each batch, and return the result."""

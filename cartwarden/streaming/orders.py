@@ -1,6 +1,6 @@
 """Streams about orders: ingesting them, scoring them at checkout, and following what becomes of them."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from cartwarden.plans.fact import OUTCOME_COLUMNS, required_columns
 from cartwarden.plans.features import with_row_features
 from cartwarden.plans.rollups import REFUND_TOTAL, RTO_FLAG
 from cartwarden.plans.scoring import SECOND_MODEL
-from cartwarden.plans.signals import with_signals
+from cartwarden.plans.signals import DEFAULT_THRESHOLDS, with_signals
 from cartwarden.session import run_concurrently
-from cartwarden.sources.outputs import KeyedTable
+from cartwarden.sources.outputs import AppendTable, KeyedTable
 from cartwarden.sources.schemas import ORDERS, REFUNDS, ROW_NO, SHIPMENTS
+from cartwarden.sources.scratch import materialize
 from cartwarden.streaming.job import StreamJob
 
 CHECKOUT_SIGNALS = ("high_discount_flag", "new_user_flag", "late_night_order_flag", "device_reuse_flag")
@@ -50,26 +51,35 @@ class OrderIngest(StreamJob):
 class CheckoutScoring(StreamJob):
     """Scores each arriving order row on the signals that need no later data.
 
-    Account and device history is that of the shop's users and sessions when the job was first started.
+    Account and device history is taken from the shop's users and sessions when the job starts.
     """
 
     streamed = (ORDERS,)
 
+    @property
+    def _scores(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_dir}/scores")
+
     @cached_property
     def _history(self) -> list[SideTable]:
-        tables = side_tables(self.shop, required_columns(CHECKOUT_SIGNALS), all_sessions=True)
-        return run_concurrently(self.spark, SideTable.stored, tables)
+        sessions, accounts = side_tables(self.shop, ["device_reuse_count", "user_created_ts"], all_sessions=True)
+        # A session that cannot fire the signal scores the same as an unknown one, and most cannot.
+        crowded = sessions.rows.where(f"device_reuse_count > {DEFAULT_THRESHOLDS.usual_device_accounts}")
+        return run_concurrently(self.spark, SideTable.stored, [SideTable(sessions.key, crowded), accounts])
 
     def result(self) -> DataFrame:
         """Return one scored row per order row received, repeats included."""
-        return self.spark.read.parquet(f"{self.output_dir}/scores")
+        return self._scores.read()
 
     def _writer(self) -> DataStreamWriter:
-        orders = enrich(typed_orders(self._stream(ORDERS)), self._history)
-        signals = with_signals(with_row_features(orders, required_columns(CHECKOUT_SIGNALS)), CHECKOUT_SIGNALS)
+        return self._each_batch(typed_orders(self._stream(ORDERS)), self._scores, partial(self._apply, self._history))
+
+    def _apply(self, history: list[SideTable], batch: DataFrame, label: str) -> None:
+        orders = materialize(batch, "orders", self.spark)
+        joined = enrich(orders, [table.only_for(orders) for table in history])
+        signals = with_signals(with_row_features(joined, required_columns(CHECKOUT_SIGNALS)), CHECKOUT_SIGNALS)
         score = SECOND_MODEL.score(CHECKOUT_SIGNALS).alias("checkout_score")
-        scored = signals.select(ROW_NO, "order_id", *CHECKOUT_SIGNALS, score)
-        return scored.writeStream.format("parquet").option("path", f"{self.output_dir}/scores")
+        self._scores.append(signals.select(ROW_NO, "order_id", *CHECKOUT_SIGNALS, score), label)
 
 
 class OutcomeTracker(StreamJob):
@@ -101,9 +111,9 @@ class OutcomeTracker(StreamJob):
         changes = union_all([parcels, refunds]).where("order_id IS NOT NULL").groupBy("order_id").agg(*so_far)
         return self._each_batch(changes, self._outcomes, self._apply)
 
-    def _apply(self, changes: DataFrame, label: str) -> None:
-        # Orders and their amounts never change, so the last full version serves without the upserts since.
-        amounts = self.spark.read.parquet(self._outcomes.current()[0].folder).select("order_id", "net_amount")
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        changes = materialize(batch, "changes", self.spark)
+        amounts = self._outcomes.read_matching(changes.select("order_id")).select("order_id", "net_amount")
         outcomes = with_row_features(changes.join(amounts, "order_id"), OUTCOME_COLUMNS)
         self._outcomes.upsert(outcomes.select("order_id", "net_amount", *OUTCOME_COLUMNS), label)
 

@@ -1,6 +1,6 @@
 """Streams about payments: failure rates over sliding hours, and alerts on runs of failures."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,22 +71,19 @@ class BlockAlerts(StreamJob):
         return self._alerts.read()
 
     def _writer(self) -> DataStreamWriter:
-        owners = self._owners
         attempts = uniform_payments(drop_copies(self._stream(PAYMENTS))).drop("payment_id", "payment_method")
+        return self._each_batch(attempts, self._alerts, partial(self._apply, self._owners))
 
-        def apply(batch: DataFrame, label: str) -> None:
-            self._apply(lookup(materialize(batch, "attempts", self.spark), owners, "order_id", "inner"), label)
-
-        return self._each_batch(attempts, self._alerts, apply)
-
-    def _apply(self, attempts: DataFrame, label: str) -> None:
-        known = self._accounts.read() if self._accounts.versions() else self._no_accounts()
-        sequence = with_failure_runs(_after_open_runs(attempts, known), "user_id")
+    def _apply(self, owners: DataFrame, batch: DataFrame, label: str) -> None:
+        attempts = lookup(materialize(batch, "attempts", self.spark), owners, "order_id", "inner")
+        sequence = with_failure_runs(_after_open_runs(attempts, self._states_of(attempts)), "user_id")
         runs = materialize(_summarize_runs(sequence), "runs")
         self._alerts.append(_new_alerts(runs), label)
         self._accounts.upsert(_account_states(sequence, runs), label)
 
-    def _no_accounts(self) -> DataFrame:
+    def _states_of(self, attempts: DataFrame) -> DataFrame:
+        if self._accounts.versions():
+            return self._accounts.read_matching(attempts.select("user_id"))
         return self.spark.createDataFrame([], _ACCOUNT_STATE).where("false")
 
 
@@ -96,9 +93,7 @@ def _after_open_runs(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     A resend comes out of the stream under its original ``row_no``, which gives it away as old.
     """
     new = lookup(attempts, accounts.drop("open_run"), "user_id").where("last_row_no IS NULL OR row_no > last_row_no")
-    carried = accounts.join(attempts.select("user_id").distinct(), "user_id", "left_semi").selectExpr(
-        "user_id", "alerts", "explode(open_run) AS row_no", "'failed' AS payment_status"
-    )
+    carried = accounts.selectExpr("user_id", "alerts", "explode(open_run) AS row_no", "'failed' AS payment_status")
     return union_all([new.drop("last_row_no"), carried]).fillna(0, ["alerts"])
 
 

@@ -48,8 +48,8 @@ class DeviceAlerts(StreamJob):
 
     def _apply(self, changes: DataFrame, label: str) -> None:
         self._sightings.upsert(changes, label)
-        touched = self._sightings.written(label).select("device_id").distinct()
-        self._alerts.upsert(crowded_devices(lookup(self._sightings.read(), touched, "device_id", "left_semi")), label)
+        touched = self._sightings.written(label).select("device_id")
+        self._alerts.upsert(crowded_devices(self._sightings.read_matching(touched)), label)
 
 
 def crowded_devices(sightings: DataFrame, usual_accounts: int = DEFAULT_THRESHOLDS.usual_device_accounts) -> DataFrame:

@@ -12,7 +12,7 @@ from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.fact import FACT, order_fact
 from cartwarden.plans.scoring import FIRST_MODEL
 from cartwarden.sources.files import read_csv
-from cartwarden.sources.outputs import published_folder
+from cartwarden.sources.outputs import AppendTable, published_folder
 from cartwarden.sources.schemas import MissingColumnsError, Table
 from cartwarden.sources.shop import Shop
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, run_sql, spark_types
@@ -157,7 +157,7 @@ def test_the_command_line_lists_and_runs_queries_and_streams(spark, awkward_dir,
 
     Shop.from_parquet(spark, awkward_dir).orders.write.parquet(str(tmp_path / "inbox" / "shop_orders"))
     main(["stream", "checkout-scoring", str(tmp_path / "inbox"), str(tmp_path / "out"), awkward_dir])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out" / "scores")), "stream_checkout_scoring", awkward_dir)
+    assert_matches_sql(AppendTable(spark, f"{tmp_path}/out/scores").read(), "stream_checkout_scoring", awkward_dir)
 
 
 def test_rejected_export_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):

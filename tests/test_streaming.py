@@ -36,7 +36,7 @@ def send(job, **rows):
     ("kind", "last_table", "definition"),
     [
         (OrderIngest, "orders", "stream_order_ingest"),
-        (CheckoutScoring, None, "stream_checkout_scoring"),
+        (CheckoutScoring, "scores", "stream_checkout_scoring"),
         (OutcomeTracker, "outcomes", "stream_outcome_upsert"),
         (FailureWindows, "windows", "stream_payment_failure_windows"),
         (BlockAlerts, "accounts", "stream_payment_block_alerts"),
@@ -59,9 +59,8 @@ def test_stops_and_batch_order_change_nothing(new_job, awkward_dir, tmp_path, ki
     for record in (tmp_path / "out/_checkpoint/commits").iterdir():
         record.unlink()
     job = deliver(second)
-    if last_table:
-        with stop_before_commit(last_table):
-            job.catch_up()
+    with stop_before_commit(last_table):
+        job.catch_up()
     new_job(kind, awkward_dir).catch_up()
 
     job = deliver(last)
@@ -73,7 +72,7 @@ def test_a_running_job_picks_up_files_one_batch_at_a_time(new_job, empty_dir):
     job = new_job(OrderIngest, empty_dir)
     job.max_files_per_batch = 1
     for row_no in (5, 2):
-        job.deliver(ORDERS, frame(job.spark, ORDERS, [{"row_no": row_no, "order_id": 1}]).coalesce(1))
+        job.deliver(ORDERS, frame(job.spark, ORDERS, [{"row_no": row_no, "order_id": 1}]))
     query = job.start(every="0 seconds")
     try:
         query.processAllAvailable()
