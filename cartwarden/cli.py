@@ -12,6 +12,7 @@ from cartwarden.jobs.report import build_report
 from cartwarden.operators.profiling import value_counts
 from cartwarden.plans.scoring import MODELS
 from cartwarden.session import build_session
+from cartwarden.sources.files import FileOptions
 from cartwarden.sources.outputs import publish_parquet
 from cartwarden.sources.shop import Shop
 from cartwarden.streaming.orders import CheckoutScoring, OrderIngest, OutcomeTracker
@@ -37,19 +38,19 @@ def _show(rows: DataFrame) -> None:
 
 def _curate(options: argparse.Namespace) -> None:
     """Turn nine raw sources into the three curated tables."""
-    reading = {"text_ids": options.text_ids, "line_breaks": options.line_breaks}
-    _show(build_curated_tables(build_session(), options.raw_dir, options.output_dir, **reading))
+    reading = FileOptions(options.text_ids, options.line_breaks, options.time_format)
+    _show(build_curated_tables(build_session(), options.raw_dir, options.output_dir, reading))
 
 
 def _rescore(options: argparse.Namespace) -> None:
     """Replace the scores of a saved fact."""
-    rescored = rescore_fact(build_session(), options.fact, MODELS[options.model], text_ids=options.text_ids)
+    rescored = rescore_fact(build_session(), options.fact, MODELS[options.model], FileOptions(options.text_ids))
     _show(value_counts(rescored, "risk_band"))
 
 
 def _report(options: argparse.Namespace) -> None:
     """Save the trend, pattern, segment and impact tables of a saved fact."""
-    headlines = build_report(build_session(), options.fact, options.output_dir, text_ids=options.text_ids)
+    headlines = build_report(build_session(), options.fact, options.output_dir, FileOptions(options.text_ids))
     _show(headlines.orderBy("section", "item"))
 
 
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="promise that no value holds a line break, which lets Spark split large CSV files",
     )
+    curate.add_argument("--time-format", help="Spark datetime pattern of the times, if not yyyy-MM-dd HH:mm:ss")
 
     rescore = command("rescore", _rescore)
     rescore.add_argument("fact", help="the saved fact_orders_enriched table")

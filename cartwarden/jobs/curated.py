@@ -16,7 +16,7 @@ from cartwarden.plans.fact import FACT, fact_from_parquet, order_fact, with_word
 from cartwarden.plans.marts import QUEUE_COLUMNS, WEEKLY_INPUTS, ranked_queue, weekly_user_risk
 from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL, RiskModel
 from cartwarden.session import run_concurrently
-from cartwarden.sources.files import read_csv
+from cartwarden.sources.files import DEFAULT_FILE_OPTIONS, FileOptions, read_csv
 from cartwarden.sources.outputs import publish_csv, published_folder
 from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
@@ -28,13 +28,13 @@ _log = logging.getLogger(__name__)
 
 
 def build_curated_tables(
-    spark: SparkSession, raw_dir: str, output_dir: str, *, text_ids: bool = False, line_breaks: bool = True
+    spark: SparkSession, raw_dir: str, output_dir: str, options: FileOptions = DEFAULT_FILE_OPTIONS
 ) -> DataFrame:
     """Turn the nine sources in ``raw_dir`` into the three tables in ``output_dir``, and return their control totals.
 
     Every source is parsed in full before anything is saved, so bad input leaves the earlier tables in place.
     """
-    sources = Shop.from_raw_folder(spark, raw_dir, text_ids=text_ids, line_breaks=line_breaks).frames()
+    sources = Shop.from_raw_folder(spark, raw_dir, options).frames()
     with scratch_scope(spark):
         parsed = run_concurrently(spark, lambda name: (name, materialize(sources[name], name)), sources)
         shop = Shop.from_frames(dict(parsed))
@@ -92,16 +92,16 @@ def publish_fact(shop: Shop, path: str, model: RiskModel = SECOND_MODEL) -> Data
     return publish_csv(require_unique(order_fact(shop, model=model), "order_id"), path)
 
 
-def load_fact(spark: SparkSession, path: str, *, text_ids: bool = False) -> DataFrame:
+def load_fact(spark: SparkSession, path: str, options: FileOptions = DEFAULT_FILE_OPTIONS) -> DataFrame:
     """Read a saved fact with its schema; a malformed row or time fails the job that reads it."""
-    return read_csv(spark, published_folder(spark, path), FACT, text_ids=text_ids)
+    return read_csv(spark, published_folder(spark, path), FACT, options)
 
 
 def rescore_fact(
-    spark: SparkSession, path: str, model: RiskModel = SECOND_MODEL, *, text_ids: bool = False
+    spark: SparkSession, path: str, model: RiskModel = SECOND_MODEL, options: FileOptions = DEFAULT_FILE_OPTIONS
 ) -> DataFrame:
     """Replace the score, band, action and ``top_3_drivers`` of the fact saved at ``path``, from its own signals."""
-    rescored = model.apply(load_fact(spark, path, text_ids=text_ids)).withColumn("top_3_drivers", model.explanation())
+    rescored = model.apply(load_fact(spark, path, options)).withColumn("top_3_drivers", model.explanation())
     return publish_csv(with_wording(rescored, ["recommended_action"]).drop("risk_rank"), path)
 
 

@@ -12,6 +12,7 @@ from cartwarden.reports.patterns import PATTERNS, patterns_by_tier, summarize_pa
 from cartwarden.reports.segments import rank_segments
 from cartwarden.reports.trends import weekly_trends
 from cartwarden.session import run_concurrently
+from cartwarden.sources.files import DEFAULT_FILE_OPTIONS, FileOptions
 from cartwarden.sources.outputs import publish_csv
 from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
@@ -48,13 +49,15 @@ REPORT_TABLES = {
 }
 
 
-def build_report(spark: SparkSession, fact_path: str, output_dir: str, *, text_ids: bool = False) -> DataFrame:
+def build_report(
+    spark: SparkSession, fact_path: str, output_dir: str, options: FileOptions = DEFAULT_FILE_OPTIONS
+) -> DataFrame:
     """Replace the :data:`REPORT_TABLES` in ``output_dir`` from the fact saved at ``fact_path``; return the headlines.
 
     The fact is parsed once and in full, so a malformed row fails the run before any table is replaced.
     """
     with scratch_scope(spark):
-        fact = materialize(load_fact(spark, fact_path, text_ids=text_ids), "fact")
+        fact = materialize(load_fact(spark, fact_path, options), "fact")
 
         def publish(name: str) -> tuple[str, DataFrame]:
             return name, publish_csv(REPORT_TABLES[name](fact), f"{output_dir}/{name}")

@@ -54,3 +54,18 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     if ROW_NO not in rows.columns:
         return rows.distinct()
     return rows.groupBy(*content_columns(rows)).agg(F.min(ROW_NO).alias(ROW_NO))
+
+
+def drop_stream_copies(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once, without ``row_no``, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy, whereas a grouping merges them first. In update mode it emits the
+    rows seen in this batch, and those seen in no other are new. A batch that is repeated keeps its time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*content_columns(stream))
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.functions.expressions import named
+from cartwarden.functions.expressions import flag, named
 from cartwarden.operators.dedup import drop_copies, first_per_key
 from cartwarden.operators.joins import lookup
 from cartwarden.plans.cleaning import IS_FAILED, tidy_payments, tidy_sessions
 from cartwarden.sources.schemas import MONEY
 from cartwarden.sources.shop import Shop
 
-RTO_FLAG = "max(IF(lower(shipment_status) = 'rto', 1, 0))"
+CAME_BACK = "lower(shipment_status) = 'rto'"
 REFUND_TOTAL = f"try_cast(coalesce(sum(refund_amount), 0) AS {MONEY})"
 
 
@@ -50,7 +50,7 @@ def payment_summary(attempts: DataFrame) -> DataFrame:
 
 def parcel_summary(raw_shipments: DataFrame) -> DataFrame:
     """Return the shipped orders, flagged as returned to origin (RTO) if any of their parcels came back."""
-    return _per_order(raw_shipments, shipped_flag="1", rto_flag=RTO_FLAG)
+    return _per_order(raw_shipments, shipped_flag="1", rto_flag=f"max({flag(CAME_BACK)})")
 
 
 def refund_summary(refunds: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """CSV and JSON files that give back exactly the values written to them."""
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.operators.ordered import number_rows
-from cartwarden.sources.schemas import ROW_NO, Table, quoted
+from cartwarden.sources.schemas import ROW_NO, TIME_COLUMNS, Table, quoted
 
 ROWS_PER_CSV_FILE = 1_000_000
 """A file whose values may hold line breaks is read by one task, so no file may grow large."""
@@ -20,6 +21,24 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _UNUSED_NULL_TOKEN = uuid.uuid4().hex
 
 
+@dataclass(frozen=True)
+class FileOptions:
+    """How a shop's files differ from the default.
+
+    Attributes:
+        text_ids: Identifiers are text instead of numbers.
+        line_breaks: Quoted values may hold line breaks. Without them Spark can split a large CSV file.
+        time_format: Spark datetime pattern of the times in CSV sources, if not ``yyyy-MM-dd HH:mm:ss``.
+    """
+
+    text_ids: bool = False
+    line_breaks: bool = True
+    time_format: str | None = None
+
+
+DEFAULT_FILE_OPTIONS = FileOptions()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder as standard CSV part files, each with a header."""
     rows.write.options(
@@ -27,22 +46,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, table: Table, *, text_ids: bool = False, line_breaks: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, options: FileOptions = DEFAULT_FILE_OPTIONS) -> DataFrame:
     """Read a CSV file or a folder of part files as ``table``, matching columns by name.
 
     Missing columns raise at once. A malformed row, or a part file with another header, fails the job
     that reads it.
-
-    Args:
-        text_ids: Read identifiers as text instead of numbers.
-        line_breaks: Allow line breaks inside quoted values. Without them Spark can split a large file.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, nullValue=_UNUSED_NULL_TOKEN, mode="FAILFAST")
+    reader = spark.read.options(
+        **_CSV_DIALECT, multiLine=options.line_breaks, nullValue=_UNUSED_NULL_TOKEN, mode="FAILFAST"
+    )
     header = reader.csv(path).columns
     table.require([ROW_NO, *header])
-    rows = reader.csv(path, schema=_file_schema(table, header, text_ids), enforceSchema=False)
+    schema = _file_schema(table, header, options)
+    rows = reader.csv(path, schema, enforceSchema=False)
+    if options.time_format:
+        rows = rows.withColumns({name: _standard_time(name, options.time_format) for name in TIME_COLUMNS & {*header}})
     return table.conform(_with_arrival_order(rows, table))
 
 
@@ -60,17 +78,31 @@ def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORD
     )
 
 
-def read_json_arrays(spark: SparkSession, path: str, table: Table, *, text_ids: bool = False) -> DataFrame:
+def read_json_arrays(
+    spark: SparkSession, path: str, table: Table, options: FileOptions = DEFAULT_FILE_OPTIONS
+) -> DataFrame:
     """Read a file holding one JSON array of records, or a folder of such files, as ``table``."""
     reader = spark.read.options(multiLine=True, mode="FAILFAST")
     fields = reader.json(path, primitivesAsString=True).columns or list(table.columns)
     table.require([ROW_NO, *fields])
-    rows = reader.json(path, schema=_file_schema(table, fields, text_ids))
+    rows = reader.json(path, _file_schema(table, fields, options))
     return table.conform(_with_arrival_order(rows, table))
 
 
-def _file_schema(table: Table, columns: list[str], text_ids: bool) -> str:
-    return ", ".join(f"{quoted(column)} {table.type_of(column, text_ids)}" for column in columns)
+def _file_schema(table: Table, columns: list[str], options: FileOptions) -> str:
+    def kind(column: str) -> str:
+        return "string" if options.time_format and column in TIME_COLUMNS else table.type_of(column, options.text_ids)
+
+    return ", ".join(f"{quoted(column)} {kind(column)}" for column in columns)
+
+
+def _standard_time(column: str, time_format: str) -> Column:
+    """Rewrite a time in the standard layout, to the second, or as null.
+
+    Spark's other parsers either raise on a bad time or pass it through the session's zone.
+    """
+    options = {"timestampNTZFormat": time_format, "sep": _UNUSED_NULL_TOKEN}
+    return F.from_csv(column, "time timestamp_ntz", options)["time"].cast("string").substr(1, 19)
 
 
 def _with_arrival_order(rows: DataFrame, table: Table) -> DataFrame:

@@ -13,6 +13,8 @@ MONEY = "decimal(18,2)"
 ID_COLUMNS = frozenset({"user_id", "session_id", "order_id", "product_id", "payment_id", "shipment_id", "refund_id"})
 """Identifiers that are numbers by default, but text in some shops."""
 
+TIME_COLUMNS = frozenset({"user_created_ts", "session_ts", "order_ts", "payment_ts", "shipment_ts", "refund_ts"})
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that nothing can stand in for."""

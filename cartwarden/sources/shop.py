@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.session import run_concurrently
 from cartwarden.sources import files, filesystem, schemas
+from cartwarden.sources.files import DEFAULT_FILE_OPTIONS, FileOptions
 from cartwarden.sources.schemas import SHOP_TABLES, Table
 
 
@@ -47,13 +48,10 @@ class Shop:
         return cls(next(iter(frames.values())).sparkSession, frames.__getitem__)
 
     @classmethod
-    def from_raw_folder(
-        cls, spark: SparkSession, folder: str, *, text_ids: bool = False, line_breaks: bool = True
-    ) -> Shop:
+    def from_raw_folder(cls, spark: SparkSession, folder: str, options: FileOptions = DEFAULT_FILE_OPTIONS) -> Shop:
         """Open ``users.csv``, ``orders.csv`` and the other CSV sources, and ``products.json``.
 
         All nine are checked here, so a missing source or column raises before any job has written.
-        See :func:`cartwarden.sources.files.read_csv` for the options.
         """
         paths = (_raw_path(folder, table) for table in SHOP_TABLES)
         missing = [path for path in paths if not filesystem.exists(spark, path)]
@@ -61,10 +59,8 @@ class Shop:
             raise FileNotFoundError(f"Missing raw sources: {', '.join(missing)}")
 
         def load(table: Table) -> tuple[str, DataFrame]:
-            path = _raw_path(folder, table)
-            if table is schemas.PRODUCTS:
-                return table.name, files.read_json_arrays(spark, path, table, text_ids=text_ids)
-            return table.name, files.read_csv(spark, path, table, text_ids=text_ids, line_breaks=line_breaks)
+            read = files.read_json_arrays if table is schemas.PRODUCTS else files.read_csv
+            return table.name, read(spark, _raw_path(folder, table), table, options)
 
         return cls.from_frames(dict(run_concurrently(spark, load, SHOP_TABLES)))
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwarden.functions.expressions import named
+from cartwarden.functions.expressions import flag, named
+from cartwarden.operators.dedup import drop_stream_copies
 from cartwarden.operators.joins import union_all
 from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders, typed_orders
 from cartwarden.plans.enrichment import SideTable, enrich, side_tables
 from cartwarden.plans.fact import OUTCOME_COLUMNS, required_columns
 from cartwarden.plans.features import with_row_features
-from cartwarden.plans.rollups import REFUND_TOTAL, RTO_FLAG
+from cartwarden.plans.rollups import CAME_BACK, REFUND_TOTAL
 from cartwarden.plans.scoring import SECOND_MODEL
 from cartwarden.plans.signals import DEFAULT_THRESHOLDS, with_signals
 from cartwarden.session import run_concurrently
@@ -100,22 +101,23 @@ class OutcomeTracker(StreamJob):
             zeros = named(**{name: f"CAST(0 AS {kind})" for name, kind in OUTCOME_COLUMNS.items()})
             self._outcomes.upsert(tidy_orders(self.shop.orders).select("order_id", "net_amount", *zeros), "orders")
 
-        parcels = self._stream(SHIPMENTS).selectExpr("order_id", "shipment_status", "1 AS is_parcel")
-        refunds = self._stream(REFUNDS).dropDuplicates().selectExpr("order_id", "refund_amount", "0 AS is_parcel")
-        so_far = named(
-            shipped_flag="max(is_parcel)",
-            rto_flag=RTO_FLAG,
-            refund_flag="1 - min(is_parcel)",
-            refund_amount=REFUND_TOTAL,
+        parcels = self._stream(SHIPMENTS).select("order_id", *named(shipped_flag="1", rto_flag=flag(CAME_BACK)))
+        refunds = drop_stream_copies(self._stream(REFUNDS)).select("order_id", "refund_amount", *named(refund_flag="1"))
+        return self._each_batch(union_all([parcels, refunds]), self._outcomes, self._apply)
+
+    def _apply(self, events: DataFrame, label: str) -> None:
+        """Fold new events into the stored rows. A flag never goes back, and refund amounts add up."""
+        flags = {name: f"max({name})" for name in ("shipped_flag", "rto_flag", "refund_flag")}
+        folded = named(**flags, refund_amount=REFUND_TOTAL)
+        news = materialize(events.groupBy("order_id").agg(*folded), "events", self.spark)
+        outcomes = (
+            union_all([self._outcomes.read_matching(news.select("order_id")), news])
+            .groupBy("order_id")
+            .agg(*named(net_amount="max(net_amount)", is_stored="count(loss_flag) > 0"), *folded)
+            .where("is_stored")
+            .drop("is_stored")
         )
-        changes = union_all([parcels, refunds]).where("order_id IS NOT NULL").groupBy("order_id").agg(*so_far)
-        return self._each_batch(changes, self._outcomes, self._apply)
-
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        changes = materialize(batch, "changes", self.spark)
-        amounts = self._outcomes.read_matching(changes.select("order_id")).select("order_id", "net_amount")
-        outcomes = with_row_features(changes.join(amounts, "order_id"), OUTCOME_COLUMNS)
-        self._outcomes.upsert(outcomes.select("order_id", "net_amount", *OUTCOME_COLUMNS), label)
+        self._outcomes.upsert(with_row_features(outcomes, OUTCOME_COLUMNS), label)
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

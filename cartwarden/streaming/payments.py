@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwarden.behaviour.card_testing import BLOCK_AFTER_FAILURES, run_openings, with_failure_runs
 from cartwarden.functions.expressions import named
-from cartwarden.operators.dedup import drop_copies
+from cartwarden.operators.dedup import drop_copies, drop_stream_copies
 from cartwarden.operators.joins import lookup, union_all
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.plans.cleaning import IS_FAILED, tidy_orders, uniform_payments
@@ -35,14 +35,18 @@ class FailureWindows(StreamJob):
         return self._windows.read()
 
     def _writer(self) -> DataStreamWriter:
-        timed = self._stream(PAYMENTS).where("payment_ts IS NOT NULL")
-        rates = (
-            uniform_payments(timed.drop("row_no").dropDuplicates())
-            .groupBy(F.window("payment_ts", "1 hour", "30 minutes")["start"].alias("window_start"), "payment_method")
-            .agg(*named(attempts="count(*)", failed_attempts=f"count_if({IS_FAILED})"))
-            .selectExpr("*", "failed_attempts / attempts AS failure_rate")
-        )
-        return self._each_batch(rates, self._windows, self._windows.upsert)
+        attempts = uniform_payments(drop_stream_copies(self._stream(PAYMENTS).where("payment_ts IS NOT NULL")))
+        return self._each_batch(attempts, self._windows, self._apply)
+
+    def _apply(self, attempts: DataFrame, label: str) -> None:
+        window_start = F.window("payment_ts", "1 hour", "30 minutes")["start"].alias("window_start")
+        counts = named(attempts="count(*)", failed_attempts=f"count_if({IS_FAILED})")
+        totals = materialize(attempts.groupBy(window_start, "payment_method").agg(*counts), "windows", self.spark)
+        if self._windows.versions():
+            stored = self._windows.read_matching(totals.select(*self._windows.keys))
+            sums = named(attempts="sum(attempts)", failed_attempts="sum(failed_attempts)")
+            totals = union_all([totals, stored]).groupBy(*self._windows.keys).agg(*sums)
+        self._windows.upsert(totals.selectExpr("*", "failed_attempts / attempts AS failure_rate"), label)
 
 
 class BlockAlerts(StreamJob):

@@ -11,7 +11,7 @@ from cartwarden.jobs import curated, exports, incremental, report
 from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.fact import FACT, order_fact
 from cartwarden.plans.scoring import FIRST_MODEL
-from cartwarden.sources.files import read_csv
+from cartwarden.sources.files import FileOptions, read_csv
 from cartwarden.sources.outputs import AppendTable, published_folder
 from cartwarden.sources.schemas import MissingColumnsError, Table
 from cartwarden.sources.shop import Shop
@@ -94,7 +94,7 @@ def test_the_saved_queue_runs_from_the_highest_score_across_its_files(spark, cur
 def test_bad_sources_fail_before_anything_is_saved(spark, tmp_path, refunds, error):
     raw = write_sources(tmp_path / "raw", refunds=refunds)
     with pytest.raises(error):
-        curated.build_curated_tables(spark, raw, str(tmp_path / "out"), text_ids=True)
+        curated.build_curated_tables(spark, raw, str(tmp_path / "out"), FileOptions(text_ids=True))
     assert not (tmp_path / "out").exists()
 
 

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from cartwarden.sources import files, schemas
 from cartwarden.sources.batches import arrival_batches
+from cartwarden.sources.files import FileOptions
 from cartwarden.sources.outputs import AppendTable, KeyedTable, VersionedFolder, publish_csv, published_folder
 from cartwarden.sources.schemas import SHOP_TABLES, MissingColumnsError
 from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
@@ -58,10 +59,17 @@ def test_rows_without_a_position_are_numbered_by_file_and_line(spark, tmp_path,
     ids = [f"U{number}" for number in range(900, 0, -1)]
     (tmp_path / "a.csv").write_text("\n".join(["user_id", *ids[:100]]))
     (tmp_path / "b.csv").write_text("\n".join(["user_id", *ids[100:]]))
-    users = files.read_csv(session, str(tmp_path), schemas.USERS, text_ids=True, line_breaks=line_breaks)
+    users = files.read_csv(session, str(tmp_path), schemas.USERS, FileOptions(text_ids=True, line_breaks=line_breaks))
     assert by_key(users, "row_no", "user_id") == dict(enumerate(ids, 1))
 
 
+def test_times_in_another_layout_are_rewritten(scattered, tmp_path):
+    path = tmp_path / "shipments.csv"
+    path.write_text('order_id,shipment_ts\n1,"10/03/2024, 02:30"\n2,"30/02/2024, 02:30"\n3,soon\n4,\n')
+    shipments = files.read_csv(scattered, str(path), schemas.SHIPMENTS, FileOptions(time_format="dd/MM/yyyy, HH:mm"))
+    assert by_key(shipments, "order_id", "shipment_ts") == {1: "2024-03-10 02:30:00", 2: None, 3: None, 4: None}
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="products.json"):
         Shop.from_raw_folder(spark, str(tmp_path))
