@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from cartwarden.functions.expressions import money_total, named
 from cartwarden.operators.dedup import first_per_key
 from cartwarden.operators.joins import lookup, union_all
-from cartwarden.plans.cleaning import HAS_COUPON, IS_COD, IS_SUCCESS, tidy_payments
-from cartwarden.plans.fact import order_fact
+from cartwarden.plans.cleaning import HAS_COUPON, IS_COD, IS_SUCCESS, tidy_orders, tidy_payments
+from cartwarden.plans.enrichment import fact_sessions
+from cartwarden.plans.fact import order_fact, required_columns
 from cartwarden.plans.measures import measure_sql
-from cartwarden.reports.traffic import sessions_with_orders
+from cartwarden.reports.traffic import with_order_totals
 from cartwarden.sources.outputs import publish_parquet
 from cartwarden.sources.scratch import scratch_path
 from cartwarden.sources.shop import Shop
@@ -106,8 +107,11 @@ def during_trial(members: DataFrame, rows: DataFrame, time: str) -> DataFrame:
 def member_activity(shop: Shop) -> DataFrame:
     """Return each member's sessions, orders and targeted losses during their trial; an idle member has zeros."""
     members = trial_members(shop.experiment_arms)
-    visits = during_trial(members, sessions_with_orders(shop), "session_ts")
-    purchases = during_trial(members, order_fact(shop, _ORDER_INPUTS), "order_ts")
+    # Asking the fact for the session time too lets visits and purchases share one shuffle of the session log.
+    columns = (*_ORDER_INPUTS, "session_ts")
+    sessions = fact_sessions(shop, required_columns(columns))
+    visits = during_trial(members, with_order_totals(sessions, tidy_orders(shop.orders)), "session_ts")
+    purchases = during_trial(members, order_fact(shop, columns), "order_ts")
     parts = (
         members.select(*_MEMBER, *named(members="1L")),
         visits.groupBy(*_MEMBER).agg(*named(**_SESSION_TOTALS)),

@@ -16,9 +16,10 @@ from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.operators.summaries import by_segment, subset_totals
 from cartwarden.plans.cleaning import HAS_COUPON, IS_COD, IS_FAILED, IS_SUCCESS, tidy_payments
-from cartwarden.plans.enrichment import device_accounts
+from cartwarden.plans.enrichment import fact_sessions
 from cartwarden.plans.fact import fact_from_parquet, order_fact
 from cartwarden.plans.measures import measures
+from cartwarden.plans.rollups import device_summary
 from cartwarden.plans.scoring import IS_HIGH_RISK
 from cartwarden.plans.signals import DEFAULT_THRESHOLDS
 from cartwarden.reports.segments import DEEP_DIVE_DIMENSIONS, compare_segments
@@ -218,7 +219,7 @@ def control_device_verification(spark: SparkSession, data_dir: str) -> DataFrame
     """Loss covered and false positives on each device that more than three accounts have used."""
     shop = Shop.from_parquet(spark, data_dir)
     fact = order_fact(shop, ["device_id", "device_reuse_count", "user_id", *_OUTCOME_INPUTS])
-    return replay_device_verification(device_accounts(shop), fact)
+    return replay_device_verification(device_summary(fact_sessions(shop, fact.columns)), fact)
 
 
 def control_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

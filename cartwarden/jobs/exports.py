@@ -6,7 +6,7 @@ from cartwarden.functions.expressions import named
 from cartwarden.operators.dedup import latest_per_key
 from cartwarden.operators.joins import matching, union_all
 from cartwarden.operators.profiling import require_unique
-from cartwarden.plans.cleaning import tidy_orders, typed_orders
+from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders, typed_orders
 from cartwarden.session import run_concurrently
 from cartwarden.sources.batches import arrival_batches
 from cartwarden.sources.exports import ACCEPTED, EXPORT_COLUMNS, validate_export_lines
@@ -15,7 +15,7 @@ from cartwarden.sources.schemas import ROW_NO
 from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
 
-_STORED_COLUMNS = (*EXPORT_COLUMNS[:-1], "net_amount", EXPORT_COLUMNS[-1])
+_STORED_COLUMNS = [column for column in ORDER_COLUMNS if column in (*EXPORT_COLUMNS, "net_amount")]
 
 # Of two versions of an order the one with the greater value wins. An order that came from no export has no row_no.
 _PRECEDENCE = f"struct(order_ts IS NULL AS untimed, order_ts, {ROW_NO})"

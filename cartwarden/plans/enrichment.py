@@ -1,11 +1,14 @@
 """Joining basket, payment, outcome, session, account and coupon data to orders."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwarden.functions.times import parse_time
 from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
 from cartwarden.operators.joins import lookup, matching
 from cartwarden.plans import rollups
@@ -24,11 +27,11 @@ class SideTable(NamedTuple):
     key: str
     rows: DataFrame
 
-    def stored(self) -> "SideTable":
+    def stored(self) -> SideTable:
         """Compute the table once, for a job that joins it to many batches of orders."""
         return SideTable(self.key, materialize(self.rows, "side-table"))
 
-    def only_for(self, orders: DataFrame) -> "SideTable":
+    def only_for(self, orders: DataFrame) -> SideTable:
         """Keep the rows that a batch of orders refers to.
 
         A left join cannot broadcast its left side. This filter can, and so spares a large table the shuffle.
@@ -36,6 +39,12 @@ class SideTable(NamedTuple):
         return SideTable(self.key, matching(self.rows, orders.select(self.key)))
 
 
+class _Supplier(NamedTuple):
+    key: str
+    columns: tuple[str, ...]
+    build: Callable[[], DataFrame]
+
+
 def side_tables(shop: Shop, columns: Collection[str], *, all_sessions: bool = False) -> list[SideTable]:
     """Return the tables that supply any of ``columns``. Sources that supply none are not opened.
 
@@ -44,30 +53,50 @@ def side_tables(shop: Shop, columns: Collection[str], *, all_sessions: bool = Fa
     """
     # The tables keyed by order come first, so that they share the partitioning of the cleaned orders.
     suppliers = (
-        (
+        _Supplier(
             "order_id",
             ("item_count", "total_qty", "top_category"),
             lambda: rollups.basket_summary(rollups.categorized_lines(shop.order_items, shop.products)),
         ),
-        (
+        _Supplier(
             "order_id",
             ("payment_fail_count_before_success", "payment_method"),
             lambda: rollups.payment_summary(tidy_payments(shop.payments)),
         ),
-        ("order_id", ("shipped_flag", "rto_flag"), lambda: rollups.parcel_summary(shop.shipments)),
-        ("order_id", ("refund_flag", "refund_amount"), lambda: rollups.refund_summary(drop_copies(shop.refunds))),
-        ("session_id", ("device_id", "channel", "device_reuse_count"), lambda: _sessions(shop, columns, all_sessions)),
-        ("user_id", ("user_created_ts", "home_pincode"), lambda: first_per_key(shop.users, ["user_id"])),
-        ("coupon_id", (*COUPON_TERMS, "known_coupon"), lambda: _coupons(shop)),
+        _Supplier(
+            "order_id",
+            ("shipped_flag", "rto_flag"),
+            lambda: rollups.parcel_summary(shop.shipments),
+        ),
+        _Supplier(
+            "order_id",
+            ("refund_flag", "refund_amount"),
+            lambda: rollups.refund_summary(drop_copies(shop.refunds)),
+        ),
+        _Supplier(
+            "session_id",
+            ("device_id", "channel", "session_ts", "device_reuse_count"),
+            lambda: _order_sessions(shop, columns, all_sessions),
+        ),
+        _Supplier(
+            "user_id",
+            ("user_created_ts", "home_pincode"),
+            lambda: first_per_key(shop.users, ["user_id"]),
+        ),
+        _Supplier(
+            "coupon_id",
+            (*COUPON_TERMS, "known_coupon"),
+            lambda: first_per_key(shop.coupons, ["coupon_id"]).withColumn("known_coupon", F.lit(True)),
+        ),
     )
-    wanted = [(key, [name for name in supplied if name in columns], build) for key, supplied, build in suppliers]
 
-    def prepare(supplier: tuple[str, list[str], Callable[[], DataFrame]]) -> SideTable:
-        key, names, build = supplier
-        return SideTable(key, build().selectExpr(key, *names))
+    def prepare(supplier: _Supplier) -> SideTable:
+        wanted = (column for column in supplier.columns if column in columns)
+        return SideTable(supplier.key, supplier.build().selectExpr(supplier.key, *wanted))
 
     # Opening a source lists its files and reads a footer, so the sources are opened side by side.
-    return run_concurrently(shop.spark, prepare, [supplier for supplier in wanted if supplier[1]])
+    needed = (supplier for supplier in suppliers if set(supplier.columns).intersection(columns))
+    return run_concurrently(shop.spark, prepare, needed)
 
 
 def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
@@ -78,28 +107,24 @@ def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
     return orders.fillna(0, counts) if counts else orders
 
 
-def device_accounts(shop: Shop) -> DataFrame:
-    """Return the accounts per device, in a plan that shares its shuffles with a fact that has the reuse count."""
-    return rollups.device_summary(_first_sessions(shop, ["device_reuse_count"]))
-
+def fact_sessions(shop: Shop, columns: Collection[str]) -> DataFrame:
+    """Return the clean sessions exactly as a fact with ``columns`` reads them, ``user_id`` only with the reuse count.
 
-def _first_sessions(shop: Shop, columns: Collection[str]) -> DataFrame:
-    carried = {"device_id": True, "user_id": "device_reuse_count" in columns, "channel": "channel" in columns}
-    return first_values(shop.sessions, "session_id", [column for column, needed in carried.items() if needed])
+    A query that takes its sessions from here, beside such a fact, shuffles the session log only once.
+    """
+    carried = ["device_id", *(column for column in ("channel", "session_ts") if column in columns)]
+    if "device_reuse_count" in columns:
+        carried.append("user_id")
+    typed = shop.sessions.withColumns({"channel": F.lower("channel"), "session_ts": parse_time("session_ts")})
+    return first_values(typed, "session_id", carried)
 
 
-def _sessions(shop: Shop, columns: Collection[str], all_sessions: bool) -> DataFrame:
-    """Return device, channel and device reuse per session, from one shuffle of the session log."""
-    kept = sessions = _first_sessions(shop, columns)
+def _order_sessions(shop: Shop, columns: Collection[str], all_sessions: bool) -> DataFrame:
+    with_reuse = "device_reuse_count" in columns
+    kept = sessions = fact_sessions(shop, columns)
     if not all_sessions:
         # Most sessions end without an order. Dropping them here keeps them out of the later shuffles. A semi join
         # may drop them even before the grouping, which helps unless the reuse count needs that grouping in full.
-        how = "inner" if "device_reuse_count" in columns else "left_semi"
-        kept = sessions.join(shop.orders.select("session_id").distinct(), "session_id", how)
-    if "channel" in columns:
-        kept = kept.withColumn("channel", F.lower("channel"))
-    return lookup(kept, rollups.device_summary(sessions), "device_id") if "device_reuse_count" in columns else kept
-
-
-def _coupons(shop: Shop) -> DataFrame:
-    return first_per_key(shop.coupons, ["coupon_id"]).selectExpr("*", "true AS known_coupon")
+        ordered = shop.orders.select("session_id").distinct()
+        kept = sessions.join(ordered, "session_id", "inner" if with_reuse else "left_semi")
+    return lookup(kept, rollups.device_summary(sessions), "device_id") if with_reuse else kept

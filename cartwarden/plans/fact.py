@@ -75,7 +75,8 @@ def order_fact(
 
     ``risk_score``, ``risk_band`` and ``recommended_action`` follow ``model``, and a model that bands by
     rank also offers ``risk_rank``. ``top_3_risk_reasons`` always uses the first model's words and
-    ``top_3_drivers`` the second's.
+    ``top_3_drivers`` the second's. Four columns that the saved fact lacks can be asked for as well:
+    ``session_ts``, ``known_coupon``, ``category_mean`` and ``category_stddev``.
 
     Filter the result and not the shop: statistics over fewer orders give other signals and bands.
     """

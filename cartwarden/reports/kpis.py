@@ -89,7 +89,8 @@ def dashboard_extract(fact: DataFrame) -> DataFrame:
     """
     values = {name: f"coalesce({value}, 'missing')" for name, value in EXTRACT_DIMENSIONS.items()}
     cells = fact.withColumns({name: F.expr(value) for name, value in values.items()})
-    additive = ("orders", "net_amount", "loss_amount", "refunds", "rto_orders")
+    amounts = ("net_amount", "loss_amount", "refunds", "rto_orders")
+    additive = ("orders", *amounts)
     finest = cells.groupBy(*values).agg(*measures(*additive), *named(score_total="sum(risk_score)"))
 
     # With all of a user's cells in one partition, the mixes are counted without shuffling their 16 copies.
@@ -102,7 +103,7 @@ def dashboard_extract(fact: DataFrame) -> DataFrame:
         union_all([_in_every_mix(finest, list(values)), users])
         .groupBy("rolled_up", *values)
         .agg(*named(**sums, users="coalesce(sum(count), 0)", avg_risk_score="sum(score_total) / sum(orders)"))
-        .select("rolled_up", *values, "orders", "users", *additive[1:], "avg_risk_score")
+        .select("rolled_up", *values, "orders", "users", *amounts, "avg_risk_score")
     )
 
 

@@ -10,10 +10,9 @@ from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
 
-def sessions_with_orders(shop: Shop) -> DataFrame:
-    """Return the clean sessions with their ``orders`` and ``gross_revenue``, both null without an order."""
-    per_session = tidy_orders(shop.orders).groupBy("session_id").agg(*measures("orders", "gross_revenue"))
-    return tidy_sessions(shop.sessions).join(per_session, "session_id", "left")
+def with_order_totals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each session's ``orders`` and ``gross_revenue``, both null without an order."""
+    return sessions.join(orders.groupBy("session_id").agg(*measures("orders", "gross_revenue")), "session_id", "left")
 
 
 def conversion_trend(sessions: DataFrame, period: Period = "week") -> DataFrame:
@@ -46,11 +45,16 @@ def device_sharing_histogram(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _sessions_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop.from_parquet(spark, data_dir)
+    return with_order_totals(tidy_sessions(shop.sessions), tidy_orders(shop.orders))
+
+
 def conversion_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly conversion and gross revenue."""
-    return conversion_trend(sessions_with_orders(Shop.from_parquet(spark, data_dir)))
+    return conversion_trend(_sessions_with_orders(spark, data_dir))
 
 
 def device_reuse_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic comes from devices with one account, with two, and so on."""
-    return device_sharing_histogram(sessions_with_orders(Shop.from_parquet(spark, data_dir)))
+    return device_sharing_histogram(_sessions_with_orders(spark, data_dir))

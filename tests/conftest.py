@@ -18,6 +18,7 @@ def spark():
         "spark.driver.memory": "6g",
         # On tables this small, the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

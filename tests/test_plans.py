@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cartwarden.behaviour import history
-from cartwarden.controls import replay
+from cartwarden.controls import experiments, replay
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.plans import cleaning
@@ -67,9 +67,11 @@ def test_a_hot_key_is_cut_into_even_blocks(scattered):
     assert max(scattered.read.parquet(block).count() for block in blocks) < 15_000
 
 
-def test_the_session_log_is_read_and_shuffled_once_per_fact(scattered, sample_dir):
-    fact = order_fact(Shop.from_parquet(scattered, sample_dir), ["order_id", "channel", "device_reuse_count"])
-    assert final_plan(fact).count("shop_sessions.parquet") == 1
+@pytest.mark.parametrize(
+    "query", [patterns.fraud_pattern_summary, replay.control_device_verification, experiments.experiment_arm_metrics]
+)
+def test_the_session_log_is_read_and_shuffled_once(scattered, sample_dir, query):
+    assert final_plan(query(scattered, sample_dir)).count("shop_sessions.parquet") == 1
 
 
 def test_a_fact_opens_only_the_sources_and_columns_that_it_needs(spark, sample_dir):
