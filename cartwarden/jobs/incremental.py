@@ -5,17 +5,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.operators.joins import matching
+from cartwarden.operators.joins import lookup, matching, union_all
 from cartwarden.operators.profiling import require_unique
 from cartwarden.plans.cleaning import tidy_orders
-from cartwarden.plans.enrichment import SideTable, enrich, side_tables
+from cartwarden.plans.enrichment import SideTable, enrich, scoring_tables
 from cartwarden.plans.fact import derive_columns, required_columns
-from cartwarden.plans.features import VALUE_ZSCORE
-from cartwarden.session import run_concurrently
+from cartwarden.plans.features import FEATURE_INPUTS, REUSE_COUNTS, VALUE_ZSCORE, distinct_per_key
 from cartwarden.sources.batches import arrival_batches
-from cartwarden.sources.outputs import AppendTable, KeyedTable
+from cartwarden.sources.outputs import KeyedTable
 from cartwarden.sources.schemas import ROW_NO
-from cartwarden.sources.scratch import scratch_path, scratch_scope
+from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
 
 SCORED_COLUMNS = (
@@ -27,61 +26,76 @@ SCORED_COLUMNS = (
     "risk_score",
     "risk_band",
 )
+_INPUTS = required_columns(SCORED_COLUMNS)
 
 
 class ScoredOrders:
     """A stored table that, after each load, equals a full rebuild over the loads so far.
 
-    An order is cleaned and joined once, when it arrives, and kept in a narrow history. Scores are then revised
-    from that history alone. That pass cannot be skipped for old orders: every new amount moves the z-scores of
-    its whole category, and may move the band cut-offs. Only rows that did change are written.
+    An order is cleaned and joined once, when it arrives, and stored with the inputs of its score. A load recounts
+    reuse only for its own pincodes and accounts. Old orders are then rescored from their stored inputs, which scans
+    them but needs no shuffle. That scan cannot be skipped: every new amount moves the z-scores of its whole
+    category, and may move the band cut-offs.
     """
 
     def __init__(self, spark: SparkSession, path: str, shop: Shop) -> None:
-        """Keep the table under ``path``, and take everything but the orders from ``shop``."""
-        self._spark = spark
+        """Keep the table at ``path``, and take everything but the orders from ``shop``."""
         self._shop = shop
-        self._history = AppendTable(spark, f"{path}/history")
-        self._scores = KeyedTable(spark, f"{path}/scores", ["order_id"], max_parts=2)
+        self._table = KeyedTable(spark, path, ["order_id"])
 
     def applied_loads(self) -> list[str]:
         """Return the labels of the loads that the table reflects, oldest first."""
-        return [version.label for version in self._scores.versions()]
+        return [version.label for version in self._table.versions()]
 
     def apply(self, raw_orders: DataFrame, label: str) -> None:
-        """Take in one load, unless it is applied already. A later row of a known order is ignored."""
-        if label in self.applied_loads():
+        """Take in one load with a single commit, unless it is applied already. Rows of known orders are ignored."""
+        if self._table.has_applied(label):
             return
-        if not self._history.has_applied(label):
-            self._history.append(self._new_orders(raw_orders), label)
-        with scratch_scope(self._spark):
-            history = require_unique(self._history.read(), "order_id")
-            self._scores.upsert(self._changes(derive_columns(history, SCORED_COLUMNS, history=history)), label)
+        tables = [table.only_for(raw_orders) for table in self._side_tables]
+        with scratch_scope(self._table.spark):
+            orders = arrivals = materialize(self._new_orders(raw_orders, tables), "arrivals")
+            if self.applied_loads():
+                orders = union_all([self._table.read().withColumn("before", F.struct(*SCORED_COLUMNS)), arrivals])
+            orders = _with_revised_counts(orders, arrivals)
+            scored = derive_columns(orders, list(dict.fromkeys([*orders.columns, *SCORED_COLUMNS])))
+            require_unique(matching(scored, arrivals.select("order_id")), "order_id")
+            self._save(scored, label)
 
     def read(self) -> DataFrame:
         """Return one scored row per order."""
-        return self._scores.read()
+        return self._table.read().select(*SCORED_COLUMNS)
 
     @cached_property
     def _side_tables(self) -> list[SideTable]:
-        tables = side_tables(self._shop, required_columns(SCORED_COLUMNS), all_sessions=True)
-        return run_concurrently(self._spark, SideTable.stored, tables)
+        return scoring_tables(self._shop, _INPUTS)
 
-    def _new_orders(self, raw_orders: DataFrame) -> DataFrame:
+    def _new_orders(self, raw_orders: DataFrame, tables: list[SideTable]) -> DataFrame:
         arrivals = tidy_orders(raw_orders)
-        if self._history.versions():
-            known = matching(self._history.read(), raw_orders.select("order_id"))
-            arrivals = arrivals.join(known, "order_id", "left_anti")
-        joined = enrich(arrivals, [table.only_for(raw_orders) for table in self._side_tables])
-        needed = required_columns(SCORED_COLUMNS)
-        return joined.select(*(column for column in joined.columns if column in needed))
-
-    def _changes(self, scores: DataFrame) -> DataFrame:
-        if not self._scores.versions():
-            return scores
-        whole_row = F.struct(*SCORED_COLUMNS)
-        stored = self.read().select("order_id", whole_row.alias("stored"))
-        return scores.join(stored, "order_id", "left").where(~whole_row.eqNullSafe(F.col("stored"))).drop("stored")
+        if self.applied_loads():
+            arrivals = arrivals.join(self._table.read_matching(raw_orders.select("order_id")), "order_id", "left_anti")
+        joined = enrich(arrivals, tables)
+        return joined.select(*(column for column in joined.columns if column in _INPUTS))
+
+    def _save(self, scored: DataFrame, label: str) -> None:
+        """Upsert the new and changed rows, or write the table afresh if those are most of it."""
+        if "before" in scored.columns:
+            has_changed = f"before IS DISTINCT FROM struct({', '.join(SCORED_COLUMNS)})"
+            (are_few,) = scored.selectExpr(f"count_if({has_changed}) * 2 < count(*)").first()
+            if are_few:
+                self._table.upsert(scored.where(has_changed).drop("before"), label)
+                return
+        self._table.replace(scored.drop("before"), label)
+
+
+def _with_revised_counts(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Recount reuse for the pincodes and accounts of ``arrivals``; other orders keep the counts they have."""
+    revised = orders
+    for name in REUSE_COUNTS:
+        key, counted = FEATURE_INPUTS[name]
+        recount = distinct_per_key(matching(orders, arrivals.select(key)), key, counted, "recount")
+        newest = F.coalesce("recount", name) if name in orders.columns else F.col("recount")
+        revised = lookup(revised, recount, key).withColumn(name, newest).drop("recount")
+    return revised
 
 
 def fact_incremental_refresh(

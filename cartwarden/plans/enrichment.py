@@ -13,6 +13,7 @@ from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
 from cartwarden.operators.joins import lookup, matching
 from cartwarden.plans import rollups
 from cartwarden.plans.cleaning import tidy_payments
+from cartwarden.plans.signals import DEFAULT_THRESHOLDS
 from cartwarden.session import run_concurrently
 from cartwarden.sources.schemas import COUPON_TERMS
 from cartwarden.sources.scratch import materialize
@@ -27,10 +28,6 @@ class SideTable(NamedTuple):
     key: str
     rows: DataFrame
 
-    def stored(self) -> SideTable:
-        """Compute the table once, for a job that joins it to many batches of orders."""
-        return SideTable(self.key, materialize(self.rows, "side-table"))
-
     def only_for(self, orders: DataFrame) -> SideTable:
         """Keep the rows that a batch of orders refers to.
 
@@ -99,6 +96,21 @@ def side_tables(shop: Shop, columns: Collection[str], *, all_sessions: bool = Fa
     return run_concurrently(shop.spark, prepare, needed)
 
 
+def scoring_tables(shop: Shop, columns: Collection[str]) -> list[SideTable]:
+    """Compute and store the side tables once, for a job that scores many batches of orders that are yet to arrive.
+
+    Of the sessions, only those on a crowded device are kept. The others are most, and score like an unknown one.
+    """
+
+    def store(table: SideTable) -> SideTable:
+        key, rows = table
+        if key == "session_id":
+            rows = rows.where(f"device_reuse_count > {DEFAULT_THRESHOLDS.usual_device_accounts}")
+        return SideTable(key, materialize(rows, "side-table"))
+
+    return run_concurrently(shop.spark, store, side_tables(shop, columns, all_sessions=True))
+
+
 def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
     """Left-join each side table. Without a match, counts of bad events are 0 and all else is null."""
     for key, rows in tables:

@@ -81,26 +81,22 @@ def order_fact(
     Filter the result and not the shop: statistics over fewer orders give other signals and bands.
     """
     columns = list(columns)
+    needed = required_columns(columns, model)
     orders = tidy_orders(shop.orders)
-    joined = enrich(orders, side_tables(shop, required_columns(columns, model)))
-    return derive_columns(joined, columns, history=orders, model=model, thresholds=thresholds)
+    joined = features.with_reuse_counts(enrich(orders, side_tables(shop, needed)), orders, needed)
+    return derive_columns(joined, columns, model=model, thresholds=thresholds)
 
 
 def derive_columns(
     joined: DataFrame,
     columns: Sequence[str],
     *,
-    history: DataFrame,
     model: RiskModel = SECOND_MODEL,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Compute ``columns`` from orders that already have their side tables joined.
-
-    Args:
-        history: The same orders in their cheapest form, to take the reuse counts from.
-    """
+    """Compute ``columns`` from orders that already have their side tables and reuse counts."""
     needed = required_columns(columns, model)
-    fact = features.with_reuse_counts(features.with_row_features(joined, needed), history, needed)
+    fact = features.with_row_features(joined, needed)
     if needed & _NEED_STATISTICS:
         # Each statistic is one more pass over the orders, so run the joins once and keep what is still used.
         inputs = _inputs(model)

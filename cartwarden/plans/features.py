@@ -40,7 +40,7 @@ _ROW_FEATURES = {
     "order_hour": lambda: F.hour("order_ts"),
 }
 
-_REUSE_COUNTS = ("pincode_reuse_count", "coupon_variety")
+REUSE_COUNTS = ("pincode_reuse_count", "coupon_variety")
 
 
 def with_row_features(orders: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -53,12 +53,12 @@ def distinct_per_key(rows: DataFrame, key: str, counted: str, name: str) -> Data
     return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"count(DISTINCT {counted}) AS {name}"))
 
 
-def with_reuse_counts(orders: DataFrame, history: DataFrame, columns: Collection[str] = _REUSE_COUNTS) -> DataFrame:
+def with_reuse_counts(orders: DataFrame, history: DataFrame, columns: Collection[str] = REUSE_COUNTS) -> DataFrame:
     """Add, if among ``columns``, the accounts per pincode and the coupons per account seen in ``history``.
 
     Ordering without a coupon counts as one more variety of coupon.
     """
-    for name in _REUSE_COUNTS:
+    for name in REUSE_COUNTS:
         if name in columns:
             key, counted = FEATURE_INPUTS[name]
             orders = lookup(orders, distinct_per_key(history, key, counted, name), key)

@@ -126,12 +126,16 @@ class KeyedTable(VersionedFolder):
         if self.has_applied(label):
             return
         if not self.versions():
-            self.commit(rows.write.parquet, is_full=True, label=label)
+            self.replace(rows, label)
         elif len(self.current()) > self.max_parts:
-            self.commit(self._overlay(self.read(), rows).write.parquet, is_full=True, label=label)
+            self.replace(self._overlay(self.read(), rows), label)
         else:
             self.commit(rows.write.parquet, is_full=False, label=label)
 
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the whole table."""
+        self.commit(rows.write.parquet, is_full=True, label=label)
+
     def read(self) -> DataFrame:
         """Return the latest row of every key."""
         base, *parts = self._layers()

@@ -10,13 +10,12 @@ from cartwarden.functions.expressions import flag, named
 from cartwarden.operators.dedup import drop_stream_copies
 from cartwarden.operators.joins import union_all
 from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders, typed_orders
-from cartwarden.plans.enrichment import SideTable, enrich, side_tables
+from cartwarden.plans.enrichment import SideTable, enrich, scoring_tables
 from cartwarden.plans.fact import OUTCOME_COLUMNS, required_columns
 from cartwarden.plans.features import with_row_features
 from cartwarden.plans.rollups import CAME_BACK, REFUND_TOTAL
 from cartwarden.plans.scoring import SECOND_MODEL
-from cartwarden.plans.signals import DEFAULT_THRESHOLDS, with_signals
-from cartwarden.session import run_concurrently
+from cartwarden.plans.signals import with_signals
 from cartwarden.sources.outputs import AppendTable, KeyedTable
 from cartwarden.sources.schemas import ORDERS, REFUNDS, ROW_NO, SHIPMENTS
 from cartwarden.sources.scratch import materialize
@@ -63,10 +62,7 @@ class CheckoutScoring(StreamJob):
 
     @cached_property
     def _history(self) -> list[SideTable]:
-        sessions, accounts = side_tables(self.shop, ["device_reuse_count", "user_created_ts"], all_sessions=True)
-        # A session that cannot fire the signal scores the same as an unknown one, and most cannot.
-        crowded = sessions.rows.where(f"device_reuse_count > {DEFAULT_THRESHOLDS.usual_device_accounts}")
-        return run_concurrently(self.spark, SideTable.stored, [SideTable(sessions.key, crowded), accounts])
+        return scoring_tables(self.shop, required_columns(CHECKOUT_SIGNALS))
 
     def result(self) -> DataFrame:
         """Return one scored row per order row received, repeats included."""

@@ -12,10 +12,11 @@ from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.fact import FACT, order_fact
 from cartwarden.plans.scoring import FIRST_MODEL
 from cartwarden.sources.files import FileOptions, read_csv
-from cartwarden.sources.outputs import AppendTable, published_folder
-from cartwarden.sources.schemas import MissingColumnsError, Table
+from cartwarden.sources.outputs import AppendTable, VersionedFolder, published_folder
+from cartwarden.sources.schemas import ORDERS, MissingColumnsError, Table
 from cartwarden.sources.shop import Shop
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, run_sql, spark_types
+from tests.support.shops import frame
 from tests.support.stops import stop_before_commit
 
 # A raw folder as a small shop might export it by hand: single files, text ids, few columns. It is made up.
@@ -186,10 +187,10 @@ def test_the_export_merge_resumes_after_a_stop(spark, awkward_dir, tmp_path):
 
 
 def test_the_refresh_matches_a_rebuild_at_a_stop_and_resumes_from_there(spark, awkward_dir, tmp_path):
-    shop = Shop.from_parquet(spark, awkward_dir)
-    table = incremental.ScoredOrders(spark, str(tmp_path), shop)
+    shop, path = Shop.from_parquet(spark, awkward_dir), str(tmp_path / "scores")
+    table = incremental.ScoredOrders(spark, path, shop)
     with stop_before_commit("scores", skip=2):
-        incremental.fact_incremental_refresh(spark, awkward_dir, str(tmp_path), loads=4)
+        incremental.fact_incremental_refresh(spark, awkward_dir, path, loads=4)
 
     applied = table.applied_loads()
     so_far = shop.orders.where(f"row_no <= {applied[-1].split('_')[-1]}")
@@ -197,10 +198,21 @@ def test_the_refresh_matches_a_rebuild_at_a_stop_and_resumes_from_there(spark, a
     assert len(applied) == 2
     assert_same_rows(table.read().collect(), rebuilt.collect())
 
-    resumed = incremental.fact_incremental_refresh(spark, awkward_dir, str(tmp_path), loads=4)
+    resumed = incremental.fact_incremental_refresh(spark, awkward_dir, path, loads=4)
     assert len(table.applied_loads()) == 4
     assert_matches_sql(resumed, "fact_incremental_refresh", awkward_dir)
 
     table.apply(so_far, "sent_again")
-    (changes,) = (tmp_path / "scores").glob("*-sent_again")
-    assert spark.read.parquet(str(changes)).isEmpty()
+    assert VersionedFolder(spark, path).written("sent_again").isEmpty()
+
+
+def test_a_small_load_rewrites_only_the_orders_that_it_changes(spark, empty_dir, tmp_path):
+    def load(pincodes):
+        rows = [{"order_id": key, "user_id": key, "shipping_pincode": code} for key, code in pincodes.items()]
+        return frame(spark, ORDERS, rows)
+
+    table = incremental.ScoredOrders(spark, str(tmp_path), Shop.from_parquet(spark, empty_dir))
+    table.apply(load({1: "a", 2: "b", 3: "b", 4: "c", 5: None}), "first")
+    table.apply(load({6: "a", 4: "a"}), "second")
+    assert {row.order_id for row in VersionedFolder(spark, str(tmp_path)).written("second").collect()} == {1, 6}
+    assert by_key(table.read(), "order_id", "pincode_reuse_count") == {1: 2, 2: 2, 3: 2, 4: 1, 5: None, 6: 2}
