@@ -12,6 +12,8 @@ from cartwarden.reports.review import audit_sample, review_audit_sample
 from cartwarden.sketches import outliers, reach
 from tests.support.compare import by_key, run_sql
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir"])
 def data_dir(request):

@@ -11,6 +11,8 @@ from cartwarden.rings.communities import ring_communities
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.shops import write_shop
 
+pytestmark = pytest.mark.slow
+
 
 def chain(first, last):
     return list(pairwise(range(first, last + 1)))

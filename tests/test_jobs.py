@@ -19,6 +19,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, by_key,
 from tests.support.shops import frame
 from tests.support.stops import stop_before_commit
 
+pytestmark = pytest.mark.slow
+
 # A raw folder as a small shop might export it by hand: single files, text ids, few columns. It is made up.
 HAND_MADE_SOURCES = {
     "users.csv": "user_id,user_created_ts\nU1,2024-01-01\nU2,2020-01-01\n",

@@ -14,6 +14,8 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import by_key, run_sql
 from tests.support.shops import write_shop
 
+pytestmark = pytest.mark.slow
+
 LATER = "order_ts >= TIMESTAMP '2024-02-01'"
 
 

@@ -16,6 +16,8 @@ from cartwarden.rings import links
 from cartwarden.sources.shop import Shop
 from tests.support.compare import plan_of
 
+pytestmark = pytest.mark.slow
+
 
 def final_plan(rows):
     rows.collect()

@@ -8,6 +8,8 @@ from cartwarden.catalog import find_queries
 from cartwarden.definitions import has_sql_definition
 from tests.support.compare import assert_same_rows, run_sql, spark_types
 
+pytestmark = pytest.mark.slow
+
 QUERIES = find_queries()
 
 # The reports that list their rows whether or not any order is behind them.

@@ -15,6 +15,8 @@ from tests.support.compare import assert_matches_sql, by_key
 from tests.support.shops import frame, write_shop
 from tests.support.stops import stop_before_commit
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def new_job(spark, tmp_path):
