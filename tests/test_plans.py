@@ -10,7 +10,7 @@ from cartwarden.controls import experiments, replay
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.plans import cleaning
-from cartwarden.plans.fact import order_fact
+from cartwarden.plans.fact import JOINED_COLUMNS, order_fact
 from cartwarden.reports import evaluation, patterns, review, traffic, trends
 from cartwarden.rings import links
 from cartwarden.sources.shop import Shop
@@ -69,8 +69,13 @@ def test_a_hot_key_is_cut_into_even_blocks(scattered):
     assert max(scattered.read.parquet(block).count() for block in blocks) < 15_000
 
 
+def all_joins(spark, data_dir):
+    return order_fact(Shop.from_parquet(spark, data_dir), JOINED_COLUMNS)
+
+
 @pytest.mark.parametrize(
-    "query", [patterns.fraud_pattern_summary, replay.control_device_verification, experiments.experiment_arm_metrics]
+    "query",
+    [all_joins, patterns.fraud_pattern_summary, replay.control_device_verification, experiments.experiment_arm_metrics],
 )
 def test_the_session_log_is_read_and_shuffled_once(scattered, sample_dir, query):
     assert final_plan(query(scattered, sample_dir)).count("shop_sessions.parquet") == 1
