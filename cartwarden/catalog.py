@@ -3,20 +3,28 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cartwarden
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("behaviour", "controls", "jobs", "models", "plans", "reports", "rings", "sketches", "streaming")
+
+
+def _modules() -> Iterator[ModuleType]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"cartwarden.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
 
 def find_queries() -> dict[str, Query]:
-    """Return every public function that needs just ``spark`` and ``data_dir``, grouped by module."""
+    """Return every public function of the shop analytics that needs just ``spark`` and ``data_dir``, by module."""
     queries = {}
-    for module in pkgutil.walk_packages(cartwarden.__path__, f"{cartwarden.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             arguments = inspect.getfullargspec(function)
             if arguments.args[:2] == ["spark", "data_dir"] and not arguments.varargs and not name.startswith("_"):
                 queries[name] = function
