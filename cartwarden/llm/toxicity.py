@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.llm.arrays import find, flat_values, list_array, offsets_of, sorted_sets
-from cartwarden.llm.corpus import staged, with_text_columns
+from cartwarden.llm.corpus import result_of, staged, with_text_columns
 from cartwarden.llm.factorization import FactorizationMachine, Training
 from cartwarden.llm.words import split_words, word_hashes
+from cartwarden.sources.scratch import scratch_scope
 
+STEM_LETTERS = 5
 MAX_TERMS = 20_000
 MIN_EVIDENCE = 12.0
 RANK = 8
@@ -30,12 +32,17 @@ SHARD_EXAMPLES = 25_000
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct 32-bit hashes of each text's lower-cased runs of letters and digits, and their offsets."""
+    """Return the distinct 32-bit hashes of each text's terms, and their offsets.
+
+    The terms are the lower-cased runs of letters and digits, and their first ``STEM_LETTERS``, by which an unseen
+    inflection of a known word is recognised.
+    """
     words = split_words(texts)
-    runs = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
-    filled = pc.binary_length(runs.flatten()).to_numpy() > 0
-    hashes = word_hashes(runs.flatten())[filled].astype(np.int32)
-    per_word = list_array(hashes, offsets_of(filled)[runs.offsets.to_numpy()])
+    split = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
+    filled = pc.binary_length(split.flatten()).to_numpy() > 0
+    runs = split.flatten().filter(filled)
+    hashes = np.column_stack([word_hashes(runs), word_hashes(pc.utf8_slice_codeunits(runs, 0, STEM_LETTERS))])
+    per_word = list_array(hashes.ravel().astype(np.int32), 2 * offsets_of(filled)[split.offsets.to_numpy()])
     terms, word_offsets = flat_values(per_word.take(words.codes))
     return sorted_sets(terms, word_offsets[words.offsets])
 
@@ -62,8 +69,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return [list_array(*hashed_terms(texts))]
 
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
-    terms = with_text_columns(docs.select("doc_id", "text"), hashed, "terms array<int>", keep_text=False)
-    return terms.join(verdicts, "doc_id")
+    labelled = staged(docs.select("doc_id", "text").join(verdicts, "doc_id"), "labelled-texts")
+    return with_text_columns(labelled, hashed, "terms array<int>", keep_text=False)
 
 
 def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int, min_evidence: float) -> np.ndarray:
@@ -138,15 +145,16 @@ def train_toxicity_model(
     the least G statistic of a term. Null labels and null ids are ignored, a document labelled both ways counts as
     toxic, and repeated documents count each time. Without any labels, every text scores 0.25.
     """
-    examples = staged(_examples(docs, labels), "toxicity-examples")
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
-    terms = _telling_terms(examples, total, toxic, max_terms, min_evidence)
-    machine = FactorizationMachine.untrained(len(terms), rank, bias=math.log((toxic + 1) / (total - toxic + 3)))
-    if len(terms):
-        shards = _shards(examples, ToxicityModel(terms, machine), math.ceil(total / shard_examples))
-        shards = staged(shards, "toxicity-shards")
-        for seed in range(passes):
-            machine = _mixed(shards, machine, training, seed)
+    with scratch_scope(docs.sparkSession):
+        examples = result_of(docs, "toxicity-examples", lambda: _examples(docs, labels))
+        total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+        terms = _telling_terms(examples, total, toxic, max_terms, min_evidence)
+        machine = FactorizationMachine.untrained(len(terms), rank, bias=math.log((toxic + 1) / (total - toxic + 3)))
+        if len(terms):
+            shards = _shards(examples, ToxicityModel(terms, machine), math.ceil(total / shard_examples))
+            shards = staged(shards, "toxicity-shards")
+            for seed in range(passes):
+                machine = _mixed(shards, machine, training, seed)
     return ToxicityModel(terms, machine)
 
 

@@ -65,6 +65,13 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
     assert scored.where("score NOT BETWEEN 0 AND 1").isEmpty()
 
 
+def test_an_unseen_inflection_is_recognised_by_its_stem(spark):
+    docs = documents(spark, [(n, f"{prose(n, 20)} {f'blick{n}' * (n % 5 == 0)}") for n in range(200)])
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    scored = score_toxicity(documents(spark, [(1, "Blickish"), (2, "blinking")]), model)
+    assert by_key(scored, "doc_id", "predicted") == {1: 1, 2: 0}
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), documents(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).isEmpty()
@@ -76,4 +83,4 @@ def test_the_query_finds_held_out_toxic_documents(spark, large_sample_dir):
     labels = [row for row in sample_rows(large_sample_dir, "labels") if row["doc_id"] in predicted]
     toxic = {row["doc_id"] for row in labels if row["toxic"]}
     flagged = {row["doc_id"] for row in labels if predicted[row["doc_id"]]}
-    assert len(toxic & flagged) >= 0.9 * len(flagged) and len(toxic & flagged) >= 0.55 * len(toxic)
+    assert len(toxic & flagged) >= 0.9 * len(flagged) and len(toxic & flagged) >= 0.8 * len(toxic)
