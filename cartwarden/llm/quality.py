@@ -73,23 +73,37 @@ def measure(docs: DataFrame, stratum: ColumnOrName = "lang") -> DataFrame:
 def propose_ladder(labelled: DataFrame) -> np.ndarray:
     """Return one row of cutoffs per rung, from the most lenient to the strictest.
 
-    A rung has a price: so many bad documents must be caught for each good one that is lost. Every rule takes the
-    middle of the range of cutoffs that is best at that price. Eased copies of the first rung come before it, for
-    strata in which good documents look unusual. A histogram of fixed size is all that is fetched.
+    A rung has a price: so many bad documents must be caught for each good one that is lost. The most useful rule sets
+    its cutoffs first, and each later one gets no credit for what is caught already. Eased copies of the first rung
+    come before it, for strata in which good documents look unusual.
     """
-    counts = np.zeros((2, len(RULES), _STEPS + 1))
+    priced = np.full((len(_PRICES), len(RULES)), _STEPS)
+    waiting = list(range(len(RULES)))
+    while waiting:
+        worth = _worth_of_cutoffs(labelled)
+        rule = max(waiting, key=lambda rule: worth[rule].max())
+        if worth[rule].max() <= 0:
+            break
+        waiting.remove(rule)
+        priced[:, rule] = [_middle_of_best(at_price) for at_price in worth[rule]]
+        labelled = labelled.where(f"shares[{rule}] <= {priced[:, rule].min()}")
+    eased = priced[0] + np.outer(_EASINGS, _STEPS - priced[0])
+    return np.minimum.accumulate(np.vstack([eased, priced]).astype(int))
+
+
+def _worth_of_cutoffs(labelled: DataFrame) -> np.ndarray:
+    """Return bad documents caught less the price of good ones lost, by rule, price and cutoff, from a histogram."""
+    counts = np.zeros((2, len(RULES), 1, _STEPS + 1))
     cells = labelled.selectExpr("good", "posexplode(shares) AS (rule, share)").groupBy("good", "rule", "share").count()
     for good, rule, share, count in cells.collect():
-        counts[int(good), rule, share] = count
-    bad_above, good_above = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
+        counts[int(good), rule, 0, share] = count
+    bad_above, good_above = counts.sum(axis=-1, keepdims=True) - counts.cumsum(axis=-1)
+    return bad_above - np.array(_PRICES)[:, None] * good_above
 
-    def best(worth: np.ndarray) -> int:
-        places = np.flatnonzero(worth == worth.max())
-        return places[len(places) // 2] if worth.max() > 0 else _STEPS
 
-    priced = np.array([[best(worth) for worth in bad_above - price * good_above] for price in _PRICES])
-    eased = priced[0] + np.outer(_EASINGS, _STEPS - priced[0])
-    return np.minimum.accumulate(np.vstack([eased, priced]).astype(int))
+def _middle_of_best(worth: np.ndarray) -> int:
+    best = np.flatnonzero(worth == worth.max())
+    return best[len(best) // 2] if worth.max() > 0 else _STEPS
 
 
 def _first_rejecting_rung(ladder: np.ndarray) -> Column:

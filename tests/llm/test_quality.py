@@ -93,4 +93,4 @@ def test_the_query_counts_exactly_and_keeps_its_promise(spark, large_sample_dir)
     kept = by_key(judged.where("NOT base_failed"), "doc_id", "kept")
     labels = [row for row in sample_rows(large_sample_dir, "labels") if row["doc_id"] in kept]
     good, bad = ([kept[row["doc_id"]] for row in labels if row["quality"] == quality] for quality in (1, 0))
-    assert sum(good) >= 0.95 * len(good) and sum(bad) <= 0.25 * len(bad)
+    assert sum(good) >= 0.995 * len(good) and sum(bad) <= 0.02 * len(bad)
