@@ -2,7 +2,8 @@
 
 A line is judged within its site, by the share of the site's pages that contain it. So a sentence that is
 boilerplate on one site survives on another that merely quotes it. Everything is built-in DataFrame operations.
-Lines are counted by their 64-bit hash, and the texts are never grouped by site.
+Lines are counted by their 64-bit hash. Each page then looks up its site's boilerplate, which Spark broadcasts if the
+sites are few; otherwise the pages are shuffled once, with a large site split over many tasks.
 
 Lines end at a line feed and are compared without their outer ASCII white space. Blank lines are never removed.
 Pages without a site form one site. Every row is a page of its site, repeats and null texts included.
@@ -11,40 +12,52 @@ Pages without a site form one site. Every row is a page of its site, repeats and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.functions.expressions import ColumnOrName, as_column, named
+from cartwarden.functions.expressions import ColumnOrName, named
 from cartwarden.llm.corpus import spare_name, staged
-from cartwarden.operators.joins import lookup
+from cartwarden.operators.joins import lookup, union_all
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
 
+_LINES_PER_BUCKET = 8
 _WHITE_SPACE = " \t\v\f\r"
 
 
-def _line_hashes(docs: DataFrame, site: ColumnOrName) -> DataFrame:
-    """Return each page's key, its site's hash, and a hash per line, which is null for a blank line."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
-    return staged(docs.select(*named(page=_page_key(site), site=F.xxhash64(site), lines=hashes)), "line-hashes")
+def _hash_of(line: Column) -> Column:
+    """Return null for a blank line."""
+    trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _page_key(site: ColumnOrName) -> Column:
-    """Identify a page by its content too, so that null and repeated ids get their own answers."""
-    return F.struct("doc_id", F.xxhash64(as_column(site), "text").alias("content"))
-
-
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(docs: DataFrame, site: ColumnOrName, max_ratio: float, min_pages: int) -> DataFrame:
+    pages = docs.select(*named(site=F.xxhash64(site), lines=F.transform(F.split("text", "\n"), _hash_of)))
     totals = pages.groupBy("site").agg(*named(site_pages="count(*)"))
     frequent = (
-        pages.selectExpr("site", "explode(array_distinct(array_compact(lines))) AS line")
+        pages.selectExpr("site", "explode_outer(array_distinct(lines)) AS line")
         .groupBy("site", "line")
-        .agg(*named(line_pages="count(*)"))
+        .agg(*named(line_pages="count(line)"))
         .where(F.col("line_pages") >= min_pages)
     )
     shares = lookup(frequent, totals, "site", "inner")
     return shares.where(F.col("line_pages") / F.col("site_pages") > max_ratio).select("site", "line")
 
 
+def _hash_tables(boilerplate: DataFrame) -> DataFrame:
+    """Return each site's boilerplate as an array of buckets, so that testing a line takes constant time.
+
+    However many pages a site has, it has fewer such lines than its mean page has lines, over the ratio.
+    """
+    sizes = boilerplate.groupBy("site").agg(*named(buckets=f"ceil(count(*) / {_LINES_PER_BUCKET})"))
+    entries = lookup(boilerplate, sizes, "site").selectExpr("site", "pmod(line, buckets) AS bucket", "line")
+    return (
+        union_all([entries, sizes.selectExpr("site", "explode(sequence(0, buckets - 1)) AS bucket")])
+        .groupBy("site", "bucket")
+        .agg(*named(lines="collect_list(line)"))
+        .groupBy("site")
+        .agg(*named(buckets="sort_array(collect_list(struct(bucket, lines))).lines"))
+    )
+
+
 def remove_boilerplate_lines(
     docs: DataFrame, site: ColumnOrName = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -55,24 +68,22 @@ def remove_boilerplate_lines(
     :func:`cartwarden.llm.html_text.url_host`. A null text stays null and has no lines, a page of nothing but
     boilerplate becomes empty, and an empty table gives no rows.
     """
-    pages = _line_hashes(docs, site)
-    boilerplate = staged(_boilerplate(pages, max_ratio, min_pages), "boilerplate")
-    page, removed, lines = (spare_name(docs, name) for name in ("page", "removed", "lines"))
+    tables = _hash_tables(staged(_boilerplate(docs, site, max_ratio, min_pages), "boilerplate"))
+    key, buckets, lines, kept = names = [spare_name(docs, name) for name in ("site", "buckets", "lines", "kept")]
 
-    numbered = pages.selectExpr("page", "site", "posexplode(lines) AS (place, line)").where("line IS NOT NULL")
-    hits = lookup(numbered, boilerplate, ["site", "line"], "left_semi")
-    removals = staged(hits.groupBy("page").agg(F.collect_set("place")).toDF(page, removed), "removed-lines")
+    def is_kept(line: Column) -> Column:
+        bucket = F.get(buckets, F.pmod(_hash_of(line), F.array_size(buckets)).cast("int"))
+        return ~F.array_contains(bucket, _hash_of(line)).eqNullSafe(True)
 
-    kept_places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
-    shortened = F.array_join(F.transform(kept_places, lambda place: F.get(lines, place)), "\n")
     results = {
-        "text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(shortened),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+        "text": F.array_join(kept, "\n"),
+        "n_lines": F.zeroifnull(F.array_size(lines)).cast("long"),
+        "n_lines_removed": F.zeroifnull(F.array_size(lines) - F.array_size(kept)).cast("long"),
     }
     return (
-        docs.join(removals, _page_key(site) == F.col(page), "left")
+        lookup(docs.withColumn(key, F.xxhash64(site)), staged(tables.toDF(key, buckets), "site-tables"), key)
         .withColumn(lines, F.split("text", "\n"))
+        .withColumn(kept, F.filter(lines, is_kept))
         .withColumns(results)
-        .drop(page, removed, lines)
+        .drop(*names)
     )

@@ -34,9 +34,15 @@ def test_odd_rows_each_get_their_own_answer(scattered):
         ((4, None, ""), ("", 1, 0)),
         ((5, None, long_page), (long_page.replace("\nmenu", ""), 40_000, 20_000)),
     ]
-    docs = with_clashes(documents(scattered, [row for row, _ in cases], SCHEMA), "page", "lines", "site", "n_lines")
-    found = rows_of(remove_boilerplate_lines(docs), "doc_id", "text", "n_lines", "n_lines_removed", "page", "lines")
-    assert found == ordered((row[0], *result, "page", "lines") for row, result in cases)
+    docs = with_clashes(documents(scattered, [row for row, _ in cases], SCHEMA), "kept", "lines", "site", "n_lines")
+    found = rows_of(remove_boilerplate_lines(docs), "doc_id", "text", "n_lines", "n_lines_removed", "kept", "lines")
+    assert found == ordered((row[0], *result, "kept", "lines") for row, result in cases)
+
+
+def test_a_site_may_have_very_many_boilerplate_lines(spark):
+    shared = "\n".join(f"line {n}" for n in range(100_000))
+    cleaned = remove_boilerplate_lines(documents(spark, [(n, "site", f"own {n}\n{shared}") for n in range(5)], SCHEMA))
+    assert by_key(cleaned, "doc_id", "text") == {n: f"own {n}" for n in range(5)}
 
 
 def test_texts_without_boilerplate_are_unchanged(spark):
