@@ -106,46 +106,28 @@ def _spliced(edges: DataFrame, seed: int) -> DataFrame:
 def pairs_sharing_two(links: DataFrame) -> DataFrame:
     """Return the pairs ``a < b`` of members with two or more items in common, and that number as ``shared``.
 
-    ``links`` holds distinct ``member`` and ``item`` with ``member_degree`` and ``item_degree``, and is read several
-    times. Two members and two shared items form a four-cycle. Following Chiba and Nishizeki (1985), each cycle is
-    found from its vertex of highest degree by stepping only to lower ones. So the members of a popular item are
-    never paired for that item alone, and neither are the items of a very active member.
+    ``links`` holds distinct ``member`` and ``item`` with the ``item_degree``, and is read several times. Of two shared
+    items, the less popular is neither member's most popular. So each member's top item is left out when pairing and
+    only counted afterwards, and the members of a popular item are never paired for that item alone.
     """
-    links = links.where("member_degree >= 2 AND item_degree >= 2")
-
-    other_members = links.selectExpr("item", "member AS other", "member_degree AS other_degree")
-    from_members = (
-        lookup(links.where("member_degree > item_degree"), other_members, "item", "inner")
-        .where("(other_degree, other) < (member_degree, member)")
-        .select("member", "other", "item")
-    )
-
-    other_items = links.selectExpr("member", "item AS second_item", "item_degree AS second_degree")
-    item_pairs = (
-        lookup(links.where("item_degree >= member_degree"), other_items, "member", "inner")
-        .where("(second_degree, second_item) < (item_degree, item)")
-        .select("item", "second_item", "member")
-    )
-    from_items = _members_with_same_items(materialize(item_pairs, "item-pairs")).selectExpr(
-        "member", "other", "explode(array(item, second_item)) AS item"
+    tops = links.groupBy("member").agg(*named(top="max(struct(item_degree, item)).item"))
+    lesser = materialize(lookup(links.select("member", "item"), tops, "member").where("item <> top"), "lesser-links")
+    pairs = _pairs_per_item(lesser).groupBy("a", "b", "a_top", "b_top").agg(*named(shared="count(*)"))
+    for side, other in ("ab", "ba"):
+        holdings = links.selectExpr(f"member AS {other}", f"item AS {side}_top", f"1 AS shares_{side}_top")
+        pairs = lookup(pairs, holdings, [other, f"{side}_top"])
+    shared = "shared + coalesce(shares_a_top, 0) + IF(a_top = b_top, 0, coalesce(shares_b_top, 0))"
+    return pairs.select("a", "b", *named(shared=shared)).where("shared >= 2")
+
+
+def _pairs_per_item(links: DataFrame) -> DataFrame:
+    """Pair the members of each item, in tiles, so that neither a large item nor a busy member lands in one task."""
+    sizes = links.groupBy("item").agg(*named(tiles=f"ceil(count(*) / {_MEMBERS_PER_TILE})"))
+    tiled = lookup(links, sizes, "item").selectExpr(
+        "item", "member", "top", "pmod(xxhash64(member), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other"
     )
-
-    return (
-        from_members.union(from_items)
-        .groupBy(*named(a="least(member, other)", b="greatest(member, other)"))
-        .agg(*named(shared="count(DISTINCT item)"))
-        .where("shared >= 2")
-    )
-
-
-def _members_with_same_items(item_pairs: DataFrame) -> DataFrame:
-    """Pair the members that hold the same two items. Each such pair is a result; large groups are cut into tiles."""
-    items = ["item", "second_item"]
-    groups = item_pairs.groupBy(*items).count().where("count >= 2")
-    sized = lookup(item_pairs, groups.selectExpr(*items, f"ceil(count / {_MEMBERS_PER_TILE}) AS tiles"), items, "inner")
-    in_own_tile = sized.selectExpr(*items, "member AS other", "pmod(xxhash64(member), tiles) AS tile")
-    in_every_tile = sized.selectExpr(*items, "member", "explode(sequence(0, tiles - 1)) AS tile")
+    left, right = tiled.toDF("item", "a", "a_top", "row", "column"), tiled.toDF("item", "b", "b_top", "column", "row")
     # A fixed partition count keeps adaptive execution from merging tiles, which are small going in but not coming out.
-    partitions = int(item_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [*items, "tile"]
-    return in_every_tile.repartition(partitions, *tile).join(in_own_tile, tile).where("member < other")
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["item", "row", "column"]
+    return left.repartition(partitions, *tile).join(right, tile).where("a < b")

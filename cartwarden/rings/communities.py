@@ -1,9 +1,11 @@
 """Splitting clusters that popular devices and pincodes glue together into cases of a workable size.
 
-Each device and pincode is a *clue*. A clue with k accounts ties every two of them by 1 / (k - 1). Starting from
+Each device and pincode is a *clue*. A clue with k accounts ties every two of them by 1 / (k - 1). Starting from farms and
 single accounts, two groups merge only if the mean tie between them exceeds a set resolution, as in the constant
 Potts model of Traag, Van Dooren and Nesterov (2011). A stock browser fingerprint therefore holds nobody
 together, while a ring that passes a few handsets around and orders to one address stays whole.
+
+Ties thin out as a ring grows, so farms are found first, by a measure that ignores size: see :mod:`.farms`.
 """
 
 from math import ceil
@@ -13,14 +15,16 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import money_total, named
 from cartwarden.operators.dedup import first_per_key, top_per_key
-from cartwarden.operators.joins import lookup, matching, union_all
+from cartwarden.operators.joins import lookup, union_all
 from cartwarden.plans.cleaning import tidy_orders, tidy_sessions
 from cartwarden.plans.measures import measures
+from cartwarden.rings.farms import device_farms
+from cartwarden.rings.links import device_links
 from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
 RESOLUTION = 1 / 80
-"""The mean tie that a merge must exceed. At this value a device alone holds up to 80 accounts together."""
+"""The mean tie that a merge must exceed. A single device with more accounts than its inverse passes for a stock one."""
 
 _CLUE = ["is_device", "clue"]
 
@@ -35,24 +39,24 @@ def shared_clues(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(clues, ties, _CLUE, "inner")
 
 
-def merge_groups(clues: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
-    """Return the clues of the accounts that could join a community, each with the ``label`` of its own.
+def merge_groups(clues: DataFrame, farms: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
+    """Return the clues of all accounts, each with the ``label`` of the account's group.
 
-    Neighbours share pincodes by chance, so a merge also needs a common device that is rare enough to beat the
-    resolution by itself. Merging goes on until no merge is left.
+    Neighbours share pincodes by chance, so a merge also needs common devices whose ties add up to more than the
+    resolution. Merging goes on until no merge is left.
     """
-    clues = clues.selectExpr("*", f"is_device AND tie > {resolution} AS can_link")
-    linkable = matching(clues, clues.where("can_link").select("user_id"))
-    singles = linkable.selectExpr("*", "user_id AS label", "1L AS members")
-    labelled = materialize(singles, "labelled-clues")
+    start = lookup(clues, farms, "user_id").selectExpr(
+        *clues.columns, "coalesce(farm_id, user_id) AS label", "coalesce(farm_users, 1) AS members"
+    )
+    labelled = materialize(start, "labelled-clues")
     while not (wishes := materialize(_best_merges(labelled, resolution), "merges")).isEmpty():
         labelled = materialize(_merged(labelled, wishes, resolution), "labelled-clues")
-    return labelled.drop("can_link", "members")
+    return labelled.drop("members")
 
 
 def _best_merges(labelled: DataFrame, resolution: float) -> DataFrame:
     """Return the ``host`` that each group gains most by joining. A clue offers only its largest group, not pairs."""
-    holdings = labelled.groupBy(*_CLUE, "tie", "can_link", "label", "members").agg(*named(holders="count(*)"))
+    holdings = labelled.groupBy(*_CLUE, "tie", "label", "members").agg(*named(holders="count(*)"))
     hosts = first_per_key(holdings, _CLUE, [F.desc("members"), F.xxhash64("label"), "label"]).selectExpr(
         *_CLUE, "label AS host", "members AS host_members", "holders AS host_holders"
     )
@@ -61,7 +65,7 @@ def _best_merges(labelled: DataFrame, resolution: float) -> DataFrame:
         lookup(holdings, hosts, _CLUE)
         .where("label <> host")
         .groupBy("label", "members", "host", "host_members")
-        .agg(*named(gain=gain, is_linked="bool_or(can_link)"))
+        .agg(*named(gain=gain, is_linked=f"sum(tie) FILTER (WHERE is_device) > {resolution}D"))
     )
     return first_per_key(offers.where("is_linked AND gain > 0"), ["label"], [F.desc("gain"), "host"])
 
@@ -117,7 +121,8 @@ def describe_communities(labelled: DataFrame, orders: DataFrame) -> DataFrame:
 
 def find_communities(sessions: DataFrame, orders: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """Return :func:`describe_communities` for clean sessions and orders."""
-    return describe_communities(merge_groups(shared_clues(sessions, orders), resolution), orders)
+    links = device_links(sessions)
+    return describe_communities(merge_groups(shared_clues(links, orders), device_farms(links), resolution), orders)
 
 
 def ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -113,3 +113,32 @@ def test_an_account_on_many_devices_does_not_pull_everyone_into_one_case(spark,
     sessions = [{"session_id": key, "user_id": user, "device_id": name} for key, (user, name) in enumerate(visits)]
     sizes = by_key(ring_communities(spark, write_shop(tmp_path, sessions=sessions)), "user_id", "community_users")
     assert max(sizes.values()) <= 81
+
+
+def test_farms_of_any_size_are_recovered_and_stock_devices_join_nobody(spark, tmp_path):
+    dice, starts = random.Random(7), list(accumulate([80, 81, 200, 1000, 700], initial=1))
+    farms = [range(first, end) for first, end in pairwise(starts)]
+    visits = [(user, stock) for user in range(1, 6000) for stock in ("stock", "kiosk") if dice.random() < 1 / 3]
+    for farm in farms:
+        # The accounts of the last farm each use only half of its devices.
+        used = 3 if farm is farms[-1] else 6
+        visits += [(user, f"{farm[0]}-{device}") for user in farm for device in dice.sample(range(6), used)]
+    shop = write_shop(
+        tmp_path,
+        sessions=[{"session_id": key, "user_id": user, "device_id": name} for key, (user, name) in enumerate(visits)],
+        orders=[{"order_id": user, "user_id": user, "shipping_pincode": farm[0]} for farm in farms for user in farm],
+    )
+    assert groups_of(by_key(ring_communities(spark, shop), "user_id", "community_id")) == list(map(list, farms))
+
+
+def test_pairing_work_grows_linearly_with_the_shared_items(spark, monkeypatch):
+    counts, pairs_per_item = [], graph._pairs_per_item
+
+    def counting(links):
+        counts.append(pairs_per_item(links).count())
+        return pairs_per_item(links)
+
+    monkeypatch.setattr(graph, "_pairs_per_item", counting)
+    links = spark.range(200 * 60).selectExpr("id div 60 AS member", "id % 60 AS item", "200 AS item_degree")
+    assert graph.pairs_sharing_two(links).groupBy("shared").count().collect() == [(60, 19_900)]
+    assert counts == [59 * 19_900]
