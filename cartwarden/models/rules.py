@@ -1,16 +1,19 @@
 """Discovering short rules for the loss orders that no hand-made pattern matches.
 
-A forest of shallow trees proposes rules: every path from a root is one. The best are then picked one by one, each
-judged only on the orders that the earlier picks leave, and reported on accounts that took no part in the search.
+Rules are found one at a time, on the orders that the earlier ones leave. A forest of shallow trees proposes them: any
+of the conditions on a path from a root make one. All proposals are then counted in one pass, and the one that explains
+most is picked. The picks are reported on accounts that took no part in the search.
 A rule is a Spark SQL condition on the fact and the account's refund record, so it serves as a pattern as it stands.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from math import floor, sqrt
+from itertools import combinations
+from math import floor, log, sqrt
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,6 @@ from cartwarden.operators.summaries import by_segment, subset_totals
 from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.fact import order_fact
 from cartwarden.plans.measures import measure_sql, measures
-from cartwarden.reports.evaluation import outcomes_by_signal_set
 from cartwarden.reports.patterns import PATTERN_SIGNALS, PATTERNS
 from cartwarden.sources.scratch import materialize, scratch_path
 from cartwarden.sources.shop import Shop
@@ -46,9 +48,13 @@ LABELS = ("payment_method", "top_category", "channel", "shipping_city_tier", "co
 MIN_SUPPORT = 0.01
 """The share of the training orders that a rule, or a label value, must cover."""
 
-_SHORTLIST = 14
+MIN_LIFT = 1.5
+"""How many times the usual loss rate a rule must reach beyond chance."""
+
 _TREES = 20
 
+Rule = tuple[str, ...]
+
 
 class Feature(NamedTuple):
     """A number that trees split on, or whether a label has one ``value``."""
@@ -63,11 +69,12 @@ class Feature(NamedTuple):
         return f"double({self.column} <=> {self._literal()})"
 
     def condition(self, threshold: float, above: bool) -> str:
-        """Return SQL for one side of a split."""
+        """Return SQL for one side of a split, which takes in a missing value exactly if the tree does."""
         if self.value is not None:
-            return f"{self.column} {'=' if above else '<>'} {self._literal()}"
+            return f"{self.column} {'=' if above else 'IS DISTINCT FROM'} {self._literal()}"
         decimals = NUMBERS[self.column]
-        return f"{self.column} {'>' if above else '<='} {floor(threshold * 10**decimals) / 10**decimals:.{decimals}f}"
+        tested = f"coalesce({self.column}, 0)" if above == (threshold < 0) else self.column
+        return f"{tested} {'>' if above else '<='} {floor(threshold * 10**decimals) / 10**decimals:.{decimals}f}"
 
     def _literal(self) -> str:
         return "'" + self.value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -85,10 +92,14 @@ def discover_rules(fact: DataFrame, max_rules: int = 5, max_conditions: int = 3)
 
     training = missed.where("NOT held_out")
     orders, losses = training.agg(*measures("orders", "loss_orders")).first()
+    features = _features(training, min_orders=orders * MIN_SUPPORT)
     rules = []
-    if 0 < losses < orders:
-        proposals = _propose(training, max_conditions, min_orders=orders * MIN_SUPPORT)
-        rules = _pick(training, proposals, max_rules, base_rate=losses / orders)
+    while len(rules) < max_rules and not training.where("loss_flag = 1").isEmpty():
+        best = _best(training, _propose(training, features, max_conditions), min_rate=MIN_LIFT * losses / orders)
+        if best is None:
+            break
+        rules.append(" AND ".join(best))
+        training = training.where(f"({rules[-1]}) IS NOT TRUE")
     return _report(missed, rules)
 
 
@@ -98,10 +109,13 @@ def _assured_rate(losses: float, orders: float) -> float:
     return (losses + z * z / 2 - z * sqrt(losses * (orders - losses) / max(orders, 1) + z * z / 4)) / (orders + z * z)
 
 
-def _propose(training: DataFrame, max_conditions: int, min_orders: float) -> list[str]:
+def _features(training: DataFrame, min_orders: float) -> list[Feature]:
     # Each label has at most 1 / MIN_SUPPORT values this common.
     common = by_segment(training, LABELS).groupBy("dimension", "segment").count().where(F.col("count") >= min_orders)
-    features = [*map(Feature, NUMBERS), *sorted(Feature(row.dimension, row.segment) for row in common.collect())]
+    return [*map(Feature, NUMBERS), *sorted(Feature(row.dimension, row.segment) for row in common.collect())]
+
+
+def _propose(training: DataFrame, features: Sequence[Feature], max_conditions: int) -> list[Rule]:
     inputs = array_to_vector(F.expr(f"array({', '.join(feature.number() for feature in features)})"))
     # Regression trees split a 0/1 label as Gini would, but keep the branches in which losses are a minority.
     forest = RandomForestRegressor(
@@ -119,8 +133,8 @@ def _propose(training: DataFrame, max_conditions: int, min_orders: float) -> lis
     forest.save(path)
     saved_nodes = training.sparkSession.read.parquet(f"{path}/data")
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved_nodes.collect()}
-    rates = {rule: rate for tree in range(_TREES) for rule, rate in _paths(nodes, features, tree, 0, {})}
-    return sorted(rates, key=lambda rule: (-rates[rule], rule))[:_SHORTLIST]
+    paths = {path for tree in range(_TREES) for path in _paths(nodes, features, tree, 0, {})}
+    return sorted({rule for path in paths for size in range(len(path)) for rule in combinations(path, size + 1)})
 
 
 def _paths(
@@ -129,11 +143,11 @@ def _paths(
     tree: int,
     node_id: int,
     conditions: Mapping[tuple[Feature, bool], str],
-) -> Iterator[tuple[str, float]]:
-    """Yield the rule and assured loss rate of a node and all below it. A tighter bound replaces a looser one."""
+) -> Iterator[Rule]:
+    """Yield the conditions that lead to a node and to each below it. A tighter bound replaces a looser one."""
     node = nodes[tree, node_id]
     if conditions:
-        yield " AND ".join(sorted(conditions.values())), _assured_rate(node.prediction * node.rawCount, node.rawCount)
+        yield tuple(sorted(conditions.values()))
     if node.leftChild >= 0:
         feature, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
         for child, above in ((node.leftChild, False), (node.rightChild, True)):
@@ -141,21 +155,26 @@ def _paths(
             yield from _paths(nodes, features, tree, child, narrower)
 
 
-def _pick(training: DataFrame, proposals: Sequence[str], max_rules: int, base_rate: float) -> list[str]:
-    """Choose greedily from the counts per combination of matching proposals, of which there are at most 2 ** 14."""
-    if not proposals:
-        return []
-    cells = outcomes_by_signal_set(training, [f"int(({rule}) IS TRUE)" for rule in proposals]).collect()
-    picked = []
-    while len(picked) < max_rules:
-        matching = ([cell for cell in cells if cell.fired >> bit & 1] for bit in range(len(proposals)))
-        rates = [_assured_rate(sum(c.loss_orders for c in group), sum(c.orders for c in group)) for group in matching]
-        best = rates.index(max(rates))
-        if rates[best] <= base_rate:
-            break
-        picked.append(proposals[best])
-        cells = [cell for cell in cells if not cell.fired >> best & 1]
-    return picked
+def _best(training: DataFrame, proposals: Sequence[Rule], min_rate: float) -> Rule | None:
+    """Return the proposal that adds most likelihood, which favours wide rules. Each condition must earn its place."""
+    tests = ", ".join(f"double(({' AND '.join(rule)}) IS TRUE)" for rule in [("true",), *proposals])
+    matches = training.select("loss_flag", array_to_vector(F.expr(f"array({tests})")).alias("matches"))
+    sums = (Summarizer.sum(F.col("matches"), weight) for weight in (F.lit(1), F.col("loss_flag")))
+    (all_orders, *orders), (all_losses, *losses) = (vector.toArray() for vector in matches.select(*sums).first())
+    unexplained = _log_likelihood(all_losses, all_orders)
+    worth = {
+        rule: _log_likelihood(lost, matched)
+        + _log_likelihood(all_losses - lost, all_orders - matched)
+        - unexplained
+        - len(rule) * log(all_orders)
+        for rule, matched, lost in zip(proposals, orders, losses, strict=True)
+        if _assured_rate(lost, matched) > min_rate
+    }
+    return max((rule for rule in worth if worth[rule] > 0), key=worth.get, default=None)
+
+
+def _log_likelihood(losses: float, orders: float) -> float:
+    return sum(count * log(count / orders) for count in (losses, orders - losses) if count > 0)
 
 
 def _report(missed: DataFrame, rules: Sequence[str]) -> DataFrame:

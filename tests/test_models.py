@@ -162,6 +162,27 @@ def test_rule_discovery_finds_a_planted_rule_and_not_the_known_patterns(spark):
     assert best.holdout_lift > 4
 
 
+def test_three_unrelated_rules_come_back_without_noise_conditions(spark):
+    planted = {
+        r"channel = 'it\'s' AND order_hour > 17": 70,
+        "coalesce(total_qty, 0) <= 2": 40,
+        "item_count > 17 AND top_category = 'b'": 30,
+    }
+    percent = f"CASE {' '.join(f'WHEN {rule} THEN {rate}' for rule, rate in planted.items())} ELSE 3 END"
+    assert {row.rule for row in rules.discover_rules(made_up_fact(spark, percent)).collect()} == planted.keys()
+
+
+@pytest.mark.parametrize(
+    ("feature", "threshold"),
+    [(rules.Feature("total_qty"), 2.5), (rules.Feature("total_qty"), -2.5), (rules.Feature("channel", "app"), 0.5)],
+)
+def test_a_printed_condition_sends_a_null_the_way_that_the_tree_does(spark, feature, threshold):
+    nulls = spark.sql("SELECT bigint(NULL) AS total_qty, string(NULL) AS channel")
+    sides = (f"({feature.condition(threshold, above)}) IS TRUE" for above in (True, False))
+    goes_above, *found = nulls.selectExpr(f"{feature.number()} > {threshold}", *sides).first()
+    assert found == [goes_above, not goes_above]
+
+
 def test_discovered_rules_hold_on_accounts_that_took_no_part(spark, large_sample_dir):
     found = rules.loss_rule_discovery(spark, large_sample_dir).collect()
     assert found
