@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
+from cartwarden.operators.joins import lookup
 from cartwarden.operators.summaries import by_segment
 from cartwarden.plans.fact import fact_from_parquet
-from cartwarden.sources.schemas import MONEY
+from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
 SOURCE_COLUMNS = ("device_id", "user_id")
@@ -18,20 +19,27 @@ SOURCE_COLUMNS = ("device_id", "user_id")
 def category_value_quantiles(
     orders: DataFrame, percents: Sequence[int] = (5, 50, 95, 99), accuracy: int = 2_000
 ) -> DataFrame:
-    """Return, per category and percent, an amount whose rank is off by at most one part in ``accuracy``."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = (
-        orders.dropna(subset=["top_category", "net_amount"])
-        .groupBy("top_category")
-        .agg(
-            F.percentile_approx(F.expr("double(net_amount)"), fractions, accuracy).alias("amounts"),
-            *named(orders="count(*)", lowest="min(net_amount)", highest="max(net_amount)"),
-        )
+    """Return, per category and percent, an amount whose rank is off by at most one part in ``accuracy``.
+
+    The sketch works in doubles, and up to 201 very large amounts round to the same one. A second pass counts those
+    apart and picks the one at the wanted rank.
+    """
+    amounts = orders.select("top_category", "net_amount").dropna()
+    amounts = materialize(amounts, "amounts").withColumn("rounded", F.expr("double(net_amount)"))
+    sketch = F.percentile_approx("rounded", [percent / 100 for percent in percents], accuracy)
+    estimates = F.map_from_arrays(F.lit(list(percents)), sketch)
+    sketched = materialize(amounts.groupBy("top_category").agg(*named(orders="count(*)", estimates=estimates)))
+    keys = ["top_category", "percent", "orders"]
+    return (
+        lookup(amounts, sketched, "top_category")
+        .select("*", F.explode("estimates").alias("percent", "estimate"))
+        .where("rounded <= estimate")
+        .groupBy(*keys, *named(amount="IF(rounded = estimate, net_amount, NULL)"))
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY top_category, percent ORDER BY amount) AS reached")
+        .groupBy(*keys)
+        .agg(*named(approx_amount="coalesce(min(IF(100 * reached >= percent * orders, amount, NULL)), max(amount))"))
     )
-    # The sketch works in doubles, which round the very largest amounts beyond the range of a money column.
-    as_money = f"CAST(least(greatest(CAST(amount AS decimal(20,2)), lowest), highest) AS {MONEY})"
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "amounts")).alias("percent", "amount")
-    return sketched.select("*", by_percent).select("top_category", "percent", "orders", *named(approx_amount=as_money))
 
 
 def heavy_sources(raw_sessions: DataFrame, share: Decimal = Decimal("0.005")) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from decimal import Decimal
 from itertools import combinations
 
 import pandas as pd
@@ -53,6 +54,13 @@ def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_
         assert sum(amount <= estimate for amount in amounts[category]) >= (percent / 100 - 0.002) * orders - 1
 
 
+def test_amount_quantiles_tell_apart_amounts_that_are_equal_as_doubles(spark):
+    amount = "CAST(2234567890123456BD + id * 0.01 AS decimal(18,2)) AS net_amount"
+    found = outliers.category_value_quantiles(spark.range(1, 101).selectExpr("'Gold' AS top_category", amount))
+    expected = {percent: 2234567890123456 + Decimal(percent) / 100 for percent in (5, 50, 95, 99)}
+    assert by_key(found, "percent", "approx_amount") == expected
+
+
 def test_heavy_sources_stand_out_of_many_rare_ones_on_any_partition(spark):
     device = "CASE WHEN id < 500 THEN 'at the limit' WHEN id > 99500 THEN 'just below' ELSE string(id) END"
     sessions = spark.range(0, 100_000, 1, 16).selectExpr(f"{device} AS device_id", "nullif(id % 2, 0) AS user_id")
