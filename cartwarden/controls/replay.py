@@ -165,13 +165,17 @@ def compare_controls(touched: DataFrame) -> DataFrame:
     return subset_totals(touched, "control", subsets, **totals).select("control", *totals)
 
 
-def advise_controls(touched: DataFrame, top: int = 3) -> DataFrame:
+def advise_controls(touched: DataFrame, top: int = 3, prior_orders: int = 50) -> DataFrame:
     """Name a control for each of the ``top`` segments by refund loss and by mean risk, from :func:`with_controls`.
 
     The advice is the control that covers most loss per order it touches in the segment; none if none touches any.
+    So that a handful of orders decides nothing, each segment is ranked as if it had ``prior_orders`` more of
+    ordinary risk, and each control as if it touched that many more without a loss.
     """
     touched = materialize(touched, "touched-orders")
-    worst = compare_segments(touched).where(f"least(loss_rank, risk_rank) <= {top}")
+    excess = F.col("avg_risk_score") - touched.select(*measures("avg_risk_score")).scalar()
+    shrunk_excess = excess * F.col("orders") / (F.col("orders") + prior_orders)
+    worst = compare_segments(touched, risk=shrunk_excess).where(f"least(loss_rank, risk_rank) <= {top}")
     segment = ["dimension", "segment"]
     effects = (
         by_segment(touched, DEEP_DIVE_DIMENSIONS)
@@ -180,7 +184,8 @@ def advise_controls(touched: DataFrame, top: int = 3) -> DataFrame:
         .groupBy(*segment, "control")
         .agg(*named(**control_effect()))
     )
-    best = first_per_key(effects, segment, [F.expr("double(loss_covered) / orders_affected").desc(), "control"])
+    loss_per_order = F.expr(f"double(loss_covered) / (orders_affected + {prior_orders})")
+    best = first_per_key(effects, segment, [loss_per_order.desc(), "control"])
     return worst.join(best, segment, "left")
 
 

@@ -1,7 +1,13 @@
--- The worst segments, each with the control that covers most loss per order touched.
--- uses: segment_deep_dive, control_touches
+-- The worst segments, each with the control that covers most loss per order touched. Both are shrunk by 50 orders.
+-- uses: segment_deep_dive, rescore_saved_fact, control_touches
 SELECT *
-FROM segment_deep_dive
+FROM (
+    SELECT * REPLACE (CAST(row_number() OVER (
+        ORDER BY (avg_risk_score - (SELECT avg(risk_score) FROM rescore_saved_fact)) * orders / (orders + 50) DESC,
+            dimension, segment
+    ) AS INTEGER) AS risk_rank)
+    FROM segment_deep_dive
+)
 LEFT JOIN (
     SELECT
         dimension,
@@ -16,6 +22,6 @@ LEFT JOIN (
         UNPIVOT (touched FOR control IN (hold_high_risk, cod_otp, coupon_cap, payment_block, device_verification))
     WHERE touched = 1
     GROUP BY dimension, segment, control
-    QUALIFY row_number() OVER (PARTITION BY dimension, segment ORDER BY avg(loss_amount) DESC, control) = 1
+    QUALIFY row_number() OVER (PARTITION BY dimension, segment ORDER BY sum(loss_amount) / (count(*) + 50) DESC, control) = 1
 ) USING (dimension, segment)
 WHERE loss_rank <= 3 OR risk_rank <= 3

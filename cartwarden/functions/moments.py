@@ -29,6 +29,9 @@ def moment_terms(amount: str) -> dict[str, str]:
     }
 
 
+SUMS = tuple(moment_terms("amount"))
+
+
 def zscore(amount: str, mean: str, stddev: str) -> str:
     """Return the standard score of ``amount``: 0 if anything is missing or there is no spread."""
     return f"coalesce(try_divide(CAST({amount} AS double) - {mean}, {stddev}), 0D)"

@@ -14,9 +14,9 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """Read a real time written exactly as ``yyyy-MM-dd HH:mm:ss``; anything else is null."""
+    """Read a real time written exactly as ``yyyy-MM-dd HH:mm:ss``; other text is null, and a typed time stays."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+    return F.when((F.typeof(text) != "string") | text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
 def period_start(time: ColumnOrName, period: Period) -> Column:

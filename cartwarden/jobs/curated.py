@@ -34,29 +34,32 @@ def build_curated_tables(
 
     Every source is parsed in full before anything is saved, so bad input leaves the earlier tables in place.
     """
-    sources = Shop.from_raw_folder(spark, raw_dir, options).frames()
     with scratch_scope(spark):
-        parsed = run_concurrently(spark, lambda name: (name, materialize(sources[name], name)), sources)
-        shop = Shop.from_frames(dict(parsed))
-        _log_sources(shop)
-        return control_totals(publish_curated_tables(shop, output_dir))
+        return control_totals(publish_curated_tables(parse_raw_folder(spark, raw_dir, options), output_dir))
 
 
-def publish_curated_tables(shop: Shop, output_dir: str) -> dict[str, DataFrame]:
-    """Build the fact once, replace the three tables, and return them by name as read back."""
-    fact = require_unique(order_fact(shop), "order_id")
-    first_scores = fact.withColumn("risk_score", FIRST_MODEL.score())
+def parse_raw_folder(spark: SparkSession, raw_dir: str, options: FileOptions = DEFAULT_FILE_OPTIONS) -> Shop:
+    """Parse the nine sources in full into scratch space, and log their shapes."""
+    sources = Shop.from_raw_folder(spark, raw_dir, options).frames()
+    parsed = run_concurrently(spark, lambda name: (name, materialize(sources[name], name)), sources)
+    shop = Shop.from_frames(dict(parsed))
+    _log_sources(shop)
+    return shop
 
-    def queue() -> DataFrame:
-        explained = first_scores.select(*FIRST_MODEL.bands.inputs, "top_3_risk_reasons", "evidence_fields")
-        return ranked_queue(with_wording(FIRST_MODEL.bands.assign(explained), ["recommended_action"]))
 
-    tables = {FACT.name: lambda: fact, QUEUE_NAME: queue, WEEKLY_NAME: lambda: weekly_user_risk(first_scores)}
+def curated_tables(shop: Shop) -> dict[str, DataFrame]:
+    """Build the fact once, and return the three tables by name."""
+    fact = require_unique(order_fact(shop), "order_id")
+    first_scores = fact.withColumn("risk_score", FIRST_MODEL.score())
+    queue = ranked_queue(with_wording(FIRST_MODEL.bands.assign(first_scores), ["recommended_action"]))
+    return {FACT.name: fact, QUEUE_NAME: queue, WEEKLY_NAME: weekly_user_risk(first_scores)}
 
-    def publish(name: str) -> tuple[str, DataFrame]:
-        return name, publish_csv(tables[name](), f"{output_dir}/{name}")
 
-    return dict(run_concurrently(fact.sparkSession, publish, tables))
+def publish_curated_tables(shop: Shop, output_dir: str) -> dict[str, DataFrame]:
+    """Replace the three tables, and return them by name as read back."""
+    tables = curated_tables(shop)
+    saved = run_concurrently(shop.spark, lambda name: publish_csv(tables[name], f"{output_dir}/{name}"), tables)
+    return dict(zip(tables, saved, strict=True))
 
 
 def control_totals(saved: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,9 +90,10 @@ def _log_sources(shop: Shop) -> None:
     _log.info("Nulls in the raw orders: %s", dict(nulls))
 
 
-def publish_fact(shop: Shop, path: str, model: RiskModel = SECOND_MODEL) -> DataFrame:
+def publish_fact(shop: Shop, path: str, model: RiskModel = SECOND_MODEL, carry_undeclared: bool = False) -> DataFrame:
     """Build the fact, check that it has one row per order, save it at ``path``, and return it as read back."""
-    return publish_csv(require_unique(order_fact(shop, model=model), "order_id"), path)
+    fact = order_fact(shop, model=model, carry_undeclared=carry_undeclared)
+    return publish_csv(require_unique(fact, "order_id"), path)
 
 
 def load_fact(spark: SparkSession, path: str, options: FileOptions = DEFAULT_FILE_OPTIONS) -> DataFrame:
@@ -101,8 +105,8 @@ def rescore_fact(
     spark: SparkSession, path: str, model: RiskModel = SECOND_MODEL, options: FileOptions = DEFAULT_FILE_OPTIONS
 ) -> DataFrame:
     """Replace the score, band, action and ``top_3_drivers`` of the fact saved at ``path``, from its own signals."""
-    rescored = model.apply(load_fact(spark, path, options)).withColumn("top_3_drivers", model.explanation())
-    return publish_csv(with_wording(rescored, ["recommended_action"]).drop("risk_rank"), path)
+    rescored = model.apply(load_fact(spark, path, options))
+    return publish_csv(with_wording(rescored, ["recommended_action", "top_3_drivers"]), path)
 
 
 def _destination(spark: SparkSession, output_dir: str | None, name: str) -> str:

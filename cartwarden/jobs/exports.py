@@ -78,6 +78,16 @@ class OrderStore:
         return self._table.read().drop(ROW_NO)
 
 
+def merge_exports(shop: Shop, path: str, batches: int = 1) -> DataFrame:
+    """Return the shop's orders as corrected by all its export files, kept in an :class:`OrderStore` at ``path``."""
+    store = OrderStore(shop.spark, path)
+    store.initialize(tidy_orders(shop.orders))
+    files = shop.export_lines.groupBy("file_name").agg(*named(arrival=f"min({ROW_NO})"))
+    for label, batch in arrival_batches(files, "arrival", batches).items():
+        store.merge(matching(shop.export_lines, batch.select("file_name")), label)
+    return require_unique(store.read(), "order_id")
+
+
 def order_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse all export lines into typed orders and quarantine the invalid ones, by default in scratch space."""
     return ingest_exports(Shop.from_parquet(spark, data_dir).export_lines, output_dir or scratch_path(spark, "exports"))
@@ -87,10 +97,4 @@ def order_export_upsert(
     spark: SparkSession, data_dir: str, output_path: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge all export files into an :class:`OrderStore` in ``batches``; a rerun resumes where this one stopped."""
-    shop = Shop.from_parquet(spark, data_dir)
-    store = OrderStore(spark, output_path or scratch_path(spark, "orders"))
-    store.initialize(tidy_orders(shop.orders))
-    files = shop.export_lines.groupBy("file_name").agg(*named(arrival=f"min({ROW_NO})"))
-    for label, batch in arrival_batches(files, "arrival", batches).items():
-        store.merge(matching(shop.export_lines, batch.select("file_name")), label)
-    return require_unique(store.read(), "order_id")
+    return merge_exports(Shop.from_parquet(spark, data_dir), output_path or scratch_path(spark, "orders"), batches)

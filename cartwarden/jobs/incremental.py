@@ -5,14 +5,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.operators.joins import lookup, matching, union_all
+from cartwarden.functions import moments
+from cartwarden.functions.expressions import named
+from cartwarden.operators.joins import lookup, matching, pruned_matching, union_all
 from cartwarden.operators.profiling import require_unique
-from cartwarden.plans.cleaning import tidy_orders
-from cartwarden.plans.enrichment import SideTable, enrich, scoring_tables
-from cartwarden.plans.fact import derive_columns, required_columns
+from cartwarden.plans import features
+from cartwarden.plans.cleaning import shared_orders
+from cartwarden.plans.enrichment import SideTable, enrich, join_keys, scoring_tables
+from cartwarden.plans.fact import required_columns
 from cartwarden.plans.features import FEATURE_INPUTS, REUSE_COUNTS, VALUE_ZSCORE, distinct_per_key
+from cartwarden.plans.scoring import SECOND_MODEL
+from cartwarden.plans.signals import usual_quantity, with_signals
+from cartwarden.session import run_concurrently
 from cartwarden.sources.batches import arrival_batches
-from cartwarden.sources.outputs import KeyedTable
+from cartwarden.sources.outputs import VersionedFolder, published_folder
 from cartwarden.sources.schemas import ROW_NO
 from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
@@ -32,59 +38,67 @@ _INPUTS = required_columns(SCORED_COLUMNS)
 class ScoredOrders:
     """A stored table that, after each load, equals a full rebuild over the loads so far.
 
-    An order is cleaned and joined once, when it arrives, and stored with the inputs of its score. A load recounts
-    reuse only for its own pincodes and accounts. Old orders are then rescored from their stored inputs, which scans
-    them but needs no shuffle. That scan cannot be skipped: every new amount moves the z-scores of its whole
-    category, and may move the band cut-offs.
+    An order is cleaned and joined once, when it arrives, and stored with the inputs of its score. Beside the orders
+    lies a summary, of category sums and orders per quantity, to which each load adds its own. Reuse is recounted only
+    for the load's pincodes and accounts. One pass over the stored orders then finds the band cut-offs, and another
+    writes them rescored. That cannot be skipped: every new amount moves the z-scores of its whole category.
     """
 
     def __init__(self, spark: SparkSession, path: str, shop: Shop) -> None:
         """Keep the table at ``path``, and take everything but the orders from ``shop``."""
+        self._spark = spark
         self._shop = shop
-        self._table = KeyedTable(spark, path, ["order_id"])
+        self._versions = VersionedFolder(spark, path)
 
     def applied_loads(self) -> list[str]:
         """Return the labels of the loads that the table reflects, oldest first."""
-        return [version.label for version in self._table.versions()]
+        return self._versions.labels()
 
     def apply(self, raw_orders: DataFrame, label: str) -> None:
         """Take in one load with a single commit, unless it is applied already. Rows of known orders are ignored."""
-        if self._table.has_applied(label):
+        if self._versions.has_applied(label):
             return
-        tables = [table.only_for(raw_orders) for table in self._side_tables]
-        with scratch_scope(self._table.spark):
-            orders = arrivals = materialize(self._new_orders(raw_orders, tables), "arrivals")
-            if self.applied_loads():
-                orders = union_all([self._table.read().withColumn("before", F.struct(*SCORED_COLUMNS)), arrivals])
-            orders = _with_revised_counts(orders, arrivals)
-            scored = derive_columns(orders, list(dict.fromkeys([*orders.columns, *SCORED_COLUMNS])))
-            require_unique(matching(scored, arrivals.select("order_id")), "order_id")
-            self._save(scored, label)
+        tables = run_concurrently(self._spark, lambda table: table.only_for(raw_orders), self._side_tables)
+        with scratch_scope(self._spark):
+            arrivals = materialize(self._new_orders(raw_orders, tables), "arrivals")
+            self._versions.commit(lambda folder: self._write_with(arrivals, folder), label=label)
 
     def read(self) -> DataFrame:
         """Return one scored row per order."""
-        return self._table.read().select(*SCORED_COLUMNS)
+        (orders,) = self._stored("orders")
+        return orders.select(*SCORED_COLUMNS)
 
     @cached_property
     def _side_tables(self) -> list[SideTable]:
         return scoring_tables(self._shop, _INPUTS)
 
+    def _stored(self, part: str) -> list[DataFrame]:
+        """Return the stored orders or summary, or nothing before the first load."""
+        folder = published_folder(self._spark, self._versions.path)
+        return [self._spark.read.parquet(f"{folder}/{part}")] if self._versions.current() else []
+
     def _new_orders(self, raw_orders: DataFrame, tables: list[SideTable]) -> DataFrame:
-        arrivals = tidy_orders(raw_orders)
-        if self.applied_loads():
-            arrivals = arrivals.join(self._table.read_matching(raw_orders.select("order_id")), "order_id", "left_anti")
-        joined = enrich(arrivals, tables)
-        return joined.select(*(column for column in joined.columns if column in _INPUTS))
-
-    def _save(self, scored: DataFrame, label: str) -> None:
-        """Upsert the new and changed rows, or write the table afresh if those are most of it."""
-        if "before" in scored.columns:
-            has_changed = f"before IS DISTINCT FROM struct({', '.join(SCORED_COLUMNS)})"
-            (are_few,) = scored.selectExpr(f"count_if({has_changed}) * 2 < count(*)").first()
-            if are_few:
-                self._table.upsert(scored.where(has_changed).drop("before"), label)
-                return
-        self._table.replace(scored.drop("before"), label)
+        arrivals = enrich(shared_orders(raw_orders, _INPUTS | join_keys(_INPUTS)), tables)
+        for stored in self._stored("orders"):
+            arrivals = arrivals.join(pruned_matching(stored, raw_orders.select("order_id")), "order_id", "left_anti")
+        return arrivals.select(*(column for column in arrivals.columns if column in _INPUTS))
+
+    def _write_with(self, arrivals: DataFrame, folder: str) -> None:
+        quantities = arrivals.groupBy("total_qty").agg(*named(orders="count(*)"))
+        parts = union_all([features.category_sums(arrivals), quantities, *self._stored("summary")])
+        sums = {name: f"try_sum({name})" for name in ("orders", *moments.SUMS)}
+        parts.groupBy("top_category", "total_qty").agg(*named(**sums)).write.parquet(f"{folder}/summary")
+
+        orders = _with_revised_counts(union_all([*self._stored("orders"), arrivals]), arrivals)
+        _rescored(orders, self._spark.read.parquet(f"{folder}/summary")).write.parquet(f"{folder}/orders")
+        require_unique(self._spark.read.parquet(f"{folder}/orders"), "order_id")
+
+
+def _rescored(orders: DataFrame, summary: DataFrame) -> DataFrame:
+    statistics = features.category_statistics(summary.where("top_category IS NOT NULL"))
+    featured = features.with_value_zscore(features.with_row_features(orders, _INPUTS), statistics)
+    signals = with_signals(featured.withColumn("usual_quantity", usual_quantity(summary, weight="orders")))
+    return SECOND_MODEL.apply(signals).select(*dict.fromkeys([*orders.columns, *SCORED_COLUMNS]))
 
 
 def _with_revised_counts(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -93,6 +107,7 @@ def _with_revised_counts(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
     for name in REUSE_COUNTS:
         key, counted = FEATURE_INPUTS[name]
         recount = distinct_per_key(matching(orders, arrivals.select(key)), key, counted, "recount")
+        recount = materialize(recount, "recount")
         newest = F.coalesce("recount", name) if name in orders.columns else F.col("recount")
         revised = lookup(revised, recount, key).withColumn(name, newest).drop("recount")
     return revised

@@ -42,7 +42,7 @@ _FOLDS = 10
 def train_loss_model(training: DataFrame, model_path: str) -> None:
     """Fit the chance of a refund or return, and save it as the current model at ``model_path``."""
     model = fit_logistic(training, "loss_flag", LOSS_FEATURES)
-    VersionedFolder(training.sparkSession, model_path).commit(model.save, is_full=True)
+    VersionedFolder(training.sparkSession, model_path).commit(model.save)
 
 
 def score_loss_model(orders: DataFrame, model_path: str) -> DataFrame:

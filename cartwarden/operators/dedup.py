@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import ColumnOrName
@@ -56,16 +56,18 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*content_columns(rows)).agg(F.min(ROW_NO).alias(ROW_NO))
 
 
+def changed_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group a stream, with ``_is_new`` for the groups that no earlier batch had.
+
+    In update mode this emits the groups seen in each batch. A batch that is repeated keeps its time.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *aggregates)
+
+
 def drop_stream_copies(stream: DataFrame) -> DataFrame:
     """Pass on each distinct row of a stream once, without ``row_no``, in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every copy, whereas a grouping merges them first. In update mode it emits the
-    rows seen in this batch, and those seen in no other are new. A batch that is repeated keeps its time.
+    ``dropDuplicates`` would shuffle every copy, whereas a grouping merges them first.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*content_columns(stream))
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    return changed_groups(stream, content_columns(stream)).where("_is_new").drop("_is_new")

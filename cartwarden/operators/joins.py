@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,19 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def pruned_matching(stored: DataFrame, wanted: DataFrame, ranges: int = 16) -> DataFrame:
+    """Like :func:`matching`, for a Parquet table sorted by the first column of ``wanted``, which is read thrice.
+
+    The wanted keys are summed up as at most ``ranges`` ranges, by which the scan skips row groups and pages.
+    """
+    key, kind = wanted.dtypes[0]
+    blocks = wanted.select(key).dropna().distinct().repartitionByRange(ranges, key)
+    blocks = blocks.withColumn("_block", F.spark_partition_id()).groupBy("_block")
+    spans = blocks.agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
+    inside = (F.col(key).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in spans)
+    return matching(stored.where(reduce(or_, inside, F.lit(False))), wanted)
+
+
 def _opaque(column: str) -> str:
     """Return SQL for the value of ``column`` that Spark does not match with a partitioning by it."""
     return f"greatest({column}, {column})"

@@ -62,9 +62,6 @@ def earlier_totals(
     in_block = f"OVER (PARTITION BY _block, {', '.join(keys)} ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
     own = {name: f"{functions[name]}({term}) {in_block}" for name, term in terms.items()}
     totals = blocks.select("*", *named(**{**own, **{name: f"coalesce({own[name]}, 0)" for name in sums}}))
-    if len(blocks.inputFiles()) == 1:
-        return totals.drop("_block")
-
     return totals.join(F.broadcast(_carried(blocks, keys, terms, functions)), [*keys, "_block"], "left").selectExpr(
         *rows.columns,
         *(f"try_add({name}, coalesce(_carried_{name}, 0)) AS {name}" for name in sums),

@@ -7,26 +7,29 @@ number and move a cut-off across a run of equal scores.
 from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import cache
 from itertools import accumulate
 from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
 
-SHORT_HISTOGRAM = 4_096
+_BUCKETS_PER_DOUBLING = 128
 
 
-def quantile_table(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Return the quantiles of the non-null ``value`` per key, for any number of distinct values.
+def quantile_table(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], weight: str = "1"
+) -> DataFrame:
+    """Return the quantiles of the non-null ``value`` per key, where each row counts ``weight`` times.
 
     There is one row per key and ``percent``, with ``value_count``, the neighbouring values ``lower`` and
-    ``upper``, and the ``quantile`` between them.
+    ``upper``, and the ``quantile`` between them, which is exact for decimals.
     """
-    histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)"))
+    histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies=f"sum({weight})"))
     placed = earlier_totals(histogram, keys, [value], sums={"smaller": "copies"})
     counts = placed.groupBy(*keys).agg(*named(value_count="sum(copies)"))
     return (
@@ -36,40 +39,40 @@ def quantile_table(rows: DataFrame, keys: Sequence[str], value: str, percents: S
         .where("smaller <= (hundredths + 99) div 100 AND smaller + copies > hundredths div 100")
         .groupBy(*keys, "percent", "value_count", "hundredths")
         .agg(*named(lower=f"min({value})", upper=f"max({value})"))
-        .withColumn("quantile", F.expr("CAST(lower + (upper - lower) * int(hundredths % 100) * 0.01 AS double)"))
+        .withColumn("quantile", F.expr("lower + (upper - lower) * tinyint(hundredths % 100) * 0.01"))
         .drop("hundredths")
     )
 
 
-def exact_quantiles(
-    rows: DataFrame, value: str, percents: Sequence[int], short_histogram: int = SHORT_HISTOGRAM
-) -> dict[int, Fraction]:
-    """Return the quantile of the non-null ``value`` at each percent; nothing if there are no values.
+def exact_quantiles(rows: DataFrame, value: str, percents: Sequence[int], weight: str = "1") -> dict[int, Fraction]:
+    """Return the quantile of the non-null whole number ``value`` at each percent; nothing if there are no values.
 
-    Scores and quantities take few distinct values, so their histogram is fetched and read directly. One
-    longer than ``short_histogram`` stays distributed and goes through :func:`quantile_table`.
+    Values are counted in at most 16,129 buckets that widen away from zero, and a bucket that holds a wanted position
+    is divided again until it has one value. Numbers as small as scores and usual quantities take a single pass.
     """
-    histogram = sorted(rows.where(f"{value} IS NOT NULL").groupBy(value).count().take(short_histogram + 1))
-    if len(histogram) > short_histogram:
-        table = quantile_table(rows.select(value, F.lit(0).alias("_all")), ["_all"], value, percents)
-        return {
-            row.percent: _interpolate(row.lower, row.upper, _position(row.value_count, row.percent))
-            for row in table.collect()
-        }
-    if not histogram:
-        return {}
-    ends = list(accumulate(copies for _, copies in histogram))
-    quantiles = {}
-    for percent in percents:
-        position = _position(ends[-1], percent)
-        lower, upper = (histogram[bisect_right(ends, index)][0] for index in (floor(position), ceil(position)))
-        quantiles[percent] = _interpolate(lower, upper, position)
-    return quantiles
-
-
-def _position(count: int, percent: int) -> Fraction:
-    return Fraction((count - 1) * percent, 100)
-
-
-def _interpolate(lower: float, upper: float, position: Fraction) -> Fraction:
-    return Fraction(lower) + (Fraction(upper) - Fraction(lower)) * (position % 1)
+    rows = rows.where(f"{value} IS NOT NULL")
+
+    @cache
+    def buckets(origin: int, within: str) -> list[Row]:
+        distance = f"double({value} - {origin}L)"
+        bucket = F.expr(f"signum({distance}) * floor({_BUCKETS_PER_DOUBLING} * log2(1 + abs({distance})))")
+        figures = named(low=f"min({value})", high=f"max({value})", copies=f"sum({weight})")
+        return sorted(rows.where(within).groupBy(bucket).agg(*figures).select("low", "high", "copies").collect())
+
+    def value_at(position: int, among: list[Row]) -> int:
+        starts = list(accumulate((copies for _, _, copies in among), initial=0))
+        index = bisect_right(starts, position) - 1
+        low, high, _ = among[index]
+        if low == high:
+            return low
+        return value_at(position - starts[index], buckets(low, f"{value} BETWEEN {low}L AND {high}L"))
+
+    everything = buckets(0, "true")
+    count = sum(copies for _, _, copies in everything)
+
+    def quantile(percent: int) -> Fraction:
+        position = Fraction((count - 1) * percent, 100)
+        lower, upper = value_at(floor(position), everything), value_at(ceil(position), everything)
+        return lower + (upper - lower) * (position % 1)
+
+    return {percent: quantile(percent) for percent in percents} if count else {}

@@ -4,14 +4,16 @@ Repeats go first and values are tidied afterwards, so rows that differ only in c
 is never trimmed, and the empty string is a value like any other.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.functions.orders import city_tier, net_amount
 from cartwarden.functions.times import parse_time, week_start
-from cartwarden.operators.dedup import drop_copies, first_per_key
-from cartwarden.sources.schemas import MONEY, PAYMENTS
+from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
+from cartwarden.sources.schemas import MONEY, PAYMENTS, ROW_NO, is_absent
 from cartwarden.sources.shop import Shop
 
 # What stands in for a missing coupon code and a missing payment method.
@@ -67,6 +69,16 @@ def tidy_orders(raw_orders: DataFrame) -> DataFrame:
     return _completed_orders(first).selectExpr(*ORDER_COLUMNS)
 
 
+def shared_orders(raw_orders: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Return :func:`tidy_orders` for several readers in one query, which then share one scan and one shuffle.
+
+    Only ``order_id`` and those of ``columns`` that orders have are returned.
+    """
+    typed = typed_orders(raw_orders)
+    carried = [column for column in typed.columns if column in columns and column != "order_id"]
+    return first_values(typed, "order_id", carried or [ROW_NO]).drop(ROW_NO)
+
+
 def tidy_sessions(raw_sessions: DataFrame) -> DataFrame:
     """Return the first row of each session, with its time parsed and its channel in lower case."""
     first = first_per_key(_with_parsed(raw_sessions, "session_ts"), ["session_id"])
@@ -74,8 +86,12 @@ def tidy_sessions(raw_sessions: DataFrame) -> DataFrame:
 
 
 def uniform_payments(attempts: DataFrame) -> DataFrame:
-    """Lower-case method and status and name the missing method, row by row. Works on streams too."""
-    method = F.expr(f"coalesce(lower(payment_method), '{UNKNOWN_METHOD}')")
+    """Lower-case method and status and name the missing method, row by row. Works on streams too.
+
+    If the source has no method column at all, the method stays null.
+    """
+    default = None if is_absent(attempts, "payment_method") else UNKNOWN_METHOD
+    method = F.coalesce(F.lower("payment_method"), F.lit(default))
     return attempts.withColumns({"payment_method": method, "payment_status": F.lower("payment_status")})
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.times import parse_time
 from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
-from cartwarden.operators.joins import lookup, matching
+from cartwarden.operators.joins import lookup, pruned_matching
 from cartwarden.plans import rollups
+from cartwarden.plans.carried import COUPON_EXTRAS, USER_EXTRAS
 from cartwarden.plans.cleaning import tidy_payments
-from cartwarden.plans.signals import DEFAULT_THRESHOLDS
 from cartwarden.session import run_concurrently
 from cartwarden.sources.schemas import COUPON_TERMS
 from cartwarden.sources.scratch import materialize
@@ -28,115 +28,136 @@ class SideTable(NamedTuple):
     key: str
     rows: DataFrame
 
+    def stored(self) -> SideTable:
+        """Compute the rows once and keep them in key order, for many calls of :meth:`only_for`."""
+        return SideTable(self.key, materialize(self.rows.orderBy(self.key), "side-table"))
+
     def only_for(self, orders: DataFrame) -> SideTable:
-        """Keep the rows that a batch of orders refers to.
+        """Keep the stored rows that a batch of orders refers to.
 
         A left join cannot broadcast its left side. This filter can, and so spares a large table the shuffle.
         """
-        return SideTable(self.key, matching(self.rows, orders.select(self.key)))
+        return SideTable(self.key, pruned_matching(self.rows, orders.select(self.key)))
+
+
+def fact_sessions(shop: Shop, columns: Collection[str]) -> DataFrame:
+    """Return the clean sessions exactly as a fact with ``columns`` reads them, ``user_id`` only with the reuse count.
+
+    A query that takes its sessions from here, beside such a fact, shuffles the session log only once.
+    """
+    carried = ["device_id", *(column for column in ("channel", "session_ts") if column in columns)]
+    if "device_reuse_count" in columns:
+        carried.append("user_id")
+    typed = shop.sessions.withColumns({"channel": F.lower("channel"), "session_ts": parse_time("session_ts")})
+    return first_values(typed, "session_id", carried)
+
+
+def _order_sessions(shop: Shop, columns: Collection[str], orders: DataFrame | None) -> DataFrame:
+    with_reuse = "device_reuse_count" in columns
+    kept = sessions = fact_sessions(shop, columns)
+    if orders is not None:
+        # Most sessions end without an order. Dropping them here keeps them out of the later shuffles. A semi join
+        # may drop them even before the grouping, which helps unless the reuse count needs that grouping in full.
+        ordered = orders.select("session_id").distinct()
+        kept = sessions.join(ordered, "session_id", "inner" if with_reuse else "left_semi")
+    return lookup(kept, rollups.device_summary(sessions), "device_id") if with_reuse else kept
+
+
+def _coupon_terms(coupons: DataFrame) -> DataFrame:
+    return first_per_key(coupons, ["coupon_id"]).withColumn("known_coupon", F.lit(True))
 
 
 class _Supplier(NamedTuple):
     key: str
     columns: tuple[str, ...]
-    build: Callable[[], DataFrame]
-
-
-def side_tables(shop: Shop, columns: Collection[str], *, all_sessions: bool = False) -> list[SideTable]:
+    build: Callable[[Shop, Collection[str], DataFrame | None], DataFrame]
+
+
+_SUPPLIERS = (
+    _Supplier(
+        "order_id",
+        ("item_count", "total_qty", "top_category"),
+        lambda shop, *_: rollups.basket_summary(rollups.categorized_lines(shop.order_items, shop.products)),
+    ),
+    _Supplier(
+        "order_id",
+        ("payment_fail_count_before_success", "payment_method"),
+        lambda shop, *_: rollups.payment_summary(tidy_payments(shop.payments)),
+    ),
+    _Supplier(
+        "order_id",
+        ("shipped_flag", "rto_flag"),
+        lambda shop, *_: rollups.parcel_summary(shop.shipments),
+    ),
+    _Supplier(
+        "order_id",
+        ("refund_flag", "refund_amount"),
+        lambda shop, *_: rollups.refund_summary(drop_copies(rollups.with_short_reason(shop.refunds))),
+    ),
+    _Supplier(
+        "session_id",
+        ("device_id", "channel", "session_ts", "device_reuse_count"),
+        _order_sessions,
+    ),
+    _Supplier(
+        "user_id",
+        ("user_created_ts", "home_pincode", USER_EXTRAS.column),
+        lambda shop, *_: first_per_key(USER_EXTRAS.bundled(shop), ["user_id"]),
+    ),
+    _Supplier(
+        "coupon_id",
+        (*COUPON_TERMS, "known_coupon", COUPON_EXTRAS.column),
+        lambda shop, *_: _coupon_terms(COUPON_EXTRAS.bundled(shop)),
+    ),
+)
+
+
+def _suppliers_of(columns: Collection[str]) -> list[_Supplier]:
+    return [supplier for supplier in _SUPPLIERS if set(supplier.columns).intersection(columns)]
+
+
+def join_keys(columns: Collection[str]) -> set[str]:
+    """Return the order columns by which the tables that supply ``columns`` are joined."""
+    return {supplier.key for supplier in _suppliers_of(columns)}
+
+
+def side_tables(shop: Shop, columns: Collection[str], orders: DataFrame | None = None) -> list[SideTable]:
     """Return the tables that supply any of ``columns``. Sources that supply none are not opened.
 
     Args:
-        all_sessions: Cover sessions without an order too, for orders that are yet to arrive.
+        orders: Cover only the sessions of these orders, if no others are yet to arrive.
     """
-    # The tables keyed by order come first, so that they share the partitioning of the cleaned orders.
-    suppliers = (
-        _Supplier(
-            "order_id",
-            ("item_count", "total_qty", "top_category"),
-            lambda: rollups.basket_summary(rollups.categorized_lines(shop.order_items, shop.products)),
-        ),
-        _Supplier(
-            "order_id",
-            ("payment_fail_count_before_success", "payment_method"),
-            lambda: rollups.payment_summary(tidy_payments(shop.payments)),
-        ),
-        _Supplier(
-            "order_id",
-            ("shipped_flag", "rto_flag"),
-            lambda: rollups.parcel_summary(shop.shipments),
-        ),
-        _Supplier(
-            "order_id",
-            ("refund_flag", "refund_amount"),
-            lambda: rollups.refund_summary(drop_copies(shop.refunds)),
-        ),
-        _Supplier(
-            "session_id",
-            ("device_id", "channel", "session_ts", "device_reuse_count"),
-            lambda: _order_sessions(shop, columns, all_sessions),
-        ),
-        _Supplier(
-            "user_id",
-            ("user_created_ts", "home_pincode"),
-            lambda: first_per_key(shop.users, ["user_id"]),
-        ),
-        _Supplier(
-            "coupon_id",
-            (*COUPON_TERMS, "known_coupon"),
-            lambda: first_per_key(shop.coupons, ["coupon_id"]).withColumn("known_coupon", F.lit(True)),
-        ),
-    )
 
     def prepare(supplier: _Supplier) -> SideTable:
         wanted = (column for column in supplier.columns if column in columns)
-        return SideTable(supplier.key, supplier.build().selectExpr(supplier.key, *wanted))
+        return SideTable(supplier.key, supplier.build(shop, columns, orders).selectExpr(supplier.key, *wanted))
 
     # Opening a source lists its files and reads a footer, so the sources are opened side by side.
-    needed = (supplier for supplier in suppliers if set(supplier.columns).intersection(columns))
-    return run_concurrently(shop.spark, prepare, needed)
+    return run_concurrently(shop.spark, prepare, _suppliers_of(columns))
 
 
 def scoring_tables(shop: Shop, columns: Collection[str]) -> list[SideTable]:
-    """Compute and store the side tables once, for a job that scores many batches of orders that are yet to arrive.
-
-    Of the sessions, only those on a crowded device are kept. The others are most, and score like an unknown one.
-    """
-
-    def store(table: SideTable) -> SideTable:
-        key, rows = table
-        if key == "session_id":
-            rows = rows.where(f"device_reuse_count > {DEFAULT_THRESHOLDS.usual_device_accounts}")
-        return SideTable(key, materialize(rows, "side-table"))
-
-    return run_concurrently(shop.spark, store, side_tables(shop, columns, all_sessions=True))
+    """Compute and store the side tables once, for a job that scores many batches of orders that are yet to arrive."""
+    return run_concurrently(shop.spark, SideTable.stored, side_tables(shop, columns))
 
 
 def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
-    """Left-join each side table. Without a match, counts of bad events are 0 and all else is null."""
-    for key, rows in tables:
-        orders = orders.join(rows, key, "left") if key == "order_id" else lookup(orders, rows, key)
-    counts = [column for column in _ZERO_WITHOUT_MATCH if column in orders.columns]
-    return orders.fillna(0, counts) if counts else orders
-
+    """Left-join each side table to distinct orders. Without a match, counts of bad events are 0 and all else is null.
 
-def fact_sessions(shop: Shop, columns: Collection[str]) -> DataFrame:
-    """Return the clean sessions exactly as a fact with ``columns`` reads them, ``user_id`` only with the reuse count.
-
-    A query that takes its sessions from here, beside such a fact, shuffles the session log only once.
+    Tables with the same key are merged first. Only an order's keys then travel through the joins on popular keys,
+    and its other columns stay where they are.
     """
-    carried = ["device_id", *(column for column in ("channel", "session_ts") if column in columns)]
-    if "device_reuse_count" in columns:
-        carried.append("user_id")
-    typed = shop.sessions.withColumns({"channel": F.lower("channel"), "session_ts": parse_time("session_ts")})
-    return first_values(typed, "session_id", carried)
-
-
-def _order_sessions(shop: Shop, columns: Collection[str], all_sessions: bool) -> DataFrame:
-    with_reuse = "device_reuse_count" in columns
-    kept = sessions = fact_sessions(shop, columns)
-    if not all_sessions:
-        # Most sessions end without an order. Dropping them here keeps them out of the later shuffles. A semi join
-        # may drop them even before the grouping, which helps unless the reuse count needs that grouping in full.
-        ordered = shop.orders.select("session_id").distinct()
-        kept = sessions.join(ordered, "session_id", "inner" if with_reuse else "left_semi")
-    return lookup(kept, rollups.device_summary(sessions), "device_id") if with_reuse else kept
+    by_key: dict[str, DataFrame] = {}
+    enriched = orders
+    for key, rows in tables:
+        if key == "order_id":
+            enriched = enriched.join(rows, key, "left")
+        else:
+            by_key[key] = by_key[key].join(rows, key, "full") if key in by_key else rows
+    if by_key:
+        found = orders.select("order_id", *by_key)
+        for key in sorted(by_key, key=lambda key: len(by_key[key].columns)):
+            found = lookup(found, by_key[key], key).drop(key)
+        enriched = enriched.join(found, "order_id", "left")
+    counts = [column for column in _ZERO_WITHOUT_MATCH if column in enriched.columns]
+    return enriched.fillna(0, counts) if counts else enriched

@@ -5,12 +5,19 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.operators.profiling import require_unique
-from cartwarden.plans import features, scoring
-from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders
-from cartwarden.plans.enrichment import enrich, side_tables
+from cartwarden.plans import carried, features, scoring
+from cartwarden.plans.cleaning import ORDER_COLUMNS, shared_orders
+from cartwarden.plans.enrichment import enrich, join_keys, side_tables
 from cartwarden.plans.features import VALUE_ZSCORE
 from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL, RiskModel
-from cartwarden.plans.signals import DEFAULT_THRESHOLDS, SIGNAL_FEATURES, SIGNALS, Thresholds, with_signals
+from cartwarden.plans.signals import (
+    DEFAULT_THRESHOLDS,
+    SIGNAL_FEATURES,
+    SIGNALS,
+    Thresholds,
+    usual_quantity,
+    with_signals,
+)
 from cartwarden.sources.schemas import COUPON_TERMS, MONEY, Table
 from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
@@ -70,31 +77,26 @@ def order_fact(
     *,
     model: RiskModel = SECOND_MODEL,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    carry_undeclared: bool = False,
 ) -> DataFrame:
     """Return ``columns`` of the fact for every order, doing only the joins and statistics that they need.
 
-    ``risk_score``, ``risk_band`` and ``recommended_action`` follow ``model``, and a model that bands by
-    rank also offers ``risk_rank``. ``top_3_risk_reasons`` always uses the first model's words and
-    ``top_3_drivers`` the second's. Four columns that the saved fact lacks can be asked for as well:
-    ``session_ts``, ``known_coupon``, ``category_mean`` and ``category_stddev``.
+    ``risk_score``, ``risk_band`` and ``recommended_action`` follow ``model``. ``top_3_risk_reasons`` always uses
+    the first model's words and ``top_3_drivers`` the second's. Five columns that the saved fact lacks can be asked
+    for as well: ``risk_rank``, ``session_ts``, ``known_coupon``, ``category_mean`` and ``category_stddev``.
+    With ``carry_undeclared``, the columns of :mod:`cartwarden.plans.carried` follow.
 
     Filter the result and not the shop: statistics over fewer orders give other signals and bands.
     """
-    columns = list(columns)
+    extras = [source for source in carried.SOURCES if source.names(shop)] if carry_undeclared else []
+    columns = [*columns, *(source.column for source in extras)]
     needed = required_columns(columns, model)
-    orders = tidy_orders(shop.orders)
-    joined = features.with_reuse_counts(enrich(orders, side_tables(shop, needed)), orders, needed)
-    return derive_columns(joined, columns, model=model, thresholds=thresholds)
+    orders = shared_orders(carried.ORDER_EXTRAS.bundled(shop), needed | join_keys(needed))
+    joined = enrich(orders, [*side_tables(shop, needed, orders), *features.reuse_tables(orders, needed)])
+    return carried.unbundled(_derive_columns(joined, columns, model, thresholds), extras)
 
 
-def derive_columns(
-    joined: DataFrame,
-    columns: Sequence[str],
-    *,
-    model: RiskModel = SECOND_MODEL,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-) -> DataFrame:
-    """Compute ``columns`` from orders that already have their side tables and reuse counts."""
+def _derive_columns(joined: DataFrame, columns: Sequence[str], model: RiskModel, thresholds: Thresholds) -> DataFrame:
     needed = required_columns(columns, model)
     fact = features.with_row_features(joined, needed)
     if needed & _NEED_STATISTICS:
@@ -102,13 +104,18 @@ def derive_columns(
         inputs = _inputs(model)
         used = {*columns, *(column for name in needed - set(fact.columns) for column in inputs.get(name, ()))}
         fact = materialize(fact.selectExpr(*(column for column in fact.columns if column in used)), "orders")
-    fact = with_signals(fact, needed - {"value_anomaly_flag"}, thresholds)
+    if "qty_outlier_flag" in needed:
+        fact = fact.withColumn("usual_quantity", usual_quantity(fact, thresholds))
     if VALUE_ZSCORE in needed:
-        fact = with_signals(features.with_value_zscore(fact), ["value_anomaly_flag"], thresholds)
-    if "risk_band" in needed:
-        fact = model.apply(fact)
-    elif "risk_score" in needed:
+        statistics = features.category_statistics(features.category_sums(fact))
+        fact = features.with_value_zscore(fact, materialize(statistics, "categories"))
+    fact = with_signals(fact, needed, thresholds)
+    if "risk_score" in needed:
         fact = fact.withColumn("risk_score", model.score())
+    if "risk_band" in needed:
+        fact = model.bands.assign(fact)
+    if "risk_rank" in needed:
+        fact = scoring.with_risk_rank(fact)
     return with_wording(fact, needed).selectExpr(*columns)
 
 
@@ -140,7 +147,7 @@ def _inputs(model: RiskModel) -> Mapping[str, Iterable[str]]:
         "category_stddev": (VALUE_ZSCORE,),
         "risk_score": model.weights,
         "risk_band": model.bands.inputs,
-        "risk_rank": ("risk_band",),
+        "risk_rank": scoring.RankBands.inputs,
         "recommended_action": ("risk_band",),
         "top_3_risk_reasons": FIRST_MODEL.labels,
         "top_3_drivers": SECOND_MODEL.labels,

@@ -14,7 +14,7 @@ from cartwarden.functions.expressions import named
 from cartwarden.functions.orders import discount_fraction
 from cartwarden.functions.times import elapsed_days
 from cartwarden.operators.joins import lookup
-from cartwarden.sources.scratch import materialize
+from cartwarden.plans.enrichment import SideTable
 
 VALUE_ZSCORE = "order_value_zscore_by_category"
 
@@ -53,31 +53,27 @@ def distinct_per_key(rows: DataFrame, key: str, counted: str, name: str) -> Data
     return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"count(DISTINCT {counted}) AS {name}"))
 
 
-def with_reuse_counts(orders: DataFrame, history: DataFrame, columns: Collection[str] = REUSE_COUNTS) -> DataFrame:
-    """Add, if among ``columns``, the accounts per pincode and the coupons per account seen in ``history``.
+def reuse_tables(history: DataFrame, columns: Collection[str] = REUSE_COUNTS) -> list[SideTable]:
+    """Return, if among ``columns``, the accounts per pincode and the coupons per account seen in ``history``.
 
     Ordering without a coupon counts as one more variety of coupon.
     """
-    for name in REUSE_COUNTS:
-        if name in columns:
-            key, counted = FEATURE_INPUTS[name]
-            orders = lookup(orders, distinct_per_key(history, key, counted, name), key)
-    return orders
+    wanted = {name: FEATURE_INPUTS[name] for name in REUSE_COUNTS if name in columns}
+    return [SideTable(key, distinct_per_key(history, key, counted, name)) for name, (key, counted) in wanted.items()]
 
 
-def category_statistics(orders: DataFrame) -> DataFrame:
-    """Return the mean and sample standard deviation of the net amounts in each category."""
+def category_sums(orders: DataFrame, *keys: str) -> DataFrame:
+    """Return the sums behind the statistics of the net amounts, per category and ``keys``. They can be added up."""
     sums = {name: f"try_sum({term})" for name, term in moments.moment_terms("net_amount").items()}
-    return (
-        orders.where("top_category IS NOT NULL AND net_amount IS NOT NULL")
-        .groupBy("top_category")
-        .agg(*named(**sums))
-        .select("top_category", *named(category_mean=moments.MEAN, category_stddev=moments.STDDEV))
-    )
+    return orders.dropna(subset=["top_category", "net_amount"]).groupBy("top_category", *keys).agg(*named(**sums))
 
 
-def with_value_zscore(orders: DataFrame) -> DataFrame:
-    """Add the :func:`category_statistics` of ``orders`` and each order's z-score against them."""
+def category_statistics(sums: DataFrame, *keys: str) -> DataFrame:
+    """Return the mean and sample standard deviation for each row of :func:`category_sums`."""
+    return sums.select(*keys, "top_category", *named(category_mean=moments.MEAN, category_stddev=moments.STDDEV))
+
+
+def with_value_zscore(orders: DataFrame, statistics: DataFrame, *keys: str) -> DataFrame:
+    """Add the :func:`category_statistics` of each order and its z-score against them."""
     zscore = moments.zscore("net_amount", "category_mean", "category_stddev")
-    statistics = materialize(category_statistics(orders), "categories")
-    return lookup(orders, statistics, "top_category").withColumn(VALUE_ZSCORE, F.expr(zscore))
+    return lookup(orders, statistics, ["top_category", *keys]).withColumn(VALUE_ZSCORE, F.expr(zscore))

@@ -53,6 +53,11 @@ def parcel_summary(raw_shipments: DataFrame) -> DataFrame:
     return _per_order(raw_shipments, shipped_flag="1", rto_flag=f"max({flag(CAME_BACK)})")
 
 
+def with_short_reason(raw_refunds: DataFrame) -> DataFrame:
+    """Replace the free-text reason by its SHA-256, which tells copies apart as well and is cheap to shuffle."""
+    return raw_refunds.withColumn("refund_reason", F.unhex(F.sha2("refund_reason", 256)))
+
+
 def refund_summary(refunds: DataFrame) -> DataFrame:
     """Return the orders with a refund request of any status, and the amount; ``refunds`` holds no copies."""
     return _per_order(refunds, refund_flag="1", refund_amount=REFUND_TOTAL)

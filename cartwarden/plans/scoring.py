@@ -4,8 +4,10 @@ Two models ship. The first orders the investigation queue and feeds the weekly u
 scores the saved fact and so every report.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +31,17 @@ _EVIDENCE_COUNTS = {
 }
 EVIDENCE_INPUTS = ("coupon_discount_pct", *_EVIDENCE_COUNTS.values())
 
+_RANK_ORDER = ("risk_score", "order_ts IS NULL", "order_ts", "order_id")
+_RANK_KEY = f"struct({', '.join(_RANK_ORDER)})"
 
-def _band(is_high: str, is_medium: str) -> Column:
-    return F.expr(f"CASE WHEN {is_high} THEN 'High' WHEN {is_medium} THEN 'Medium' ELSE 'Low' END")
+
+def _band(is_high: Column, is_medium: Column) -> Column:
+    return F.when(is_high, "High").when(is_medium, "Medium").otherwise("Low")
+
+
+def with_risk_rank(scored: DataFrame) -> DataFrame:
+    """Add ``risk_rank``, from 1 for the safest order. Among equal scores the later order ranks higher."""
+    return number_rows(scored, list(map(F.expr, _RANK_ORDER)), "risk_rank")
 
 
 @dataclass(frozen=True)
@@ -47,11 +57,23 @@ class RankBands:
     inputs = ("risk_score", "order_ts", "order_id")
 
     def assign(self, scored: DataFrame) -> DataFrame:
-        """Add ``risk_rank``, from 1 for the safest order, and ``risk_band``."""
-        order = ["risk_score", F.asc_nulls_last("order_ts"), "order_id"]
-        ranked = number_rows(scored, order, "risk_rank", total="_orders")
-        reaches = (f"risk_rank * 100 >= _orders * {percent}" for percent in (self.high_from, self.medium_from))
-        return ranked.withColumn("risk_band", _band(*reaches)).drop("_orders")
+        """Add ``risk_band``. Only the orders with the score at which a band starts are ranked, to find its first."""
+        # The weights bound the number of distinct scores.
+        histogram = dict(scored.groupBy("risk_score").count().collect())
+        scores = sorted(histogram)
+        reached = list(accumulate(histogram[score] for score in scores))
+        if not scores:
+            return scored.withColumn("risk_band", F.lit("Low"))
+        ranks = [max(1, -(-reached[-1] * percent // 100)) for percent in (self.high_from, self.medium_from)]
+        cut_scores = [scores[bisect_left(reached, rank)] for rank in ranks]
+        contested = with_risk_rank(scored.where(F.col("risk_score").isin(cut_scores)).select(*self.inputs))
+
+        def reaches(rank: int, cut_score: int) -> Column:
+            unranked = sum(histogram[score] for score in scores if score < cut_score and score not in cut_scores)
+            first = contested.where(F.col("risk_rank") == rank - unranked).select(F.expr(_RANK_KEY))
+            return F.expr(_RANK_KEY) >= first.scalar()
+
+        return scored.withColumn("risk_band", _band(*map(reaches, ranks, cut_scores)))
 
 
 @dataclass(frozen=True)
@@ -67,7 +89,7 @@ class QuantileBands:
         """Add ``risk_band``."""
         percents = (self.high_from, self.medium_from)
         cuts = exact_quantiles(scored, "risk_score", percents)
-        reaches = (f"risk_score >= {ceil(cuts.get(percent, 0))}" for percent in percents)
+        reaches = (F.col("risk_score") >= ceil(cuts.get(percent, 0)) for percent in percents)
         return scored.withColumn("risk_band", _band(*reaches))
 
 

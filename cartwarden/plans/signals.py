@@ -4,7 +4,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from math import floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import flag
 from cartwarden.operators.quantiles import exact_quantiles
@@ -47,18 +48,16 @@ DEFAULT_THRESHOLDS = Thresholds()
 def with_signals(
     orders: DataFrame, columns: Collection[str] = SIGNALS, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Add the signals among ``columns`` as 0 or 1.
+    """Add the signals among ``columns`` as 0 or 1. Works on streams too.
 
-    Only the quantity signal looks beyond its row: it runs a job to find the percentile over ``orders``.
-    The others work on streams too.
+    The quantity signal needs the column ``usual_quantity``.
     """
-    usual_quantity = _usual_quantity(orders, thresholds) if "qty_outlier_flag" in columns else None
     conditions = {
         "high_discount_flag": f"coupon_discount_pct >= {thresholds.high_discount_fraction}D",
         "new_user_flag": f"account_age_days <= {thresholds.new_account_days}",
         "cod_flag": IS_COD,
         "late_night_order_flag": f"order_hour IN ({', '.join(map(str, thresholds.night_hours))})",
-        "qty_outlier_flag": "false" if usual_quantity is None else f"total_qty > {usual_quantity}",
+        "qty_outlier_flag": "total_qty > usual_quantity",
         "multi_coupon_user_flag": f"coupon_variety > {thresholds.usual_coupon_variety}",
         "payment_failure_flag": f"payment_fail_count_before_success > {thresholds.usual_payment_failures}",
         "device_reuse_flag": f"device_reuse_count > {thresholds.usual_device_accounts}",
@@ -68,7 +67,8 @@ def with_signals(
     return orders.selectExpr("*", *(f"{flag(conditions[name])} AS {name}" for name in SIGNALS if name in columns))
 
 
-def _usual_quantity(orders: DataFrame, thresholds: Thresholds) -> int | None:
+def usual_quantity(orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, weight: str = "1") -> Column:
+    """Find the largest quantity that is no outlier among ``orders``, and return it as a constant; null without any."""
     percent = thresholds.usual_quantity_percentile
-    quantiles = exact_quantiles(orders, "total_qty", [percent])
-    return floor(quantiles[percent]) if quantiles else None
+    quantiles = exact_quantiles(orders, "total_qty", [percent], weight)
+    return F.lit(floor(quantiles[percent]) if quantiles else None)

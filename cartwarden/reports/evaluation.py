@@ -25,7 +25,7 @@ SCORE_CUTOFFS = range(0, sum(SECOND_MODEL.weights.values()) + 1, 5)
 _PRECISION = "try_divide(loss_orders, orders)"
 _HIT_RATES = {"loss_precision": _PRECISION, "loss_recall": "try_divide(loss_orders, all_loss_orders)"}
 _LIFT = f"try_divide({_PRECISION}, try_divide(all_loss_orders, all_orders))"
-_MODEL_INPUTS = ("order_id", "order_ts", *SIGNALS)
+MODEL_INPUTS = ("order_id", "order_ts", *SIGNALS)
 
 
 def measure_quantiles(
@@ -40,7 +40,7 @@ def measure_quantiles(
         .withColumn("percent", F.explode(F.lit(list(percents))))
     )
     return asked.join(found, ["measure", "percent"], "left").selectExpr(
-        "measure", "percent", "coalesce(value_count, 0) AS value_count", "quantile AS threshold"
+        "measure", "percent", "coalesce(value_count, 0) AS value_count", "double(quantile) AS threshold"
     )
 
 
@@ -63,13 +63,18 @@ def band_migration(signals: DataFrame) -> DataFrame:
     )
 
 
+def band_totals(results: DataFrame, models: Iterable[str], **totals: str) -> DataFrame:
+    """Return ``totals`` of :func:`with_model_results` for every ``model`` and ``risk_band``, even an empty one."""
+    bands = {f"{name}/{band}": f"{name}_band = '{band}'" for name in models for band in BANDS}
+    labels = named(model="split_part(band, '/', 1)", risk_band="split_part(band, '/', 2)")
+    return subset_totals(results, "band", bands, **totals).select(*labels, "*").drop("band")
+
+
 def band_precision(signals: DataFrame, models: Mapping[str, RiskModel] = MODELS) -> DataFrame:
     """Return the precision and recall of every band of every model."""
-    bands = {f"{name}/{band}": f"{name}_band = '{band}'" for name in models for band in BANDS}
     totals = measure_sql("orders", "loss_orders", "loss_amount")
-    return subset_totals(with_model_results(signals, models), "band", bands, **totals).select(
-        *named(model="split_part(band, '/', 1)", risk_band="split_part(band, '/', 2)"), *totals, *named(**_HIT_RATES)
-    )
+    by_band = band_totals(with_model_results(signals, models), models, **totals)
+    return by_band.select("model", "risk_band", *totals, *named(**_HIT_RATES))
 
 
 def cutoff_curve(fact: DataFrame, cutoffs: Iterable[int] = SCORE_CUTOFFS) -> DataFrame:
@@ -152,12 +157,12 @@ def signal_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between bands when the second model replaces the first."""
-    return band_migration(fact_from_parquet(spark, data_dir, *_MODEL_INPUTS, "net_amount", "loss_flag"))
+    return band_migration(fact_from_parquet(spark, data_dir, *MODEL_INPUTS, "net_amount", "loss_flag"))
 
 
 def investigation_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders in each band of both models really end in a loss."""
-    return band_precision(fact_from_parquet(spark, data_dir, *_MODEL_INPUTS, "loss_flag", "loss_amount"))
+    return band_precision(fact_from_parquet(spark, data_dir, *MODEL_INPUTS, "loss_flag", "loss_amount"))
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,17 @@ def rank_segments(fact: DataFrame, rankings: Mapping[str, Sequence[str]] = RANKI
     )
 
 
-def compare_segments(fact: DataFrame, dimensions: Sequence[str] = DEEP_DIVE_DIMENSIONS) -> DataFrame:
-    """Rank the segments of all ``dimensions`` together, once by refund loss and once by mean risk."""
+def compare_segments(
+    fact: DataFrame, dimensions: Sequence[str] = DEEP_DIVE_DIMENSIONS, risk: ColumnOrName = "avg_risk_score"
+) -> DataFrame:
+    """Rank the segments of all ``dimensions`` together, once by refund loss and once by ``risk``, their mean score."""
     totals = (
         by_segment(fact, dimensions)
         .groupBy("dimension", "segment")
         .agg(*measures("orders", "refund_loss", "avg_risk_score"))
     )
     by_loss = _with_rank(totals, "loss_rank", F.desc("refund_loss"), "dimension", "segment")
-    return _with_rank(by_loss, "risk_rank", F.desc("avg_risk_score"), "dimension", "segment")
+    return _with_rank(by_loss, "risk_rank", F.desc(risk), "dimension", "segment")
 
 
 def rank_coupons(fact: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def arrival_batches(rows: DataFrame, sequence: str, count: int) -> dict[str, DataFrame]:
-    """Split all ``rows`` into up to ``count`` consecutive ranges of the non-null number ``sequence``.
+    """Split all ``rows`` into up to ``count`` consecutive ranges of the number ``sequence``.
 
     Each batch is labelled by its range, so a rerun on the same rows gives the same labels. There is always
-    at least one batch.
+    at least one batch, and rows without a number come in the first.
     """
     lowest, highest = rows.agg(F.min(sequence), F.max(sequence)).first()
     if lowest is None:
         return {"empty": rows}
     cuts = sorted({lowest + (highest + 1 - lowest) * index // count for index in range(count + 1)})
-    return {f"{start}_{end - 1}": rows.where(F.col(sequence).between(start, end - 1)) for start, end in pairwise(cuts)}
+    position = F.coalesce(sequence, F.lit(lowest))
+    return {f"{start}_{end - 1}": rows.where(position.between(start, end - 1)) for start, end in pairwise(cuts)}

@@ -3,8 +3,9 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwarden.operators.ordered import number_rows
 from cartwarden.sources.schemas import ROW_NO, TIME_COLUMNS, Table, quoted
@@ -27,12 +28,13 @@ class FileOptions:
 
     Attributes:
         text_ids: Identifiers are text instead of numbers.
-        line_breaks: Quoted values may hold line breaks. Without them Spark can split a large CSV file.
+        line_breaks: Whether quoted values hold line breaks; by default each source is checked for them. Spark can
+            split a large CSV file over many tasks only if it has none.
         time_format: Spark datetime pattern of the times in CSV sources, if not ``yyyy-MM-dd HH:mm:ss``.
     """
 
     text_ids: bool = False
-    line_breaks: bool = True
+    line_breaks: bool | None = None
     time_format: str | None = None
 
 
@@ -52,9 +54,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, options: FileOptions
     Missing columns raise at once. A malformed row, or a part file with another header, fails the job
     that reads it.
     """
-    reader = spark.read.options(
-        **_CSV_DIALECT, multiLine=options.line_breaks, nullValue=_UNUSED_NULL_TOKEN, mode="FAILFAST"
-    )
+    line_breaks = _has_line_breaks(spark, path) if options.line_breaks is None else options.line_breaks
+    reader = _csv_reader(spark, line_breaks)
     header = reader.csv(path).columns
     table.require([ROW_NO, *header])
     schema = _file_schema(table, header, options)
@@ -64,6 +65,21 @@ def read_csv(spark: SparkSession, path: str, table: Table, options: FileOptions
     return table.conform(_with_arrival_order(rows, table))
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Its files are of bounded size, so they need no splitting."""
+    return _csv_reader(spark, line_breaks=True).csv(path, schema, enforceSchema=False, recursiveFileLookup=True)
+
+
+def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    return spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, nullValue=_UNUSED_NULL_TOKEN, mode="FAILFAST")
+
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Look, in parallel, for a line that leaves a quote open."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
 def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_JSON_FILE) -> None:
     """Write ``rows``, which have a ``row_no``, to a new folder of files that each hold one JSON array."""
     files = rows.count() // records_per_file + 1

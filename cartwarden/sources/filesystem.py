@@ -1,6 +1,7 @@
 """The few path operations that jobs need, on any file system that Spark can write to."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,6 +12,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def fresh_path(parent: str, prefix: str) -> str:
+    """Return a path in ``parent`` that nothing else has."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     system, located = _locate(spark, path)
@@ -25,17 +31,41 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if the name is taken."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files below a folder."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, failing if the name is taken."""
+    system, located = _locate(spark, target)
+    system.mkdirs(located.getParent())
+    if system.exists(located) or not system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that appears whole or not at all, failing if the name is taken."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, located = _locate(spark, draft)
+    with closing(system.create(located, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Return the text of a marker."""
     system, located = _locate(spark, path)
-    system.create(located, False).close()
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
 
 
 class TemporaryFolder:
     """A folder under a fresh name, which is removed on request and at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.path = fresh_path(parent, prefix)
         self._system, self._located = _locate(spark, self.path)
         self._system.mkdirs(self._located)
         self._system.deleteOnExit(self._located)

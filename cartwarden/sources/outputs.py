@@ -1,31 +1,36 @@
 """Saved tables that a stopped job can never leave half written.
 
-Every write goes to a new numbered folder and counts only once an empty marker of the same name exists
-in ``_commits``. Readers follow the markers, so they see the old state or the new one. Nothing is
-renamed or deleted, which also holds on object stores. Each path takes one writer at a time.
+Every write goes to a new folder and counts only once the next numbered file in ``_commits`` names it. That file lists
+the few folders that make up the table, so readers see the old state or the new one, and no step lists the history.
+No data is renamed or deleted, which suits object stores too. Each path takes one writer at a time.
 """
 
+import json
 import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.operators.dedup import first_per_key
-from cartwarden.operators.joins import matching, union_all
+from cartwarden.operators.joins import pruned_matching
 from cartwarden.sources import files, filesystem
-from cartwarden.sources.schemas import Table
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{8})-(?P<kind>full|part)(?:-(?P<label>[\w.-]+))?")
+_LABEL = re.compile(r"[\w.-]+")
+_VERSION_NAME = re.compile(r"v\d{8}-[0-9a-f]{12}")
+_MERGE_RATIO = 4
 
 
 class Version(NamedTuple):
-    """One committed write. A full version stands alone; any other adds to those before it."""
+    """One committed write: the name of its folder, its label and its size in bytes."""
 
-    folder: str
-    is_full: bool
+    name: str
     label: str | None
+    size: int
 
 
 class VersionedFolder:
@@ -35,129 +40,151 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[Version]:
-        """Return every committed write, oldest first."""
-        return [
-            Version(f"{self.path}/{name.group()}", name["kind"] == "full", name["label"])
-            for name in self._version_names(f"{self.path}/_commits")
-        ]
+    def commit_count(self) -> int:
+        """Return the number of the last commit. Numbers have no gaps, so a binary search finds it."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._is_committed(number)) - 1
+
+    def current(self) -> list[Version]:
+        """Return the writes that make up the present state, oldest first; none if nothing has been saved."""
+        return self._state(self.commit_count())
+
+    def labels(self) -> list[str]:
+        """Return the label of every labelled write, oldest first. This reads the whole history."""
+        return list(filter(None, (self._state(number + 1)[-1].label for number in range(self.commit_count()))))
 
     def has_applied(self, label: str) -> bool:
         """Tell whether a write with this label was committed."""
-        return any(version.label == label for version in self.versions())
+        return bool(self._labelled(label))
 
     def written(self, label: str) -> DataFrame:
         """Return the Parquet rows that the committed write with this label put down."""
-        return self.spark.read.parquet(*(version.folder for version in self.versions() if version.label == label))
-
-    def current(self) -> list[Version]:
-        """Return the writes that make up the present state: the last full one and all after it."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been saved at {self.path}")
-        start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        return self._rows(self._labelled(label))
 
     def superseded(self) -> list[str]:
-        """Return the committed folders that readers no longer need, for housekeeping to expire."""
-        return [version.folder for version in self.versions()[: -len(self.current())]]
-
-    def commit(self, write: Callable[[str], None], *, is_full: bool, label: str | None = None) -> str:
-        """Let ``write`` fill a new folder, make that folder visible, and return it."""
-        number = 1 + max((int(name["number"]) for name in self._version_names(self.path)), default=0)
-        name = f"v{number:08d}-{'full' if is_full else 'part'}" + ("" if label is None else f"-{label}")
-        if not _VERSION_NAME.fullmatch(name):
+        """Return the folders that readers no longer need or that a stop left unfinished, for housekeeping to expire."""
+        names = filter(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
+        live = {version.name for version in self.current()}
+        return [f"{self.path}/{name}" for name in names if name not in live]
+
+    def commit(self, write: Callable[[str], None], *, keep: Sequence[Version] = (), label: str | None = None) -> str:
+        """Let ``write`` fill a new folder, make that and the writes to ``keep`` the present state, and return it."""
+        if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"A label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
-        write(f"{self.path}/{name}")
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{name}")
-        return f"{self.path}/{name}"
-
-    def _version_names(self, folder: str) -> list[re.Match]:
-        return list(filter(None, map(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, folder))))
+        number = self.commit_count() + 1
+        name = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/{name}"
+        write(folder)
+        if label is not None:
+            filesystem.create_marker(self.spark, f"{self._attempts(label)}/{name}")
+        state = [*keep, Version(name, label, filesystem.total_bytes(self.spark, folder))]
+        filesystem.create_marker(self.spark, self._commit_file(number), json.dumps(state))
+        return folder
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
+
+    def _attempts(self, label: str) -> str:
+        return f"{self.path}/_labels/{label}.attempts"
+
+    def _is_committed(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._commit_file(number))
+
+    def _state(self, number: int) -> list[Version]:
+        if not self._is_committed(number):
+            return []
+        return list(map(Version._make, json.loads(filesystem.read_marker(self.spark, self._commit_file(number)))))
+
+    def _labelled(self, label: str) -> list[Version]:
+        """An attempt was committed if the commit with its number ends in it."""
+        attempts = filter(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self._attempts(label)))
+        return [version for name in attempts for version in self._state(int(name[1:9]))[-1:] if version.name == name]
+
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been saved at {self.path}")
+        return self.spark.read.parquet(*(f"{self.path}/{version.name}" for version in versions))
 
 
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at ``path`` with ``rows``, and return the saved rows as read back."""
-    spark = rows.sparkSession
-    folder = VersionedFolder(spark, path).commit(lambda folder: files.write_csv(rows, folder), is_full=True)
-    return files.read_csv(spark, folder, Table(path, dict(rows.dtypes), key=()))
+    folder = VersionedFolder(rows.sparkSession, path).commit(lambda folder: files.write_csv(rows, folder))
+    return files.read_written_csv(rows.sparkSession, folder, rows.schema)
 
 
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return the saved rows as read back."""
-    spark = rows.sparkSession
-    folder = VersionedFolder(spark, path).commit(rows.write.parquet, is_full=True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = VersionedFolder(rows.sparkSession, path).commit(rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
     """Return the folder of the table last published at ``path``, or ``path`` itself if it holds plain files."""
-    versions = VersionedFolder(spark, path).versions()
-    return versions[-1].folder if versions else path
+    versions = VersionedFolder(spark, path).current()
+    return f"{path}/{versions[-1].name}" if versions else path
 
 
 class AppendTable(VersionedFolder):
-    """A Parquet table that grows by labelled batches, each added at most once."""
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless a batch with this label is already in."""
-        if not self.has_applied(label):
-            self.commit(rows.write.parquet, is_full=False, label=label)
-
-    def read(self) -> DataFrame:
-        """Return the rows of all committed batches."""
-        return self.spark.read.parquet(*(version.folder for version in self.current()))
+    """A Parquet table that grows by labelled batches, each added at most once, and is sorted by ``keys``.
 
-
-class KeyedTable(VersionedFolder):
-    """A Parquet table with one row per non-null key, changed by labelled upserts that apply at most once.
-
-    An upsert writes only its own rows, so its cost follows the batch and not the table. After
-    ``max_parts`` of them the next one writes the whole table, which keeps reads short.
+    A write is merged with the later ones once these are several times its size. So the number of folders, and of
+    times that a row is rewritten, grows only with the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.max_parts = max_parts
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace ``rows``, one per key, unless an upsert with this label is already in."""
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows``, unless a batch with this label is already in."""
         if self.has_applied(label):
             return
-        if not self.versions():
-            self.replace(rows, label)
-        elif len(self.current()) > self.max_parts:
-            self.replace(self._overlay(self.read(), rows), label)
-        else:
-            self.commit(rows.write.parquet, is_full=False, label=label)
-
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table."""
-        self.commit(rows.write.parquet, is_full=True, label=label)
+        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        self.commit(rows.write.parquet, keep=self.current(), label=label)
+        self._merge_outgrown()
 
     def read(self) -> DataFrame:
-        """Return the latest row of every key."""
-        base, *parts = self._layers()
-        return self._overlay(base, self._latest(parts)) if parts else base
+        """Return the table as it stands."""
+        return self._combined(self.current())
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Return the latest rows whose keys are in ``wanted``, which has some or all of the key columns.
+        """Return the rows that agree with ``wanted`` on the leading keys, scanning only around those."""
+        return self._combined(self.current(), wanted)
 
-        If ``wanted`` is small, as a batch's keys are, the table is only scanned and not shuffled.
-        """
-        return self._latest(self._layers(), wanted)
+    def _combined(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
+        return self._rows(versions) if wanted is None else pruned_matching(self._rows(versions), wanted)
 
-    def _layers(self) -> list[DataFrame]:
-        full, *parts = self.current()
-        base = self.spark.read.parquet(full.folder)
-        return [base, *(self.spark.read.schema(base.schema).parquet(part.folder) for part in parts)]
+    def _merge_outgrown(self) -> None:
+        versions = self.current()
+        ends = list(accumulate(version.size for version in versions))
+        for first, (version, end) in enumerate(zip(versions, ends, strict=True)):
+            if ends[-1] - end > _MERGE_RATIO * version.size:
+                merged = self._combined(versions[first:])
+                merged = merged.orderBy(*self.keys) if self.keys else merged
+                self.commit(merged.write.parquet, keep=versions[:first])
+                return
 
-    def _latest(self, layers: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-        rows = union_all(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(reversed(layers)))
-        if wanted is not None:
-            rows = matching(rows, wanted)
-        return (first_per_key(rows, self.keys, ["_age"]) if len(layers) > 1 else rows).drop("_age")
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+class KeyedTable(AppendTable):
+    """An :class:`AppendTable` in which a row replaces the earlier ones with its non-null ``keys``."""
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Insert or replace ``rows``, one per key, unless an upsert with this label is already in."""
+        self.append(rows, label)
+
+    def _combined(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
+        if wanted is not None:
+            return self._latest(versions, wanted)
+        base = self._rows(versions[:1])
+        if not versions[1:]:
+            return base
+        changes = self._latest(versions[1:])
         return base.join(changes, self.keys, "left_anti").unionByName(changes).select(*base.columns)
+
+    def _latest(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
+        # The folders' names sort in the order of their commits.
+        rows = self._rows(versions).withColumn("_file", F.col("_metadata.file_path"))
+        rows = rows if wanted is None else pruned_matching(rows, wanted)
+        return first_per_key(rows, self.keys, [F.desc("_file")]).drop("_file")

@@ -1,9 +1,11 @@
 """The raw tables: their columns, their grain and the schema drift they may show."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROW_NO = "row_no"
 """A row's position in its source. It decides which of two versions of a record came first."""
@@ -15,6 +17,8 @@ ID_COLUMNS = frozenset({"user_id", "session_id", "order_id", "product_id", "paym
 
 TIME_COLUMNS = frozenset({"user_created_ts", "session_ts", "order_ts", "payment_ts", "shipment_ts", "refund_ts"})
 
+_ABSENT = "absent_from_source"
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that nothing can stand in for."""
@@ -49,6 +53,12 @@ class Table:
         declared = {other: own for own, other in self.stand_ins.items()}.get(column, column)
         return self.columns.get(declared, "string")
 
+    def with_times_of(self, found: Mapping[str, str]) -> "Table":
+        """Return this table with each time typed that is no text among the ``found`` column types."""
+        times = TIME_COLUMNS.intersection(self.columns, found)
+        typed = (name for name in times if found[name].startswith(("timestamp", "date")))
+        return replace(self, columns={**self.columns, **dict.fromkeys(typed, "timestamp_ntz")})
+
     def require(self, present: Collection[str]) -> None:
         """Raise :class:`MissingColumnsError` unless every required column is among ``present``."""
         missing = [
@@ -62,21 +72,35 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return ``rows`` with every declared column in its declared type.
 
-        Undeclared columns stay, since they can be all that tells two rows apart.
+        Undeclared columns stay, since they can be all that tells two rows apart. Text ids stay text, and a time that
+        is already typed is not turned back into text.
         """
         if rows.dtypes == list(self.columns.items()):
             return rows
         found = dict(rows.dtypes)
         self.require(found)
         sources = {
-            column: next((name for name in (column, self.stand_ins.get(column)) if name in found), "NULL")
+            column: next((name for name in (column, self.stand_ins.get(column)) if name in found), None)
             for column in self.columns
         }
-        declared = (
-            f"CAST({source} AS {self.type_of(column, text_ids=found.get(column) == 'string')}) AS {column}"
-            for column, source in sources.items()
-        )
-        return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in sources.values()))
+
+        def declared(column: str, source: str | None) -> Column:
+            if source is None:
+                return F.lit(None).cast(self.columns[column]).alias(column, metadata={_ABSENT: True})
+            kind = self.with_times_of(found).type_of(column, text_ids=found[source] == "string")
+            return F.col(source).cast(kind).alias(column, metadata=rows.schema[source].metadata)
+
+        undeclared = (quoted(name) for name in found if name not in sources.values())
+        return rows.select(*starmap(declared, sources.items()), *undeclared)
+
+    def undeclared(self, rows: DataFrame) -> list[str]:
+        """Return the names of the columns that ``rows`` has beyond the declared ones."""
+        return [name for name in rows.columns if name not in self.columns]
+
+
+def is_absent(rows: DataFrame, column: str) -> bool:
+    """Tell whether an optional column is null because its source lacks it altogether."""
+    return _ABSENT in rows.schema[column].metadata
 
 
 def quoted(name: str) -> str:
@@ -142,7 +166,7 @@ PAYMENTS = Table(
         "payment_status": "string",
     },
     key=("payment_id",),
-    optional=("payment_id", "payment_ts"),
+    optional=("payment_id", "payment_ts", "payment_method"),
 )
 
 SHIPMENTS = Table(
@@ -218,3 +242,37 @@ EXPERIMENT_ARMS = Table(
     },
     key=("experiment", "user_id"),
 )
+
+PARCEL_SCANS = Table(
+    "parcel_scans",
+    {ROW_NO: "bigint", "shipment_id": "bigint", "scan_ts": "timestamp_ntz", "scan_type": "string"},
+    key=(ROW_NO,),
+)
+
+ORDER_REVIEWS = Table(
+    "order_reviews",
+    {
+        ROW_NO: "bigint",
+        "review_id": "bigint",
+        "order_id": "bigint",
+        "reviewer_id": "bigint",
+        "queued_ts": "timestamp_ntz",
+        "decided_ts": "timestamp_ntz",
+        "verdict": "string",
+    },
+    key=("review_id",),
+    optional=("reviewer_id",),
+)
+
+SUPPORT_TICKETS = Table(
+    "support_tickets",
+    {
+        ROW_NO: "bigint",
+        "ticket_id": "bigint",
+        "user_id": "bigint",
+        "order_id": "bigint",
+        "opened_ts": "timestamp_ntz",
+        "topic": "string",
+    },
+    key=("ticket_id",),
+)

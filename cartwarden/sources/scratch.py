@@ -1,15 +1,15 @@
 """Scratch space on shared storage, for intermediate tables that must outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.session import is_local
-from cartwarden.sources.filesystem import TemporaryFolder
+from cartwarden.sources.filesystem import TemporaryFolder, fresh_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,14 +21,12 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", d
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartwarden-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
@@ -45,7 +43,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
     folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+    return fresh_path(folder.path, purpose)
 
 
 @contextmanager

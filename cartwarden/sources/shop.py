@@ -30,6 +30,9 @@ class Shop:
     products = _table_property(schemas.PRODUCTS)
     export_lines = _table_property(schemas.EXPORT_LINES)
     experiment_arms = _table_property(schemas.EXPERIMENT_ARMS)
+    parcel_scans = _table_property(schemas.PARCEL_SCANS)
+    order_reviews = _table_property(schemas.ORDER_REVIEWS)
+    support_tickets = _table_property(schemas.SUPPORT_TICKETS)
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         """Take a function from a table's name to its rows, such as ``spark.table``."""
@@ -79,7 +82,9 @@ class Shop:
 
         def export(table: Table) -> None:
             write = files.write_json_arrays if table is schemas.PRODUCTS else files.write_csv
-            write(self.table(table), _raw_path(folder, table))
+            rows = self.table(table)
+            absent = (name for name in table.optional if schemas.is_absent(rows, name))
+            write(rows.drop(*absent), _raw_path(folder, table))
 
         run_concurrently(self.spark, export, SHOP_TABLES)
 

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from itertools import zip_longest
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartwarden.session import is_local, run_concurrently, temporary_settings
+from cartwarden.session import run_concurrently, temporary_settings
 from cartwarden.sources.batches import arrival_batches
 from cartwarden.sources.outputs import VersionedFolder
 from cartwarden.sources.schemas import ROW_NO, Table
@@ -83,10 +84,12 @@ class StreamJob(ABC):
         return cls(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"), shop).replay()
 
     def _stream(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.ddl)
+        """Read a table's inbox by its declared schema, but with any time typed that the files have typed."""
+        folder = f"{self.inbox}/{table.name}"
+        reader = self.spark.readStream.schema(table.with_times_of(_delivered_types(self.spark, folder)).ddl)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(f"{self.inbox}/{table.name}")
+        return reader.parquet(folder)
 
     def _each_batch(
         self, changes: DataFrame, saved_to: VersionedFolder, apply: Callable[[DataFrame, str], None]
@@ -108,10 +111,15 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        if is_local(self.spark):
-            # Each state partition is a store that commits on every batch, so on one machine more than cores only cost.
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            settings["spark.sql.shuffle.partitions"] = str(min(partitions, self.spark.sparkContext.defaultParallelism))
         # A query copies the session's settings when it starts.
         with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output_dir}/_checkpoint")
+
+
+def _delivered_types(spark: SparkSession, folder: str) -> dict[str, str]:
+    try:
+        return dict(spark.read.parquet(folder).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwarden.functions.expressions import flag, named
 from cartwarden.operators.dedup import drop_stream_copies
-from cartwarden.operators.joins import union_all
+from cartwarden.operators.joins import lookup, union_all
 from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders, typed_orders
-from cartwarden.plans.enrichment import SideTable, enrich, scoring_tables
+from cartwarden.plans.enrichment import SideTable, scoring_tables
 from cartwarden.plans.fact import OUTCOME_COLUMNS, required_columns
 from cartwarden.plans.features import with_row_features
-from cartwarden.plans.rollups import CAME_BACK, REFUND_TOTAL
+from cartwarden.plans.rollups import CAME_BACK, REFUND_TOTAL, with_short_reason
 from cartwarden.plans.scoring import SECOND_MODEL
 from cartwarden.plans.signals import with_signals
 from cartwarden.sources.outputs import AppendTable, KeyedTable
@@ -72,8 +72,9 @@ class CheckoutScoring(StreamJob):
         return self._each_batch(typed_orders(self._stream(ORDERS)), self._scores, partial(self._apply, self._history))
 
     def _apply(self, history: list[SideTable], batch: DataFrame, label: str) -> None:
-        orders = materialize(batch, "orders", self.spark)
-        joined = enrich(orders, [table.only_for(orders) for table in history])
+        joined = orders = materialize(batch, "orders", self.spark)
+        for table in history:
+            joined = lookup(joined, table.only_for(orders).rows, table.key)
         signals = with_signals(with_row_features(joined, required_columns(CHECKOUT_SIGNALS)), CHECKOUT_SIGNALS)
         score = SECOND_MODEL.score(CHECKOUT_SIGNALS).alias("checkout_score")
         self._scores.append(signals.select(ROW_NO, "order_id", *CHECKOUT_SIGNALS, score), label)
@@ -93,12 +94,13 @@ class OutcomeTracker(StreamJob):
         return self._outcomes.read().drop("net_amount")
 
     def _writer(self) -> DataStreamWriter:
-        if not self._outcomes.versions():
+        if not self._outcomes.current():
             zeros = named(**{name: f"CAST(0 AS {kind})" for name, kind in OUTCOME_COLUMNS.items()})
             self._outcomes.upsert(tidy_orders(self.shop.orders).select("order_id", "net_amount", *zeros), "orders")
 
         parcels = self._stream(SHIPMENTS).select("order_id", *named(shipped_flag="1", rto_flag=flag(CAME_BACK)))
-        refunds = drop_stream_copies(self._stream(REFUNDS)).select("order_id", "refund_amount", *named(refund_flag="1"))
+        requests = drop_stream_copies(with_short_reason(self._stream(REFUNDS)))
+        refunds = requests.select("order_id", "refund_amount", *named(refund_flag="1"))
         return self._each_batch(union_all([parcels, refunds]), self._outcomes, self._apply)
 
     def _apply(self, events: DataFrame, label: str) -> None:

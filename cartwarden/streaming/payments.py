@@ -12,6 +12,7 @@ from cartwarden.operators.dedup import drop_copies, drop_stream_copies
 from cartwarden.operators.joins import lookup, union_all
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.plans.cleaning import IS_FAILED, tidy_orders, uniform_payments
+from cartwarden.plans.enrichment import SideTable
 from cartwarden.sources.outputs import AppendTable, KeyedTable
 from cartwarden.sources.schemas import PAYMENTS
 from cartwarden.sources.scratch import materialize
@@ -42,7 +43,7 @@ class FailureWindows(StreamJob):
         window_start = F.window("payment_ts", "1 hour", "30 minutes")["start"].alias("window_start")
         counts = named(attempts="count(*)", failed_attempts=f"count_if({IS_FAILED})")
         totals = materialize(attempts.groupBy(window_start, "payment_method").agg(*counts), "windows", self.spark)
-        if self._windows.versions():
+        if self._windows.current():
             stored = self._windows.read_matching(totals.select(*self._windows.keys))
             sums = named(attempts="sum(attempts)", failed_attempts="sum(failed_attempts)")
             totals = union_all([totals, stored]).groupBy(*self._windows.keys).agg(*sums)
@@ -67,8 +68,8 @@ class BlockAlerts(StreamJob):
         return KeyedTable(self.spark, f"{self.output_dir}/accounts", ["user_id"])
 
     @cached_property
-    def _owners(self) -> DataFrame:
-        return materialize(tidy_orders(self.shop.orders).select("order_id", "user_id").dropna(), "owners")
+    def _owners(self) -> SideTable:
+        return SideTable("order_id", tidy_orders(self.shop.orders).select("order_id", "user_id").dropna()).stored()
 
     def result(self) -> DataFrame:
         """Return the third failure of every run, with where the run began and the account's alert number."""
@@ -78,15 +79,16 @@ class BlockAlerts(StreamJob):
         attempts = uniform_payments(drop_copies(self._stream(PAYMENTS))).drop("payment_id", "payment_method")
         return self._each_batch(attempts, self._alerts, partial(self._apply, self._owners))
 
-    def _apply(self, owners: DataFrame, batch: DataFrame, label: str) -> None:
-        attempts = lookup(materialize(batch, "attempts", self.spark), owners, "order_id", "inner")
+    def _apply(self, owners: SideTable, batch: DataFrame, label: str) -> None:
+        attempts = materialize(batch, "attempts", self.spark)
+        attempts = materialize(lookup(attempts, owners.only_for(attempts).rows, "order_id", "inner"), "attempts")
         sequence = with_failure_runs(_after_open_runs(attempts, self._states_of(attempts)), "user_id")
         runs = materialize(_summarize_runs(sequence), "runs")
         self._alerts.append(_new_alerts(runs), label)
         self._accounts.upsert(_account_states(sequence, runs), label)
 
     def _states_of(self, attempts: DataFrame) -> DataFrame:
-        if self._accounts.versions():
+        if self._accounts.current():
             return self._accounts.read_matching(attempts.select("user_id"))
         return self.spark.createDataFrame([], _ACCOUNT_STATE).where("false")
 

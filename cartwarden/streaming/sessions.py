@@ -6,27 +6,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwarden.functions.expressions import named
 from cartwarden.functions.times import parse_time
-from cartwarden.operators.dedup import top_per_key
-from cartwarden.operators.joins import lookup, union_all
+from cartwarden.operators.dedup import changed_groups, top_per_key
+from cartwarden.operators.joins import lookup, matching, union_all
 from cartwarden.plans.signals import DEFAULT_THRESHOLDS
 from cartwarden.sources.outputs import AppendTable, KeyedTable
 from cartwarden.sources.schemas import ORDERS, SESSIONS
+from cartwarden.sources.scratch import materialize
 from cartwarden.streaming.job import StreamJob
 
 _ONE_HOUR = "INTERVAL 1 HOUR"
+_USUAL_ACCOUNTS = DEFAULT_THRESHOLDS.usual_device_accounts
 
 
 class DeviceAlerts(StreamJob):
     """Keeps an alert for every device that more than three accounts have used.
 
-    State is per device and account, so a device that many accounts share is spread over all state partitions.
+    State is per device and account, so a device that many accounts share is spread over all state partitions. A
+    stored row per device holds its number of accounts, the four seen first and when it was last seen.
     """
 
     streamed = (SESSIONS,)
 
     @property
-    def _sightings(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/sightings", ["device_id", "user_id"])
+    def _devices(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/devices", ["device_id"])
 
     @property
     def _alerts(self) -> KeyedTable:
@@ -37,30 +40,34 @@ class DeviceAlerts(StreamJob):
         return self._alerts.read()
 
     def _writer(self) -> DataStreamWriter:
-        changes = (
-            self._stream(SESSIONS)
-            .select("device_id", "user_id", parse_time("session_ts").alias("seen"))
-            .dropna()
-            .groupBy("device_id", "user_id")
-            .agg(*named(first_seen="min(seen)", last_seen="max(seen)"))
-        )
-        return self._each_batch(changes, self._sightings, self._apply)
-
-    def _apply(self, changes: DataFrame, label: str) -> None:
-        self._sightings.upsert(changes, label)
-        touched = self._sightings.written(label).select("device_id")
-        self._alerts.upsert(crowded_devices(self._sightings.read_matching(touched)), label)
-
-
-def crowded_devices(sightings: DataFrame, usual_accounts: int = DEFAULT_THRESHOLDS.usual_device_accounts) -> DataFrame:
-    """Return the devices with more than ``usual_accounts``, from one row per device and account."""
-    one_too_many = (
-        top_per_key(sightings, ["device_id"], ["first_seen"], usual_accounts + 1, "place")
-        .where(f"place > {usual_accounts}")
-        .selectExpr("device_id", "first_seen AS alert_ts")
+        sightings = self._stream(SESSIONS).select("device_id", "user_id", parse_time("session_ts").alias("seen"))
+        times = named(first_seen="min(seen)", last_seen_ts="max(seen)")
+        changes = changed_groups(sightings.dropna(), ["device_id", "user_id"], *times)
+        return self._each_batch(changes, self._devices, self._apply)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        changes = materialize(batch.selectExpr("*", "bigint(_is_new) AS users"), "sightings", self.spark)
+        stored = [self._devices.read_matching(changes.select("device_id"))] if self._devices.current() else []
+        self._devices.upsert(_device_states(changes, stored), label)
+        crowded = self._devices.written(label).where(f"users > {_USUAL_ACCOUNTS}")
+        alert_ts = f"earliest[{_USUAL_ACCOUNTS}].first_seen AS alert_ts"
+        self._alerts.upsert(crowded.selectExpr("device_id", "users", alert_ts, "last_seen_ts"), label)
+
+
+def _device_states(changes: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Fold changed sightings into the devices' stored rows. Only a changed account can move up among the earliest."""
+    totals = union_all([changes, *stored]).groupBy("device_id")
+    contenders = (
+        union_all([changes, *(rows.selectExpr("device_id", "inline(earliest)") for rows in stored)])
+        .groupBy("device_id", "user_id")
+        .agg(*named(first_seen="min(first_seen)"))
+    )
+    return (
+        top_per_key(contenders, ["device_id"], ["first_seen", "user_id"], _USUAL_ACCOUNTS + 1, "place")
+        .groupBy("device_id")
+        .agg(*named(earliest="sort_array(collect_list(struct(first_seen, user_id)))"))
+        .join(totals.agg(*named(users="sum(users)", last_seen_ts="max(last_seen_ts)")), "device_id")
     )
-    totals = sightings.groupBy("device_id").agg(*named(users="count(*)", last_seen_ts="max(last_seen)"))
-    return totals.join(one_too_many, "device_id").select("device_id", "users", "alert_ts", "last_seen_ts")
 
 
 class ConversionMonitor(StreamJob):
@@ -74,7 +81,7 @@ class ConversionMonitor(StreamJob):
 
     @property
     def _events(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/events")
+        return AppendTable(self.spark, f"{self.output_dir}/events", ["day"])
 
     @property
     def _days(self) -> KeyedTable:
@@ -92,17 +99,11 @@ class ConversionMonitor(StreamJob):
 
     def _apply(self, events: DataFrame, label: str) -> None:
         self._events.append(events, label)
-        # An order may convert a visit of the day before. There is one row per date, so the calendar bounds this list.
-        reached = f"explode(array(day, IF(order_id IS NULL, day, date(time - {_ONE_HOUR})))) AS reached"
-        touched = self._events.written(label).selectExpr(reached).distinct().selectExpr("unix_date(reached)")
-        days = {number for (number,) in touched.collect()}
-        nearby = self._events.read().where(_is_one_of("day", days | {number + 1 for number in days}))
-        self._days.upsert(daily_conversion(nearby).where(_is_one_of("session_date", days)), label)
-
-
-def _is_one_of(column: str, epoch_days: set[int]) -> str:
-    """Return a filter on literal dates, by which Parquet skips the files and row groups of other days."""
-    return f"{column} IN ({', '.join(f'date_from_unix_date({number})' for number in sorted(epoch_days)) or 'NULL'})"
+        # An order may convert a visit of the day before.
+        reached = f"explode(array(day, IF(order_id IS NULL, day, date(time - {_ONE_HOUR})))) AS session_date"
+        touched = materialize(self._events.written(label).selectExpr(reached).distinct(), "days")
+        nearby = self._events.read_matching(touched.selectExpr("explode(array(session_date, session_date + 1)) AS day"))
+        self._days.upsert(matching(daily_conversion(nearby), touched), label)
 
 
 def daily_conversion(events: DataFrame) -> DataFrame:

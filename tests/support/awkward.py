@@ -150,6 +150,28 @@ def awkward_tables(seed=7, users=40, sessions=300, orders=240, products=8):
             "end_date": dice.maybe(("2024-02-08", "2024-03-10")),
         }
 
+    def scan(_):
+        kind = dice.maybe(("attempted", "delivered", "DELIVERED", "returned", "Returned", "returned "))
+        return {"shipment_id": dice.key(2 * orders), "scan_ts": dice.exact_time(), "scan_type": kind}
+
+    def review(key):
+        return {
+            "review_id": key,
+            "order_id": dice.key(orders),
+            "queued_ts": dice.exact_time(),
+            "decided_ts": dice.choice((None, dice.exact_time(), dice.exact_time())),
+            "verdict": dice.maybe(("fraud", "FRAUD", "genuine", "genuine ", "unsure")),
+        }
+
+    def ticket(key):
+        return {
+            "ticket_id": key,
+            "user_id": dice.choice((None, dice.key(users))),
+            "order_id": dice.key(orders),
+            "opened_ts": dice.exact_time(),
+            "topic": dice.maybe(("payment", "Payment", " payment", "refund")),
+        }
+
     return {
         "users": dice.table(range(1, users + 1), user),
         "sessions": dice.table([*range(1, sessions + 1), *[1] * 30], session),
@@ -162,6 +184,9 @@ def awkward_tables(seed=7, users=40, sessions=300, orders=240, products=8):
         "products": dice.table(range(1, products + 1), product),
         "experiment_arms": dice.table([(name, key) for name in TRIALS for key in range(1, users + 1)], enrolment),
         "order_export_lines": _export_lines(dice, orders),
+        "parcel_scans": dice.table(range(3 * orders), scan),
+        "order_reviews": dice.table(range(2 * orders), review),
+        "support_tickets": dice.table(range(orders), ticket),
     }
 
 

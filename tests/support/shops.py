@@ -6,9 +6,10 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cartwarden.sources.schemas import EXPERIMENT_ARMS, EXPORT_LINES, MONEY, ROW_NO, SHOP_TABLES
+from cartwarden.sources import schemas
+from cartwarden.sources.schemas import MONEY, ROW_NO, Table
 
-ALL_TABLES = (*SHOP_TABLES, EXPORT_LINES, EXPERIMENT_ARMS)
+ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, Table)]
 
 _TYPES = {
     "bigint": (pa.int64(), int),

@@ -12,12 +12,12 @@ def stop_before_commit(table, skip=0):
     """Expect the block to fail on a commit to the folder named ``table``, after letting ``skip`` of them through."""
     commits, create_marker = [], filesystem.create_marker
 
-    def failing(spark, path):
+    def failing(spark, path, text=""):
         if f"/{table}/_commits/" in path:
             commits.append(path)
             if len(commits) > skip:
                 raise RuntimeError("stopped on purpose")
-        create_marker(spark, path)
+        create_marker(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(filesystem, "create_marker", failing)

@@ -12,7 +12,7 @@ from cartwarden.operators.dedup import drop_copies, first_per_key, first_values,
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals, number_rows
 from cartwarden.operators.profiling import GrainError, require_unique, table_shapes, value_counts
-from cartwarden.operators.quantiles import exact_quantiles
+from cartwarden.operators.quantiles import exact_quantiles, quantile_table
 from cartwarden.operators.summaries import subset_totals
 from cartwarden.operators.timelines import distinct_so_far, totals_before, trailing_totals
 from tests.support.compare import assert_same_rows, by_key
@@ -118,15 +118,21 @@ def test_distinct_so_far_includes_equal_times(event_rows, events):
     assert_same_rows(distinct_so_far(event_rows, event_rows, "key", "time", "value", "seen").collect(), expected)
 
 
-@pytest.mark.parametrize("short_histogram", [2, 1000])
-def test_quantiles_interpolate_exactly_on_either_path(scattered, short_histogram):
+def test_quantiles_interpolate_exactly(scattered):
     rows = scattered.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "value long")
-    quantiles = exact_quantiles(rows, "value", [0, 50, 95, 100], short_histogram)
+    quantiles = exact_quantiles(rows, "value", [0, 50, 95, 100])
     assert quantiles == {0: 1, 50: Fraction("2.5"), 95: Fraction("8.95"), 100: 10}
 
 
-@pytest.mark.parametrize("short_histogram", [2, 1000])
-def test_quantiles_of_repeated_values(event_rows, short_histogram):
+def test_quantiles_of_repeated_values(event_rows):
     values, percents = [row.value for row in event_rows.collect()], list(range(0, 101, 7))
-    quantiles = exact_quantiles(event_rows, "value", percents, short_histogram)
+    quantiles = exact_quantiles(event_rows, "value", percents)
     assert [float(quantiles[percent]) for percent in percents] == pytest.approx(np.percentile(values, percents))
+    table = quantile_table(event_rows.withColumn("all", F.lit(0)), ["all"], "value", percents)
+    assert by_key(table, "percent", "quantile") == quantiles
+
+
+def test_quantiles_tell_apart_huge_neighbouring_values(spark):
+    values = [-(2**63), 1 - 2**63, 0, 2**62, 2**62 + 1, 2**62 + 2**40, 2**62 + 2**40 + 1, 2**63 - 2, 2**63 - 1]
+    quantiles = exact_quantiles(spark.createDataFrame(zip(values), "value long"), "value", [0, 50, 75, 100])
+    assert list(quantiles.values()) == [values[0], values[4], values[6], values[8]]

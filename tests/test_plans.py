@@ -1,5 +1,6 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
+import re
 from itertools import pairwise
 
 import pytest
@@ -7,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from cartwarden.behaviour import history
 from cartwarden.controls import experiments, replay
+from cartwarden.jobs import curated
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
-from cartwarden.plans import cleaning
+from cartwarden.plans import cleaning, scoring
 from cartwarden.plans.fact import JOINED_COLUMNS, order_fact
+from cartwarden.plans.features import REUSE_COUNTS
 from cartwarden.reports import evaluation, patterns, review, traffic, trends
 from cartwarden.rings import links
 from cartwarden.sources.shop import Shop
@@ -85,10 +88,25 @@ def test_a_fact_opens_only_the_sources_and_columns_that_it_needs(spark, sample_d
     shop = Shop.from_parquet(spark, sample_dir)
     two_sources = Shop.from_frames({"shop_orders": shop.orders, "shop_shipments": shop.shipments})
     plan = plan_of(order_fact(two_sources, ["order_id", "rto_flag"]))
-    assert "ReadSchema: struct<row_no:bigint,order_id:bigint>" in plan
+    assert "ReadSchema: struct<order_id:bigint>" in plan
     assert "ReadSchema: struct<order_id:bigint,shipment_status:string>" in plan
 
 
 @pytest.mark.parametrize(("query", "limit"), [(cleaning.clean_sessions, 1), (review.review_audit_sample, 200)])
 def test_groups_are_thinned_before_the_shuffle(spark, awkward_dir, query, limit):
     assert f"row_number(), {limit}, Partial" in plan_of(query(spark, awkward_dir))
+
+
+def test_orders_are_deduplicated_once_and_only_their_keys_meet_each_popular_key(scattered, sample_dir):
+    plan = final_plan(order_fact(Shop.from_parquet(scattered, sample_dir), [*JOINED_COLUMNS, *REUSE_COUNTS]))
+    assert plan.count("shop_orders.parquet") == 1
+    assert len(re.findall(r"Join.*\[greatest\(_left_user_id", plan)) == 1
+    assert not re.search(r"Project \[.*gross_amount.*_left_", plan)
+
+
+def test_the_queue_sorts_all_orders_only_once(spark, awkward_dir, monkeypatch):
+    ranked, with_risk_rank = [], scoring.with_risk_rank
+    monkeypatch.setattr(scoring, "with_risk_rank", lambda rows: ranked.append(rows) or with_risk_rank(rows))
+    queue = curated.investigation_queue(spark, awkward_dir)
+    (contested,) = ranked
+    assert len(contested.columns) == 3 and contested.count() < queue.count() / 2

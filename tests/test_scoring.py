@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 
 from cartwarden.plans.fact import FACT, order_fact
-from cartwarden.plans.features import VALUE_ZSCORE, with_value_zscore
+from cartwarden.plans.features import VALUE_ZSCORE, category_statistics, category_sums, with_value_zscore
 from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL
-from cartwarden.plans.signals import SIGNAL_FEATURES, SIGNALS, Thresholds, with_signals
+from cartwarden.plans.signals import SIGNAL_FEATURES, SIGNALS, Thresholds, usual_quantity, with_signals
 from cartwarden.reports.impact import estimate_impact
 from cartwarden.reports.patterns import return_hotspots
 from cartwarden.reports.traffic import conversion_trend
@@ -70,6 +70,8 @@ def test_signals_fire_just_beyond_their_threshold(spark, signal, quiet, firing):
     feature = SIGNAL_FEATURES[signal]
     rows = spark.createDataFrame([(value,) for value in [None, *quiet, *firing]], f"{feature} {FACT.columns[feature]}")
     expected = {**dict.fromkeys([None, *quiet], 0), **dict.fromkeys(firing, 1)}
+    if feature == "total_qty":
+        rows = rows.withColumn("usual_quantity", usual_quantity(rows))
     assert by_key(with_signals(rows, [signal]), feature, signal) == expected
 
 
@@ -78,7 +80,8 @@ def test_zscores_use_the_sample_deviation_and_are_zero_without_spread(spark):
     rows = [(key, category, amount and Decimal(amount)) for key, (category, amount) in enumerate(amounts)]
     orders = spark.createDataFrame(rows, "order_id long, top_category string, net_amount decimal(18,2)")
     expected = dict(enumerate([*[-0.408248] * 5, 2.041241, 0, 0, 0, 0, 0]))
-    assert by_key(with_value_zscore(orders), "order_id", VALUE_ZSCORE) == pytest.approx(expected, abs=1e-6)
+    scored = with_value_zscore(orders, category_statistics(category_sums(orders)))
+    assert by_key(scored, "order_id", VALUE_ZSCORE) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize(

@@ -128,3 +128,11 @@ def test_a_refund_replaces_a_return_as_the_loss_and_its_copy_counts_once(new_job
     send(job, refunds=[refund], shipments=[{"shipment_id": 1, "order_id": 1, "shipment_status": "delivered"}])
     send(job, refunds=[refund, {**refund, "refund_id": 2}, {**refund, "order_id": 9}])
     assert job.result().collect() == [(1, 1, 1, 1, 60, 1, 60)]
+
+
+def test_typed_times_are_streamed_as_they_are(new_job, empty_dir):
+    job, time = new_job(OrderIngest, empty_dir), datetime(2024, 1, 1, 12, 0, 0, 500)
+    orders = frame(job.spark, ORDERS, [{"order_id": 1, "order_ts": time}])
+    job.deliver(ORDERS, orders.withColumn("order_ts", F.col("order_ts").cast("timestamp_ntz")))
+    job.catch_up()
+    assert job.result().first().order_ts == time
