@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from cartwarden.catalog import find_queries
-from cartwarden.jobs.curated import build_curated_tables, rescore_fact
+from cartwarden.jobs.curated import build_curated_tables, control_totals, parse_raw_folder, rescore_fact
 from cartwarden.jobs.report import build_report
+from cartwarden.jobs.republish import publish_at_fixed_paths
 from cartwarden.operators.profiling import value_counts
 from cartwarden.plans.scoring import MODELS
 from cartwarden.session import build_session
 from cartwarden.sources.files import FileOptions
-from cartwarden.sources.outputs import publish_parquet
+from cartwarden.sources.outputs import VersionedFolder, publish_parquet
+from cartwarden.sources.publication import Publication
 from cartwarden.sources.shop import Shop
 from cartwarden.streaming.orders import CheckoutScoring, OrderIngest, OutcomeTracker
 from cartwarden.streaming.payments import BlockAlerts, FailureWindows
@@ -42,6 +44,20 @@ def _curate(options: argparse.Namespace) -> None:
     _show(build_curated_tables(build_session(), options.raw_dir, options.output_dir, reading))
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Like curate, but at fixed paths that any CSV reader can open."""
+    spark, reading = build_session(), FileOptions(options.text_ids, options.line_breaks, options.time_format)
+    shop = parse_raw_folder(spark, options.raw_dir, reading)
+    _show(control_totals(publish_at_fixed_paths(shop, Publication(spark, options.output_dir))))
+
+
+def _locate(options: argparse.Namespace) -> None:
+    """Print the folders that hold a saved table now, or those that it no longer needs."""
+    table = VersionedFolder(build_session(), options.table)
+    current = [f"{table.path}/{version.name}" for version in table.current()]
+    print("\n".join(table.superseded() if options.superseded else current))
+
+
 def _rescore(options: argparse.Namespace) -> None:
     """Replace the scores of a saved fact."""
     rescored = rescore_fact(build_session(), options.fact, MODELS[options.model], FileOptions(options.text_ids))
@@ -87,16 +103,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    curate = command("curate", _curate)
-    curate.add_argument("raw_dir", help="folder with users.csv, orders.csv, the other CSV sources and products.json")
-    curate.add_argument("output_dir", help="folder for the curated tables")
-    curate.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="promise that no value holds a line break, which lets Spark split large CSV files",
-    )
-    curate.add_argument("--time-format", help="Spark datetime pattern of the times, if not yyyy-MM-dd HH:mm:ss")
+    curate, publish = command("curate", _curate), command("publish", _publish)
+    for builder in (curate, publish):
+        builder.add_argument("raw_dir", help="folder with orders.csv, the other CSV sources and products.json")
+        builder.add_argument("output_dir", help="folder for the curated tables")
+        builder.add_argument(
+            "--line-breaks",
+            action=argparse.BooleanOptionalAction,
+            help="say whether values hold line breaks, instead of having each source checked for them",
+        )
+        builder.add_argument("--time-format", help="Spark datetime pattern of the times, if not yyyy-MM-dd HH:mm:ss")
+
+    locate = command("locate", _locate)
+    locate.add_argument("table", help="a table that curate, report, query or stream saved")
+    locate.add_argument("--superseded", action="store_true", help="print the old and unfinished folders instead")
 
     rescore = command("rescore", _rescore)
     rescore.add_argument("fact", help="the saved fact_orders_enriched table")
@@ -106,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("fact", help="the saved fact_orders_enriched table, or CSV files with its columns")
     report.add_argument("output_dir", help="folder for the report tables")
 
-    for reads_csv in (curate, rescore, report):
+    for reads_csv in (curate, publish, rescore, report):
         reads_csv.add_argument("--text-ids", action="store_true", help="read identifiers as text instead of numbers")
 
     command("list", _list)

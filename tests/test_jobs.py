@@ -1,22 +1,28 @@
 """The batch jobs: what they save, what they refuse, and how they resume."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from cartwarden.cli import main
-from cartwarden.jobs import curated, exports, incremental, report
+from cartwarden.jobs import backtest, cases, curated, exports, incremental, report, republish
+from cartwarden.operators.profiling import GrainError
 from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.fact import FACT, order_fact
 from cartwarden.plans.scoring import FIRST_MODEL
+from cartwarden.sources import filesystem
 from cartwarden.sources.files import FileOptions, read_csv
-from cartwarden.sources.outputs import AppendTable, VersionedFolder, published_folder
+from cartwarden.sources.outputs import AppendTable, published_folder
 from cartwarden.sources.schemas import ORDERS, MissingColumnsError, Table
 from cartwarden.sources.shop import Shop
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, run_sql, spark_types
-from tests.support.shops import frame
+from tests.support.shops import frame, write_shop
 from tests.support.stops import stop_before_commit
 
 pytestmark = pytest.mark.slow
@@ -110,6 +116,7 @@ def test_rescoring_is_atomic_repeatable_and_leaves_other_columns(spark, awkward_
     for _ in range(2):
         curated.rescore_fact(spark, path)
         assert_matches_sql(curated.load_fact(spark, path), FACT.name, awkward_dir)
+    assert_same_rows(curated.rescore_fact(spark, path, FIRST_MODEL).collect(), first)
 
 
 def test_the_report_saves_its_tables(spark, awkward_dir, curated_dir, tmp_path):
@@ -149,6 +156,11 @@ def test_the_command_line_takes_hand_made_sources_through_to_the_report(spark, t
     assert "Loaded shop_orders: 3 rows" in caplog.text
     assert "high_risk" in capsys.readouterr().out
 
+    main(["locate", fact])
+    assert capsys.readouterr().out.strip() == published_folder(spark, fact)
+    main(["publish", str(tmp_path / "raw"), str(tmp_path / "fixed"), "--text-ids"])
+    assert saved_rows(spark, tmp_path / "fixed" / curated.QUEUE_NAME)[0]["order_id"] == "O1"
+
 
 def test_the_command_line_lists_and_runs_queries_and_streams(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
@@ -205,10 +217,10 @@ def test_the_refresh_matches_a_rebuild_at_a_stop_and_resumes_from_there(spark, a
     assert_matches_sql(resumed, "fact_incremental_refresh", awkward_dir)
 
     table.apply(so_far, "sent_again")
-    assert VersionedFolder(spark, path).written("sent_again").isEmpty()
+    assert_matches_sql(table.read(), "fact_incremental_refresh", awkward_dir)
 
 
-def test_a_small_load_rewrites_only_the_orders_that_it_changes(spark, empty_dir, tmp_path):
+def test_a_load_revises_old_counts_and_checks_the_grain_of_the_stored_table(spark, empty_dir, tmp_path):
     def load(pincodes):
         rows = [{"order_id": key, "user_id": key, "shipping_pincode": code} for key, code in pincodes.items()]
         return frame(spark, ORDERS, rows)
@@ -216,5 +228,94 @@ def test_a_small_load_rewrites_only_the_orders_that_it_changes(spark, empty_dir,
     table = incremental.ScoredOrders(spark, str(tmp_path), Shop.from_parquet(spark, empty_dir))
     table.apply(load({1: "a", 2: "b", 3: "b", 4: "c", 5: None}), "first")
     table.apply(load({6: "a", 4: "a"}), "second")
-    assert {row.order_id for row in VersionedFolder(spark, str(tmp_path)).written("second").collect()} == {1, 6}
     assert by_key(table.read(), "order_id", "pincode_reuse_count") == {1: 2, 2: 2, 3: 2, 4: 1, 5: None, 6: 2}
+
+    stored = f"{published_folder(spark, str(tmp_path))}/orders"
+    spark.read.parquet(stored).where("order_id = 2").write.mode("append").parquet(stored)
+    with pytest.raises(GrainError):
+        table.apply(load({7: "d"}), "third")
+    assert table.applied_loads() == ["first", "second"]
+
+
+def test_a_republication_that_was_stopped_reports_what_the_corrections_change(spark, awkward_dir, tmp_path):
+    output, corrected = str(tmp_path / "out"), tmp_path / "corrected"
+    move = filesystem.move
+
+    def failing(session, source, target):
+        if target.endswith(f"/{curated.QUEUE_NAME}"):
+            raise RuntimeError("stopped on purpose")
+        move(session, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(filesystem, "move", failing)
+        republish.curated_republish_run(spark, awkward_dir, output)
+    changes = republish.curated_republish_run(spark, awkward_dir, output)
+
+    merged = run_sql("order_export_upsert", awkward_dir)
+    orders = [dict(zip(merged.columns, row)) for row in merged.fetchall()]
+    write_shop(corrected, **{**awkward_tables(), "orders": orders})
+
+    def scores(name, data_dir):
+        columns = "user_id, week_start, risk_score_avg" if name == curated.WEEKLY_NAME else "order_id, risk_score"
+        return {row[:-1]: row[-1] for row in run_sql(name, data_dir).project(columns).fetchall()}
+
+    for name, *found in changes.collect():
+        old, new = scores(name, awkward_dir), scores(name, corrected)
+        rescored = sum(abs(old[key] - new[key]) > 1e-9 for key in old.keys() & new.keys())
+        assert found == [len(old), len(new), len(new.keys() - old.keys()), len(old.keys() - new.keys()), rescored]
+        assert_saved_as_defined(spark, tmp_path / "out", name, corrected)
+
+
+def test_undeclared_columns_are_carried_whatever_their_names_and_change_no_score(spark, awkward_dir, tmp_path):
+    shop = Shop.from_parquet(spark, awkward_dir)
+    extras = {
+        "shop_orders": {"gift note.x": F.lit(" a,b "), "Risk_Score": F.lit(1.5), "origin": F.lit(1)},
+        "shop_users": {"origin": F.lit(2), "tier": F.lit("gold"), "signed_up": F.col("user_created_ts")},
+        "shop_coupons": {"tier": F.lit(True)},
+    }
+    frames = {name: rows.withColumns(extras.get(name, {})) for name, rows in shop.frames().items()}
+    saved = curated.publish_fact(Shop.from_frames(frames), str(tmp_path), carry_undeclared=True)
+    assert saved.dtypes[len(FACT.columns) :] == [
+        ("gift note.x", "string"),
+        ("order_Risk_Score", "double"),
+        ("origin", "int"),
+        ("user_origin", "int"),
+        ("user_tier", "string"),
+        ("signed_up", "timestamp_ntz"),
+        ("coupon_tier", "boolean"),
+    ]
+    assert saved.where("NOT (signed_up <=> user_created_ts AND `gift note.x` <=> ' a,b ')").isEmpty()
+    assert_matches_sql(saved.select(*FACT.columns), FACT.name, awkward_dir)
+
+
+def test_without_a_method_column_no_order_is_cash_on_delivery(spark, tmp_path):
+    raw = write_sources(tmp_path / "raw", payments="order_id,payment_status\nO1,FAILED\n")
+    shop = curated.parse_raw_folder(spark, raw, FileOptions(text_ids=True))
+    fact = order_fact(shop, ["order_id", "payment_method", "cod_flag", "payment_fail_count_before_success"])
+    assert sorted(fact.collect()) == [("O1", None, 0, 1), ("O2", None, 0, 0)]
+
+
+def test_case_files_are_saved_in_the_order_in_which_they_are_read(scattered, awkward_dir, tmp_path):
+    cases.investigation_case_files(scattered, awkward_dir, str(tmp_path))
+    parts = sorted(Path(published_folder(scattered, str(tmp_path))).glob("*.parquet"))
+    keys = [(row["user_id"], row["event_no"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 1 and keys == sorted(set(keys))
+
+
+def test_the_backtest_judges_each_week_by_the_earlier_ones_and_saves_how(spark, tmp_path):
+    placed = [("2024-01-01", 90, 1), ("2024-01-07", 110, 3), ("2024-01-22", 129, 3), ("2024-01-23", 128, 2)]
+    shop = write_shop(
+        tmp_path / "shop",
+        orders=[{"order_id": n, "order_ts": f"{day} 12:00:00", "gross_amount": a} for n, (day, a, _) in enumerate(placed)],
+        order_items=[{"order_id": n, "product_id": 1, "quantity": count} for n, (*_, count) in enumerate(placed)],
+        products=[{"product_id": 1, "category": "Toys"}],
+    )
+    result = backtest.walk_forward_backtest(spark, shop, str(tmp_path))
+    bands = by_key(result, "order_id", "backtest_score", "backtest_band")
+    assert bands == {0: (0, "Unrated"), 1: (0, "Unrated"), 2: (20, "High"), 3: (0, "High")}
+
+    def saved(name):
+        return [row[1:] for row in spark.read.parquet(published_folder(spark, str(tmp_path / name))).collect()]
+
+    assert saved("quantity_limits") == [(Decimal("2.9"),)] and saved("band_cutoffs") == [(0, 0)]
+    assert ("Toys", 100, pytest.approx(200**0.5)) in saved("category_statistics")

@@ -15,8 +15,10 @@ QUERIES = find_queries()
 # The reports that list their rows whether or not any order is behind them.
 ROWS_WITHOUT_DATA = {
     "analysis_report_run": 6,
+    "confirmed_fraud_precision": 6,
     "control_comparison": 6,
     "control_light_checks": 2,
+    "curated_republish_run": 3,
     "curated_tables_run": 3,
     "experiment_readout": 5,
     "fraud_pattern_summary": 4,

@@ -2,20 +2,23 @@
 
 import csv
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from cartwarden.sources import files, schemas
+from cartwarden.plans.cleaning import tidy_orders
+from cartwarden.sources import files, filesystem, schemas
 from cartwarden.sources.batches import arrival_batches
 from cartwarden.sources.files import FileOptions
 from cartwarden.sources.outputs import AppendTable, KeyedTable, VersionedFolder, publish_csv, published_folder
+from cartwarden.sources.publication import Publication
 from cartwarden.sources.schemas import SHOP_TABLES, MissingColumnsError
 from cartwarden.sources.scratch import materialize, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
-from tests.support.compare import assert_same_rows, by_key
+from tests.support.compare import assert_same_rows, by_key, plan_of
 from tests.support.shops import frame
 
 
@@ -52,7 +55,7 @@ def test_columns_are_matched_by_name_and_may_drift(spark, tmp_path):
     assert order == (1, 1, 2, 3, "soon", None, 500, None, None, "011000", "hi")
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("line_breaks", [True, False, None])
 def test_rows_without_a_position_are_numbered_by_file_and_line(spark, tmp_path, line_breaks):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
@@ -96,15 +99,18 @@ def test_a_write_that_stops_leaves_the_earlier_table(spark, tmp_path):
     publish_csv(spark.range(2), path)
     before = published_folder(spark, path)
 
+    unfinished = []
+
     def write_and_stop(folder):
+        unfinished.append(folder)
         files.write_csv(spark.range(9), folder)
         raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
-        VersionedFolder(spark, path).commit(write_and_stop, is_full=True)
+        VersionedFolder(spark, path).commit(write_and_stop)
     assert published_folder(spark, path) == before
     assert publish_csv(spark.range(3), path).count() == 3
-    assert VersionedFolder(spark, path).superseded() == [before]
+    assert VersionedFolder(spark, path).superseded() == [before, *unfinished]
 
 
 def test_a_labelled_batch_is_appended_once(spark, tmp_path):
@@ -115,13 +121,81 @@ def test_a_labelled_batch_is_appended_once(spark, tmp_path):
 
 
 def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_parts=2), {}
-    for step in range(6):
-        table.upsert(spark.range(step, step + 3).selectExpr("id", f"{step} AS step"), f"step_{step}")
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"]), {}
+    for step in range(8):
+        table.upsert(spark.range(step, step + 3, 1, 1).selectExpr("id", f"{step} AS step"), f"step_{step}")
         table.upsert(spark.range(99).selectExpr("id", "-1 AS step"), "step_0")
         expected.update(dict.fromkeys(range(step, step + 3), step))
         assert by_key(table.read(), "id", "step") == expected
-        assert len(table.current()) <= 3
+    assert len(table.current()) <= 4
+    assert by_key(table.read_matching(spark.range(4, 99, 4)), "id", "step") == {4: 4, 8: 7}
+
+
+def test_small_batches_neither_rewrite_a_large_table_nor_scan_all_of_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(200_000).selectExpr("id", "xxhash64(id) AS value"), "history")
+    (history,) = table.current()
+    for step in range(7):
+        table.upsert(spark.range(step, step + 1, 1, 1).selectExpr("id", "0L AS value"), f"step_{step}")
+    assert table.current()[0] == history and len(table.current()) <= 4
+    pushed = "PushedFilters: [Or(And(GreaterThanOrEqual(id,"
+    assert pushed in plan_of(table.read_matching(spark.range(5, 200_000, 150_000)))
+
+
+def test_bookkeeping_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(spark.range(1), "first")
+    state = (tmp_path / "_commits" / "00000001.json").read_text()
+    for number in range(2, 10_001):
+        (tmp_path / "_commits" / f"{number:08d}.json").write_text(state)
+
+    touched, locate = [], filesystem._locate
+    monkeypatch.setattr(filesystem, "_locate", lambda session, path: touched.append(path) or locate(session, path))
+    table.append(spark.range(1), "second")
+    assert len(touched) < 120 and not {str(tmp_path), f"{tmp_path}/_commits", f"{tmp_path}/_labels"} & set(touched)
+    assert (table.commit_count(), table.read().count()) == (10_001, 2)
+
+
+def test_a_fixed_path_holds_one_whole_copy_and_only_own_copies_are_removed(spark, tmp_path):
+    def rows_at(path):
+        return spark.read.csv(path, header=True, recursiveFileLookup=True).count()
+
+    first_run, second_run = Publication(spark, str(tmp_path)), Publication(spark, str(tmp_path))
+    for count in (5, 3):
+        assert first_run.publish({"table": spark.range(count)}) == {"table": f"{tmp_path}/table"}
+    with pytest.raises(Exception, match="on purpose"):
+        first_run.publish({"table": spark.range(9), "other": spark.sql("SELECT string(raise_error('on purpose'))")})
+    assert (rows_at(first_run.path("table")), first_run.leftovers()) == (3, [])
+
+    second_run.publish({"table": spark.range(2)})
+    assert [rows_at(path) for path in (second_run.path("table"), *second_run.leftovers())] == [2, 3]
+
+
+def test_each_large_csv_source_is_split_unless_it_has_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    visits = (f'{number},{number},7,"a ""quoted"", device"' for number in range(1000))
+    (tmp_path / "sessions.csv").write_text("\n".join(["row_no,session_id,user_id,device_id", *visits]))
+    (tmp_path / "refunds.csv").write_text("order_id,refund_reason\n" + '1,"two\nlines"\n' * 1000)
+
+    sessions = files.read_csv(session, str(tmp_path / "sessions.csv"), schemas.SESSIONS)
+    refunds = files.read_csv(session, str(tmp_path / "refunds.csv"), schemas.REFUNDS)
+    assert sessions.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert sessions.groupBy("device_id").count().collect() == [('a "quoted", device', 1000)]
+    assert refunds.groupBy("refund_reason").count().collect() == [("two\nlines", 1000)]
+
+
+def test_typed_times_keep_their_fractions_of_a_second(scattered):
+    time = datetime(2024, 3, 10, 2, 30, 0, 250_000)
+    as_text = frame(scattered, schemas.ORDERS, [{"order_id": 1, "order_ts": time}])
+    typed = as_text.withColumn("order_ts", as_text.order_ts.cast("timestamp_ntz"))
+    assert tidy_orders(Shop.from_frames({"shop_orders": typed}).orders).first().order_ts == time
+    assert tidy_orders(as_text).first().order_ts is None
+
+
+def test_rows_without_a_sequence_number_come_in_the_first_batch(spark):
+    batches = arrival_batches(spark.createDataFrame([(1,), (None,), (9,)], "row_no long"), "row_no", 2)
+    assert [batch.count() for batch in batches.values()] == [2, 1]
 
 
 def test_batches_cover_every_row_once_and_in_order(spark):
@@ -139,9 +213,9 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
     assert outside.count() == 3
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    path = scratch_path(spark, "test")
-    assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
+    assert scratch_path(spark, "test").startswith(str(tmp_path))
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
