@@ -1,9 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Its pairwise terms can learn that an insult is worse beside the mention of a group, which no sum of weights per word
-can. Spark counts every term of every labelled text and keeps those tied to the label, so that the thousands of
+can. Spark counts every term of every training text and keeps those tied to the label, so that the thousands of
 neutral words in a long text add no noise. Training is iterative parameter mixing (McDonald et al., 2010): shards of
-bounded size each improve the current model, and Spark averages their results. No example is fetched or left out.
+bounded size each improve the current model, and Spark averages their results. No example is fetched.
 """
 
 import math
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.llm.arrays import find, flat_values, list_array, offsets_of, sorted_sets
-from cartwarden.llm.corpus import result_of, staged, with_text_columns
+from cartwarden.llm.corpus import staged, with_text_columns
 from cartwarden.llm.factorization import FactorizationMachine, Training
 from cartwarden.llm.words import split_words, word_hashes
 from cartwarden.sources.scratch import scratch_scope
 
 STEM_LETTERS = 5
+MAX_EXAMPLES = 2_000_000
 MAX_TERMS = 20_000
 MIN_EVIDENCE = 12.0
 RANK = 8
@@ -64,12 +65,15 @@ class ToxicityModel:
         return [pa.array(self.machine.probabilities(*self.features(*hashed_terms(texts))))]
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Return the label and terms of each training text. The labels are bounded, so they go to the texts."""
+
     def hashed(texts: pa.Array) -> list[pa.Array]:
         return [list_array(*hashed_terms(texts))]
 
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
-    labelled = staged(docs.select("doc_id", "text").join(verdicts, "doc_id"), "labelled-texts")
+    sampled = verdicts.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(verdicts.count() or 1)) < max_examples)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
     return with_text_columns(labelled, hashed, "terms array<int>", keep_text=False)
 
 
@@ -133,6 +137,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     rank: int = RANK,
+    max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     min_evidence: float = MIN_EVIDENCE,
     passes: int = PASSES,
@@ -141,12 +146,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
+    Of more than ``max_examples`` labelled documents, a sample of about that many is taken by a hash of the id.
     ``max_terms`` bounds the model at ``rank + 1`` numbers a term; with ``rank`` 0 it is linear. ``min_evidence`` is
     the least G statistic of a term. Null labels and null ids are ignored, a document labelled both ways counts as
     toxic, and repeated documents count each time. Without any labels, every text scores 0.25.
     """
     with scratch_scope(docs.sparkSession):
-        examples = result_of(docs, "toxicity-examples", lambda: _examples(docs, labels))
+        examples = staged(_examples(docs, labels, max_examples), "toxicity-examples")
         total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
         terms = _telling_terms(examples, total, toxic, max_terms, min_evidence)
         machine = FactorizationMachine.untrained(len(terms), rank, bias=math.log((toxic + 1) / (total - toxic + 3)))

@@ -67,7 +67,7 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
 
 def test_an_unseen_inflection_is_recognised_by_its_stem(spark):
     docs = documents(spark, [(n, f"{prose(n, 20)} {f'blick{n}' * (n % 5 == 0)}") for n in range(200)])
-    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"), max_examples=100)
     scored = score_toxicity(documents(spark, [(1, "Blickish"), (2, "blinking")]), model)
     assert by_key(scored, "doc_id", "predicted") == {1: 1, 2: 0}
 
