@@ -1,8 +1,8 @@
 """Removing every long substring that an earlier document has too, exactly, with sharded suffix arrays.
 
 1. :mod:`cartwarden.llm.anchors` rules out the windows that cannot be repeated, which is most of them.
-2. The others are cut out as short segments, one per run of windows with the same anchor. Identical segments are
-   merged before the shuffle, so a passage in a billion documents is sorted once.
+2. The others are cut out as short segments, one per run of windows with the same anchor. Identical regions and
+   segments are merged before the shuffle, so a passage in a billion documents is sorted once.
 3. Segments are sharded by anchor, which brings all equal windows together. The windows of an anchor with too many
    different segments are sharded by their own content instead.
 4. Each shard builds its suffix array block by block. Equal windows are neighbours there, and those of the earliest
@@ -56,17 +56,32 @@ def _as_bounds(runs: DataFrame, name: str) -> DataFrame:
     return runs.groupBy(*_DOCUMENT).agg(F.expr(bounds).alias(name))
 
 
+def _distinct_regions(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """Cut out the suspect regions, and keep each in its earliest document only, as ``starts``, ``sizes`` and ``bytes``.
+
+    This settles whole copies and boilerplate before they are divided into many overlapping segments.
+    """
+    region = f"string(substring(bytes, suspect[at] + 1, suspect[at + 1] - suspect[at] + {length - 1}))"
+    regions = f"transform(sequence(0, size(suspect) - 2, 2), at -> struct(suspect[at] AS start, {region} AS region))"
+    located = texts.join(suspects, _DOCUMENT).selectExpr(*_DOCUMENT, f"inline({regions})")
+    return (
+        _earliest_of_each(located.groupBy(*_DOCUMENT, "region").agg(*named(starts="collect_list(start)")), "region")
+        .selectExpr(*_DOCUMENT, "region", "explode(starts) AS start")
+        .groupBy(*_DOCUMENT)
+        .agg(*named(kept="collect_list(struct(start, octet_length(region) AS size, region))"))
+        .select(*_DOCUMENT, *named(starts="kept.start", sizes="kept.size", bytes="binary(array_join(kept.region, ''))"))
+    )
+
+
 def _segments(suspects: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Return the distinct segments of each document, with all the places where each starts in it."""
-    data, offsets = flat_bytes(suspects["bytes"])
-    bounds, bound_offsets = flat_values(suspects["suspect"])
-    region_rows, region_starts = owners(bound_offsets)[::2], bounds[::2]
-    region_sizes = bounds[1::2] - region_starts + length - 1
-    regions = data[ranges(offsets[region_rows] + region_starts, region_sizes)]
-
-    runs = anchor_runs(regions, offsets_of(region_sizes), length)
-    row, start, sizes = region_rows[runs.row], region_starts[runs.row] + runs.start, runs.count + length - 1
-    segments = binary_array(data[ranges(offsets[row] + start, sizes)], offsets_of(sizes))
+    """Return the distinct segments of each document's regions, with all the places where each starts in it."""
+    data, _ = flat_bytes(suspects["bytes"])
+    region_starts, row_offsets = flat_values(suspects["starts"])
+    region_offsets = offsets_of(flat_values(suspects["sizes"])[0])
+
+    runs = anchor_runs(data, region_offsets, length)
+    row, start, sizes = owners(row_offsets)[runs.row], region_starts[runs.row] + runs.start, runs.count + length - 1
+    segments = binary_array(data[ranges(region_offsets[runs.row] + runs.start, sizes)], offsets_of(sizes))
     identity = dense_ids(dense_ids(segments) * suspects.num_rows + row)
     order = np.argsort(identity, kind="stable")
     groups = run_offsets(run_starts(identity[order]))
@@ -82,18 +97,18 @@ def _segments(suspects: pa.RecordBatch, length: int) -> pa.RecordBatch:
     )
 
 
-def _earliest_of_each(segments: DataFrame) -> DataFrame:
-    """Keep each segment in its earliest document only. In the others, none of its windows can be an original."""
-    earliest = segments.groupBy("anchor", "segment").agg(*named(first="min(struct(doc_id, version, starts))"))
-    return earliest.select("anchor", "segment", "first.*")
+def _earliest_of_each(pieces: DataFrame, *content: str) -> DataFrame:
+    """Keep each piece of text in its earliest document only. In the others, none of its windows can be an original."""
+    earliest = pieces.groupBy(*content).agg(*named(first="min(struct(doc_id, version, starts))"))
+    return earliest.select(*content, "first.*")
 
 
-def _distinct_segments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+def _distinct_segments(regions: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_segments(part, length) for part in slices(batches, "bytes", _CUTTING_BYTES))
 
     schema = "anchor long, segment binary, doc_id long, version int, starts array<int>"
-    return _earliest_of_each(texts.join(suspects, _DOCUMENT).mapInArrow(cut, schema))
+    return _earliest_of_each(regions.mapInArrow(cut, schema), "anchor", "segment")
 
 
 def _sharded(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -107,7 +122,8 @@ def _sharded(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         .withColumn("anchor", F.xxhash64("segment"))
     )
     shards = (segments.select(F.sum(F.length("segment"))).first()[0] or 0) // shard_bytes + 1
-    routed = lookup(segments, crowded, "anchor", "left_anti").unionByName(_earliest_of_each(windows))
+    whole = lookup(segments, crowded, "anchor", "left_anti")
+    routed = whole.unionByName(_earliest_of_each(windows, "anchor", "segment"))
     return routed.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).drop("anchor")
 
 
@@ -146,7 +162,8 @@ def _repeated_bounds(docs: DataFrame, length: int, shard_bytes: int) -> DataFram
         F.col("doc_id").cast("long"), *named(version=F.hash("text"), bytes=text_or_empty().cast("binary"))
     )
     suspects = staged(_as_bounds(suspect_runs(texts, length, 4 * shard_bytes), "suspect"), "suspect-windows")
-    segments = staged(_distinct_segments(texts, suspects, length), "segments")
+    regions = staged(_distinct_regions(texts, suspects, length), "suspect-regions")
+    segments = staged(_distinct_segments(regions, length), "segments")
     originals = (
         spread(_sharded(segments, length, shard_bytes), "shard")
         .groupBy("shard")
