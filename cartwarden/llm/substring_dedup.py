@@ -13,7 +13,7 @@ Documents are ordered by ``doc_id``; different texts under one id are ordered by
 positions are held as ``bounds``, an ascending list in which starts and ends alternate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +61,10 @@ def _distinct_regions(texts: DataFrame, suspects: DataFrame, length: int) -> Dat
 
     This settles whole copies and boilerplate before they are divided into many overlapping segments.
     """
-    region = f"string(substring(bytes, suspect[at] + 1, suspect[at + 1] - suspect[at] + {length - 1}))"
+    region = f"string(substring(data, suspect[at] + 1, suspect[at + 1] - suspect[at] + {length - 1}))"
     regions = f"transform(sequence(0, size(suspect) - 2, 2), at -> struct(suspect[at] AS start, {region} AS region))"
+    # Reading a binary column copies it, whereas reading a lambda's argument does not.
+    regions = f"transform(array(bytes), data -> {regions})[0]"
     located = texts.join(suspects, _DOCUMENT).selectExpr(*_DOCUMENT, f"inline({regions})")
     return (
         _earliest_of_each(located.groupBy(*_DOCUMENT, "region").agg(*named(starts="collect_list(start)")), "region")
@@ -112,8 +114,8 @@ def _distinct_segments(regions: DataFrame, length: int) -> DataFrame:
 
 
 def _sharded(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    sizes = segments.groupBy("anchor").agg(*named(size="sum(length(segment))"))
-    crowded = staged(sizes.where(F.col("size") > shard_bytes).select("anchor"), "crowded-anchors")
+    sizes = named(size="sum(length(segment))", as_windows=f"sum(length(segment) - {length - 1}) * {length}")
+    crowded = staged(segments.groupBy("anchor").agg(*sizes).where(F.col("size") > shard_bytes), "crowded-anchors")
     windows = (
         lookup(segments, crowded, "anchor", "left_semi")
         .selectExpr("*", f"explode(sequence(0, length(segment) - {length})) AS shift")
@@ -121,7 +123,8 @@ def _sharded(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         .agg(*named(starts="flatten(collect_list(transform(starts, start -> start + shift)))"))
         .withColumn("anchor", F.xxhash64("segment"))
     )
-    shards = (segments.select(F.sum(F.length("segment"))).first()[0] or 0) // shard_bytes + 1
+    loads = segments.selectExpr("length(segment) AS size").union(crowded.selectExpr("as_windows - size"))
+    shards = (loads.select(F.sum("size")).first()[0] or 0) // shard_bytes + 1
     whole = lookup(segments, crowded, "anchor", "left_anti")
     routed = whole.unionByName(_earliest_of_each(windows, "anchor", "segment"))
     return routed.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).drop("anchor")
@@ -198,36 +201,37 @@ def with_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, shard_byt
     return docs.join(found.toDF(*names), same_document, "left").withColumn("repeated_spans", spans).drop(*names)
 
 
-def _outside(data: Column, begins: Column, ends: Column) -> Column:
-    gap_begins, gap_ends = F.array_prepend(ends, 0), F.array_append(begins, F.length(data))
-    gaps = F.zip_with(gap_begins, gap_ends, lambda begin, end: F.substring(data, begin + 1, end - begin).cast("string"))
-    # Casts between binary and string leave the bytes alone, and only strings can be joined in linear time.
-    return F.array_join(gaps, "")
+def _outside(spans_of: Callable[[Column], tuple[Column, Column]]) -> Column:
+    """Return the text outside the spans whose begins and ends ``spans_of`` gives for its bytes."""
+
+    def cut(data: Column) -> Column:
+        begins, ends = spans_of(data)
+        gaps = F.array_prepend(ends, 0), F.array_append(begins, F.length(data))
+        # Casts between binary and string leave the bytes alone, and only strings can be joined in linear time.
+        return F.array_join(F.zip_with(*gaps, lambda at, end: F.substring(data, at + 1, end - at).cast("string")), "")
+
+    # As a lambda's argument, the bytes are not copied for every span.
+    return F.transform(F.array(text_or_empty().cast("binary")), cut)[0]
 
 
 def with_kept_bytes(marked: DataFrame) -> DataFrame:
     """Add ``kept_bytes``, exactly the bytes outside ``repeated_spans``. A cut may have split a character."""
     spans = F.col("repeated_spans")
-    kept = _outside(F.col("kept_bytes"), spans["begin"], spans["end"]).cast("binary")
-    return marked.withColumn("kept_bytes", text_or_empty().cast("binary")).withColumn("kept_bytes", kept)
+    return marked.withColumn("kept_bytes", _outside(lambda _: (spans["begin"], spans["end"])).cast("binary"))
 
 
-def remove_repeated_substrings(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Return every row with its ``repeated_spans`` cut from ``text``. A character that is partly repeated stays."""
-    data, spans = spare_name(docs, "bytes"), F.col("repeated_spans")
+def _whole_characters(data: Column) -> tuple[Column, Column]:
+    """Shrink each span to the characters that lie wholly inside it."""
 
-    def to_character(position: Column, direction: int) -> Column:
-        def is_inside(step: int) -> Column:
-            return F.substring(data, position + direction * step + 1, 1).between(b"\x80", b"\xbf")
+    def moved(position: Column, direction: int) -> Column:
+        inside = [F.substring(data, position + direction * step + 1, 1).between(b"\x80", b"\xbf") for step in range(3)]
+        return position + direction * F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3)
 
-        steps = F.when(~is_inside(0), 0).when(~is_inside(1), 1).when(~is_inside(2), 2).otherwise(3)
-        return position + direction * steps
+    begins = F.transform("repeated_spans", lambda span: moved(span["begin"], 1))
+    return begins, F.zip_with(begins, "repeated_spans", lambda begin, span: F.greatest(begin, moved(span["end"], -1)))
 
-    begins = F.transform(spans, lambda span: to_character(span["begin"], 1))
-    ends = F.transform(spans, lambda span: F.greatest(to_character(span["begin"], 1), to_character(span["end"], -1)))
-    return (
-        with_repeated_spans(docs, min_length)
-        .withColumn(data, F.col("text").cast("binary"))
-        .withColumn("text", F.when(F.size(spans) > 0, _outside(F.col(data), begins, ends)).otherwise(F.col("text")))
-        .drop(data)
-    )
+
+def remove_repeated_substrings(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Return every row with its ``repeated_spans`` cut from ``text``. A character that is partly repeated stays."""
+    text = F.when(F.size("repeated_spans") > 0, _outside(_whole_characters)).otherwise(F.col("text"))
+    return with_repeated_spans(docs, min_length).withColumn("text", text)

@@ -14,7 +14,8 @@ from cartwarden.llm.substring_dedup import remove_repeated_substrings, with_kept
 from cartwarden.llm.suffix_sort import COVER, PERIOD, BlockwiseSuffixSorter, suffix_array
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, rows_of, sample_rows, with_clashes
 
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"abaab"]), st.integers(1, 70)), max_size=8)
+UNITS = st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"abaab"])
+REPETITIVE = st.lists(st.tuples(UNITS, st.integers(1, 70)), max_size=8)
 
 
 def brute_force(rows, length=50):
@@ -88,6 +89,12 @@ def test_cut_texts_stay_valid_and_odd_ids_are_defined(spark):
     assert found == ordered((doc_id, text, "bytes", "bounds") for doc_id, _, text in cases)
 
 
+def test_a_very_long_text_with_very_many_spans(spark):
+    passage, parts = prose(1, 10), [f"<{n}>" for n in range(50_000)]
+    cut = remove_repeated_substrings(documents(spark, [(1, passage), (2, passage.join(parts))]))
+    assert rows_of(cut.where("text LIKE '<%'"), "doc_id", "text") == [(2, "".join(parts))]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
