@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -15,6 +16,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL = re.compile(r"[-_]\d+$")
+_LAYOUT_LABEL = re.compile(r"\b(?:has|no|with|without)[-_]\S+", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements that have no content, those that do not interrupt a line, and those that a sibling closes.
@@ -28,7 +31,7 @@ _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 # Elements, and words in a class, id or role, by which a page says that something is not its article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
 _FURNITURE_LABELS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
@@ -120,21 +123,21 @@ class _Reader:
 
     def open(self, name: str, attributes: dict[str, str]) -> None:
         parent = self.current
-        style = "-".join(_LABEL_WORD.findall(attributes.get("class", "").partition(" ")[0]))
+        first_class = attributes.get("class", "").partition(" ")[0]
+        style = _SERIAL.sub("", first_class) or attributes.get("id", "").rstrip(digits)
         element = self.current = Element(name, parent, hash((parent.box.slot, name, style)), len(self.page.blocks))
         element.in_link = name == "a" or parent.in_link
         element.box = parent.box if name in _INLINE else element
         element.article = element if name in _ARTICLES or attributes.get("role") in _ARTICLES else parent.article
-        element.furniture = element if _is_furniture(name, attributes, parent.article) else parent.furniture
+        if name not in _NEVER_FURNITURE:
+            element.furniture = element if _is_furniture(name, attributes, parent.article) else parent.furniture
         self.open_names[name] += 1
         if style and name not in _INLINE:
             self.page.tokens.append(f"<.{style}>")
 
 
 def _is_furniture(name: str, attributes: dict[str, str], article: Element | None) -> bool:
-    if name in _NEVER_FURNITURE:
-        return False
-    labels = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('role', '')}"
+    labels = _LAYOUT_LABEL.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
     signs = _FURNITURE_LABELS.intersection(map(str.lower, _LABEL_WORD.findall(labels))) | _FURNITURE_TAGS & {name}
     if article and article.name == "article":
         signs -= {"header"}

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import count
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from tests.llm.corpora import documents, ordered, prose, rows_of, sample_rows, w
 from tests.support.compare import by_key
 
 SCHEMA = "page_id long, url string, html string"
-FRAGMENTS = "<p> </p> <div> </div> <article> </article> <h1> <nav> </nav> <a> </a> <b> <li> <br> < > \" <!-- <script> x y"
+TAGS = "p /p div /div article /article h1 nav /nav a /a b li br script".split()
+FRAGMENTS = [*(f"<{tag}>" for tag in TAGS), "<", ">", '"', "<!--", "x", "y"]
 
 
 def article(number):
@@ -24,9 +26,9 @@ def article(number):
 
 def unmarked_page(number, blocks):
     """A page whose markup does not say which part is which."""
-    before = [prose(-1, 12), prose(5000 + number % 3, 15)]
+    top = f"<div>{prose(-1, 12)}</div><div>{prose(5000 + number % 3, 15)}</div>"
     body = "".join(f"<p>{block}</p>" for block in blocks)
-    return f"<body><div>{before[0]}</div><div>{before[1]}</div>{body}<p>{prose(9000, 9)}</p><div>{prose(9001, 20)}</div>"
+    return f"<body>{top}{body}<p>{prose(9000, 9)}</p><div>{prose(9001, 20)}</div>"
 
 
 @settings(deadline=None)
@@ -71,27 +73,30 @@ def test_unmarked_comments_and_a_rotating_advert_inside_the_article_go():
         ("<header>site</header><nav>menu</nav><p>body</p><aside>side</aside><footer>end</footer>", "body"),
         ("<article><header><h1>Title</h1></header><p>body<div class='reader-comments'>hi</div>", "Title\nbody"),
         ("<article><p>one<span class=ad>buy</span></p><form>mail</form><ul><li>two<li>three</ul>", "one\ntwo\nthree"),
-        ("<form><nav>menu</nav><h1>The whole page</h1><p>is inside one form</p></form>", "The whole page\nis inside one form"),
+        ("<form><nav>menu</nav><h1>All of it</h1><p>is inside one form</p></form>", "All of it\nis inside one form"),
         ("<p hidden>no</p><p style='display: none'>no</p><p>yes <a href=x>link</a></p><p><a>menu</a>", "yes link"),
+        ("<div class='page has-sidebar'><div class=c1><p>the main part</div><div class=c2><p>side", "the main part"),
+        ("<form><main><p>body</main><p>sign up</form>", "body"),
         ("<p>cut off<a href='x", "cut off"),
         ("<script>never closed <p>text", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(11),
+    ids=count(),
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
     assert extract_host([page]) == [text]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS.split())).map(" ".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(" ".join), max_size=4))
 def test_any_tag_soup_gives_clean_blocks(pages):
     for text in extract_host(pages):
         assert all(block and block == " ".join(block.split()) for block in text.splitlines())
 
 
 def test_odd_rows_and_a_host_in_many_shards(scattered):
-    cases = [(n, f"https://big.example/{n}", unmarked_page(n, article(n)), "\n".join(article(n))) for n in range(2, 200)]
+    articles = {n: article(n) for n in range(2, 200)}
+    cases = [(n, f"https://big.example/{n}", unmarked_page(n, own), "\n".join(own)) for n, own in articles.items()]
     long_text = prose(1, 200_000)
     cases += [cases[0], (None, None, "<p>no url", "no url"), (201, "::", None, ""), (202, "http://b.example", "", "")]
     cases += [(203, "http://c.example", f"<p>{long_text}", long_text)] * 2

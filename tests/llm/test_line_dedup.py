@@ -52,7 +52,8 @@ def test_texts_without_boilerplate_are_unchanged(spark):
 
 
 def test_the_site_may_be_the_host_of_a_url(spark):
-    rows = [(1, "https://WWW.a.example/1", "x\nmenu"), (2, "http://a.example:80/2", "y\nmenu"), (3, "b.example", "menu")]
+    rows = [(1, "https://WWW.a.example/1", "x\nmenu"), (2, "http://a.example:80/2", "y\nmenu")]
+    rows.append((3, "b.example", "menu"))
     cleaned = remove_boilerplate_lines(documents(spark, rows, SCHEMA), url_host("source"), min_pages=2)
     assert by_key(cleaned, "doc_id", "text") == {1: "x", 2: "y", 3: "menu"}
 

@@ -66,7 +66,8 @@ def test_the_search_keeps_every_item_and_ends_at_a_local_optimum(sizes):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     docs = with_clashes(documents(spark, ROWS), "piece", "length", "token_ids")
-    assert rows_of(tokenize_into_pieces(docs, tokenizer_path(name), 64), "*") == ordered(expected_pieces(ROWS, 64, name))
+    pieces = tokenize_into_pieces(docs, tokenizer_path(name), 64)
+    assert rows_of(pieces, "*") == ordered(expected_pieces(ROWS, 64, name))
 
 
 def test_sequences_give_back_every_piece(spark):

@@ -54,9 +54,11 @@ def test_pairs_are_learnt_that_no_linear_model_can_tell_apart(spark):
 
 
 def test_odd_rows_are_learnt_from_and_scored(spark):
-    rows = [(n, f"{prose(n, 20)} {'Zorp!' * (n % 5 == 0)}") for n in range(200)] + [(None, "zorp"), (200, None), (1, "x")]
+    rows = [(n, f"{prose(n, 20)} {'Zorp!' * (n % 5 == 0)}") for n in range(200)]
+    rows += [(None, "zorp"), (200, None), (1, "x")]
     labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 0), (None, 1), (3, None), (200, 0)]
-    model = train_toxicity_model(with_clashes(documents(spark, rows), "toxic", "terms"), documents(spark, labels, LABELS))
+    docs = with_clashes(documents(spark, rows), "toxic", "terms")
+    model = train_toxicity_model(docs, documents(spark, labels, LABELS))
 
     cases = [(n, text, 0) for n, text in enumerate(ODD_TEXTS)] + [(None, "you (ZORP)", 1)] * 2
     cases += [(50, prose(1, 300_000), 0), (51, f"{prose(1, 300_000)} zorp", 1)]
