@@ -6,16 +6,19 @@ null or empty passes, and is packed as an end token. Rows without a ``doc_id`` g
 are treated alike, and an empty table gives no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.llm.corpus import read_table, staged, tokenizer_path
+from cartwarden.llm.corpus import read_table, result_of, tokenizer_path
 from cartwarden.llm.line_dedup import remove_boilerplate_lines
 from cartwarden.llm.near_dedup import drop_near_copies
 from cartwarden.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces
 from cartwarden.llm.queries import WORD_TOKENIZER
 from cartwarden.llm.substring_dedup import remove_repeated_substrings
 from cartwarden.llm.toxicity import score_toxicity, train_toxicity_model
+from cartwarden.session import build_session
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -76,6 +79,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn a corpus folder's documents into training sequences, saving each stage as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+
+    def through(stages: list) -> DataFrame:
+        """Each stage's input is made within its own scratch scope, and so is freed once its output is saved."""
+        *earlier, (name, stage) = stages
+        return result_of(docs, name, lambda: stage(spark, through(earlier) if earlier else docs, sf_dir))
+
+    return through(STAGES)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("corpus_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
