@@ -22,6 +22,8 @@ LEFT JOIN (
         UNPIVOT (touched FOR control IN (hold_high_risk, cod_otp, coupon_cap, payment_block, device_verification))
     WHERE touched = 1
     GROUP BY dimension, segment, control
-    QUALIFY row_number() OVER (PARTITION BY dimension, segment ORDER BY sum(loss_amount) / (count(*) + 50) DESC, control) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dimension, segment ORDER BY sum(loss_amount) / (count(*) + 50) DESC, control
+    ) = 1
 ) USING (dimension, segment)
 WHERE loss_rank <= 3 OR risk_rank <= 3

@@ -18,7 +18,9 @@ triangle AS (
     GROUP BY week_start, lag_weeks
 ),
 factors AS (
-    SELECT lag_weeks, coalesce(sum(known_losses) / nullif(sum(losses_before) FILTER (known_losses >= 0), 0), 1) AS factor
+    SELECT
+        lag_weeks,
+        coalesce(sum(known_losses) / nullif(sum(losses_before) FILTER (known_losses >= 0), 0), 1) AS factor
     FROM triangle
     GROUP BY lag_weeks
 )

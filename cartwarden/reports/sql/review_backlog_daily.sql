@@ -5,7 +5,9 @@ WITH reviews AS (
     FROM latest_reviews
     WHERE queued_ts IS NOT NULL AND (decided_ts IS NULL OR decided_ts >= queued_ts)
 ),
-dates AS (SELECT queued_on AS review_date FROM reviews UNION SELECT decided_on FROM reviews WHERE decided_on IS NOT NULL),
+dates AS (
+    SELECT queued_on AS review_date FROM reviews UNION SELECT decided_on FROM reviews WHERE decided_on IS NOT NULL
+),
 open_reviews AS (
     SELECT review_date AS open_on, order_id
     FROM dates JOIN reviews ON queued_on <= review_date AND (decided_on IS NULL OR decided_on > review_date)

@@ -1,8 +1,8 @@
 """Splitting clusters that popular devices and pincodes glue together into cases of a workable size.
 
-Each device and pincode is a *clue*. A clue with k accounts ties every two of them by 1 / (k - 1). Starting from farms and
-single accounts, two groups merge only if the mean tie between them exceeds a set resolution, as in the constant
-Potts model of Traag, Van Dooren and Nesterov (2011). A stock browser fingerprint therefore holds nobody
+Each device and pincode is a *clue*. A clue with k accounts ties every two of them by 1 / (k - 1). Starting from
+farms and single accounts, two groups merge only if the mean tie between them exceeds a set resolution, as in the
+constant Potts model of Traag, Van Dooren and Nesterov (2011). A stock browser fingerprint therefore holds nobody
 together, while a ring that passes a few handsets around and orders to one address stays whole.
 
 Ties thin out as a ring grows, so farms are found first, by a measure that ignores size: see :mod:`.farms`.

@@ -304,9 +304,10 @@ def test_case_files_are_saved_in_the_order_in_which_they_are_read(scattered, awk
 
 def test_the_backtest_judges_each_week_by_the_earlier_ones_and_saves_how(spark, tmp_path):
     placed = [("2024-01-01", 90, 1), ("2024-01-07", 110, 3), ("2024-01-22", 129, 3), ("2024-01-23", 128, 2)]
+    orders = [{"order_id": n, "order_ts": f"{day} 12:00:00", "gross_amount": a} for n, (day, a, _) in enumerate(placed)]
     shop = write_shop(
         tmp_path / "shop",
-        orders=[{"order_id": n, "order_ts": f"{day} 12:00:00", "gross_amount": a} for n, (day, a, _) in enumerate(placed)],
+        orders=orders,
         order_items=[{"order_id": n, "product_id": 1, "quantity": count} for n, (*_, count) in enumerate(placed)],
         products=[{"product_id": 1, "category": "Toys"}],
     )

@@ -58,7 +58,9 @@ SHOP = {
         "coupon_id max_discount min_cart_value new_user_only start_date end_date",
         ("NEW", 30, 100, 1, "2024-01-01", "2024-01-07"),
     ),
-    "parcel_scans": table("shipment_id scan_ts scan_type", (1, "2024-01-03", "delivered"), (1, LAST_SECOND, "Returned")),
+    "parcel_scans": table(
+        "shipment_id scan_ts scan_type", (1, "2024-01-03", "delivered"), (1, LAST_SECOND, "Returned")
+    ),
     "order_reviews": table(
         "review_id order_id queued_ts decided_ts verdict",
         (1, 1, "2024-01-01 13:00", "2024-01-02 13:00", "genuine"),
@@ -136,7 +138,11 @@ EXPECTED = {
         ("unknown", 1, 0, 0.0, 1, 0.0),
         ("upi ", 1, 1, 1.0, 0, None),
     ],
-    "payment_failure_by_session": [(1, 2, 4, 3, 0.75, 2, 1.0), (2, 1, 3, 2, 2 / 3, 2, 2 / 3), (5, 1, 1, 0, 0.0, 1, 0.0)],
+    "payment_failure_by_session": [
+        (1, 2, 4, 3, 0.75, 2, 1.0),
+        (2, 1, 3, 2, 2 / 3, 2, 2 / 3),
+        (5, 1, 1, 0, 0.0, 1, 0.0),
+    ],
     "payment_failure_by_order": [
         (1, 1, 0, 0.0, True, 0, 50),
         (2, 3, 3, 1.0, False, None, 50),
