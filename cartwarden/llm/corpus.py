@@ -15,7 +15,11 @@ from cartwarden.sources.scratch import materialize, scratch_scope
 
 TextFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds two input batches at times, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,7 +52,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back, freeing the shuffle files that this took."""
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, purpose)
 
 

@@ -44,7 +44,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word = self._each(_SPACING_PROBE.split()).flatten() == self._each([_SPACING_PROBE]).flatten()
         self._separator = self._each([_SEPARATOR]).flatten().to_numpy()
-        self._cache = WordCache(self._together if len(self._separator) == 1 else self._each)
+        self._cache = WordCache()
 
     def _each(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -62,7 +62,9 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._cache.expand(split_words(texts)) if self._by_word else flat_values(self._each(texts.to_pylist()))
+        if not self._by_word:
+            return flat_values(self._each(texts.to_pylist()))
+        return self._cache.expand(split_words(texts), self._together if len(self._separator) == 1 else self._each)
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:

@@ -45,21 +45,24 @@ class PieceModel:
         self._normalizer = Normalizer(character_map, spec.remove_extra_whitespaces, spec.add_dummy_prefix)
         spec.precompiled_charsmap, spec.remove_extra_whitespaces, spec.add_dummy_prefix = b"", False, False
         self._without_normalization = model.SerializeToString()
+        self._segments = WordCache(capacity=200_000)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
 
     @cached_property
-    def _segments(self) -> WordCache:
-        segmenter = SentencePieceProcessor(model_proto=self._without_normalization)
-        return WordCache(lambda words: pa.array(segmenter.encode(words, num_threads=1), NUMBER_LIST), 200_000)
+    def _segmenter(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._without_normalization)
+
+    def _segment(self, words: list[str]) -> pa.Array:
+        return pa.array(self._segmenter.encode(words, num_threads=1), NUMBER_LIST)
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """Return each text's ids with the end id, and the byte at which the span of each id begins and ends."""
         data, offsets = flat_bytes(texts)
         normalized = self._normalizer.normalize(data, offsets)
-        ids, bounds = self._segments.expand(_words(normalized))
+        ids, bounds = self._segments.expand(_words(normalized), self._segment)
 
         begins = normalized.origins[offsets_of(self._widths[ids])[:-1]]
         begins = np.insert(begins, bounds[1:], normalized.ends)

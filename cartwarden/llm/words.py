@@ -41,21 +41,20 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 
 
 class WordCache:
-    """Turns each word into a list of numbers, remembering the answers for about ``capacity`` words.
+    """Turns each word into a list of numbers, remembering the answers for about ``capacity`` words."""
 
-    ``translate`` takes the words not seen before and returns an Arrow list of 32-bit numbers for each.
-    """
-
-    def __init__(self, translate: Callable[[list[str]], pa.Array], capacity: int = 1_000_000) -> None:
-        self._translate = translate
+    def __init__(self, capacity: int = 1_000_000) -> None:
         self._capacity = capacity
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._answers = pa.array([], pa.string()), pa.array([], NUMBER_LIST)
 
-    def expand(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Return the numbers of all words in text order, and the offsets of the texts among them."""
+    def expand(self, words: Words, translate: Callable[[list[str]], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the numbers of all words in text order, and the offsets of the texts among them.
+
+        ``translate`` takes the words not seen before and returns an Arrow list of 32-bit numbers for each.
+        """
         if len(self._words) > self._capacity:
             self._forget()
         known = len(self._words)
@@ -63,6 +62,6 @@ class WordCache:
         self._words = merged.dictionary
         unseen = self._words[known:].to_numpy(zero_copy_only=False).tolist()
         if unseen:
-            self._answers = pa.concat_arrays([self._answers, self._translate(unseen)])
+            self._answers = pa.concat_arrays([self._answers, translate(unseen)])
         numbers, word_offsets = flat_values(self._answers.take(merged.indices.to_numpy()[known:][words.codes]))
         return numbers, word_offsets[words.offsets]
