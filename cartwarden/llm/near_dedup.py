@@ -6,7 +6,8 @@
 3. Each list is handed to its most typical member, its hub. The lists of a group of near copies mostly agree on the
    hub, so a node's full set travels a few times and not once per list.
 4. The nodes around a hub are linked in tiles of bounded size, by :func:`cartwarden.llm.bottom_k.link_similar`. First
-   each block meets the hub, which is linear. Only the nodes that this leaves apart then meet the other blocks.
+   each block meets the hub, which is linear. Only the nodes that no chain of such links joins to the hub then meet
+   the other blocks.
 5. Connected components over these spanning links give the groups.
 """
 
@@ -28,7 +29,7 @@ from cartwarden.operators.joins import lookup
 BLOCK_SHINGLES = 500_000
 BLOCK_NODES = 1_000
 
-_LINKS = "hub long, node long, root long"
+_LINKS = "node long, root long"
 
 
 def _with_smallest_hashes(docs: DataFrame, width: int, at_most: int | None) -> DataFrame:
@@ -69,7 +70,8 @@ def _list_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _around_hubs(entries: DataFrame, block_shingles: int, block_nodes: int) -> DataFrame:
     """Return each ``hub`` and ``node`` with the values of the hub's lists that the node is in, and its ``load``."""
     hubs = entries.groupBy("value").agg(*named(hub="max(struct(typicality, node)).node", size="count(*)"))
-    load = f"least(1, greatest(max(n_shingles) / {block_shingles}, 1 / {block_nodes}))"
+    # Decimal loads add up the same in any order, so a task that runs again finds the same number of blocks.
+    load = f"CAST(least(1, greatest(max(n_shingles) / {block_shingles}, 1 / {block_nodes})) AS decimal(8,7))"
     return (
         lookup(entries, hubs.where("size > 1"), "value", "inner")
         .groupBy("hub", "node")
@@ -77,9 +79,15 @@ def _around_hubs(entries: DataFrame, block_shingles: int, block_nodes: int) -> D
     )
 
 
+def _blocks_for(members: str) -> str:
+    return f"bigint(ceil(sum(IF({members}, load, 0))))"
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Shingle the ``wanted`` nodes again, which is cheaper than having stored the sets of all documents."""
-    texts = docs.select("doc_id", "text").join(wanted.selectExpr("doc_id", "node", "fingerprint AS expected"), "doc_id")
+    # The wanted nodes grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    wanted = wanted.selectExpr("doc_id", "node", "fingerprint AS expected").hint("shuffle_hash")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
     return _with_smallest_hashes(texts, width, None).where("fingerprint = expected").select("node", "hashes")
 
 
@@ -92,7 +100,7 @@ def _linked(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         comparer = SetComparer(*flat_values(tile["hashes"]), similarity)
         roots = link_similar(comparer, tile["listed"].to_pylist(), tile["label"].to_pylist())
         named_roots = [hub if root == roots.get(hub) else root for root in roots.values()]
-        return pa.table({"hub": [hub] * len(roots), "node": list(roots), "root": named_roots})
+        return pa.table({"node": list(roots), "root": named_roots})
 
     filled = lookup(tiles.selectExpr("hub", "tile", "node", "label", "listed", "label <> hub AS apart"), sets, "node")
     return spread(filled, "hub", "tile").groupBy("hub", "tile").applyInArrow(link, _LINKS)
@@ -103,12 +111,14 @@ def _tiles_with_hub(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return lookup(members, blocks, "hub").select("*", *named(label="node", tile=tiles))
 
 
-def _tiles_of_the_rest(members: DataFrame, blocks: DataFrame, first_links: DataFrame) -> DataFrame:
+def _tiles_of_the_rest(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
     """Pair each block of nodes still apart from the hub with every later block, the joined nodes' coming last."""
-    divided = lookup(members, blocks.where("blocks > 1"), "hub", "left_semi")
-    labelled = divided.join(first_links.distinct().withColumnRenamed("root", "label"), ["hub", "node"])
+    labelled = lookup(members, blocks.where("blocks > 1"), "hub", "left_semi")
+    for end in ("hub", "node"):
+        labelled = lookup(labelled, components.toDF(end, f"{end}_root"), end)
+    labelled = labelled.withColumn("label", F.expr("IF(node_root = hub_root, hub, coalesce(node_root, node))"))
     counts = labelled.groupBy("hub").agg(
-        *named(apart="ceil(sum(IF(label = hub, 0, load)))", joined="ceil(sum(IF(label = hub, load, 0)))")
+        *named(apart=_blocks_for("label <> hub"), joined=_blocks_for("label = hub"))
     )
     block = "IF(label = hub, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
     return (
@@ -120,6 +130,10 @@ def _tiles_of_the_rest(members: DataFrame, blocks: DataFrame, first_links: DataF
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return staged(connected_components(links.toDF("a", "b")).select("vertex", "component"), "components")
+
+
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_nodes: int) -> DataFrame:
     width = similarity.shingle_words
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
@@ -134,12 +148,11 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_
     entries = staged(_list_entries(nodes, similarity), "inverted-lists")
     members = staged(_around_hubs(entries, block_shingles, block_nodes), "around-hubs")
     sets = staged(_full_sets(docs, nodes.join(members, "node", "left_semi"), width), "shingle-sets")
-    blocks = staged(members.groupBy("hub").agg(*named(blocks="ceil(sum(load))")), "blocks")
-    first_links = staged(_linked(_tiles_with_hub(members, blocks), sets, similarity), "links")
-    later_links = staged(_linked(_tiles_of_the_rest(members, blocks, first_links), sets, similarity), "links")
+    blocks = staged(members.groupBy("hub").agg(*named(blocks=_blocks_for("true"))), "blocks")
+    first = _components(_linked(_tiles_with_hub(members, blocks), sets, similarity))
+    later_links = _linked(_tiles_of_the_rest(members, blocks, first), sets, similarity)
 
-    components = connected_components(first_links.union(later_links).selectExpr("node AS a", "root AS b"))
-    linked = nodes.join(components.withColumnRenamed("vertex", "node"), "node")
+    linked = nodes.join(_components(first.union(later_links)).toDF("node", "component"), "node")
     linked = staged(linked.select("fingerprint", "doc_id", "component"), "components")
     smallest = linked.groupBy("component").agg(*named(smallest_id="min(doc_id)"))
     labels = nodes.selectExpr("fingerprint", "doc_id AS first_copy").join(
