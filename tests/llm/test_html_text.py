@@ -105,6 +105,15 @@ def test_odd_rows_and_a_host_in_many_shards(scattered):
     assert rows_of(found, "*") == ordered((page_id, url, text) for page_id, url, _, text in cases)
 
 
+def test_an_advert_that_two_pages_in_different_shards_show_goes(scattered):
+    def page(number):
+        return f"<div>{prose(5000 + number // 2, 15)}</div><p>{prose(number, 200)}</p>"
+
+    pages = documents(scattered, [(n, f"https://big.example/{n}", page(n)) for n in range(100)], SCHEMA)
+    found = by_key(extract_main_text(pages, shard_bytes=10_000), "page_id", "text")
+    assert found == {n: prose(n, 200) for n in range(100)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).isEmpty()
 
