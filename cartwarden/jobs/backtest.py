@@ -7,7 +7,6 @@ fixed number of times however many weeks there are.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwarden.behaviour.history import reuse_at_order_time
 from cartwarden.functions import moments
