@@ -5,80 +5,44 @@ Only the lengths are shuffled. They are dealt at random into pools of bounded si
 pooled again and searched once more, so that the waste does not grow with the number of pools.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cartwarden.functions.expressions import named
-from cartwarden.llm.arrays import flat_values, list_array, offsets_of, owners, run_offsets, run_starts, slices
+from cartwarden.llm.arrays import list_array, offsets_of, owners, run_offsets, run_starts, slices
 from cartwarden.llm.bins import Bin, best_fit_decreasing, improve_by_swaps
 from cartwarden.llm.corpus import spread, staged, text_or_empty
-from cartwarden.llm.words import NUMBER_LIST, WordCache, split_words
+from cartwarden.llm.word_encoder import WordEncoder
 
 CAPACITY = 2048
 POOL_PIECES = 50_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
+_PIECES = "doc_id long, piece int, start long, length long, token_ids array<int>"
 _PLACES = "item long, length long, sequence_id long, offset long, fill long, n_pieces long"
-
-# A tokenizer that encodes this text as it does its words one by one takes no notice of white space.
-_SPACING_PROBE = " One  two,\tthree\nfour's 56 \u0301e\r\n(seven) ! ? "
-_SEPARATOR = "`"
-_WORDS_PER_CALL = 200
 _SLICE_BYTES = 4 << 20
 
 
-class _Encoder:
-    """Encodes texts word by word through a cache if the tokenizer ignores white space, and whole if it does not."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._each(_SPACING_PROBE.split()).flatten() == self._each([_SPACING_PROBE]).flatten()
-        self._separator = self._each([_SEPARATOR]).flatten().to_numpy()
-        self._cache = WordCache()
-
-    def _each(self, texts: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], NUMBER_LIST)
-
-    def _together(self, words: list[str]) -> pa.Array:
-        """Encode many words per call, which halves the cost, unless one of them yields the separator itself."""
-        parts = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words[first : first + _WORDS_PER_CALL]
-            ids = self._each([f" {_SEPARATOR} ".join([*group, ""])]).flatten().to_numpy()
-            ends = np.flatnonzero(ids == self._separator)
-            lists = list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-            parts.append(lists if len(lists) == len(group) else self._each(group))
-        return pa.concat_arrays(parts)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            return flat_values(self._each(texts.to_pylist()))
-        return self._cache.expand(split_words(texts), self._together if len(self._separator) == 1 else self._each)
-
-
 def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Return the ``token_ids`` of each document and then ``end_id``, cut every ``capacity`` ids.
 
-    A row has ``doc_id``, its ``piece`` number from 0, the ``start`` of the piece within the document, its ``length``,
-    its ids, and their checksum ``ids_crc32`` as little-endian 32-bit numbers. A null or empty text gives the end id
-    alone. Every row is encoded, whether or not its id is null or repeated, and other columns are left out.
-    ``tokenizer_file`` is read where this function is called.
+    A row has ``doc_id``, its ``piece`` number from 0, the ``start`` of the piece within the document, its ``length``
+    and its ids. A null or empty text gives the end id alone. Every row is encoded, whether or not its id is null or
+    repeated. An empty table gives no rows, and other columns are left out. ``tokenizer_file`` is read where this
+    function is called.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = WordEncoder(definition)
         for part in slices(batches, "text", _SLICE_BYTES):
             ids, offsets = encoder.encode(part["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -92,7 +56,6 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = C
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": np.diff(bounds),
-                    "ids_crc32": [crc32(ids[first:end].astype("<u4")) for first, end in pairwise(bounds.tolist())],
                     "token_ids": list_array(ids, bounds),
                 }
             )

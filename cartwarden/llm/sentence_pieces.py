@@ -55,8 +55,8 @@ class PieceModel:
     def _segmenter(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._without_normalization)
 
-    def _segment(self, words: list[str]) -> pa.Array:
-        return pa.array(self._segmenter.encode(words, num_threads=1), NUMBER_LIST)
+    def _segment(self, words: pa.Array) -> pa.Array:
+        return pa.array(self._segmenter.encode(words.to_pylist(), num_threads=1), NUMBER_LIST)
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """Return each text's ids with the end id, and the byte at which the span of each id begins and ends."""

@@ -50,7 +50,7 @@ class WordCache:
     def _forget(self) -> None:
         self._words, self._answers = pa.array([], pa.string()), pa.array([], NUMBER_LIST)
 
-    def expand(self, words: Words, translate: Callable[[list[str]], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    def expand(self, words: Words, translate: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         """Return the numbers of all words in text order, and the offsets of the texts among them.
 
         ``translate`` takes the words not seen before and returns an Arrow list of 32-bit numbers for each.
@@ -60,8 +60,7 @@ class WordCache:
         known = len(self._words)
         merged = pa.concat_arrays([self._words, words.vocabulary]).dictionary_encode()
         self._words = merged.dictionary
-        unseen = self._words[known:].to_numpy(zero_copy_only=False).tolist()
-        if unseen:
-            self._answers = pa.concat_arrays([self._answers, translate(unseen)])
+        if len(self._words) > known:
+            self._answers = pa.concat_arrays([self._answers, translate(self._words[known:])])
         numbers, word_offsets = flat_values(self._answers.take(merged.indices.to_numpy()[known:][words.codes]))
         return numbers, word_offsets[words.offsets]

@@ -5,19 +5,24 @@ import struct
 import zlib
 from collections import defaultdict
 from itertools import combinations, permutations
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cartwarden.llm.arrays import list_array
 from cartwarden.llm.bins import best_fit_decreasing, improve_by_swaps
 from cartwarden.llm.corpus import tokenizer_path
 from cartwarden.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces
 from cartwarden.llm.queries import WORD_TOKENIZER, best_fit_packing
+from cartwarden.llm.word_encoder import WordEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, rows_of, sample_rows, with_clashes
 
 ROWS = [*enumerate(ODD_TEXTS), (5, "one two"), (None, "no id"), (90, "a " * 63), (91, "a " * 64)]
+CHARACTERS = st.sampled_from("the TS.,'  \u0301İ") | st.characters(max_codepoint=255) | st.characters(codec="utf-8")
 
 
 def expected_pieces(rows, capacity, name=WORD_TOKENIZER):
@@ -70,6 +75,20 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert rows_of(pieces, "*") == ordered(expected_pieces(ROWS, 64, name))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = tokenizer_path(WORD_TOKENIZER)
+    return WordEncoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.text(CHARACTERS), min_size=1, max_size=5))
+def test_the_shortcuts_change_no_id(encoders, texts):
+    ours, library = encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list_array(*ours.encode(pa.array(texts))).to_pylist() == expected
+
+
 def test_sequences_give_back_every_piece(spark):
     pieces = tokenize_into_pieces(documents(spark, ROWS), tokenizer_path(WORD_TOKENIZER), 64)
     found = []
