@@ -18,6 +18,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL = re.compile(r"[-_]\d+$")
 _LAYOUT_LABEL = re.compile(r"\b(?:has|no|with|without)[-_]\S+", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements that have no content, those that do not interrupt a line, and those that a sibling closes.
@@ -87,7 +88,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if self.current.furniture is self.current.box.furniture:
-            text = unescape(text)
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self.pending.append(text)
             self.only_links = self.only_links and (self.current.in_link or not any(map(str.isalnum, text)))
 
@@ -123,8 +124,8 @@ class _Reader:
 
     def open(self, name: str, attributes: dict[str, str]) -> None:
         parent = self.current
-        first_class = attributes.get("class", "").partition(" ")[0]
-        style = _SERIAL.sub("", first_class) or attributes.get("id", "").rstrip(digits)
+        first_class, own_id = ("".join(attributes.get(key, "").split()[:1]) for key in ("class", "id"))
+        style = _SERIAL.sub("", first_class) or own_id.rstrip(digits)
         element = self.current = Element(name, parent, hash((parent.box.slot, name, style)), len(self.page.blocks))
         element.in_link = name == "a" or parent.in_link
         element.box = parent.box if name in _INLINE else element

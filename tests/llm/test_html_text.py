@@ -77,6 +77,7 @@ def test_unmarked_comments_and_a_rotating_advert_inside_the_article_go():
         ("<p hidden>no</p><p style='display: none'>no</p><p>yes <a href=x>link</a></p><p><a>menu</a>", "yes link"),
         ("<div class='page has-sidebar'><div class=c1><p>the main part</div><div class=c2><p>side", "the main part"),
         ("<form><main><p>body</main><p>sign up</form>", "body"),
+        (f"<p class='\ta\nb' id='c d'>&#{'9' * 5000};", "\ufffd"),
         ("<p>cut off<a href='x", "cut off"),
         ("<script>never closed <p>text", ""),
         ("<div>" * 20_000 + "deep", "deep"),
