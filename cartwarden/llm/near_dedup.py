@@ -29,8 +29,6 @@ from cartwarden.operators.joins import lookup
 BLOCK_SHINGLES = 500_000
 BLOCK_NODES = 1_000
 
-_LINKS = "node long, root long"
-
 
 def _with_smallest_hashes(docs: DataFrame, width: int, at_most: int | None) -> DataFrame:
     """Replace ``text`` by ``n_shingles``, a ``fingerprint`` of the whole set, and its smallest ``hashes``."""
@@ -92,46 +90,47 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _linked(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return for each ``label`` of each tile the ``root`` that it was joined to, which is the hub if they meet."""
+    """Return links from the ``label`` of each node to one that it was joined with in its tile."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("apart", "ascending"), ("node", "ascending")])
-        hub = tile["hub"][0].as_py()
+        tile = tile.sort_by([("is_apart", "ascending"), ("node", "ascending")])
         comparer = SetComparer(*flat_values(tile["hashes"]), similarity)
         roots = link_similar(comparer, tile["listed"].to_pylist(), tile["label"].to_pylist())
-        named_roots = [hub if root == roots.get(hub) else root for root in roots.values()]
-        return pa.table({"node": list(roots), "root": named_roots})
+        return pa.table({"a": list(roots), "b": list(roots.values())})
 
-    filled = lookup(tiles.selectExpr("hub", "tile", "node", "label", "listed", "label <> hub AS apart"), sets, "node")
-    return spread(filled, "hub", "tile").groupBy("hub", "tile").applyInArrow(link, _LINKS)
+    filled = lookup(tiles.select("hub", "tile", "node", "label", "listed", "is_apart"), sets, "node")
+    return spread(filled, "hub", "tile").groupBy("hub", "tile").applyInArrow(link, "a long, b long")
 
 
 def _tiles_with_hub(members: DataFrame, blocks: DataFrame) -> DataFrame:
     tiles = "explode(IF(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks))))"
-    return lookup(members, blocks, "hub").select("*", *named(label="node", tile=tiles))
+    counted = lookup(members, blocks, "hub").fillna(1, ["blocks"])
+    return counted.select("*", *named(label="node", is_apart="node <> hub", tile=tiles))
 
 
 def _tiles_of_the_rest(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
     """Pair each block of nodes still apart from the hub with every later block, the joined nodes' coming last."""
-    labelled = lookup(members, blocks.where("blocks > 1"), "hub", "left_semi")
-    for end in ("hub", "node"):
-        labelled = lookup(labelled, components.toDF(end, f"{end}_root"), end)
-    labelled = labelled.withColumn("label", F.expr("IF(node_root = hub_root, hub, coalesce(node_root, node))"))
-    counts = labelled.groupBy("hub").agg(
-        *named(apart=_blocks_for("label <> hub"), joined=_blocks_for("label = hub"))
-    )
-    block = "IF(label = hub, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
+    divided = lookup(members, blocks, "hub", "left_semi").selectExpr("*", "node AS label", "hub AS hub_label")
+    labelled = _relabelled(_relabelled(divided, "label", components), "hub_label", components)
+    labelled = labelled.withColumn("is_apart", F.expr("label <> hub_label"))
+    counts = labelled.groupBy("hub").agg(*named(apart=_blocks_for("is_apart"), joined=_blocks_for("NOT is_apart")))
+    block = "IF(is_apart, pmod(xxhash64(node), apart), apart + pmod(xxhash64(node), joined))"
     return (
         lookup(labelled, counts.where("apart > 0"), "hub", "inner")
         .select("*", *named(block=block))
-        .select("*", *named(other="explode(sequence(0, IF(block < apart, apart + joined, apart) - 1))"))
+        .select("*", *named(other="explode(sequence(0, IF(is_apart, apart + joined, apart) - 1))"))
         .where("other <> block")
         .select("*", *named(tile="least(block, other) * (apart + joined) + greatest(block, other)"))
     )
 
 
+def _relabelled(rows: DataFrame, label: str, components: DataFrame) -> DataFrame:
+    found = lookup(rows, components.toDF(label, "component"), label)
+    return found.withColumn(label, F.coalesce("component", label)).drop("component")
+
+
 def _components(links: DataFrame) -> DataFrame:
-    return staged(connected_components(links.toDF("a", "b")).select("vertex", "component"), "components")
+    return staged(connected_components(links).select("vertex", "component"), "components")
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_nodes: int) -> DataFrame:
@@ -148,18 +147,15 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_
     entries = staged(_list_entries(nodes, similarity), "inverted-lists")
     members = staged(_around_hubs(entries, block_shingles, block_nodes), "around-hubs")
     sets = staged(_full_sets(docs, nodes.join(members, "node", "left_semi"), width), "shingle-sets")
-    blocks = staged(members.groupBy("hub").agg(*named(blocks=_blocks_for("true"))), "blocks")
+    blocks = staged(members.groupBy("hub").agg(*named(blocks=_blocks_for("true"))).where("blocks > 1"), "divided-hubs")
     first = _components(_linked(_tiles_with_hub(members, blocks), sets, similarity))
-    later_links = _linked(_tiles_of_the_rest(members, blocks, first), sets, similarity)
+    second = _components(_linked(_tiles_of_the_rest(members, blocks, first), sets, similarity))
 
-    linked = nodes.join(_components(first.union(later_links)).toDF("node", "component"), "node")
-    linked = staged(linked.select("fingerprint", "doc_id", "component"), "components")
-    smallest = linked.groupBy("component").agg(*named(smallest_id="min(doc_id)"))
-    labels = nodes.selectExpr("fingerprint", "doc_id AS first_copy").join(
-        lookup(linked.drop("doc_id"), smallest, "component"), "fingerprint", "left"
-    )
-    return lookup(sketches, labels, "fingerprint").select(
-        "doc_id", "version", "n_shingles", *named(component_id="coalesce(smallest_id, first_copy, doc_id)")
+    labelled = nodes.selectExpr("fingerprint", "doc_id", "node AS label")
+    labelled = staged(_relabelled(_relabelled(labelled, "label", first), "label", second), "labelled-nodes")
+    smallest = labelled.groupBy("label").agg(*named(smallest_id="min(doc_id)"))
+    return lookup(sketches, lookup(labelled.drop("doc_id"), smallest, "label"), "fingerprint").select(
+        "doc_id", "version", "n_shingles", *named(component_id="coalesce(smallest_id, doc_id)")
     )
 
 
