@@ -84,20 +84,21 @@ class _Reader:
         self.current.box = self.current
         self.open_names: Counter[str] = Counter()
         self.pending: list[str] = []
-        self.only_links = True
+        self.is_linked: set[bool] = set()
 
     def text(self, text: str) -> None:
         if self.current.furniture is self.current.box.furniture:
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self.pending.append(text)
-            self.only_links = self.only_links and (self.current.in_link or not any(map(str.isalnum, text)))
+            if any(map(str.isalnum, text)):
+                self.is_linked.add(self.current.in_link)
 
     def end_block(self) -> None:
         if words := "".join(self.pending).split():
-            page = self.page
-            page.blocks.append(Block(" ".join(words), self.current.box, len(page.tokens), len(words), self.only_links))
+            page, is_link = self.page, self.is_linked == {True}
+            page.blocks.append(Block(" ".join(words), self.current.box, len(page.tokens), len(words), is_link))
             page.tokens += words
-        self.pending, self.only_links = [], True
+        self.pending, self.is_linked = [], set()
 
     def close(self, name: str) -> None:
         while self.open_names[name]:
