@@ -31,7 +31,7 @@ def expected_pieces(rows, capacity, name=WORD_TOKENIZER):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             own = ids[start : start + capacity]
-            yield doc_id, piece, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own)), own
+            yield doc_id, piece, start, len(own), own
 
 
 def gapless_fills(packed, capacity):
@@ -97,7 +97,7 @@ def test_sequences_give_back_every_piece(spark):
         ids = iter(sequence.token_ids)
         for doc_id, start, length in zip(sequence.doc_ids, sequence.starts, sequence.lengths):
             found.append((doc_id, start, [next(ids) for _ in range(length)]))
-    assert ordered(found) == ordered((piece[0], piece[2], piece[5]) for piece in expected_pieces(ROWS, 64))
+    assert ordered(found) == ordered((piece[0], piece[2], piece[4]) for piece in expected_pieces(ROWS, 64))
 
 
 def test_many_small_pools_waste_little(scattered):
@@ -123,6 +123,7 @@ def test_an_empty_table_gives_no_sequences(spark):
 def test_the_query_packs_the_sample_within_one_sequence_of_the_lower_bound(spark, sample_dir):
     packed = best_fit_packing(spark, sample_dir)
     expected = expected_pieces(((row["doc_id"], row["text"]) for row in sample_rows(sample_dir)), 2048)
-    assert rows_of(packed, *packed.columns[:5]) == ordered(piece[:5] for piece in expected)
+    summed = ((*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in expected)
+    assert rows_of(packed, *packed.columns[:5]) == ordered(summed)
     fills = gapless_fills(packed, 2048)
     assert len(fills) <= -(-sum(fills) // 2048) + 1
