@@ -120,17 +120,18 @@ def _shards(examples: DataFrame, model: ToxicityModel, count: int) -> DataFrame:
 
 def _mixed(shards: DataFrame, machine: FactorizationMachine, training: Training, seed: int) -> FactorizationMachine:
     """Improve ``machine`` on every shard, and average the results by the shards' sizes."""
+    columns = ["weight", *(f"factor_{number}" for number in range(1, machine.table.shape[1]))]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for labels, features in zip(batch["toxic"], batch["features"], strict=True):
                 table = machine.fitted(*flat_values(features.values), labels.values.to_numpy(), training, seed).table
-                sizes = np.full(table.size, len(labels))
-                yield pa.record_batch({"cell": np.arange(table.size), "value": table.ravel(), "size": sizes})
+                keys = {"feature": np.arange(len(table)), "size": np.full(len(table), len(labels))}
+                yield pa.record_batch(keys | dict(zip(columns, table.T, strict=True)))
 
-    cells = shards.mapInArrow(fit, "cell long, value double, size long")
-    means = cells.groupBy("cell").agg(*named(value="sum(value * size) / sum(size)")).toArrow().sort_by("cell")
-    return FactorizationMachine(means["value"].to_numpy().reshape(machine.table.shape))
+    fitted = shards.mapInArrow(fit, ", ".join(["feature long", "size long", *(f"{name} double" for name in columns)]))
+    means = fitted.groupBy("feature").agg(*named(**{name: f"sum({name} * size) / sum(size)" for name in columns}))
+    return FactorizationMachine(np.column_stack(means.toArrow().sort_by("feature").select(columns).columns))
 
 
 def train_toxicity_model(
