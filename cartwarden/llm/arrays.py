@@ -13,10 +13,12 @@ SLICE_BYTES = 1 << 20
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``max_bytes`` of ``column``, to bound working memory."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         cuts = [*np.flatnonzero(run_starts(starts // max_bytes)), batch.num_rows]
         for first, end in pairwise(cuts):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would carry Arrow's freed memory into the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

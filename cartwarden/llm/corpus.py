@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextvars import copy_context
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,13 +76,15 @@ def with_text_columns(rows: DataFrame, compute: TextFunction, schema: str, keep_
     Python, so select the needed columns first, and give up ``text`` if it is not among them.
     """
     added = StructType.fromDDL(schema)
-    argument = spare_name(rows, "argument")
-    unwanted = added.names if keep_text else [*added.names, "text"]
-    carried = rows.withColumn(argument, F.make_valid_utf8(text_or_empty())).drop(*unwanted)
+    # The stand-in is null for a usable text, so that no text is sent twice.
+    stand_in = spare_name(rows, "stand_in")
+    repaired = F.when(F.try_validate_utf8("text").isNull(), F.make_valid_utf8(text_or_empty()))
+    sent = rows.withColumns({"text": F.col("text").cast("string"), stand_in: repaired}).drop(*added.names)
+    kept = (sent if keep_text else sent.drop("text")).drop(stand_in).schema
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, argument):
-            columns = [*part.columns[:-1], *compute(part[argument])]
-            yield pa.record_batch(columns, names=[*part.schema.names[:-1], *added.names])
+        for part in slices(batches, "text"):
+            results = compute(pc.coalesce(part[stand_in], part["text"]))
+            yield pa.record_batch([*part.select(kept.names).columns, *results], names=[*kept.names, *added.names])
 
-    return carried.mapInArrow(extend, StructType([*carried.schema[:-1], *added]))
+    return sent.mapInArrow(extend, StructType([*kept, *added]))

@@ -68,9 +68,9 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark, max_nodes):
 def test_every_row_gets_an_answer_from_its_whole_text(spark, model):
     cases = [(1, None, "und"), (2, "", "und"), (3, "12 + 3 🙂", "und"), (4, "the thing", "en"), (4, "the thing", "en")]
     cases += [(None, "der Zaun", "de"), (5, "the weather " * 1000 + "und die Katze " * 100_000, "de")]
-    docs = with_clashes(documents(spark, [case[:2] for case in cases]), "lang", "score", "argument")
+    docs = with_clashes(documents(spark, [case[:2] for case in cases]), "lang", "score", "stand_in")
     found = identify_language(docs, model)
-    assert rows_of(found, "doc_id", "lang_pred", "argument") == ordered((n, lang, "argument") for n, _, lang in cases)
+    assert rows_of(found, "doc_id", "lang_pred", "stand_in") == ordered((n, lang, "stand_in") for n, _, lang in cases)
     assert found.where("IF(lang_pred = 'und', score <> 0, score NOT BETWEEN 0.5 AND 1)").isEmpty()
 
 

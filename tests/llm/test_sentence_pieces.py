@@ -54,7 +54,7 @@ def test_any_texts_get_the_ids_and_spans_of_the_library(model_pair, texts):
 def test_spans_tile_each_text_and_ids_decode_to_it(spark):
     rows = [*enumerate(ODD_TEXTS), (5, "one two"), (None, "word " * 300_000)]
     path = tokenizer_path(PIECE_MODEL)
-    encoded = encode_pieces(with_clashes(documents(spark, rows), "token_ids", "argument"), path)
+    encoded = encode_pieces(with_clashes(documents(spark, rows), "token_ids", "stand_in"), path)
     found = encoded.withColumn("decoded", decode_pieces("token_ids", path)).collect()
     assert ordered((row.doc_id, row.text) for row in found) == ordered(rows)
     for row in found:
@@ -63,6 +63,12 @@ def test_spans_tile_each_text_and_ids_decode_to_it(spark):
         assert row.decoded == source.decode().replace("▁", " ")
 
 
+def test_invalid_utf8_is_read_as_the_replacement_character(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert rows_of(encode_pieces(docs, tokenizer_path(PIECE_MODEL), round_trip=True), "decoded") == [("a\ufffdb",)]
+
+
 def test_null_ids_decode_to_nothing(spark):
     lists = documents(spark, [(None,), ([],), ([None, 2],)], "ids array<long>")
     assert rows_of(lists, decode_pieces("ids", tokenizer_path(PIECE_MODEL))) == [("",)] * 3
