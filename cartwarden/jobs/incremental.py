@@ -10,8 +10,8 @@ from cartwarden.functions.expressions import named
 from cartwarden.operators.joins import lookup, matching, pruned_matching, union_all
 from cartwarden.operators.profiling import require_unique
 from cartwarden.plans import features
-from cartwarden.plans.cleaning import shared_orders
-from cartwarden.plans.enrichment import SideTable, enrich, join_keys, scoring_tables
+from cartwarden.plans.cleaning import tidy_orders
+from cartwarden.plans.enrichment import SideTable, enrich, scoring_tables
 from cartwarden.plans.fact import required_columns
 from cartwarden.plans.features import FEATURE_INPUTS, REUSE_COUNTS, VALUE_ZSCORE, distinct_per_key
 from cartwarden.plans.scoring import SECOND_MODEL
@@ -78,7 +78,7 @@ class ScoredOrders:
         return [self._spark.read.parquet(f"{folder}/{part}")] if self._versions.current() else []
 
     def _new_orders(self, raw_orders: DataFrame, tables: list[SideTable]) -> DataFrame:
-        arrivals = enrich(shared_orders(raw_orders, _INPUTS | join_keys(_INPUTS)), tables)
+        arrivals = enrich(materialize(tidy_orders(raw_orders), "clean-orders"), tables)
         for stored in self._stored("orders"):
             arrivals = arrivals.join(pruned_matching(stored, raw_orders.select("order_id")), "order_id", "left_anti")
         return arrivals.select(*(column for column in arrivals.columns if column in _INPUTS))

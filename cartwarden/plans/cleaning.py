@@ -4,16 +4,14 @@ Repeats go first and values are tidied afterwards, so rows that differ only in c
 is never trimmed, and the empty string is a value like any other.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
 from cartwarden.functions.orders import city_tier, net_amount
 from cartwarden.functions.times import parse_time, week_start
-from cartwarden.operators.dedup import drop_copies, first_per_key, first_values
-from cartwarden.sources.schemas import MONEY, PAYMENTS, ROW_NO, is_absent
+from cartwarden.operators.dedup import drop_copies, first_per_key
+from cartwarden.sources.schemas import MONEY, PAYMENTS, is_absent
 from cartwarden.sources.shop import Shop
 
 # What stands in for a missing coupon code and a missing payment method.
@@ -63,20 +61,10 @@ def _completed_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def tidy_orders(raw_orders: DataFrame) -> DataFrame:
-    """Return one typed row per order: the first that arrived, even if later ones differ."""
+def tidy_orders(raw_orders: DataFrame, *carried: str) -> DataFrame:
+    """Return one typed row per order: the first that arrived, even if later ones differ. ``carried`` columns stay."""
     first = first_per_key(_with_parsed(raw_orders, "order_ts"), ["order_id"])
-    return _completed_orders(first).selectExpr(*ORDER_COLUMNS)
-
-
-def shared_orders(raw_orders: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Return :func:`tidy_orders` for several readers in one query, which then share one scan and one shuffle.
-
-    Only ``order_id`` and those of ``columns`` that orders have are returned.
-    """
-    typed = typed_orders(raw_orders)
-    carried = [column for column in typed.columns if column in columns and column != "order_id"]
-    return first_values(typed, "order_id", carried or [ROW_NO]).drop(ROW_NO)
+    return _completed_orders(first).selectExpr(*ORDER_COLUMNS, *carried)
 
 
 def tidy_sessions(raw_sessions: DataFrame) -> DataFrame:

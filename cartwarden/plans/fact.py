@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.operators.profiling import require_unique
 from cartwarden.plans import carried, features, scoring
-from cartwarden.plans.cleaning import ORDER_COLUMNS, shared_orders
+from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders
 from cartwarden.plans.enrichment import enrich, join_keys, side_tables
 from cartwarden.plans.features import VALUE_ZSCORE
 from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL, RiskModel
@@ -18,7 +18,7 @@ from cartwarden.plans.signals import (
     usual_quantity,
     with_signals,
 )
-from cartwarden.sources.schemas import COUPON_TERMS, MONEY, Table
+from cartwarden.sources.schemas import COUPON_TERMS, MONEY, ORDERS, Table
 from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
 
@@ -91,11 +91,19 @@ def order_fact(
     extras = [source for source in carried.SOURCES if source.names(shop)] if carry_undeclared else []
     columns = [*columns, *(source.column for source in extras)]
     needed = required_columns(columns, model)
-    orders = shared_orders(carried.ORDER_EXTRAS.bundled(shop), needed | join_keys(needed))
+    orders = _orders_for(shop, needed)
     joined = enrich(orders, [*side_tables(shop, needed, orders), *features.reuse_tables(orders, needed)])
     return carried.unbundled(_derive_columns(joined, columns, model, thresholds), extras)
 
 
+def _orders_for(shop: Shop, needed: set[str]) -> DataFrame:
+    """Return the clean orders with the columns that ``needed`` takes, stored if several steps will read them."""
+    bundled, keys = carried.ORDER_EXTRAS.bundled(shop), {"order_id", *join_keys(needed)}
+    orders = tidy_orders(bundled, *ORDERS.undeclared(bundled))
+    orders = orders.select(*(column for column in orders.columns if column in needed | keys))
+    return materialize(orders, "clean-orders") if len(keys) > 1 or needed & {*features.REUSE_COUNTS} else orders
+
+
 def _derive_columns(joined: DataFrame, columns: Sequence[str], model: RiskModel, thresholds: Thresholds) -> DataFrame:
     needed = required_columns(columns, model)
     fact = features.with_row_features(joined, needed)

@@ -9,7 +9,7 @@ import pytest
 
 from cartwarden.functions.orders import city_tier, discount_fraction, net_amount
 from cartwarden.functions.times import elapsed_days, parse_time, week_start
-from cartwarden.plans.features import category_statistics
+from cartwarden.plans.features import category_statistics, category_sums
 from cartwarden.plans.scoring import EVIDENCE_INPUTS, evidence, recommended_action
 from tests.support.compare import by_key
 
@@ -82,5 +82,5 @@ def test_spread_is_exact_for_close_amounts_and_survives_the_largest(spark):
     rows = [(name, amount) for name, group in groups.items() for amount in group]
     orders = spark.createDataFrame(rows, "top_category string, net_amount decimal(18,2)")
     expected = {name: float(statistics.stdev(group)) for name, group in groups.items()}
-    found = by_key(category_statistics(orders), "top_category", "category_stddev")
+    found = by_key(category_statistics(category_sums(orders)), "top_category", "category_stddev")
     assert found == pytest.approx(expected, abs=0, rel=1e-9)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from cartwarden.behaviour import history
 from cartwarden.controls import experiments, replay
-from cartwarden.jobs import curated
+from cartwarden.jobs import backtest, cases, curated
 from cartwarden.operators.joins import lookup
 from cartwarden.operators.ordered import earlier_totals
 from cartwarden.plans import cleaning, scoring
 from cartwarden.plans.fact import JOINED_COLUMNS, order_fact
 from cartwarden.plans.features import REUSE_COUNTS
-from cartwarden.reports import evaluation, patterns, review, traffic, trends
+from cartwarden.reports import desk, evaluation, maturity, patterns, review, traffic, trends
 from cartwarden.rings import links
 from cartwarden.sources.shop import Shop
 from tests.support.compare import plan_of
@@ -27,30 +27,39 @@ def final_plan(rows):
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the Parquet tables that the test has written so far."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        backtest.walk_forward_backtest,
+        cases.investigation_case_files,
+        desk.review_backlog_daily,
         evaluation.investigation_precision,
         evaluation.scoring_thresholds,
         history.order_velocity,
         links.linked_account_pairs,
+        maturity.loss_maturity_forecast,
         patterns.pattern_cod_rto_region,
         replay.control_comparison,
         traffic.conversion_guardrail,
         trends.spike_attribution,
     ],
 )
-def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(spark, awkward_dir, monkeypatch, query):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(query(spark, awkward_dir)))
-
-    lines = "".join(plans).splitlines()
+def test_no_step_pairs_all_rows_runs_python_or_sorts_in_one_task(spark, awkward_dir, written_plans, query):
+    last = plan_of(query(spark, awkward_dir))
+    lines = "".join([*written_plans, last]).splitlines()
     assert not [line for line in lines if "CartesianProduct" in line or "NestedLoop" in line or "Python" in line]
     assert not [above for above, line in pairwise(lines) if "SinglePartition" in line and "Sort " in above]
 
@@ -88,7 +97,7 @@ def test_a_fact_opens_only_the_sources_and_columns_that_it_needs(spark, sample_d
     shop = Shop.from_parquet(spark, sample_dir)
     two_sources = Shop.from_frames({"shop_orders": shop.orders, "shop_shipments": shop.shipments})
     plan = plan_of(order_fact(two_sources, ["order_id", "rto_flag"]))
-    assert "ReadSchema: struct<order_id:bigint>" in plan
+    assert "ReadSchema: struct<row_no:bigint,order_id:bigint>" in plan
     assert "ReadSchema: struct<order_id:bigint,shipment_status:string>" in plan
 
 
@@ -97,9 +106,9 @@ def test_groups_are_thinned_before_the_shuffle(spark, awkward_dir, query, limit)
     assert f"row_number(), {limit}, Partial" in plan_of(query(spark, awkward_dir))
 
 
-def test_orders_are_deduplicated_once_and_only_their_keys_meet_each_popular_key(scattered, sample_dir):
+def test_orders_are_deduplicated_once_and_only_their_keys_meet_each_popular_key(scattered, sample_dir, written_plans):
     plan = final_plan(order_fact(Shop.from_parquet(scattered, sample_dir), [*JOINED_COLUMNS, *REUSE_COUNTS]))
-    assert plan.count("shop_orders.parquet") == 1
+    assert "".join([*written_plans, plan]).count("shop_orders.parquet") == 1
     assert len(re.findall(r"Join.*\[greatest\(_left_user_id", plan)) == 1
     assert not re.search(r"Project \[.*gross_amount.*_left_", plan)
 
