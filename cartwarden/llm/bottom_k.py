@@ -64,11 +64,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SetComparer:
-    """Compares one of several non-empty sets with many of the others at once."""
+    """Compares one of several non-empty sets with many of the others at once.
+
+    A set can have in common with a partner only what any other set has, which limits the partner's size: its reach.
+    """
 
     def __init__(self, hashes: np.ndarray, offsets: np.ndarray, similarity: Similarity) -> None:
         self._similarity, self._offsets, self._sizes = similarity, offsets, np.diff(offsets)
-        distinct, ranks = np.unique(hashes, return_inverse=True)
+        distinct, ranks, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        needed, whole = similarity.ratio.as_integer_ratio()
+        self._reach = np.diff(offsets_of(holders[ranks] > 1)[offsets]) * (whole + needed) // needed - self._sizes
         self._ranks, self._absent = ranks.astype(np.int32), len(distinct)
         self._marks = np.zeros(len(distinct), bool)
         places = offsets[:-1, None] + np.arange(similarity.sketch_size)
@@ -77,8 +82,10 @@ class SetComparer:
     def similar(self, one: int, others: np.ndarray) -> np.ndarray:
         """Return those of ``others`` that reach the threshold, trying the cheap tests first."""
         needed, whole = self._similarity.ratio.as_integer_ratio()
-        size, sizes = self._sizes[one], self._sizes[others]
-        others = others[whole * np.minimum(size, sizes) >= needed * np.maximum(size, sizes)]
+        size = self._sizes[one]
+        others = others[(self._sizes[others] <= self._reach[one]) & (size <= self._reach[others])]
+        if not len(others):
+            return others
         others = others[self.unshared_in_union_sketch(one, others) <= self._similarity.slack]
         common = self._intersections(one, others)
         return others[whole * common >= needed * (size + self._sizes[others] - common)]

@@ -7,7 +7,8 @@
    hub, so a node's full set travels a few times and not once per list.
 4. The nodes around a hub are linked in tiles of bounded size, by :func:`cartwarden.llm.bottom_k.link_similar`. First
    each block meets the hub, which is linear. Only the nodes that no chain of such links joins to the hub then meet
-   the other blocks.
+   the other blocks, and only if enough of their shingles occur outside their own group. That exact test clears the
+   documents that merely fill in the same template, however many they are.
 5. Connected components over these spanning links give the groups.
 """
 
@@ -24,7 +25,7 @@ from cartwarden.llm.arrays import flat_values, list_array, offsets_of, ranges
 from cartwarden.llm.bottom_k import SetComparer, Similarity, link_similar, shingle_sets
 from cartwarden.llm.corpus import result_of, spare_name, spread, staged, with_text_columns
 from cartwarden.operators.graph import connected_components
-from cartwarden.operators.joins import lookup
+from cartwarden.operators.joins import lookup, matching
 
 BLOCK_SHINGLES = 500_000
 BLOCK_NODES = 1_000
@@ -69,10 +70,10 @@ def _around_hubs(entries: DataFrame, block_shingles: int, block_nodes: int) -> D
     """Return each ``hub`` and ``node`` with the values of the hub's lists that the node is in, and its ``load``."""
     hubs = entries.groupBy("value").agg(*named(hub="max(struct(typicality, node)).node", size="count(*)"))
     # Decimal loads add up the same in any order, so a task that runs again finds the same number of blocks.
-    load = f"CAST(least(1, greatest(max(n_shingles) / {block_shingles}, 1 / {block_nodes})) AS decimal(8,7))"
+    load = f"CAST(least(1, greatest(n_shingles / {block_shingles}, 1 / {block_nodes})) AS decimal(8,7))"
     return (
         lookup(entries, hubs.where("size > 1"), "value", "inner")
-        .groupBy("hub", "node")
+        .groupBy("hub", "node", "n_shingles")
         .agg(*named(listed="collect_list(value)", load=load))
     )
 
@@ -108,11 +109,36 @@ def _tiles_with_hub(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return counted.select("*", *named(label="node", is_apart="node <> hub", tile=tiles))
 
 
-def _tiles_of_the_rest(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
-    """Pair each block of nodes still apart from the hub with every later block, the joined nodes' coming last."""
+def _unsettled(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
+    """Return the members of the divided hubs from which some node ``is_apart`` yet, each with its group's ``label``."""
     divided = lookup(members, blocks, "hub", "left_semi").selectExpr("*", "node AS label", "hub AS hub_label")
     labelled = _relabelled(_relabelled(divided, "label", components), "hub_label", components)
     labelled = labelled.withColumn("is_apart", F.expr("label <> hub_label"))
+    return matching(labelled, labelled.where("is_apart").select("hub"))
+
+
+def _within_reach(labelled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the members that may still link two groups.
+
+    Such a link rests on shingles that several groups have. Their number in a node that is apart limits the size of its
+    partner, its ``reach``. It needs a member that small, and a node that is joined to the hub must be within a reach.
+    """
+    needed, whole = similarity.ratio.as_integer_ratio()
+    nodes = labelled.groupBy("node", "label").agg(*named(is_apart="bool_or(is_apart)"))
+    held = sets.join(nodes, "node").selectExpr("node", "label", "is_apart", "explode(hashes) AS shingle")
+    bridging = held.groupBy("shingle").agg(*named(bridges="min(label) < max(label)")).where("bridges")
+    counts = lookup(held.where("is_apart"), bridging, "shingle", "left_semi").groupBy("node").count()
+
+    has_enough = f"is_apart AND count * {whole} >= n_shingles * {needed}"
+    reach = F.expr(f"IF({has_enough}, count * {whole + needed} DIV {needed} - n_shingles, 0)")
+    measured = lookup(labelled, staged(counts, "bridging-shingles"), "node").withColumn("reach", reach)
+    limits = measured.groupBy("hub").agg(*named(smallest="min(n_shingles)", farthest="max(reach)"))
+    hopeful = lookup(measured, limits, "hub").where("IF(is_apart, smallest <= reach, n_shingles <= farthest)")
+    return hopeful.select(labelled.columns)
+
+
+def _tiles_of_the_rest(labelled: DataFrame) -> DataFrame:
+    """Pair each block of nodes still apart from the hub with every later block, the joined nodes' coming last."""
     counts = labelled.groupBy("hub").agg(*named(apart=_blocks_for("is_apart"), joined=_blocks_for("NOT is_apart")))
     block = "IF(is_apart, pmod(xxhash64(node), apart), apart + pmod(xxhash64(node), joined))"
     return (
@@ -149,7 +175,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_
     sets = staged(_full_sets(docs, nodes.join(members, "node", "left_semi"), width), "shingle-sets")
     blocks = staged(members.groupBy("hub").agg(*named(blocks=_blocks_for("true"))).where("blocks > 1"), "divided-hubs")
     first = _components(_linked(_tiles_with_hub(members, blocks), sets, similarity))
-    second = _components(_linked(_tiles_of_the_rest(members, blocks, first), sets, similarity))
+    rest = _within_reach(staged(_unsettled(members, blocks, first), "unsettled"), sets, similarity)
+    second = _components(_linked(_tiles_of_the_rest(staged(rest, "within-reach")), sets, similarity))
 
     labelled = nodes.selectExpr("fingerprint", "doc_id", "node AS label")
     labelled = staged(_relabelled(_relabelled(labelled, "label", first), "label", second), "labelled-nodes")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartwarden.llm import near_dedup
 from cartwarden.llm.bottom_k import SetComparer, Similarity, link_similar, shingle_sets
 from cartwarden.llm.near_dedup import drop_near_copies, near_copy_groups
 from cartwarden.llm.queries import minhash_near_dedup
@@ -67,6 +68,31 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert by_key(groups, "doc_id", "component_id") == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5}
 
 
+def filled_template(own_words):
+    """Each text has the template's 96 shingles, and one more for each word of its own."""
+    template = " ".join(f"t{n}" for n in range(100))
+    return [(n, f"{template} {prose(n, words, vocabulary=10**9)}") for n, words in enumerate(own_words)]
+
+
+def test_texts_that_only_share_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    met, tiles_of = [], near_dedup._tiles_of_the_rest
+
+    def counting(members):
+        met.append(members.count())
+        return tiles_of(members)
+
+    monkeypatch.setattr(near_dedup, "_tiles_of_the_rest", counting)
+    groups = near_copy_groups(documents(spark, filled_template([13, 20, 40] * 100)), block_nodes=10)
+    assert groups.where("kept").count() == 300 and met == [0]
+
+
+def test_a_link_at_the_very_end_of_a_reach_is_found_across_blocks(spark):
+    """Only the texts with 12 words of their own are linked, at exactly 96 of 120 shingles."""
+    rows = filled_template([12] * 4 + [13] * 300)
+    groups = near_copy_groups(documents(spark, rows), block_nodes=5)
+    assert rows_of(groups, "*") == brute_force(rows, 5, 80) and groups.where("NOT kept").count() == 3
+
+
 def test_dropping_judges_each_row_by_its_own_text(spark):
     first, second = prose(1, 300), prose(2, 300)
     staying = [(1, first), (1, first), (3, second), (4, None), (5, None), (6, "")]
