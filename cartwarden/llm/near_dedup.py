@@ -139,7 +139,9 @@ def _within_reach(labelled: DataFrame, sets: DataFrame, similarity: Similarity)
 
 def _tiles_of_the_rest(labelled: DataFrame) -> DataFrame:
     """Pair each block of nodes still apart from the hub with every later block, the joined nodes' coming last."""
-    counts = labelled.groupBy("hub").agg(*named(apart=_blocks_for("is_apart"), joined=_blocks_for("NOT is_apart")))
+    # There is always a joined block, if only an empty one, so that a lone block of the others gets a tile too.
+    joined = f"greatest(1, {_blocks_for('NOT is_apart')})"
+    counts = labelled.groupBy("hub").agg(*named(apart=_blocks_for("is_apart"), joined=joined))
     block = "IF(is_apart, pmod(xxhash64(node), apart), apart + pmod(xxhash64(node), joined))"
     return (
         lookup(labelled, counts.where("apart > 0"), "hub", "inner")
