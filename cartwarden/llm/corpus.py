@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwarden.llm.arrays import slices
+from cartwarden.operators.joins import lookup
 from cartwarden.session import temporary_settings
 from cartwarden.sources.scratch import materialize, scratch_scope
 
@@ -69,6 +70,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def without_repeats(docs: DataFrame, ids: DataFrame, content: Column) -> DataFrame:
+    """Keep one of the rows that agree on ``doc_id`` and ``content``, and none without an id.
+
+    ``ids`` is a narrow table with the ``doc_id`` of at least every row. Only rows whose id repeats there are shuffled.
+    """
+    repeated = staged(ids.groupBy("doc_id").count().where("count > 1").drop("count"), "repeated-ids")
+    docs, key = docs.where("doc_id IS NOT NULL"), spare_name(docs, "content")
+    repeats = lookup(docs, repeated, "doc_id", "left_semi").withColumn(key, content)
+    return lookup(docs, repeated, "doc_id", "left_anti").union(repeats.dropDuplicates(["doc_id", key]).drop(key))
+
+
 def with_text_columns(rows: DataFrame, compute: TextFunction, schema: str, keep_text: bool = True) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from about a megabyte of texts at a time.
 

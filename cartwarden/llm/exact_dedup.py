@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
-from cartwarden.llm.corpus import spare_name, staged, text_or_empty
+from cartwarden.llm.corpus import spare_name, staged, text_or_empty, without_repeats
 from cartwarden.operators.joins import lookup
 
 COUNTERS = 999
@@ -102,7 +102,7 @@ def exact_copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Return the rows that stay, with all their columns. Repeats of such a row, with its id and text, stay too."""
+    """Return the rows that stay, with all their columns. Of equal texts that share the winning id, one row stays."""
     digests = _digests(docs)
     heavy = heavy_groups(digests, counters)
     digest, other_id = spare_name(docs, "digest"), spare_name(docs, "other_id")
@@ -110,8 +110,6 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     winners = heavy.select("digest", "keep_id").toDF(digest, other_id)
     losers = _light_groups(digests, heavy).where("doc_id < keep_id").select("digest", "doc_id").toDF(digest, other_id)
-    return (
-        docs.where("doc_id IS NOT NULL")
-        .join(F.broadcast(winners), same_text & (F.col("doc_id") != F.col(other_id)), "left_anti")
-        .join(losers, same_text & (F.col("doc_id") == F.col(other_id)), "left_anti")
-    )
+    thinned = docs.join(F.broadcast(winners), same_text & (F.col("doc_id") != F.col(other_id)), "left_anti")
+    kept = thinned.join(staged(losers, "copies"), same_text & (F.col("doc_id") == F.col(other_id)), "left_anti")
+    return without_repeats(kept, digests, text_digest())

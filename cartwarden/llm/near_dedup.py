@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from cartwarden.functions.expressions import named
 from cartwarden.llm.arrays import flat_values, list_array, offsets_of, ranges
 from cartwarden.llm.bottom_k import SetComparer, Similarity, link_similar, shingle_sets
-from cartwarden.llm.corpus import result_of, spare_name, spread, staged, with_text_columns
+from cartwarden.llm.corpus import result_of, spare_name, spread, staged, with_text_columns, without_repeats
 from cartwarden.operators.graph import connected_components
 from cartwarden.operators.joins import lookup, matching
 
@@ -168,7 +168,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_
     nodes = (
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint", "n_shingles")
-        .agg(*named(doc_id="min(doc_id)", hashes="first(hashes)"))
+        .agg(*named(doc_id="min(doc_id)", hashes="first(hashes)", first_row="min(struct(doc_id, version))"))
     )
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
@@ -180,12 +180,12 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_
     rest = _within_reach(staged(_unsettled(members, blocks, first), "unsettled"), sets, similarity)
     second = _components(_linked(_tiles_of_the_rest(staged(rest, "within-reach")), sets, similarity))
 
-    labelled = nodes.selectExpr("fingerprint", "doc_id", "node AS label")
+    labelled = nodes.selectExpr("fingerprint", "first_row", "node AS label")
     labelled = staged(_relabelled(_relabelled(labelled, "label", first), "label", second), "labelled-nodes")
-    smallest = labelled.groupBy("label").agg(*named(smallest_id="min(doc_id)"))
-    return lookup(sketches, lookup(labelled.drop("doc_id"), smallest, "label"), "fingerprint").select(
-        "doc_id", "version", "n_shingles", *named(component_id="coalesce(smallest_id, doc_id)")
-    )
+    originals = labelled.groupBy("label").agg(*named(original="min(first_row)"))
+    verdict = named(component_id="coalesce(original.doc_id, doc_id)", is_copy="struct(doc_id, version) <> original")
+    judged = lookup(sketches, lookup(labelled, originals, "label"), "fingerprint")
+    return judged.select("doc_id", "version", "n_shingles", *verdict)
 
 
 def near_copy_groups(
@@ -205,9 +205,12 @@ def near_copy_groups(
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Return the rows that :func:`near_copy_groups` keeps, with all their columns."""
+    """Return the rows that :func:`near_copy_groups` keeps, with all their columns.
+
+    Just one row of a group stays, also if several have its smallest id. So does one of a repeated row without words.
+    """
     groups = result_of(docs, "near-copies", lambda: _groups(docs, similarity, BLOCK_SHINGLES, BLOCK_NODES))
     copy_id, version = spare_name(docs, "copy_id"), spare_name(docs, "version")
-    copies = groups.where("doc_id <> component_id").select("doc_id", "version").toDF(copy_id, version)
+    copies = groups.where("is_copy").select("doc_id", "version").toDF(copy_id, version)
     is_copy = (F.col("doc_id") == F.col(copy_id)) & (F.hash("text") == F.col(version))
-    return docs.where("doc_id IS NOT NULL").join(staged(copies, "copies"), is_copy, "left_anti")
+    return without_repeats(docs.join(staged(copies, "copies"), is_copy, "left_anti"), groups, F.col("text"))

@@ -2,8 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last return
 the columns that they were given, with ``n_chars`` kept true. A document that a stage empties goes; one that arrives
-null or empty passes, and is packed as an end token. Rows without a ``doc_id`` go with the near copies, repeated rows
-are treated alike, and an empty table gives no sequences.
+null or empty passes, and is packed as an end token. Rows without a ``doc_id`` and the repeats of a row go with the near
+copies, and an empty table gives no sequences.
 """
 
 import argparse

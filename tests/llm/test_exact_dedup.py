@@ -31,10 +31,16 @@ def test_groups_are_the_same_whichever_of_them_are_heavy(scattered, counters):
 
 def test_dropping_keeps_the_winners_with_all_their_columns(spark):
     docs = with_clashes(documents(spark, ROWS), "digest", "other_id")
-    expected = [(*row, "digest", "other_id") for row, found in zip(ROWS, brute_force(ROWS)) if found[3]]
+    expected = {(*row, "digest", "other_id") for row, found in zip(ROWS, brute_force(ROWS)) if found[3]}
     assert rows_of(drop_exact_copies(docs, counters=3), "*") == ordered(expected)
 
 
+def test_one_row_stays_of_equal_texts_that_share_the_winning_id(scattered):
+    rows = [(9, "Hot"), (9, "hot"), (1, "hot")] * 20 + [(9, "other"), (5, None), (5, ""), (3, "Rare"), (3, "rare")]
+    kept = drop_exact_copies(documents(scattered, rows), counters=2).selectExpr("doc_id", "lower(coalesce(text, ''))")
+    assert rows_of(kept, "*") == [(3, "rare"), (5, ""), (9, "hot"), (9, "other")]
+
+
 def test_merged_summaries_keep_the_misra_gries_guarantee(spark):
     values = [0] * 700 + [1] * 260 + [2] * 150 + list(range(3, 893))
     random.Random(1).shuffle(values)

@@ -95,10 +95,17 @@ def test_a_link_at_the_very_end_of_a_reach_is_found_across_blocks(spark):
 
 def test_dropping_judges_each_row_by_its_own_text(spark):
     first, second = prose(1, 300), prose(2, 300)
-    staying = [(1, first), (1, first), (3, second), (4, None), (5, None), (6, "")]
-    going = [(2, edited(first, 2, 0)), (3, first.upper()), (None, prose(3, 300)), (7, second)]
-    docs = with_clashes(documents(spark, staying + going), "version", "copy_id")
-    assert rows_of(drop_near_copies(docs), "*") == ordered((*row, "version", "copy_id") for row in staying)
+    staying = [(1, first), (3, second), (4, None), (5, None), (6, "")]
+    going = [(2, edited(first, 2, 0)), (3, first.upper()), (None, prose(3, 300)), (7, second), (1, first), (4, None)]
+    clashes = "version", "copy_id", "content", "count"
+    docs = with_clashes(documents(spark, staying + going), *clashes)
+    assert rows_of(drop_near_copies(docs), "*") == ordered((*row, *clashes) for row in staying)
+
+
+def test_one_row_stays_of_near_copies_that_share_the_smallest_id(scattered):
+    rows = [(1, edited(prose(1, 300), 1, seed)) for seed in range(5)] * 2
+    (kept,) = rows_of(drop_near_copies(documents(scattered, [*rows, (2, prose(1, 300))])), "*")
+    assert kept in rows
 
 
 def test_the_union_sketch_estimates_the_similarity():
