@@ -32,34 +32,40 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
 
 
 class _Search:
-    """The underfull bins, indexed by the amounts that one or two of their items add up to."""
+    """The underfull bins, indexed by the amounts that one or two of their items add up to, the emptiest first."""
 
     def __init__(self, bins: list[Bin], sizes: Sequence[int], capacity: int) -> None:
         self.bins, self.sizes, self.capacity = bins, sizes, capacity
         self.fills = [sum(sizes[item] for item in items) for items in bins]
         self.handfuls: dict[int, dict[int, Handful]] = {}
-        self.holders: dict[int, set[int]] = defaultdict(set)
+        self.holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self.amount_bits = 0
         for number in range(len(bins)):
             self._enter(number)
 
-    def _enter(self, number: int) -> None:
-        if not 0 < self.fills[number] < self.capacity:
-            return
+    def _handfuls_of(self, number: int) -> dict[int, Handful]:
         by_size = defaultdict(list)
         for item in self.bins[number]:
             by_size[self.sizes[item]].append(item)
         items = [item for equal in by_size.values() for item in equal[:2]]
         handfuls = {self.sizes[a] + self.sizes[b]: (a, b) for a, b in combinations(items, 2)}
-        self.handfuls[number] = handfuls | {self.sizes[item]: (item,) for item in items}
+        return handfuls | {self.sizes[item]: (item,) for item in items}
+
+    def _enter(self, number: int) -> None:
+        if not 0 < self.fills[number] < self.capacity:
+            return
+        self.handfuls[number] = self._handfuls_of(number)
+        entry = self.fills[number], number
         for amount in self.handfuls[number]:
-            self.holders[amount].add(number)
+            insort(self.holders[amount], entry)
             self.amount_bits |= 1 << amount
 
     def _withdraw(self, number: int) -> None:
+        entry = self.fills[number], number
         for amount in self.handfuls.pop(number):
-            self.holders[amount].remove(number)
-            if not self.holders[amount]:
+            holders = self.holders[amount]
+            del holders[bisect_left(holders, entry)]
+            if not holders:
                 self.amount_bits ^= 1 << amount
 
     def _gains(self, given: int, room: int) -> Iterator[int]:
@@ -70,28 +76,34 @@ class _Search:
             yield gain
             bits ^= 1 << gain - 1
 
-    def fill_up(self, taker: int) -> bool:
-        """Make the exchange that adds most to one bin while raising the squared fill; tell whether there was one."""
+    def _best_exchange(self, taker: int) -> tuple[int, Handful, Handful] | None:
+        """Find the giver, and the items to give and take, that add most to a bin while raising the squared fill."""
         fill, best_gain, best = self.fills[taker], 0, None
-        for given, handful in [(0, ()), *self.handfuls[taker].items()]:
+        for given, handful in [(0, ()), *self._handfuls_of(taker).items()]:
             for gain in self._gains(given, self.capacity - fill):
                 if gain <= best_gain:
                     break
-                giver = min(self.holders[given + gain] - {taker}, key=self.fills.__getitem__, default=None)
-                if giver is not None and self.fills[giver] < fill + gain:
+                giver_fill, giver = self.holders[given + gain][0]
+                if giver_fill < fill + gain:
                     best_gain, best = gain, (giver, handful, self.handfuls[giver][given + gain])
-        if best is None:
-            return False
-        giver, outgoing, incoming = best
-        self._replace(taker, outgoing, incoming, best_gain)
-        self._replace(giver, incoming, outgoing, -best_gain)
-        return True
-
-    def _replace(self, number: int, outgoing: Handful, incoming: Handful, gain: int) -> None:
-        self._withdraw(number)
+        return best
+
+    def fill_up(self, taker: int) -> bool:
+        """Make exchanges in favour of one bin for as long as they help; tell whether there was any."""
+        before = self.fills[taker]
+        self._withdraw(taker)
+        while exchange := self._best_exchange(taker):
+            giver, outgoing, incoming = exchange
+            self._withdraw(giver)
+            self._replace(taker, outgoing, incoming)
+            self._replace(giver, incoming, outgoing)
+            self._enter(giver)
+        self._enter(taker)
+        return self.fills[taker] > before
+
+    def _replace(self, number: int, outgoing: Handful, incoming: Handful) -> None:
         self.bins[number] = [item for item in self.bins[number] if item not in outgoing] + list(incoming)
-        self.fills[number] += gain
-        self._enter(number)
+        self.fills[number] = sum(self.sizes[item] for item in self.bins[number])
 
 
 def improve_by_swaps(bins: list[Bin], sizes: Sequence[int], capacity: int) -> list[Bin]:
@@ -101,6 +113,6 @@ def improve_by_swaps(bins: list[Bin], sizes: Sequence[int], capacity: int) -> li
     while improved:
         improved = False
         for taker in sorted(search.handfuls, key=search.fills.__getitem__, reverse=True):
-            while taker in search.handfuls and search.fill_up(taker):
+            if taker in search.handfuls and search.fill_up(taker):
                 improved = True
     return [items for items in search.bins if items]

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import time
 import zlib
 from collections import defaultdict
 from itertools import combinations, permutations
@@ -54,6 +55,14 @@ def test_two_items_are_exchanged_for_one_where_nothing_else_helps():
     assert sorted(map(sorted, improve_by_swaps([[0, 1, 2], [3, 4]], sizes, 100))) == [[0, 3], [1, 2, 4]]
 
 
+def test_a_pool_of_similar_lengths_that_fill_no_bin_is_searched_quickly():
+    chance = random.Random(1)
+    sizes = [chance.randint(700, 720) for _ in range(50_000)]
+    started = time.process_time()
+    assert len(improve_by_swaps(best_fit_decreasing(sizes, 2048), sizes, 2048)) == 25_000
+    assert time.process_time() - started < 20
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=25))
 def test_the_search_keeps_every_item_and_ends_at_a_local_optimum(sizes):
