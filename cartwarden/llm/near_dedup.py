@@ -7,8 +7,8 @@
    hub, so a node's full set travels a few times and not once per list.
 4. The nodes around a hub are linked in tiles of bounded size, by :func:`cartwarden.llm.bottom_k.link_similar`. First
    each block meets the hub, which is linear. Only the nodes that no chain of such links joins to the hub then meet
-   the other blocks, and only if enough of their shingles occur outside their own group. That exact test clears the
-   documents that merely fill in the same template, however many they are.
+   the other blocks. If they fill several blocks, that is no longer linear, so those with too few shingles in common
+   with any other group are cleared first. That exact test settles documents that merely fill in the same template.
 5. Connected components over these spanning links give the groups.
 """
 
@@ -25,7 +25,7 @@ from cartwarden.llm.arrays import flat_values, list_array, offsets_of, ranges
 from cartwarden.llm.bottom_k import SetComparer, Similarity, link_similar, shingle_sets
 from cartwarden.llm.corpus import result_of, spare_name, spread, staged, with_text_columns, without_repeats
 from cartwarden.operators.graph import connected_components
-from cartwarden.operators.joins import lookup, matching
+from cartwarden.operators.joins import lookup
 
 BLOCK_SHINGLES = 500_000
 BLOCK_NODES = 1_000
@@ -110,11 +110,15 @@ def _tiles_with_hub(members: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
-    """Return the members of the divided hubs from which some node ``is_apart`` yet, each with its group's ``label``."""
+    """Return the members of the divided hubs from which some node ``is_apart`` yet, each with its group's ``label``.
+
+    A hub ``is_crowded`` if such nodes fill more than one block.
+    """
     divided = lookup(members, blocks, "hub", "left_semi").selectExpr("*", "node AS label", "hub AS hub_label")
     labelled = _relabelled(_relabelled(divided, "label", components), "hub_label", components)
     labelled = labelled.withColumn("is_apart", F.expr("label <> hub_label"))
-    return matching(labelled, labelled.where("is_apart").select("hub"))
+    hubs = labelled.where("is_apart").groupBy("hub").agg(*named(is_crowded="sum(load) > 1"))
+    return lookup(labelled, hubs, "hub", "inner")
 
 
 def _within_reach(labelled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,7 +181,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int, block_
     sets = staged(_full_sets(docs, nodes.join(members, "node", "left_semi"), width), "shingle-sets")
     blocks = staged(members.groupBy("hub").agg(*named(blocks=_blocks_for("true"))).where("blocks > 1"), "divided-hubs")
     first = _components(_linked(_tiles_with_hub(members, blocks), sets, similarity))
-    rest = _within_reach(staged(_unsettled(members, blocks, first), "unsettled"), sets, similarity)
+    unsettled = staged(_unsettled(members, blocks, first), "unsettled")
+    rest = unsettled.where("NOT is_crowded").union(_within_reach(unsettled.where("is_crowded"), sets, similarity))
     second = _components(_linked(_tiles_of_the_rest(staged(rest, "within-reach")), sets, similarity))
 
     labelled = nodes.selectExpr("fingerprint", "first_row", "node AS label")
