@@ -21,6 +21,11 @@ _TYPES = {
 }
 
 
+def records(columns, *rows):
+    """Return tuples as dicts, given their column names separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_table(table, rows):
     """Build ``table`` from dicts. Columns left out are null, and ``row_no`` defaults to the row's position."""
     numbered = [{ROW_NO: position, **row} for position, row in enumerate(rows, 1)]

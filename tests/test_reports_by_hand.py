@@ -19,24 +19,19 @@ from cartwarden.controls.replay import CONTROLS, advise_controls
 from cartwarden.reports.segments import DEEP_DIVE_DIMENSIONS
 from cartwarden.rings.propagation import loss_risk_propagation
 from tests.support.compare import assert_same_rows, by_key
-from tests.support.shops import write_shop
+from tests.support.shops import records, write_shop
 
 pytestmark = pytest.mark.slow
 
 FIRST_WEEK, SECOND_WEEK = date(2024, 1, 1), date(2024, 1, 8)
 NOON, LAST_SECOND = datetime(2024, 1, 1, 12), datetime(2024, 1, 7, 23, 59, 59)
 
-
-def table(columns, *rows):
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
-
-
 SHOP = {
-    "users": table("user_id user_created_ts", (1, NOON), (2, "2020-01-01")),
-    "sessions": table(
+    "users": records("user_id user_created_ts", (1, NOON), (2, "2020-01-01")),
+    "sessions": records(
         "session_id user_id device_id channel", *((n, n, "shared", "App") for n in (1, 2, 3, 4)), (5, 2, "own", None)
     ),
-    "orders": table(
+    "orders": records(
         "order_id user_id session_id order_ts coupon_id gross_amount discount_amount shipping_pincode",
         (1, 1, 1, NOON, "NEW", 100, 30, "400001"),
         (2, 1, 1, LAST_SECOND, "NEW", 100, "29.99", "302001"),
@@ -44,7 +39,7 @@ SHOP = {
         (4, None, 5, "2024-01-09 12:00:00", None, None, None, None),
         (5, 2, 5, "pending", "GHOST", 200, None, "400001"),
     ),
-    "payments": table(
+    "payments": records(
         "payment_id order_id payment_method payment_status",
         (1, 1, "cod", "success"),
         *((n, 2 if n < 5 else 3, "card", "failed") for n in range(2, 7)),
@@ -52,16 +47,16 @@ SHOP = {
         (8, 5, None, "success"),
         (9, 99, "upi ", "FAILED"),
     ),
-    "shipments": table("shipment_id order_id shipment_status", (1, 1, "rto"), (2, 2, "delivered"), (3, 5, "RTO")),
-    "refunds": table("refund_id order_id refund_ts refund_amount", (1, 2, "2024-01-10", 20), (2, 4, None, None)),
-    "coupons": table(
+    "shipments": records("shipment_id order_id shipment_status", (1, 1, "rto"), (2, 2, "delivered"), (3, 5, "RTO")),
+    "refunds": records("refund_id order_id refund_ts refund_amount", (1, 2, "2024-01-10", 20), (2, 4, None, None)),
+    "coupons": records(
         "coupon_id max_discount min_cart_value new_user_only start_date end_date",
         ("NEW", 30, 100, 1, "2024-01-01", "2024-01-07"),
     ),
-    "parcel_scans": table(
+    "parcel_scans": records(
         "shipment_id scan_ts scan_type", (1, "2024-01-03", "delivered"), (1, LAST_SECOND, "Returned")
     ),
-    "order_reviews": table(
+    "order_reviews": records(
         "review_id order_id queued_ts decided_ts verdict",
         (1, 1, "2024-01-01 13:00", "2024-01-02 13:00", "genuine"),
         (1, 1, "2024-01-01 13:00", None, None),
@@ -69,11 +64,11 @@ SHOP = {
         (3, 2, "2024-01-02 12:00", "2024-01-02 13:00", "genuine"),
         (4, 99, "2024-01-03 12:00", None, None),
     ),
-    "experiment_arms": table(
+    "experiment_arms": records(
         "experiment user_id arm start_date end_date",
         *(("cod_otp", n, "control" if n > 1 else "treatment", "2024-01-01", "2024-01-07") for n in (1, 2, 3)),
     ),
-    "support_tickets": table(
+    "support_tickets": records(
         "ticket_id user_id order_id opened_ts topic",
         (1, None, 1, LAST_SECOND, "Payment"),
         (2, 2, None, NOON, "refund"),
@@ -183,6 +178,54 @@ EXPECTED = {
         ("cod_otp", "control", 2, 1, 0, 1, 1.0, None),
         ("cod_otp", "treatment", 1, 1, 1, 1, 2.0, None),
     ],
+    "score_threshold_curve": [
+        (0, 5, 4, 290, 100, 0.8, 1.0, 1.0),
+        *((threshold, 3, 2, 90, 60, 2 / 3, 0.5, 1.0) for threshold in range(5, 50, 5)),
+        (50, 2, 2, 90, 40, 1.0, 0.5, 0.0),
+        *((threshold, 0, 0, 0, 0, None, 0.0, 0.0) for threshold in range(55, 110, 5)),
+    ],
+    "monthly_loss_prevented": [(FIRST_WEEK, Decimal("70.01"), Decimal("140.01"), 56, 2, 40, 16)],
+    "device_reuse_frequency": [(1, 1, 1, 2), (4, 1, 4, 3)],
+    "control_hold_high_risk": [
+        ("2024-01-01", 2, Decimal("140.01"), 90, 0, 1.0, 1.0),
+        ("2024-01-08", 0, 0, 0, 0, 0.0, None),
+        ("missing", 0, 0, 0, 0, 0.0, 0.0),
+    ],
+    "point_in_time_reuse": [(1, 0, 1, 1), (2, 0, 1, 1), (3, 0, 2, 1), (4, 0, None, None)],
+    "spike_weeks": [
+        (FIRST_WEEK, "refund_rate", 0.5, 0.0, False),
+        (SECOND_WEEK, "refund_rate", 0.5, 0.0, False),
+        (FIRST_WEEK, "rto_rate", 0.5, 0.0, False),
+        (FIRST_WEEK, "coupon_rate", 1.0, 0.5**0.5, False),
+        (SECOND_WEEK, "coupon_rate", 0.5, -(0.5**0.5), False),
+        (FIRST_WEEK, "failures_per_order", 1.5, 0.5**0.5, False),
+        (SECOND_WEEK, "failures_per_order", 1.0, -(0.5**0.5), False),
+    ],
+    "label_spelling_audit": [
+        ("shop_sessions", "channel", "App", "app", 4, 1.0, True),
+        ("shop_payments", "payment_method", "COD", "cod", 1, 0.5, True),
+        ("shop_payments", "payment_method", "cod", "cod", 1, 0.5, False),
+        ("shop_payments", "payment_method", "card", "card", 5, 1.0, True),
+        ("shop_payments", "payment_method", "upi ", "upi", 1, 1.0, True),
+        ("shop_payments", "payment_status", "success", "success", 3, 1.0, True),
+        ("shop_payments", "payment_status", "failed", "failed", 5, 5 / 6, True),
+        ("shop_payments", "payment_status", "FAILED", "failed", 1, 1 / 6, False),
+        ("shop_shipments", "shipment_status", "RTO", "rto", 1, 0.5, True),
+        ("shop_shipments", "shipment_status", "rto", "rto", 1, 0.5, False),
+        ("shop_shipments", "shipment_status", "delivered", "delivered", 1, 1.0, True),
+    ],
+    "orphan_reference_check": [
+        ("shop_sessions", "user_id", 5, 0, 2, 2),
+        ("shop_orders", "user_id", 5, 1, 0, 0),
+        ("shop_orders", "session_id", 5, 0, 0, 0),
+        ("shop_orders", "coupon_id", 5, 1, 1, 1),
+        ("shop_order_items", "product_id", 0, 0, 0, 0),
+        ("shop_order_items", "order_id", 0, 0, 0, 0),
+        ("shop_payments", "order_id", 9, 0, 1, 1),
+        ("shop_shipments", "order_id", 3, 0, 0, 0),
+        ("shop_refunds", "order_id", 2, 0, 0, 0),
+    ],
+    "fraud_rings": [(1, 2, 4, 4, 3, Decimal("360.01"), 290)],
     "investigation_case_files": [
         (1, 1, NOON, "order", 1, 1, True),
         (1, 2, LAST_SECOND, "order", 2, 2, True),
@@ -209,9 +252,9 @@ def test_report_has_the_rows_worked_out_by_hand(results, name):
 def test_risk_spreads_over_a_shared_device_and_no_further(spark, tmp_path):
     shop = write_shop(
         tmp_path,
-        sessions=table("session_id user_id device_id", (1, 1, "a"), (2, 2, "a"), (3, 3, "A"), (4, 4, None)),
-        orders=table("order_id user_id", (1, 1), (2, 3), (3, 3), (4, 4)),
-        refunds=table("refund_id order_id", (1, 1), (2, 2), (3, 4)),
+        sessions=records("session_id user_id device_id", (1, 1, "a"), (2, 2, "a"), (3, 3, "A"), (4, 4, None)),
+        orders=records("order_id user_id", (1, 1), (2, 3), (3, 3), (4, 4)),
+        refunds=records("refund_id order_id", (1, 1), (2, 2), (3, 4)),
     )
     assert sorted(loss_risk_propagation(spark, shop).collect()) == [(1, 1, 0.75), (2, 0, 0.25), (3, 0.5, 0.5)]
 
