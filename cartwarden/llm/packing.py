@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
-from cartwarden.llm.arrays import list_array, offsets_of, owners, run_offsets, run_starts, slices
+from cartwarden.llm.arrays import binary_array, list_array, offsets_of, owners, run_offsets, run_starts, slices
 from cartwarden.llm.bins import Bin, best_fit_decreasing, improve_by_swaps
 from cartwarden.llm.corpus import spread, staged, text_or_empty
 from cartwarden.llm.word_encoder import WordEncoder
@@ -24,18 +24,20 @@ from cartwarden.llm.word_encoder import WordEncoder
 CAPACITY = 2048
 POOL_PIECES = 50_000
 
-_PIECES = "doc_id long, piece int, start long, length long, token_ids array<int>"
+_PIECES = "doc_id long, piece int, start long, length long"
 _PLACES = "item long, length long, sequence_id long, offset long, fill long, n_pieces long"
 _SLICE_BYTES = 4 << 20
 
 
-def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def tokenize_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0, as_bytes: bool = False
+) -> DataFrame:
     """Return the ``token_ids`` of each document and then ``end_id``, cut every ``capacity`` ids.
 
     A row has ``doc_id``, its ``piece`` number from 0, the ``start`` of the piece within the document, its ``length``
     and its ids. A null or empty text gives the end id alone. Every row is encoded, whether or not its id is null or
     repeated. An empty table gives no rows, and other columns are left out. ``tokenizer_file`` is read where this
-    function is called.
+    function is called. With ``as_bytes`` the ids are one binary value of little-endian 32-bit numbers, not an array.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -50,18 +52,19 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = C
             row = owners(first_pieces)
             piece = np.arange(len(row)) - first_pieces[row]
             bounds = np.append(offsets[row] + piece * capacity, len(ids))
+            cuts = binary_array(ids.astype("<u4").view(np.uint8), 4 * bounds) if as_bytes else list_array(ids, bounds)
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"].take(row),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": np.diff(bounds),
-                    "token_ids": list_array(ids, bounds),
+                    "token_ids": cuts,
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), *named(text=F.make_valid_utf8(text_or_empty())))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(cut, f"{_PIECES}, token_ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def _search_pool(pool: pa.Table, capacity: int) -> pa.Table:

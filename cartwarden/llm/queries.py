@@ -3,15 +3,10 @@
 A corpus folder holds the Parquet tables ``documents``, ``labels`` and ``pages``.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
-from cartwarden.llm.arrays import flat_values
 from cartwarden.llm.bottom_k import Similarity
 from cartwarden.llm.corpus import in_fold, read_table, tokenizer_path
 from cartwarden.llm.exact_dedup import exact_copy_groups
@@ -29,15 +24,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def _crc32(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(id_lists)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:])[:-1]), pa.int64())
-
-
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence of at most 2,048 tokens."""
-    pieces = tokenize_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.arrow_udf(_crc32, "long")("token_ids")).drop("token_ids"))
+    docs = read_table(spark, data_dir, "documents")
+    # Spark can take the checksum of bytes itself, which spares every task a second Python worker and its buffers.
+    pieces = tokenize_into_pieces(docs, tokenizer_path(WORD_TOKENIZER), as_bytes=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cartwarden.llm import queries
 from cartwarden.llm.arrays import list_array
 from cartwarden.llm.bins import best_fit_decreasing, improve_by_swaps
 from cartwarden.llm.corpus import tokenizer_path
@@ -21,6 +22,7 @@ from cartwarden.llm.packing import assemble_sequences, pack_pieces, tokenize_int
 from cartwarden.llm.queries import WORD_TOKENIZER, best_fit_packing
 from cartwarden.llm.word_encoder import WordEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, rows_of, sample_rows, with_clashes
+from tests.support.compare import plan_of
 
 ROWS = [*enumerate(ODD_TEXTS), (5, "one two"), (None, "no id"), (90, "a " * 63), (91, "a " * 64)]
 CHARACTERS = st.sampled_from("the TS.,'  \u0301İ") | st.characters(max_codepoint=255) | st.characters(codec="utf-8")
@@ -136,3 +138,17 @@ def test_the_query_packs_the_sample_within_one_sequence_of_the_lower_bound(spark
     assert rows_of(packed, *packed.columns[:5]) == ordered(summed)
     fills = gapless_fills(packed, 2048)
     assert len(fills) <= -(-sum(fills) // 2048) + 1
+
+
+def test_ids_as_bytes_are_the_same_ids(spark):
+    docs, vocabulary = documents(spark, ROWS), tokenizer_path(WORD_TOKENIZER)
+    arrays, binaries = (tokenize_into_pieces(docs, vocabulary, 64, as_bytes=flag).collect() for flag in (False, True))
+    expected = [(*row[:-1], struct.pack(f"<{row.length}I", *row.token_ids)) for row in arrays]
+    assert list(map(tuple, binaries)) == expected
+
+
+def test_the_checksum_takes_no_second_python_worker(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(queries, "pack_pieces", lambda pieces: pieces)
+    plan = plan_of(best_fit_packing(spark, sample_dir))
+    assert "MapInArrow" in plan
+    assert "EvalPython" not in plan
