@@ -41,7 +41,7 @@ def build_curated_tables(
 def parse_raw_folder(spark: SparkSession, raw_dir: str, options: FileOptions = DEFAULT_FILE_OPTIONS) -> Shop:
     """Parse the nine sources in full into scratch space, and log their shapes."""
     sources = Shop.from_raw_folder(spark, raw_dir, options).frames()
-    parsed = run_concurrently(spark, lambda name: (name, materialize(sources[name], name)), sources)
+    parsed = run_concurrently(spark, lambda name: (name, materialize(sources[name], name, compact=True)), sources)
     shop = Shop.from_frames(dict(parsed))
     _log_sources(shop)
     return shop

@@ -101,7 +101,8 @@ def _orders_for(shop: Shop, needed: set[str]) -> DataFrame:
     bundled, keys = carried.ORDER_EXTRAS.bundled(shop), {"order_id", *join_keys(needed)}
     orders = tidy_orders(bundled, *ORDERS.undeclared(bundled))
     orders = orders.select(*(column for column in orders.columns if column in needed | keys))
-    return materialize(orders, "clean-orders") if len(keys) > 1 or needed & {*features.REUSE_COUNTS} else orders
+    is_reread = len(keys) > 1 or needed & {*features.REUSE_COUNTS}
+    return materialize(orders, "clean-orders", compact=True) if is_reread else orders
 
 
 def _derive_columns(joined: DataFrame, columns: Sequence[str], model: RiskModel, thresholds: Thresholds) -> DataFrame:
@@ -111,7 +112,8 @@ def _derive_columns(joined: DataFrame, columns: Sequence[str], model: RiskModel,
         # Each statistic is one more pass over the orders, so run the joins once and keep what is still used.
         inputs = _inputs(model)
         used = {*columns, *(column for name in needed - set(fact.columns) for column in inputs.get(name, ()))}
-        fact = materialize(fact.selectExpr(*(column for column in fact.columns if column in used)), "orders")
+        fact = fact.selectExpr(*(column for column in fact.columns if column in used))
+        fact = materialize(fact, "orders", compact=True)
     if "qty_outlier_flag" in needed:
         fact = fact.withColumn("usual_quantity", usual_quantity(fact, thresholds))
     if VALUE_ZSCORE in needed:

@@ -16,6 +16,7 @@ ROWS_PER_CSV_FILE = 1_000_000
 RECORDS_PER_JSON_FILE = 5_000
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 # Spark reads "" as null unless some other text stands for null. With a token that no file holds,
 # an unquoted empty field is null and a quoted one is the empty string.
@@ -41,11 +42,12 @@ class FileOptions:
 DEFAULT_FILE_OPTIONS = FileOptions()
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder as standard CSV part files, each with a header."""
-    rows.write.options(
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write ``rows`` to a new folder as standard CSV part files, each with a header and, if asked for, gzipped."""
+    writer = rows.write.options(
         **_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_CSV_FILE
-    ).csv(path)
+    )
+    (writer.options(**_QUICK_GZIP) if compressed else writer).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, options: FileOptions = DEFAULT_FILE_OPTIONS) -> DataFrame:

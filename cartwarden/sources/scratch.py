@@ -58,13 +58,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str = "table", spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str = "table", spark: SparkSession | None = None, compact: bool = False
+) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table, read by ``spark`` if given.
 
     Unlike a cache, the result survives lost executors, cuts the lineage, lets later steps read only
-    their own columns, and gives the optimizer a true size to choose joins by.
+    their own columns, and gives the optimizer a true size to choose joins by. ``compact`` spends a little
+    time on stronger compression, for bulky tables.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
+    writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+    (writer.option("compression", "zstd") if compact else writer).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

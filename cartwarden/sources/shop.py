@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,10 +79,13 @@ class Shop:
         return {table.name: self.table(table) for table in SHOP_TABLES}
 
     def write_raw_folder(self, folder: str) -> None:
-        """Export the nine shop tables, unchanged, to a new folder that :meth:`from_raw_folder` reads."""
+        """Export the nine shop tables, unchanged, to a new folder that :meth:`from_raw_folder` reads.
+
+        The CSV part files are gzipped, since plain text takes several times the space of the tables.
+        """
 
         def export(table: Table) -> None:
-            write = files.write_json_arrays if table is schemas.PRODUCTS else files.write_csv
+            write = files.write_json_arrays if table is schemas.PRODUCTS else partial(files.write_csv, compressed=True)
             rows = self.table(table)
             absent = (name for name in table.optional if schemas.is_absent(rows, name))
             write(rows.drop(*absent), _raw_path(folder, table))

@@ -1,6 +1,7 @@
 """Files, schema drift, saved tables and scratch space."""
 
 import csv
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -31,6 +32,12 @@ def test_raw_folder_gives_back_every_value(scattered, awkward_dir, tmp_path):
         assert_same_rows(loaded.table(table).collect(), original.table(table).collect())
 
 
+def test_an_exported_raw_folder_takes_a_fraction_of_its_text(spark, sample_dir, tmp_path):
+    Shop.from_parquet(spark, sample_dir).write_raw_folder(str(tmp_path))
+    parts = [part.read_bytes() for part in tmp_path.glob("*.csv/part-*")]
+    assert 0 < 3 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+
+
 def test_csv_files_are_standard(spark, tmp_path):
     texts = ['say "hi", ok', " padded ", "two\nlines", "back\\slash"]
     files.write_csv(spark.createDataFrame([texts], list("abcd")).coalesce(1), str(tmp_path / "out"))
