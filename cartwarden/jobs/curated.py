@@ -5,13 +5,14 @@ an ``output_dir``.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions.expressions import named
 from cartwarden.operators.joins import union_all
 from cartwarden.operators.profiling import column_profile, require_unique, table_shapes
+from cartwarden.plans.enrichment import SideTable
 from cartwarden.plans.fact import FACT, fact_from_parquet, order_fact, with_wording
 from cartwarden.plans.marts import QUEUE_COLUMNS, WEEKLY_INPUTS, ranked_queue, weekly_user_risk
 from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL, RiskModel
@@ -47,9 +48,9 @@ def parse_raw_folder(spark: SparkSession, raw_dir: str, options: FileOptions = D
     return shop
 
 
-def curated_tables(shop: Shop) -> dict[str, DataFrame]:
-    """Build the fact once, and return the three tables by name."""
-    fact = require_unique(order_fact(shop), "order_id")
+def curated_tables(shop: Shop, sides: Sequence[SideTable] | None = None) -> dict[str, DataFrame]:
+    """Build the fact once, from the side tables ``sides`` if given, and return the three tables by name."""
+    fact = require_unique(order_fact(shop, sides=sides), "order_id")
     first_scores = fact.withColumn("risk_score", FIRST_MODEL.score())
     queue = ranked_queue(with_wording(FIRST_MODEL.bands.assign(first_scores), ["recommended_action"]))
     return {FACT.name: fact, QUEUE_NAME: queue, WEEKLY_NAME: weekly_user_risk(first_scores)}

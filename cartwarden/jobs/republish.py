@@ -1,7 +1,7 @@
 """Publishing the curated tables at fixed paths, and reporting what a new publication changes."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from cartwarden.functions.expressions import named
 from cartwarden.jobs.curated import QUEUE_NAME, WEEKLY_NAME, curated_tables
 from cartwarden.jobs.exports import merge_exports
 from cartwarden.operators.joins import union_all
-from cartwarden.plans.fact import FACT
+from cartwarden.plans.enrichment import SideTable, shared_tables
+from cartwarden.plans.fact import FACT, required_columns
 from cartwarden.sources.files import read_written_csv
 from cartwarden.sources.publication import Publication
 from cartwarden.sources.schemas import ORDERS, ROW_NO
@@ -28,10 +29,12 @@ _KEY_AND_SCORE = {
 _log = logging.getLogger(__name__)
 
 
-def publish_at_fixed_paths(shop: Shop, publication: Publication) -> dict[str, DataFrame]:
+def publish_at_fixed_paths(
+    shop: Shop, publication: Publication, sides: Sequence[SideTable] | None = None
+) -> dict[str, DataFrame]:
     """Replace the three curated tables, and return them by name as a reader of their paths gets them."""
     with scratch_scope(shop.spark):
-        tables = curated_tables(shop)
+        tables = curated_tables(shop, sides)
         paths = publication.publish(tables)
     for name, path in paths.items():
         _log.info("Published %s at %s", name, path)
@@ -46,7 +49,7 @@ def score_snapshot(published: Mapping[str, DataFrame]) -> DataFrame:
         published[name].select(*named(output_name=F.lit(name), key=f"to_json(struct({key}))", score=f"double({score})"))
         for name, (key, score) in _KEY_AND_SCORE.items()
     )
-    return materialize(union_all(scores), "published-scores")
+    return materialize(union_all(scores), "published-scores", compact=True)
 
 
 def publication_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,5 +76,9 @@ def curated_republish_run(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the curated tables at fixed paths, again after order corrections, and report what those changed."""
     shop = Shop.from_parquet(spark, data_dir)
     publication = Publication(spark, output_dir or scratch_path(spark, "published"))
-    before = score_snapshot(publish_at_fixed_paths(shop, publication))
-    return publication_changes(before, score_snapshot(publish_at_fixed_paths(with_corrected_orders(shop), publication)))
+    versions = (shop, with_corrected_orders(shop))
+    # Corrections change only the orders, so sessions, baskets, payments and parcels are summed up once for both.
+    orders = union_all(version.orders.select("order_id", "session_id") for version in versions)
+    sides = shared_tables(shop, required_columns(FACT.columns), orders)
+    before, after = (score_snapshot(publish_at_fixed_paths(version, publication, sides)) for version in versions)
+    return publication_changes(before, after)

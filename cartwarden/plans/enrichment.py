@@ -141,6 +141,18 @@ def scoring_tables(shop: Shop, columns: Collection[str]) -> list[SideTable]:
     return run_concurrently(shop.spark, SideTable.stored, side_tables(shop, columns))
 
 
+def shared_tables(shop: Shop, columns: Collection[str], orders: DataFrame) -> list[SideTable]:
+    """Compute and store the side tables once, for several facts whose orders are all among ``orders``."""
+    tables = side_tables(shop, columns, orders)
+    per_order = enrich(orders.select("order_id").distinct(), (table for table in tables if table.key == "order_id"))
+
+    def store(table: SideTable) -> SideTable:
+        return SideTable(table.key, materialize(table.rows, "side-table", compact=True))
+
+    others = (table for table in tables if table.key != "order_id")
+    return run_concurrently(shop.spark, store, [SideTable("order_id", per_order), *others])
+
+
 def enrich(orders: DataFrame, tables: Iterable[SideTable]) -> DataFrame:
     """Left-join each side table to distinct orders. Without a match, counts of bad events are 0 and all else is null.
 

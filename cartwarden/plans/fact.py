@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwarden.operators.profiling import require_unique
 from cartwarden.plans import carried, features, scoring
 from cartwarden.plans.cleaning import ORDER_COLUMNS, tidy_orders
-from cartwarden.plans.enrichment import enrich, join_keys, side_tables
+from cartwarden.plans.enrichment import SideTable, enrich, join_keys, side_tables
 from cartwarden.plans.features import VALUE_ZSCORE
 from cartwarden.plans.scoring import FIRST_MODEL, SECOND_MODEL, RiskModel
 from cartwarden.plans.signals import (
@@ -78,13 +78,15 @@ def order_fact(
     model: RiskModel = SECOND_MODEL,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     carry_undeclared: bool = False,
+    sides: Sequence[SideTable] | None = None,
 ) -> DataFrame:
     """Return ``columns`` of the fact for every order, doing only the joins and statistics that they need.
 
     ``risk_score``, ``risk_band`` and ``recommended_action`` follow ``model``. ``top_3_risk_reasons`` always uses
     the first model's words and ``top_3_drivers`` the second's. Five columns that the saved fact lacks can be asked
     for as well: ``risk_rank``, ``session_ts``, ``known_coupon``, ``category_mean`` and ``category_stddev``.
-    With ``carry_undeclared``, the columns of :mod:`cartwarden.plans.carried` follow.
+    With ``carry_undeclared``, the columns of :mod:`cartwarden.plans.carried` follow. ``sides`` are the side tables
+    of these columns, if they have been computed already.
 
     Filter the result and not the shop: statistics over fewer orders give other signals and bands.
     """
@@ -92,7 +94,8 @@ def order_fact(
     columns = [*columns, *(source.column for source in extras)]
     needed = required_columns(columns, model)
     orders = _orders_for(shop, needed)
-    joined = enrich(orders, [*side_tables(shop, needed, orders), *features.reuse_tables(orders, needed)])
+    sides = side_tables(shop, needed, orders) if sides is None else sides
+    joined = enrich(orders, [*sides, *features.reuse_tables(orders, needed)])
     return carried.unbundled(_derive_columns(joined, columns, model, thresholds), extras)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwarden.cli import main
 from cartwarden.jobs import backtest, cases, curated, exports, incremental, report, republish
 from cartwarden.operators.profiling import GrainError
+from cartwarden.plans import rollups
 from cartwarden.plans.cleaning import tidy_orders
 from cartwarden.plans.fact import FACT, order_fact
 from cartwarden.plans.scoring import FIRST_MODEL
@@ -266,6 +267,15 @@ def test_a_republication_that_was_stopped_reports_what_the_corrections_change(sp
         assert_saved_as_defined(spark, tmp_path / "out", name, corrected)
 
 
+def test_a_republication_sums_up_the_session_log_once(spark, tmp_path, monkeypatch):
+    summaries, summarize = [], rollups.device_summary
+    monkeypatch.setattr(rollups, "device_summary", lambda rows: summaries.append(rows) or summarize(rows))
+    data_dir = write_shop(tmp_path / "shop", orders=[{"order_id": 1, "gross_amount": 100}])
+    changes = republish.curated_republish_run(spark, data_dir)
+    assert by_key(changes, "output_name", "rows_before", "rows_after")[FACT.name] == (1, 1)
+    assert len(summaries) == 1
+
+
 def test_undeclared_columns_are_carried_whatever_their_names_and_change_no_score(spark, awkward_dir, tmp_path):
     shop = Shop.from_parquet(spark, awkward_dir)
     extras = {
