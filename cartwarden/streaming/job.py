@@ -13,9 +13,11 @@ from cartwarden.session import run_concurrently, temporary_settings
 from cartwarden.sources.batches import arrival_batches
 from cartwarden.sources.outputs import VersionedFolder
 from cartwarden.sources.schemas import ROW_NO, Table
-from cartwarden.sources.scratch import scratch_path, scratch_scope
+from cartwarden.sources.scratch import ROWS_PER_GROUP, scratch_path, scratch_scope
 from cartwarden.sources.shop import Shop
 
+ROWS_PER_DELIVERED_FILE = 1_000_000
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,8 +64,9 @@ class StreamJob(ABC):
         self._start(self._writer().trigger(availableNow=True)).awaitTermination()
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
-        """Put raw rows in the inbox, as files of even size."""
-        rows.hint("rebalance").write.mode("append").parquet(f"{self.inbox}/{table.name}")
+        """Put raw rows in the inbox, as files of bounded size."""
+        writer = rows.write.mode("append").options(compression="zstd", maxRecordsPerFile=ROWS_PER_DELIVERED_FILE)
+        writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(f"{self.inbox}/{table.name}")
 
     def replay(self, batches: int = 3) -> DataFrame:
         """Stream the shop's whole history through a new job, restarting it for each batch, and return the result."""

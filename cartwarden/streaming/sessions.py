@@ -111,7 +111,7 @@ def daily_conversion(events: DataFrame) -> DataFrame:
 
     Visits are never paired with orders. Whether one has a partner within an hour follows from the earliest and
     latest time on the other side in its own clock hour and the neighbouring one, so the work stays linear
-    however often a session id repeats.
+    however often a session id repeats. The visits are shuffled once, by session and hour, which spreads a common id.
     """
     events = events.withColumn("hour", F.window("time", "1 hour")["start"])
     visits, orders = events.where("order_id IS NULL"), events.where("order_id IS NOT NULL")
@@ -128,14 +128,19 @@ def daily_conversion(events: DataFrame) -> DataFrame:
         )
     )
     is_converted = f"last_this_hour >= time OR first_next_hour <= time + {_ONE_HOUR}"
-    visit_counts = (
-        lookup(visits.distinct(), order_spans, ["session_id", "hour"])
-        .groupBy("day")
-        .agg(*named(visits="count(*)", converted_visits=f"count_if({is_converted})"))
+    matched = (
+        visits.select("session_id", "hour", "time")
+        .repartition("session_id", "hour")
+        .distinct()
+        .join(order_spans, ["session_id", "hour"], "left")
+        .withColumn("day", F.expr("date(hour)"))
+        # Spark would infer this for only one of the two counts, which then could not share the shuffle.
+        .where("day IS NOT NULL")
     )
+    visit_counts = matched.groupBy("day").agg(*named(visits="count(*)", converted_visits=f"count_if({is_converted})"))
 
     visit_spans = (
-        lookup(visits, order_spans, ["session_id", "hour"], "left_semi")
+        matched.where(is_converted)
         .groupBy("session_id", "hour", "day")
         .agg(*named(first_visit="min(time)", last_visit="max(time)"))
     )

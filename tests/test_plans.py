@@ -16,7 +16,10 @@ from cartwarden.plans.fact import JOINED_COLUMNS, order_fact
 from cartwarden.plans.features import REUSE_COUNTS
 from cartwarden.reports import desk, evaluation, maturity, patterns, review, traffic, trends
 from cartwarden.rings import links
+from cartwarden.sources.schemas import SESSIONS
+from cartwarden.sources.scratch import materialize
 from cartwarden.sources.shop import Shop
+from cartwarden.streaming.sessions import ConversionMonitor, daily_conversion
 from tests.support.compare import plan_of
 
 pytestmark = pytest.mark.slow
@@ -119,3 +122,20 @@ def test_the_queue_sorts_all_orders_only_once(spark, awkward_dir, monkeypatch):
     queue = curated.investigation_queue(spark, awkward_dir)
     (contested,) = ranked
     assert len(contested.columns) == 3 and contested.count() < queue.count() / 2
+
+
+def test_delivering_to_a_stream_shuffles_nothing(spark, awkward_dir, tmp_path, written_plans):
+    shop = Shop.from_parquet(spark, awkward_dir)
+    ConversionMonitor(spark, f"{tmp_path}/in", f"{tmp_path}/out", shop).deliver(SESSIONS, shop.sessions)
+    (plan,) = written_plans
+    assert "Exchange" not in plan
+
+
+def test_counting_conversions_shuffles_the_visits_once(scattered):
+    events = scattered.range(100).selectExpr(
+        "id div 2 AS session_id", "timestamp_ntz '2024-01-01 10:00:00' AS time", "IF(id % 10 = 1, id, NULL) AS order_id"
+    )
+    days = daily_conversion(materialize(events.selectExpr("*", "date(time) AS day")))
+    scans = [line for line in final_plan(days).splitlines() if "FileScan" in line and "IsNull(order_id)" in line]
+    assert len(scans) == 1
+    assert days.first()[1:] == (50, 10, 0.2, 10)
