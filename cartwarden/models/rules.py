@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +51,7 @@ MIN_LIFT = 1.5
 """How many times the usual loss rate a rule must reach beyond chance."""
 
 _TREES = 20
+_BITS_PER_WORD = 31
 
 Rule = tuple[str, ...]
 
@@ -155,19 +155,43 @@ def _paths(
             yield from _paths(nodes, features, tree, child, narrower)
 
 
+def _count_matches(training: DataFrame, rules: Sequence[Rule]) -> list[tuple[int, int]]:
+    """Return the orders and the losses that each rule matches.
+
+    Hundreds of rules share a few dozen conditions. Each of those is tested once per order and kept as a bit, orders
+    with equal bits are counted together, and a rule is a mask over the bits.
+    """
+    conditions = sorted({"true", *(condition for rule in rules for condition in rule)})
+    words = {f"word_{at}": conditions[at : at + _BITS_PER_WORD] for at in range(0, len(conditions), _BITS_PER_WORD)}
+    bits, masks = {}, {}
+    for name, tests in words.items():
+        bits[name] = " | ".join(f"IF({test}, {1 << bit}, 0)" for bit, test in enumerate(tests))
+        needed = (sum(1 << bit for bit, test in enumerate(tests) if test in rule) for rule in rules)
+        masks[name] = f"array({', '.join(map(str, needed))})[rule_no]"
+    kinds = training.select("loss_flag", *named(**bits)).groupBy(*words)
+    totals = (
+        kinds.agg(*named(orders="count(*)", losses="sum(loss_flag)"))
+        # The kinds take little space but much work, so Spark must not merge them into few tasks.
+        .repartition(training.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode(sequence(0, {len(rules) - 1})) AS rule_no")
+        .where(" AND ".join(f"({mask} & ~{name}) = 0" for name, mask in masks.items()))
+        .groupBy("rule_no")
+        .sum("orders", "losses")
+    )
+    found = {rule_no: (orders, losses) for rule_no, orders, losses in totals.collect()}
+    return [found.get(rule_no, (0, 0)) for rule_no in range(len(rules))]
+
+
 def _best(training: DataFrame, proposals: Sequence[Rule], min_rate: float) -> Rule | None:
     """Return the proposal that adds most likelihood, which favours wide rules. Each condition must earn its place."""
-    tests = ", ".join(f"double(({' AND '.join(rule)}) IS TRUE)" for rule in [("true",), *proposals])
-    matches = training.select("loss_flag", array_to_vector(F.expr(f"array({tests})")).alias("matches"))
-    sums = (Summarizer.sum(F.col("matches"), weight) for weight in (F.lit(1), F.col("loss_flag")))
-    (all_orders, *orders), (all_losses, *losses) = (vector.toArray() for vector in matches.select(*sums).first())
+    (all_orders, all_losses), *counts = _count_matches(training, [(), *proposals])
     unexplained = _log_likelihood(all_losses, all_orders)
     worth = {
         rule: _log_likelihood(lost, matched)
         + _log_likelihood(all_losses - lost, all_orders - matched)
         - unexplained
         - len(rule) * log(all_orders)
-        for rule, matched, lost in zip(proposals, orders, losses, strict=True)
+        for rule, (matched, lost) in zip(proposals, counts, strict=True)
         if _assured_rate(lost, matched) > min_rate
     }
     return max((rule for rule in worth if worth[rule] > 0), key=worth.get, default=None)

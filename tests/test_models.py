@@ -1,6 +1,7 @@
 """Learned models against direct computation, planted patterns and held-out accuracy."""
 
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -187,3 +188,13 @@ def test_discovered_rules_hold_on_accounts_that_took_no_part(spark, large_sample
     found = rules.loss_rule_discovery(spark, large_sample_dir).collect()
     assert found
     assert all(row.holdout_lift > 1.5 and row.rule.count(" AND ") < 3 for row in found)
+
+
+def test_rules_are_counted_exactly_from_their_shared_conditions(spark):
+    rows = [(None if n % 11 == 0 else n % 50, int(n % 3 == 0)) for n in range(300)]
+    passing = {f"amount > {cut}": range(cut + 1, 50) for cut in range(20)}
+    passing |= {f"coalesce(amount, 0) <= {cut}": [None, *range(cut + 1)] for cut in range(10, 30)}
+    proposals = [(), *combinations(passing, 1), *combinations(passing, 2)]
+    matches = ([loss for amount, loss in rows if all(amount in passing[test] for test in rule)] for rule in proposals)
+    found = rules._count_matches(spark.createDataFrame(rows, "amount int, loss_flag int"), proposals)
+    assert found == [(len(flags), sum(flags)) for flags in matches]
