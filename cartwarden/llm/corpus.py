@@ -52,10 +52,10 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, compact: bool = False) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back, freeing the shuffle files that this took."""
     with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, compact=compact)
 
 
 def result_of(source: DataFrame, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:

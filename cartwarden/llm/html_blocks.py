@@ -7,6 +7,8 @@ from html import unescape
 from string import digits
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -39,6 +41,11 @@ _FURNITURE_LABELS = frozenset(
 _NEVER_FURNITURE = frozenset("body html main".split())
 _ARTICLES = frozenset("article main".split())
 
+# The pages of a site open the same tags over and over, so the traits of short ones are remembered.
+_USUAL_TAG_CHARS = 200
+_MAX_KNOWN_TAGS = 20_000
+_known_tags: dict[tuple[str, str, int, bool], tuple[str, int, bool, bool]] = {}
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -88,12 +95,15 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if self.current.furniture is self.current.box.furniture:
-            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self.pending.append(text)
             if any(map(str.isalnum, text)):
                 self.is_linked.add(self.current.in_link)
 
     def end_block(self) -> None:
+        if not self.pending:
+            return
         if words := "".join(self.pending).split():
             page, is_link = self.page, self.is_linked == {True}
             page.blocks.append(Block(" ".join(words), self.current.box, len(page.tokens), len(words), is_link))
@@ -121,27 +131,46 @@ class _Reader:
             box = self.current.box.name
             if name not in _INLINE and box == "p" or name == box and name in _CLOSED_BY_SIBLING:
                 self.close(box)
-            self.open(name, {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)})
+            self.open(name, attributes)
 
-    def open(self, name: str, attributes: dict[str, str]) -> None:
+    def open(self, name: str, attributes: str) -> None:
         parent = self.current
-        first_class, own_id = ("".join(attributes.get(key, "").split()[:1]) for key in ("class", "id"))
-        style = _SERIAL.sub("", first_class) or own_id.rstrip(digits)
-        element = self.current = Element(name, parent, hash((parent.box.slot, name, style)), len(self.page.blocks))
+        in_article = parent.article is not None and parent.article.name == "article"
+        read = _remembered_traits if len(name) + len(attributes) <= _USUAL_TAG_CHARS else _traits
+        style, slot, is_article, is_furniture = read(name, attributes, parent.box.slot, in_article)
+        element = self.current = Element(name, parent, slot, len(self.page.blocks))
         element.in_link = name == "a" or parent.in_link
         element.box = parent.box if name in _INLINE else element
-        element.article = element if name in _ARTICLES or attributes.get("role") in _ARTICLES else parent.article
+        element.article = element if is_article else parent.article
         if name not in _NEVER_FURNITURE:
-            element.furniture = element if _is_furniture(name, attributes, parent.article) else parent.furniture
+            element.furniture = element if is_furniture else parent.furniture
         self.open_names[name] += 1
         if style and name not in _INLINE:
             self.page.tokens.append(f"<.{style}>")
 
 
-def _is_furniture(name: str, attributes: dict[str, str], article: Element | None) -> bool:
+def _traits(name: str, markup: str, outer_slot: int, in_article: bool) -> tuple[str, int, bool, bool]:
+    """Return a start tag's style, its slot, which is the same in every process, and if it is article or furniture."""
+    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
+    first_class, own_id = ("".join(attributes.get(key, "").split()[:1]) for key in ("class", "id"))
+    style = _SERIAL.sub("", first_class) or own_id.rstrip(digits)
+    slot = xxh3_64_intdigest(f"{outer_slot} {name} {style}".encode(errors="surrogatepass")) >> 1
+    is_article = name in _ARTICLES or attributes.get("role") in _ARTICLES
+    return style, slot, is_article, _is_furniture(name, attributes, in_article)
+
+
+def _remembered_traits(*tag: str | int | bool) -> tuple[str, int, bool, bool]:
+    if (traits := _known_tags.get(tag)) is None:
+        if len(_known_tags) >= _MAX_KNOWN_TAGS:
+            _known_tags.clear()
+        traits = _known_tags[tag] = _traits(*tag)
+    return traits
+
+
+def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
     labels = _LAYOUT_LABEL.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
     signs = _FURNITURE_LABELS.intersection(map(str.lower, _LABEL_WORD.findall(labels))) | _FURNITURE_TAGS & {name}
-    if article and article.name == "article":
+    if in_article:
         signs -= {"header"}
     return bool(signs or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")))
 

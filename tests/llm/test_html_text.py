@@ -115,6 +115,25 @@ def test_an_advert_that_two_pages_in_different_shards_show_goes(scattered):
     assert found == {n: prose(n, 200) for n in range(100)}
 
 
+@pytest.mark.parametrize("shard_bytes", [3_000, 10_000_000])
+def test_the_size_of_the_shards_changes_no_text(scattered, shard_bytes):
+    def reworded_advert(number):
+        return f"<div>{prose(5000 + number // 2, 15)} offer{number}</div><p>{prose(number, 200)}</p>"
+
+    def notice_in_article(number):
+        return f"<article><p>{prose(number, 200)}<p>{prose(9000, 9)}</article>"
+
+    def copied_article(number):
+        return unmarked_page(number % 12, article(number % 12))
+
+    kinds = (reworded_advert, notice_in_article, copied_article)
+    hosts = {f"https://{kind.__name__}.example/": list(map(kind, range(40))) for kind in kinds}
+    pages = documents(scattered, [(n, url, page) for url, own in hosts.items() for n, page in enumerate(own)], SCHEMA)
+    found = {(row.url, row.page_id): row.text for row in extract_main_text(pages, shard_bytes=shard_bytes).collect()}
+    assert found == {(url, n): text for url, own in hosts.items() for n, text in enumerate(extract_host(own))}
+    assert all(text == prose(n, 200) for (url, n), text in found.items() if "copied" not in url)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).isEmpty()
 
