@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.llm.arrays import eight_byte_words, flat_bytes, mix, ranges, run_starts, slices
+from cartwarden.llm.arrays import eight_byte_words, flat_bytes, mix, ranges, releasing_memory, run_starts, slices
 from cartwarden.llm.corpus import spread
 
 BUCKET_TEXT_BYTES = 8 << 20
@@ -65,6 +65,19 @@ def _entries(texts: pa.RecordBatch, length: int) -> np.ndarray:
     return np.rec.fromarrays([runs.anchor, doc_id, version, runs.start, runs.count], dtype=_ENTRY).view(np.ndarray)
 
 
+def _gathered_entries(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    """Yield the entries of about ``_PARCELLING_BYTES`` of text at a time, however small the batches are."""
+    pending, size = [], 0
+    for part in slices(batches, "bytes", _HASHING_BYTES):
+        pending.append(_entries(part, length))
+        size += part["bytes"].nbytes
+        if size >= _PARCELLING_BYTES:
+            entries, pending, size = np.concatenate(pending), [], 0
+            yield entries
+    if pending:
+        yield np.concatenate(pending)
+
+
 def _in_several_documents(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return which entries have an anchor that another document has too, and the place of one entry per such anchor."""
     order = np.argsort(entries["anchor"].copy())
@@ -112,11 +125,9 @@ def suspect_runs(texts: DataFrame, length: int, bucket_text_bytes: int = BUCKET_
     """
     buckets = (texts.select(F.sum(F.length("bytes"))).first()[0] or 0) // bucket_text_bytes + 1
 
+    @releasing_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", _PARCELLING_BYTES):
-            entries = np.concatenate([_entries(part, length) for part in slices([batch], "bytes", _HASHING_BYTES)])
-            if len(entries):
-                yield _parcels(entries, buckets)
+        return (_parcels(entries, buckets) for entries in _gathered_entries(batches, length) if len(entries))
 
     def match(parcels: pa.Table) -> pa.Table:
         entries = _unpacked(parcels)

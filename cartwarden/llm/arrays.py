@@ -1,6 +1,8 @@
 """Working on many texts at once, as one flat NumPy array with offsets that mark where each text begins."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +11,29 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(task: BatchFunction) -> BatchFunction:
+    """Make a function for ``mapInArrow`` hand its worker's freed memory back to the system, before and after it runs.
+
+    A worker outlives its task. Arrow and the C library, which serves NumPy and the tokenizers, each keep what was freed
+    for their own later use, so a worker would come to hold the peaks of all the steps that it has run.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
+        yield from task(batches)
+        _release_freed_memory()
+
+    return run
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``max_bytes`` of ``column``, to bound working memory."""

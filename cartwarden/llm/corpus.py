@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwarden.llm.arrays import slices
+from cartwarden.llm.arrays import releasing_memory, slices
 from cartwarden.operators.joins import lookup
 from cartwarden.session import temporary_settings
 from cartwarden.sources.scratch import materialize, scratch_scope
@@ -19,8 +19,8 @@ TextFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A Python worker holds two input batches at times, outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Batches lie outside the executor's heap, in the JVM and again in the Python worker, which holds two at times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
 
 
@@ -94,6 +94,7 @@ def with_text_columns(rows: DataFrame, compute: TextFunction, schema: str, keep_
     sent = rows.withColumns({"text": F.col("text").cast("string"), stand_in: repaired}).drop(*added.names)
     kept = (sent if keep_text else sent.drop("text")).drop(stand_in).schema
 
+    @releasing_memory
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             results = compute(pc.coalesce(part[stand_in], part["text"]))

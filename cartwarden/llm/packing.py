@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.expressions import named
-from cartwarden.llm.arrays import binary_array, list_array, offsets_of, owners, run_offsets, run_starts, slices
+from cartwarden.llm.arrays import (
+    binary_array,
+    list_array,
+    offsets_of,
+    owners,
+    releasing_memory,
+    run_offsets,
+    run_starts,
+    slices,
+)
 from cartwarden.llm.bins import Bin, best_fit_decreasing, improve_by_swaps
 from cartwarden.llm.corpus import spread, staged, text_or_empty
 from cartwarden.llm.word_encoder import WordEncoder
@@ -26,7 +35,7 @@ POOL_PIECES = 50_000
 
 _PIECES = "doc_id long, piece int, start long, length long"
 _PLACES = "item long, length long, sequence_id long, offset long, fill long, n_pieces long"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1_600_000
 
 
 def tokenize_into_pieces(
@@ -41,6 +50,7 @@ def tokenize_into_pieces(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -31,6 +31,7 @@ from cartwarden.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    releasing_memory,
     run_offsets,
     run_starts,
     slices,
@@ -106,6 +107,7 @@ def _earliest_of_each(pieces: DataFrame, *content: str) -> DataFrame:
 
 
 def _distinct_segments(regions: DataFrame, length: int) -> DataFrame:
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_segments(part, length) for part in slices(batches, "bytes", _CUTTING_BYTES))
 

@@ -20,6 +20,8 @@ _CLOSERS = '!"#$%&)*,.:;?'
 _SPACING_PROBE = " One  two,\tthree\nfour's 56 \u0301e\r\n(seven) ! ? "
 _PLAIN_PROBES = ["a", "The", "end.", "GRÖßE,", "émigré?!", _LETTERS + _CLOSERS]
 _WORDS_PER_CALL = 200
+# The remembered words are indexed anew for each call, so more of them cost much memory and save no time.
+_REMEMBERED_WORDS = 200_000
 
 
 class WordEncoder:
@@ -29,7 +31,7 @@ class WordEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cache = WordCache()
+        self._cache = WordCache(_REMEMBERED_WORDS)
         self._by_word = self._each(_SPACING_PROBE.split()).flatten() == self._each([_SPACING_PROBE]).flatten()
 
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)

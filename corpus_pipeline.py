@@ -11,13 +11,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.llm.corpus import read_table, result_of, tokenizer_path
+from cartwarden.llm.corpus import read_table, result_of, staged, text_or_empty, tokenizer_path
 from cartwarden.llm.line_dedup import remove_boilerplate_lines
 from cartwarden.llm.near_dedup import drop_near_copies
 from cartwarden.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces
 from cartwarden.llm.queries import WORD_TOKENIZER
 from cartwarden.llm.substring_dedup import remove_repeated_substrings
 from cartwarden.llm.toxicity import score_toxicity, train_toxicity_model
+from cartwarden.operators.joins import lookup
 from cartwarden.session import build_session
 
 
@@ -42,7 +43,13 @@ def _quoted(name: str) -> str:
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and keep those that the model does not reject."""
     model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    return _restored(score_toxicity(_set_aside(docs), model).where("predicted = 0"), docs)
+    # A score follows from the text alone. The id only spreads a large group of copies over the partitions.
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.hash("doc_id"), text_or_empty()), 256))
+    keyed = _set_aside(docs, "doc_id").withColumn("digest", digest)
+    # Scored in a step of their own, texts reach Python in small batches whoever saves the result, and do not come back.
+    scored = score_toxicity(keyed.select("digest", "text"), model, keep_text=False)
+    rejected = staged(scored.where("predicted = 1").select("digest").distinct(), "toxic-documents")
+    return _restored(lookup(keyed, rejected, "digest", "left_anti"), docs)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Tokenizing, cutting and packing documents."""
 
+import ctypes
+import platform
 import random
+import re
 import struct
 import time
 import zlib
@@ -21,7 +24,7 @@ from cartwarden.llm.corpus import tokenizer_path
 from cartwarden.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces
 from cartwarden.llm.queries import WORD_TOKENIZER, best_fit_packing
 from cartwarden.llm.word_encoder import WordEncoder
-from tests.llm.corpora import ODD_TEXTS, documents, ordered, rows_of, sample_rows, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, rows_of, sample_rows, with_clashes
 from tests.support.compare import plan_of
 
 ROWS = [*enumerate(ODD_TEXTS), (5, "one two"), (None, "no id"), (90, "a " * 63), (91, "a " * 64)]
@@ -152,3 +155,18 @@ def test_the_checksum_takes_no_second_python_worker(spark, sample_dir, monkeypat
     plan = plan_of(best_fit_packing(spark, sample_dir))
     assert "MapInArrow" in plan
     assert "EvalPython" not in plan
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="measures the GNU C library's heap")
+def test_a_worker_gives_back_the_memory_that_tokenizing_took(spark, monkeypatch):
+    def megabytes_held():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    docs = documents(spark, [])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    task = tokenize_into_pieces(docs, tokenizer_path(WORD_TOKENIZER))
+    batch = pa.record_batch({"doc_id": range(200), "text": [prose(n, 1000) for n in range(200)]})
+    ctypes.CDLL(None).malloc_trim(0)
+    before = megabytes_held()
+    assert sum(pieces.num_rows for pieces in task(iter([batch]))) >= 200
+    assert megabytes_held() - before < 20

@@ -3,8 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, prose, with_clashes
-from tests.support.compare import by_key
+from tests.llm.corpora import documents, ordered, prose, rows_of, with_clashes
+from tests.support.compare import by_key, plan_of
 
 pytestmark = pytest.mark.slow
 
@@ -45,6 +45,16 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert all(len(sequence.token_ids) <= 2048 for sequence in sequences)
 
 
+def test_clean_documents_are_saved_without_passing_through_python(scattered, tmp_path):
+    texts = {n: prose(n, 50) + " zorp" * (n >= 100) for n in range(130)}
+    write_corpus(scattered, tmp_path, texts, {n: int(n >= 100) for n in texts})
+    clean = [*((n, texts[n]) for n in range(100)), (0, texts[0]), (None, texts[1]), (None, None), (500, texts[2])]
+    toxic = [*((n, texts[n]) for n in range(100, 130)), (100, texts[100]), (None, texts[101]), (500, texts[102])]
+    kept = corpus_pipeline.drop_toxic_documents(scattered, documents(scattered, clean + toxic), str(tmp_path))
+    assert rows_of(kept, "*") == ordered(clean)
+    assert "MapInArrow" not in plan_of(kept)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, {}, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
