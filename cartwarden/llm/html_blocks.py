@@ -1,7 +1,7 @@
 """Reading one page, however broken, into a stream of tokens and the blocks of text that they make up."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from string import digits
@@ -89,7 +89,7 @@ class _Reader:
         self.page = Page()
         self.current = Element("", None, 0, 0)
         self.current.box = self.current
-        self.open_names: Counter[str] = Counter()
+        self.open_names: defaultdict[str, int] = defaultdict(int)
         self.pending: list[str] = []
         self.is_linked: set[bool] = set()
 
@@ -102,8 +102,6 @@ class _Reader:
                 self.is_linked.add(self.current.in_link)
 
     def end_block(self) -> None:
-        if not self.pending:
-            return
         if words := "".join(self.pending).split():
             page, is_link = self.page, self.is_linked == {True}
             page.blocks.append(Block(" ".join(words), self.current.box, len(page.tokens), len(words), is_link))
@@ -112,7 +110,7 @@ class _Reader:
 
     def close(self, name: str) -> None:
         while self.open_names[name]:
-            if self.current.box is self.current:
+            if self.pending and self.current.box is self.current:
                 self.end_block()
             closed, self.current = self.current, self.current.parent
             closed.end = len(self.page.blocks)
@@ -123,7 +121,8 @@ class _Reader:
     def tag(self, tag: str, attributes: str) -> None:
         name = tag.removeprefix("/")
         if name not in _INLINE:
-            self.end_block()
+            if self.pending:
+                self.end_block()
             self.page.tokens.append(f"<{tag}>")
         if name != tag:
             self.close(name)
@@ -177,14 +176,14 @@ def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bo
 
 def read_page(html: str) -> Page:
     """Drop scripts, styles and comments, decode character references, and turn white space into single spaces."""
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            reader.text(html[position : markup.start()])
-        position = markup.end()
-        if markup["tag"]:
-            reader.tag(markup["tag"].lower(), markup["attributes"])
-    reader.text(html[position:])
+    # Each text but the last is followed by the three groups of the markup that ends it.
+    reader, parts = _Reader(), _MARKUP.split(html)
+    for text, tag, attributes in zip(parts[:-1:4], parts[2::4], parts[3::4], strict=True):
+        if text:
+            reader.text(text)
+        if tag:
+            reader.tag(tag.lower(), attributes)
+    reader.text(parts[-1])
     reader.end_block()
     unclosed = reader.current
     while unclosed:

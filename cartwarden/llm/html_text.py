@@ -18,16 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from cartwarden.functions.expressions import ColumnOrName, as_column, named
 from cartwarden.llm.arrays import (
+    binary_array,
     covered,
     dense_ids,
-    find,
+    eight_byte_words,
+    flat_bytes,
     flat_values,
     list_array,
     mix,
@@ -41,7 +44,7 @@ from cartwarden.llm.arrays import (
 from cartwarden.llm.corpus import result_of, spread, staged, text_or_empty
 from cartwarden.llm.html_blocks import Block, Element, Page, read_page
 from cartwarden.llm.suffix_sort import suffix_array
-from cartwarden.llm.words import Words, split_words, word_hashes
+from cartwarden.llm.words import split_words
 from cartwarden.operators.dedup import first_per_key
 from cartwarden.operators.joins import lookup, union_all
 
@@ -51,8 +54,10 @@ SHARD_BYTES = 2 << 20
 _MOSTLY = 0.8
 _ENOUGH_TO_OVERRULE_MARKUP = 5
 
-# Hosts, and the runs of large hosts, are taken in this many lots, so that only one lot takes up disk at a time.
+# Hosts are taken in lots of about equal size, so that only one lot takes up disk at a time. A lot is made of whole
+# buckets of hosts, so that just the buckets' sizes are fetched, however many hosts there are.
 _LOTS = 3
+_HOST_BUCKETS = 256
 
 # A page's token stream and, for each block, its first token, its words, its slot and whether it could be article text.
 _OUTLINE = pa.schema(
@@ -64,7 +69,8 @@ _OUTLINE = pa.schema(
         "unmarked": pa.list_(pa.bool_()),
     }
 )
-_RUN_COUNTS = "host string, sender long, shard long, runs array<long>, pages array<int>"
+_RUN_COUNTS = "host string, sender long, shard long, heads binary, tails binary, pages array<int>"
+_COVERAGE = "layout binary, repeated array<int>, pervasive array<int>"
 
 
 class _Judged(NamedTuple):
@@ -80,12 +86,24 @@ def url_host(url: ColumnOrName = "url") -> Column:
     return F.coalesce(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
 
 
+def _packed(codes: np.ndarray, most: int) -> tuple[np.ndarray, int]:
+    """Join each code and those after it, ``most`` in all or as many as fit, into one number. Also return how many."""
+    bits = max(1, int(codes.max()).bit_length())
+    keys, width = codes.astype(np.int64), max(1, min(most, 63 // bits))
+    for shift in range(1, width):
+        keys <<= bits
+        keys[:-shift] |= codes[shift:]
+    return keys, width
+
+
 def pages_per_run(tokens: np.ndarray, offsets: np.ndarray, page_ids: np.ndarray, min_run: int) -> np.ndarray:
     """Return for each token on how many distinct pages the ``min_run`` tokens that start with it occur."""
     # A separator of its own after each page keeps matches from crossing into the next.
     stream = np.insert(tokens, offsets[1:], -1 - np.arange(len(page_ids)))
     page = page_ids[owners(offsets + np.arange(len(offsets)))]
-    interval = suffix_array(stream, min_run).ranks().astype(np.int64)
+    # Sorting by several tokens at once tells most suffixes apart in the first step.
+    keys, width = _packed(stream + len(page_ids), min_run)
+    interval = suffix_array(keys, min_run - width + 1).ranks().astype(np.int64)
     sightings = np.sort(interval * len(page_ids) + page)
     return np.bincount(sightings[run_starts(sightings)] // len(page_ids))[interval][stream >= 0]
 
@@ -116,15 +134,26 @@ def _outlines(pages: Iterable[Page]) -> pa.Table:
     return pa.table(list(map(list, zip(*map(_outline, pages), strict=True))), schema=_OUTLINE)
 
 
-def _run_hashes(tokens: Words, min_run: int) -> tuple[np.ndarray, np.ndarray]:
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    """Return a 64-bit hash of each token: the sum over its parts of eight bytes, each mixed with the bytes to go."""
+    data, offsets = flat_bytes(tokens)
+    parts = offsets_of(np.maximum(1, (np.diff(offsets) + 7) // 8))
+    token = owners(parts)
+    at = (offsets - 8 * parts)[token] + 8 * np.arange(len(token))
+    to_go = offsets[1:][token] - at
+    values = eight_byte_words(data, padding=1)[at].astype(np.uint64) >> (8 * np.maximum(0, 8 - to_go)).view(np.uint64)
+    return np.add.reduceat(mix(values ^ mix(to_go)), parts[:-1])
+
+
+def _run_hashes(token_hashes: np.ndarray, offsets: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the positions at which ``min_run`` tokens of one page start, and a 64-bit hash of those tokens."""
-    ends = tokens.offsets[1:][owners(tokens.offsets)]
+    ends = np.repeat(offsets[1:], np.diff(offsets))
     starts = np.flatnonzero(np.arange(len(ends)) + min_run <= ends)
-    words, hashes = word_hashes(tokens.vocabulary), np.zeros(len(ends), np.uint64)
+    hashes = np.zeros(len(ends), np.uint64)
     for shift in range(min_run):
-        # A word has another hash at each place in the run.
-        words, following = mix(words), tokens.codes[shift:]
-        hashes[: len(following)] += words[following]
+        # A token has another hash at each place in the run.
+        token_hashes = mix(token_hashes[1:]) if shift else token_hashes
+        hashes[: len(token_hashes)] += token_hashes
     return starts, hashes[starts].view(np.int64)
 
 
@@ -133,18 +162,17 @@ def _coverage(
 ) -> tuple[pa.Array, pa.Array]:
     """Count for each block of each page the words in runs that are on a second page, and on most pages of the host.
 
-    For a shard, ``elsewhere`` tells on how many ``pages`` of other shards its ``runs`` are, out of ``host_pages``.
+    For a shard, ``elsewhere`` tells on how many ``pages`` of other shards its runs are, out of ``host_pages``.
     """
     # Identical pages count as one, or each would make the other boilerplate.
     streams = outlines["tokens"].combine_chunks()
     tokens, page_ids = split_words(streams), dense_ids(streams)
     support = pages_per_run(tokens.codes, tokens.offsets, page_ids, min_run)
     if elsewhere:
-        starts, hashes = _run_hashes(tokens, min_run)
-        runs, pages = (flat_values(elsewhere[column])[0] for column in ("runs", "pages"))
-        order = np.argsort(runs)
-        found, places = find(runs[order], hashes)
-        support[starts[found]] += pages[order[places]]
+        starts, hashes = _run_hashes(_token_hashes(tokens.vocabulary)[tokens.codes], tokens.offsets, min_run)
+        runs, pages = _received_runs(elsewhere), flat_values(elsewhere["pages"])[0]
+        places = pc.index_in(hashes, pa.array(runs)).fill_null(len(runs)).to_numpy()
+        support[starts] += np.append(pages, 0)[places]
     firsts, block_offsets = flat_values(outlines["firsts"])
     firsts = tokens.offsets[owners(block_offsets)] + firsts
     ends = firsts + flat_values(outlines["sizes"])[0]
@@ -256,62 +284,98 @@ def _read_outlines(hosted: DataFrame) -> DataFrame:
 
 def _addressed(group: pa.Table, shards: np.ndarray, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
     """Return a row from the shard ``group`` to each of ``shards``, with the runs and page counts meant for that."""
-    order = np.argsort(shards, kind="stable")
+    # NumPy sorts short integers in linear time.
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     bounds = run_offsets(run_starts(shards[order]))
+    # The highest bytes of sorted hashes repeat. Set apart, they are compressed by the shuffle.
+    run_bytes = runs[order].astype("<i8").view(np.uint8).reshape(-1, 8)
     return pa.table(
         {
             "host": pa.repeat(group["host"][0], len(bounds) - 1),
             "sender": pa.repeat(group["shard"][0], len(bounds) - 1),
             "shard": shards[order[bounds[:-1]]],
-            "runs": list_array(runs[order], bounds),
+            "heads": binary_array(run_bytes[:, 7], bounds),
+            "tails": binary_array(run_bytes[:, :7].ravel(), 7 * bounds),
             "pages": list_array(pages[order].astype(np.int32), bounds),
         }
     )
 
 
-def _runs_elsewhere(sharded: DataFrame, min_run: int, lot: int) -> DataFrame:
-    """Tell each ``host`` and ``shard`` which of its ``runs`` in ``lot`` other shards have, and on how many ``pages``.
+def _received_runs(rows: pa.Table) -> np.ndarray:
+    """Return the runs in rows that :func:`_addressed` made."""
+    heads, tails = (flat_bytes(rows[column].combine_chunks())[0] for column in ("heads", "tails"))
+    return np.column_stack([tails.reshape(-1, 7), heads]).ravel().view("<i8")
 
-    The hash of a run picks the shard that adds up its counts, so that this work is shared evenly too.
+
+def _runs_elsewhere(shards: GroupedData, min_run: int, turn: int, turns: int) -> DataFrame:
+    """Tell each ``host`` and ``shard`` which of its runs other shards have, and on how many ``pages``.
+
+    The hash of a run picks the shard that adds up its counts, so that this work is shared evenly too. It also picks
+    one of ``turns``, and only the runs of this ``turn`` are looked at.
     """
 
     def count(shard: pa.Table) -> pa.Table:
-        tokens = split_words(shard["tokens"].unique())
-        starts, hashes = _run_hashes(tokens, min_run)
-        in_lot = (hashes >> 48) % _LOTS == lot
-        sightings, _ = sorted_sets(hashes[in_lot], np.searchsorted(starts[in_lot], tokens.offsets))
+        tokens = pc.ascii_split_whitespace(shard["tokens"].unique())
+        offsets = tokens.offsets.to_numpy()
+        starts, hashes = _run_hashes(_token_hashes(tokens.flatten()), offsets, min_run)
+        in_turn = (hashes >> 48) % turns == turn
+        sightings, _ = sorted_sets(hashes[in_turn], np.searchsorted(starts[in_turn], offsets))
         runs, pages = np.unique(sightings, return_counts=True)
         return _addressed(shard, runs % shard["shards"][0].as_py(), runs, pages)
 
     def add_up(counts: pa.Table) -> pa.Table:
-        (runs, offsets), (pages, _) = flat_values(counts["runs"]), flat_values(counts["pages"])
+        runs, (pages, offsets) = _received_runs(counts), flat_values(counts["pages"])
         run, senders = dense_ids(runs), counts["sender"].to_numpy()[owners(offsets)]
         others = np.bincount(run, pages)[run] - pages
         return _addressed(counts, *(values[others > 0] for values in (senders, runs, others)))
 
-    streams = sharded.where("shards > 1").select("host", "shard", "shards", "tokens")
-    counted = streams.groupBy("host", "shard").applyInArrow(count, _RUN_COUNTS)
-    return counted.groupBy("host", "shard").applyInArrow(add_up, _RUN_COUNTS)
+    return shards.applyInArrow(count, _RUN_COUNTS).groupBy("host", "shard").applyInArrow(add_up, _RUN_COUNTS)
+
 
+def _by_shard(rows: DataFrame) -> GroupedData:
+    return spread(rows, "host", "shard").groupBy("host", "shard")
 
-def _measure(hosted: DataFrame, min_run: int, shard_bytes: int) -> DataFrame:
+
+def _measure(hosted: DataFrame, turns: int, min_run: int, shard_bytes: int) -> DataFrame:
     """Return for each row the ``sizes``, ``slots`` and marks of its blocks, and their :func:`_coverage`."""
     outlines = staged(_read_outlines(hosted), "outlines", compact=True)
     streams = outlines.where("tokens IS NOT NULL").select("host", "layout", "tokens", "firsts", "sizes")
     # Counting a minimum for each page also bounds the number of pages in a shard.
-    shards = f"ceil(sum(greatest(octet_length(tokens), 500)) / {shard_bytes})"
-    sizes = streams.groupBy("host").agg(*named(shards=shards, host_pages="count(DISTINCT xxhash64(tokens))"))
-    sharded = lookup(streams, staged(sizes.where("shards > 1"), "large-hosts"), "host")
-    sharded = sharded.withColumn("shard", F.expr("pmod(xxhash64(tokens), coalesce(shards, 1))"))
-    elsewhere = union_all(staged(_runs_elsewhere(sharded, min_run, lot), "runs-elsewhere") for lot in range(_LOTS))
-
-    def cover(shard: pa.Table, others: pa.Table) -> pa.Table:
+    needed = f"ceil(sum(greatest(octet_length(tokens), 500)) / {shard_bytes})"
+    sizes = streams.groupBy("host").agg(*named(shards=needed, host_pages="count(DISTINCT xxhash64(tokens))"))
+    large_hosts = staged(sizes.where("shards > 1"), "large-hosts")
+    sharded = lookup(streams, large_hosts, "host", "inner")
+    shards = _by_shard(sharded.withColumn("shard", F.expr("pmod(xxhash64(tokens), shards)")))
+    # The last turn is not staged, so that one shuffle of the tokens serves both it and the suffix arrays.
+    *earlier, last = (_runs_elsewhere(shards, min_run, turn, turns) for turn in range(turns))
+    elsewhere = union_all([*(staged(runs, "runs-elsewhere") for runs in earlier), last])
+
+    def cover_shard(shard: pa.Table, others: pa.Table) -> pa.Table:
         repeated, pervasive = _coverage(shard, min_run, others, shard["host_pages"][0].as_py())
         return pa.table({"layout": shard["layout"], "repeated": repeated, "pervasive": pervasive})
 
-    own, other = (spread(rows, "host", "shard").groupBy("host", "shard") for rows in (sharded, elsewhere))
-    coverage = own.cogroup(other).applyInArrow(cover, "layout binary, repeated array<int>, pervasive array<int>")
-    return lookup(outlines.drop("tokens", "firsts"), coverage.distinct(), "layout").drop("layout")
+    def cover_host(host: pa.Table) -> pa.Table:
+        repeated, pervasive = _coverage(host, min_run)
+        return pa.table({"layout": host["layout"], "repeated": repeated, "pervasive": pervasive})
+
+    of_large = shards.cogroup(_by_shard(elsewhere)).applyInArrow(cover_shard, _COVERAGE)
+    of_small = lookup(streams, large_hosts, "host", "left_anti").groupBy("host").applyInArrow(cover_host, _COVERAGE)
+    return lookup(outlines.drop("tokens", "firsts"), of_large.union(of_small).distinct(), "layout").drop("layout")
+
+
+def _lots(hosted: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Deal whole hosts into lots of about equal size. Return each with the turns in which its shards compare runs.
+
+    That is one turn, unless a host is so large that its lot is several times the size it should be.
+    """
+    bucket = F.pmod(F.xxhash64("host"), F.lit(_HOST_BUCKETS))
+    sizes = Counter(dict(hosted.groupBy(bucket).agg(F.sum(F.octet_length("html") + 1)).collect()))
+    lots: list[Counter[int]] = [Counter() for _ in range(_LOTS)]
+    for number, size in sizes.most_common():
+        min(lots, key=Counter.total)[number] = size
+    return [
+        (hosted.where(bucket.isin(*lot)), max(1, round(_LOTS * lot.total() / sizes.total()))) for lot in lots if lot
+    ] or [(hosted, 1)]
 
 
 def _template_slots(measured: DataFrame) -> DataFrame:
@@ -334,8 +398,8 @@ def _template_slots(measured: DataFrame) -> DataFrame:
 
 def _evidence(hosted: DataFrame, min_run: int, shard_bytes: int) -> DataFrame:
     """Return for each distinct ``page`` what :func:`_judge` needs to know about the rest of its host."""
-    lots = (hosted.where(f"pmod(xxhash64(host), {_LOTS}) = {lot}") for lot in range(_LOTS))
-    measured = union_all(result_of(lot, "coverage", partial(_measure, lot, min_run, shard_bytes)) for lot in lots)
+    steps = (partial(_measure, lot, turns, min_run, shard_bytes) for lot, turns in _lots(hosted))
+    measured = union_all(result_of(hosted, "coverage", measure) for measure in steps)
     used = measured.selectExpr("host", "page", "explode(array_distinct(slots)) AS slot")
     graded = lookup(used, staged(_template_slots(measured), "template-slots"), ["host", "slot"], "inner")
     grades = graded.groupBy("page").agg(*named(grades="map_from_entries(collect_set(struct(slot, grade)))"))

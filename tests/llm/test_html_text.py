@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from cartwarden.llm import html_text
 from cartwarden.llm.arrays import offsets_of
 from cartwarden.llm.html_text import extract_host, extract_main_text, pages_per_run
 from cartwarden.llm.queries import html_extraction
 from tests.llm.corpora import documents, ordered, prose, rows_of, sample_rows, with_clashes
-from tests.support.compare import by_key
+from tests.support.compare import by_key, plan_of
 
 SCHEMA = "page_id long, url string, html string"
 TAGS = "p /p div /div article /article h1 nav /nav a /a b li br script".split()
@@ -134,6 +136,36 @@ def test_the_size_of_the_shards_changes_no_text(scattered, shard_bytes):
     assert all(text == prose(n, 200) for (url, n), text in found.items() if "copied" not in url)
 
 
+def equal_hosts(spark, hosts):
+    """Twelve pages for each of some hosts whose names fall into one class of a plain hash, with the texts expected."""
+    names = spark.range(100).selectExpr("concat('h', id, '.example') AS host").where("pmod(xxhash64(host), 3) = 0")
+    urls = [f"https://{row.host}/" for row in names.head(hosts)]
+    rows = [(n, urls[n % hosts], unmarked_page(n // hosts, article(n))) for n in range(2, 2 + 12 * hosts)]
+    return documents(spark, rows, SCHEMA), {n: "\n".join(article(n)) for n, _, _ in rows}
+
+
+def test_only_a_third_of_the_pages_is_in_scratch_space_at_a_time(scattered, monkeypatch):
+    (pages, expected), lots, read = equal_hosts(scattered, 6), [], html_text._read_outlines
+    monkeypatch.setattr(html_text, "_read_outlines", lambda lot: lots.append(lot.count()) or read(lot))
+    assert by_key(extract_main_text(pages), "page_id", "text") == expected
+    assert lots == [24, 24, 24]
+
+
+def test_the_tokens_of_large_hosts_are_shuffled_once(spark, monkeypatch):
+    (pages, expected), reused, write = equal_hosts(spark, 3), [], DataFrameWriter.parquet
+
+    def counting_write(writer, path):
+        if "add_up(" in plan_of(writer._df):
+            writer._df.collect()
+            steps = plan_of(writer._df).partition("== Initial Plan ==")[0]
+            reused.append(bool(re.search(r"ReusedExchange .*tokens", steps)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    assert by_key(extract_main_text(pages, shard_bytes=3_000), "page_id", "text") == expected
+    assert reused == [True] * 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).isEmpty()
 
